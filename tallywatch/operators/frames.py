@@ -1,0 +1,30 @@
+"""Small building blocks for shaping frames."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over every core.
+
+    For aggregates that are small in bytes but about to cost much CPU, which adaptive execution
+    would otherwise fold into a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row that sorts first by ``order`` for each key, nulls first.
+
+    An aggregate rather than a window, so a hot key is reduced before the shuffle.
+    """
+    rest = [name for name in rows.columns if name not in {*keys, *order}]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first")).select(*keys, "first.*")

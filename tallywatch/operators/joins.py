@@ -1,0 +1,52 @@
+"""Joins that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywatch.sources.scratch import materialize
+
+BROADCAST_ROWS = 1_000_000
+HOT_ROWS = 50_000
+MOST_HOT_KEYS = 1_000
+SALTS = 256
+SALT = "salt"
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a frame of fixed-width columns once, and broadcast it only if it proves small.
+
+    A larger frame is left to a shuffle join.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def hot_keys(sizes: DataFrame, key: str, size: str) -> list[int]:
+    """The keys worth salting, from one row per key with its size.
+
+    Only the heaviest thousand are fetched. Any other key holds under a thousandth of the rows,
+    and is joined unsalted with the same result.
+    """
+    heavy = sizes.where(F.col(size) >= HOT_ROWS).orderBy(F.desc(size), key).limit(MOST_HOT_KEYS)
+    return [row[0] for row in heavy.select(key).collect()]
+
+
+def salted(rows: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """The many side of a join: rows of hot keys get a salt drawn from their content, others 0."""
+    draw = F.pmod(F.hash(*rows.columns), F.lit(SALTS))
+    return rows.withColumn(SALT, F.when(F.col(key).isin(list(hot)), draw).otherwise(0))
+
+
+def copied_per_salt(table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """The one side of a join: the row of each hot key is repeated for every salt."""
+    last_salt = F.when(F.col(key).isin(list(hot)), SALTS - 1).otherwise(0)
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int], how: str = "inner") -> DataFrame:
+    """Inner, left, semi or anti join to a ``table`` with one row per key, splitting ``hot`` keys."""
+    if not hot:
+        return rows.join(table, key, how)
+    return salted(rows, key, hot).join(copied_per_salt(table, key, hot), [key, SALT], how).drop(SALT)

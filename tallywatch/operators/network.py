@@ -1,0 +1,225 @@
+"""Iterative algorithms on the graph of who writes to whom.
+
+A link runs from ``user_id`` to ``other_id``. Messages are reduced to links once, joins on hub
+accounts are salted, and every loop cuts its lineage in the shared folder.
+"""
+
+import random
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywatch.functions.measures import between_two_users, total, uniform_hash
+from tallywatch.operators.activity import both_sides
+from tallywatch.operators.frames import stack
+from tallywatch.operators.joins import SALT, copied_per_salt, hot_keys, lookup, salted
+from tallywatch.sources.schemas import BIGINT, DOUBLE, INT, schema_of
+from tallywatch.sources.scratch import cached, materialize
+from tallywatch.sources.tables import no_rows
+
+STEPS_PER_CUT = 5
+
+# Beyond this many contacts an account is no circle member, and its votes are scaled down.
+CIRCLE_CONTACTS = 20
+FULL_VOTE = 1_000_000
+
+
+def message_links(messages: DataFrame) -> DataFrame:
+    """The number of ``messages`` from each ``user_id`` to each other ``receiver_id``."""
+    pairs = messages.where(between_two_users()).groupBy("user_id", "receiver_id")
+    return pairs.agg(F.count("*").alias("messages"))
+
+
+def contact_links(messages: DataFrame) -> DataFrame:
+    """A link each way between any two users who have both written to the other."""
+    sender, receiver = F.col("user_id"), F.col("receiver_id")
+    mutual = (
+        messages.where(between_two_users())
+        .groupBy(F.least(sender, receiver).alias("user_id"), F.greatest(sender, receiver).alias("receiver_id"))
+        .agg((F.min(sender) != F.max(sender)).alias("is_mutual"))
+        .where("is_mutual")
+    )
+    return both_sides(mutual).drop("is_sent")
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Connected components of symmetric links, each named after its least user.
+
+    Randomised contraction: every node takes the name of the least-hashed node around it, which
+    shrinks the graph by a constant factor. Even a long chain needs only logarithmically many steps.
+    """
+    levels: list[tuple[DataFrame, list[int]]] = []
+    links = materialize(links)
+    while not levels or not links.isEmpty():
+        own, other = (F.xxhash64(name, F.lit(len(levels))) for name in ("user_id", "other_id"))
+        leader = F.when(own <= F.min(other), F.col("user_id")).otherwise(F.min_by("other_id", other))
+        leaders = materialize(links.groupBy("user_id").agg(F.count("*").alias("contacts"), leader.alias("label")))
+        hubs = hot_keys(leaders, "user_id", "contacts")
+        levels.append((leaders, hubs))
+        for _ in ("near end", "far end"):
+            renamed = lookup(links, leaders, "user_id", hubs)
+            links = renamed.select(F.col("other_id").alias("user_id"), F.col("label").alias("other_id"))
+        links = materialize(links.where(F.col("user_id") != F.col("other_id")).distinct())
+
+    # Only a hub can have many followers, so each level's hubs are also its hot labels.
+    labelled = levels[-1][0]
+    for step, (leaders, hubs) in enumerate(reversed(levels[:-1]), start=1):
+        roots = labelled.select(F.col("user_id").alias("label"), F.col("label").alias("root"))
+        labelled = lookup(leaders, roots, "label", hubs, "left").select(
+            "user_id", "contacts", F.coalesce("root", "label").alias("label")
+        )
+        if step % STEPS_PER_CUT == 0 or step == len(levels) - 1:
+            labelled = materialize(labelled)
+    return _named_groups(labelled, "component")
+
+
+def communities(links: DataFrame, settled_share: float = 0.99, most_sweeps: int = 40) -> DataFrame:
+    """Close circles within symmetric links by label propagation, each named after its least user.
+
+    Users adopt the label with the most votes among their contacts. Votes of hubs such as a support
+    account count for little, so they glue no circles together. A hashed quarter of the users sits
+    out each sweep, which stops neighbours from swapping labels for ever.
+    """
+    links = materialize(links)
+    users = materialize(links.groupBy("user_id").agg(F.count("*").alias("contacts")))
+    hubs = hot_keys(users, "user_id", "contacts")
+    vote = F.ceil(FULL_VOTE * F.least(CIRCLE_CONTACTS / F.col("contacts"), F.lit(1.0)))
+    # A link to oneself has no vote; it carries the user's own label and contacts through a sweep.
+    ballots = stack(
+        [
+            lookup(links, users, "user_id", hubs).select("user_id", "other_id", vote.alias("vote")),
+            users.withColumn("other_id", F.col("user_id")),
+        ]
+    )
+    own_label = F.max(F.when(F.col("contacts").isNotNull(), F.col("label")))
+    best_label = F.min(F.struct(-F.col("votes"), "label"))["label"]
+
+    labelled = users.withColumn("label", F.col("user_id"))
+    with _sending_along(ballots, hubs) as send:
+        for sweep in range(1, most_sweeps + 1):
+            takes_part = uniform_hash("user_id", F.lit(sweep)) < 0.75
+            labelled = (
+                send(labelled.select("user_id", "label"))
+                .groupBy(F.col("other_id").alias("user_id"), "label")
+                .agg(total("vote").alias("votes"), F.max("contacts").alias("contacts"))
+                .groupBy("user_id")
+                .agg(
+                    F.max("contacts").alias("contacts"),
+                    F.when(takes_part, best_label).otherwise(own_label).alias("label"),
+                    (best_label == own_label).cast("int").alias("is_settled"),
+                )
+            )
+            if sweep % STEPS_PER_CUT == 0 or sweep == most_sweeps:
+                labelled = materialize(labelled)
+                settled = labelled.agg(F.avg("is_settled")).first()[0]
+                if settled is None or settled >= settled_share:
+                    break
+    return _named_groups(labelled, "community")
+
+
+def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each user's ``influence``: PageRank over :func:`message_links`, weighted by messages.
+
+    The score of users who send nothing is shared among all. An extra node keeps that pool: links
+    into such users also feed it, and it links to everyone. An iteration is then one join and one
+    sum, with no total to fetch in between.
+    """
+    links = materialize(links)
+    users = materialize(
+        both_sides(links, "messages")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("degree"), total("messages", F.col("is_sent")).alias("sent"))
+    )
+    size, silent = users.agg(F.count("*"), F.count_if(F.col("sent") == 0)).first()
+    if size == 0:
+        return no_rows(links.sparkSession, schema_of(user_id=BIGINT, influence=DOUBLE))
+    hubs, pool = hot_keys(users, "user_id", "degree"), _unused_id(users)
+
+    # A node stands for one user, or for all silent ones if it is the pool.
+    pool_node = links.sparkSession.range(pool, pool + 1, numPartitions=1).toDF("user_id")
+    nodes = stack(
+        [
+            users.select("user_id", F.lit(1 / size).alias("part")),
+            pool_node.withColumn("part", F.lit(silent / size)),
+        ]
+    )
+    written = lookup(links, users, "user_id", hubs).select(
+        "user_id", F.col("receiver_id").alias("other_id"), (F.col("messages") / F.col("sent")).alias("part")
+    )
+    silent_users = users.where(F.col("sent") == 0).select(F.col("user_id").alias("other_id"))
+    into_pool = lookup(written, silent_users, "other_id", hubs, "left_semi").withColumn("other_id", F.lit(pool))
+    out_of_pool = nodes.select(
+        F.lit(pool).alias("user_id"),
+        F.col("user_id").alias("other_id"),
+        "part",
+        ((1 - damping) * F.col("part")).alias("restart"),
+    )
+    flows = materialize(stack([written, into_pool, out_of_pool]))
+    busy = hot_keys(flows.groupBy("user_id").count(), "user_id", "count")
+
+    scores = nodes.withColumnRenamed("part", "influence")
+    received = F.sum("restart") + damping * F.sum(F.col("part") * F.col("influence"))
+    with _sending_along(flows, busy) as send:
+        for iteration in range(1, iterations + 1):
+            scores = send(scores).groupBy(F.col("other_id").alias("user_id")).agg(received.alias("influence"))
+            if iteration % STEPS_PER_CUT == 0 or iteration == iterations:
+                scores = materialize(scores)
+    return scores.where(F.col("user_id") != pool)
+
+
+def widest_reach(links: DataFrame) -> DataFrame:
+    """Everyone reachable along :func:`message_links` from the sender with most receivers.
+
+    Breadth-first search, for as many ``hops`` as it takes.
+    """
+    links = materialize(links.select("user_id", F.col("receiver_id").alias("other_id")))
+    senders = materialize(links.groupBy("user_id").count())
+    origin = senders.orderBy(F.desc("count"), "user_id").first()
+    if origin is None:
+        return no_rows(links.sparkSession, schema_of(user_id=BIGINT, origin_id=BIGINT, hops=INT))
+
+    frontier = senders.where(F.col("user_id") == origin.user_id).select("user_id", F.lit(0).alias("hops"))
+    reached = frontier
+    with _sending_along(links, hot_keys(senders, "user_id", "count")) as send:
+        for hops in count(1):
+            neighbours = send(frontier).select(F.col("other_id").alias("user_id")).distinct()
+            # An anti join would be pushed below the distinct, where a popular receiver is a hot key.
+            unseen = neighbours.join(reached, "user_id", "left").where(F.col("hops").isNull())
+            frontier = materialize(unseen.withColumn("hops", F.lit(hops)))
+            if frontier.isEmpty():
+                break
+            reached = reached.unionByName(frontier)
+            if hops % STEPS_PER_CUT == 0:
+                reached = materialize(reached.hint("rebalance"))
+    return reached.select("user_id", F.lit(origin.user_id).cast(BIGINT).alias("origin_id"), "hops")
+
+
+@contextmanager
+def _sending_along(links: DataFrame, hubs: Sequence[int]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins per-user values to those users' outgoing links.
+
+    The links stay cached in join order meanwhile, so a loop shuffles only the values.
+    """
+    keys = ["user_id", SALT] if hubs else ["user_id"]
+    keyed = salted(links, "user_id", hubs) if hubs else links
+    with cached(keyed.repartition(*keys).sortWithinPartitions(*keys)) as ordered:
+        yield lambda values: ordered.join(copied_per_salt(values, "user_id", hubs) if hubs else values, keys)
+
+
+def _named_groups(labelled: DataFrame, noun: str) -> DataFrame:
+    """Swap each user's arbitrary ``label`` for the least user and the size of their group."""
+    name, size = f"{noun}_id", f"{noun}_size"
+    groups = materialize(labelled.groupBy("label").agg(F.min("user_id").alias(name), F.count("*").alias(size)))
+    named = lookup(labelled, groups, "label", hot_keys(groups, "label", size))
+    return named.select("user_id", "contacts", name, size)
+
+
+def _unused_id(users: DataFrame) -> int:
+    draws = random.Random(0)
+    while True:
+        candidate = draws.randrange(2**32, 2**62)
+        if users.where(F.col("user_id") == candidate).isEmpty():
+            return candidate
