@@ -8,7 +8,7 @@ from tallywatch.operators import quality
 from tallywatch.operators.exports import EXPORTED_TABLES, FIELD_TYPES, OK, is_from, parse_lines
 from tallywatch.operators.frames import stack
 from tallywatch.sources.inputs import read_events, read_feed, read_input
-from tallywatch.sources.schemas import BIGINT, DATE, EXPORT_LINES, FEED, STRING, schema_of
+from tallywatch.sources.schemas import BIGINT, DATE, EXPORT_LINES, FEED, STRING, Table, schema_of
 from tallywatch.sources.scratch import cached
 from tallywatch.sources.tables import DayTable, distinct_days
 
@@ -20,13 +20,14 @@ class ExportTables:
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
+        def stored(table: Table, path: str, added: StructType) -> DayTable:
+            schema = StructType([*table.schema, *added])
+            return DayTable(spark, path, schema, day=added.names[-1], is_large=True).create()
+
         provenance = schema_of(line_id=BIGINT, event_date=DATE)
-        self._typed = [
-            (table, DayTable(spark, table.path(target), StructType([*table.schema, *provenance])).create())
-            for table in EXPORTED_TABLES
-        ]
-        rejected = StructType([*EXPORT_LINES.schema, *schema_of(status=STRING, arrival_date=DATE)])
-        self._quarantine = DayTable(spark, f"{target}/quarantine/exports", rejected, "arrival_date").create()
+        self._typed = [(table, stored(table, table.path(target), provenance)) for table in EXPORTED_TABLES]
+        rejection = schema_of(status=STRING, arrival_date=DATE)
+        self._quarantine = stored(EXPORT_LINES, f"{target}/quarantine/exports", rejection)
 
     def load(self, lines: DataFrame) -> None:
         """Add each line to exactly one table, unless its ``line_id`` is already there."""
@@ -63,7 +64,7 @@ def compact_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("the target must differ from the source, whose feed would be overwritten")
     events = quality.fold_copies(read_feed(spark, source)).withColumn("event_date", F.to_date("time"))
-    compacted = DayTable(spark, FEED.path(target), events.schema).create()
+    compacted = DayTable(spark, FEED.path(target), events.schema, is_large=True)
     compacted.upsert_days(events)
     return compacted.read().drop("event_date")
 
@@ -78,6 +79,7 @@ def profile_quality(spark: SparkSession, source: str, target: str) -> DataFrame:
     profiles = []
     for name, (events, rules) in checks.items():
         failing = quality.failing_rows(events, rules)
-        DayTable(spark, f"{target}/quarantine/{name}", failing.schema, "arrival_date").upsert_days(failing)
+        path = f"{target}/quarantine/{name}"
+        DayTable(spark, path, failing.schema, "arrival_date", is_large=True).upsert_days(failing)
         profiles.append(quality.failure_counts(events, rules).select(F.lit(name).alias("source"), "*"))
     return stack(profiles)

@@ -9,7 +9,7 @@ from tallywatch.functions.clock import time_literal
 from tallywatch.functions.measures import has_user, is_like, is_view
 from tallywatch.functions.segments import DIMENSIONS
 from tallywatch.models.logistic import fit_logistic
-from tallywatch.operators.joins import hot_keys, lookup
+from tallywatch.operators.skew import hot_keys, lookup
 from tallywatch.sources.scratch import materialize
 
 TRACK_RECORDS = ("user_id", "post_id", "cohort")

@@ -1,6 +1,6 @@
 """Cutting stored events into increments in the order they arrived."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +16,23 @@ def arrived_between(after: datetime | None, until: datetime) -> Column:
     return has_arrived if after is None else has_arrived & (F.col("ingested_at") > time_literal(after))
 
 
-def arrival_cuts(tables: Iterable[DataFrame], increments: int) -> list[datetime]:
-    """Ascending arrival times that end increments of similar size; the last covers every row."""
-    shares = [n / increments for n in range(1, increments + 1)]
+def arrival_cuts(tables: Sequence[DataFrame], increments: int) -> list[datetime]:
+    """Ascending arrival times that end ``increments`` of similar size; the last covers every row.
+
+    There are fewer only where many rows arrived at the very same time.
+    """
     arrivals = stack(rows.select("ingested_at") for rows in tables)
+    shares = [n / increments for n in range(1, increments + 1)]
     cuts, last = arrivals.agg(
         F.percentile_approx("ingested_at", shares, 20 * increments), F.max("ingested_at")
     ).first()
     return [] if last is None else sorted({*cuts[:-1], last})
+
+
+def increment_number(cuts: Sequence[datetime], first: int = 0) -> Column:
+    """The place among ``cuts``, counted from ``first``, of the increment that a row arrived in."""
+    if len(cuts) <= 1:
+        return F.lit(first)
+    half = len(cuts) // 2
+    in_first_half = F.when(arrived_between(None, cuts[half - 1]), increment_number(cuts[:half], first))
+    return in_first_half.otherwise(increment_number(cuts[half:], first + half))

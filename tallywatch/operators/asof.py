@@ -1,4 +1,4 @@
-"""Looking back along a key's timeline without sorting the whole key in one task."""
+"""Looking back along each key's timeline without sorting a hot key in one task."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,49 +7,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import bucket_start
+from tallywatch.operators.frames import stack
+from tallywatch.operators.skew import frequent_values, is_among
 
 SLOT = timedelta(minutes=1)
+HOT_SHARE = 0.0005
 
 
-def with_last_before(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    *,
-    ties: Sequence[str] = (),
-    keep: Column | None = None,
+def with_latest_before(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` on any earlier row of the same non-null ``keys``.
+    """Add ``name``: the greatest non-null ``value`` on any earlier row of the same ``keys``.
 
-    Rows are ordered by ``time``, then ``ties``, and must be unique in keys and order. Only rows
-    that meet ``keep`` are returned, but every row is looked back on.
+    Rows are ordered by ``time``, then ``ties``. With a ``value`` that rises in that order, this is an
+    as-of join of the rows to themselves. Equal rows may come back merged; ``copies`` counts them.
 
-    A timeline is cut into one-minute slots that are sorted apart. One summary row per slot then
-    carries values across slots, so the hottest key puts at most 1,440 rows a day in one group.
+    An ordinary key is sorted as a whole. A key that may be hot has its equal rows merged and its
+    timeline cut into one-minute slots, which are sorted apart. Each slot is opened by an extra row
+    with the value carried over from the slots before, found from one summary row per slot.
     """
-    keep = F.lit(True) if keep is None else keep
     earlier = (Window.unboundedPreceding, -1)
-    in_slot = Window.partitionBy(*keys, "slot").orderBy("time", *ties)
-    across_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(*earlier)
-
-    # Stating up front what the join would infer for one side lets both sides share one shuffle.
-    slotted = rows.withColumn("slot", bucket_start("time", SLOT))
-    for key in (*keys, "slot"):
-        slotted = slotted.where(F.col(key).isNotNull())
-
-    within = slotted.withColumn(name, F.last(value, ignorenulls=True).over(in_slot.rowsBetween(*earlier)))
-    slot_ends = within.select(
-        *keys,
-        "slot",
-        F.coalesce(value, name).alias("closing_value"),
-        F.max(keep).over(in_slot.rowsBetween(Window.unboundedPreceding, 0)).alias("is_kept"),
-        F.lead("time").over(in_slot).isNull().alias("is_end"),
-    ).where("is_end")
-    carried = (
-        slot_ends.withColumn("carried", F.last("closing_value", ignorenulls=True).over(across_slots))
-        .where(F.col("is_kept") & F.col("carried").isNotNull())
-        .select(*keys, "slot", "carried")
+    keyed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    is_hot = is_among("key_hash", frequent_values(keyed, "key_hash", HOT_SHARE))
+
+    ordinary = keyed.where(~is_hot).select(*rows.columns, F.lit(1).alias("copies"))
+    slotted = keyed.where(is_hot).withColumn("slot", bucket_start("time", SLOT))
+    merged = slotted.groupBy(*rows.columns, "slot").agg(F.count("*").alias("copies"))
+    earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(*earlier)
+    openers = (
+        slotted.groupBy(*keys, "slot")
+        .agg(F.max(value).alias("closing"))
+        .select(*keys, "slot", F.max("closing").over(earlier_slots).alias("carried"))
     )
-    joined = within.where(keep).join(carried, [*keys, "slot"], "left")
-    return joined.select(*rows.columns, F.coalesce(name, "carried").alias(name))
+
+    # An opener has no time, so it sorts first, and no copies, by which it is dropped again.
+    is_opener = F.col("copies").isNull()
+    earlier_rows = Window.partitionBy(*keys, "slot").orderBy("time", *ties).rowsBetween(*earlier)
+    latest = F.max(F.when(is_opener, F.col("carried")).otherwise(value)).over(earlier_rows)
+    timeline = stack([ordinary, merged, openers])
+    return timeline.select(*rows.columns, "copies", latest.alias(name)).where(~is_opener)

@@ -7,7 +7,7 @@ events there are, so the calendar bounds every window that runs over one.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, bucket_start, hour_minute, time_literal
@@ -67,6 +67,11 @@ def bucket_increments(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("int") for name in ADDITIVE})
 
 
+def feed_users() -> Column:
+    """The aggregate ``users_feed`` over increments that are already summed per bucket and user."""
+    return F.count_if(has_user() & (F.col("feed_rows") > 0)).alias("users_feed")
+
+
 def complete_buckets(sums: DataFrame) -> DataFrame:
     """The counts of those buckets whose summed increments hold both feed rows and messages."""
     return sums.where((F.col("feed_rows") > 0) & (F.col("messages") > 0)).select("ts", *COUNTS)

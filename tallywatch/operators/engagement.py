@@ -16,10 +16,10 @@ from tallywatch.functions.measures import (
     total,
     totals,
 )
-from tallywatch.operators.asof import with_last_before
+from tallywatch.operators.asof import with_latest_before
 from tallywatch.operators.detector import DEFAULT_FACTOR
-from tallywatch.operators.joins import broadcast_if_small
 from tallywatch.operators.quantiles import exact_quantiles
+from tallywatch.operators.skew import broadcast_if_small
 from tallywatch.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
@@ -80,19 +80,15 @@ def session_kpis(visits: DataFrame) -> DataFrame:
 
 def like_delays(feed: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     """Daily likes with and without a view of the same post by the same user within ``horizon``."""
-    is_traceable = has_user() & F.col("post_id").isNotNull()
-    moments = (
-        feed.where(is_traceable & (is_view() | is_like()))
-        .groupBy("user_id", "post_id", "time")
-        .agg(*action_counts())
-    )
-    viewed_now = F.when(F.col("views") > 0, F.col("time"))
-    liked = with_last_before(moments, "viewed_at", viewed_now, ["user_id", "post_id"], keep=F.col("likes") > 0)
+    is_traceable = has_user() & F.col("post_id").isNotNull() & (is_view() | is_like())
+    actions = feed.where(is_traceable).select("user_id", "post_id", "time", is_like().alias("is_like"))
+    view_time = F.when(~F.col("is_like"), F.col("time"))
     by_delay = materialize(
-        liked.withColumn("seconds", seconds_between(F.coalesce(viewed_now, "viewed_at"), "time"))
-        .where(F.col("seconds") <= horizon.total_seconds())
+        with_latest_before(actions, "viewed_at", view_time, ["user_id", "post_id"], ties=["is_like"])
+        .withColumn("seconds", seconds_between("viewed_at", "time"))
+        .where(F.col("is_like") & (F.col("seconds") <= horizon.total_seconds()))
         .groupBy(F.to_date("time").alias("date"), "seconds")
-        .agg(F.sum("likes").alias("attributed"))
+        .agg(F.sum("copies").alias("attributed"))
     )
     all_likes = feed.where(is_like()).groupBy(F.to_date("time").alias("date")).agg(F.count("*").alias("likes"))
     attributed = F.col("attributed")
@@ -111,25 +107,25 @@ def like_delays(feed: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
 
 
 def reply_times(messages: DataFrame) -> DataFrame:
-    """Daily conversations, replies and waits. A reply follows a message from the other person."""
+    """Daily conversations, replies and waits.
+
+    A reply is a message that follows one from the other person. Repeated rows are one message.
+    """
     sender, receiver = F.col("user_id"), F.col("receiver_id")
-    turns = (
-        messages.where(between_two_users())
-        .select(
-            F.least(sender, receiver).alias("low_id"),
-            F.greatest(sender, receiver).alias("high_id"),
-            "time",
-            (sender > receiver).alias("from_high"),
-        )
-        .distinct()
-    )
-    threaded = with_last_before(
-        turns, "previous", F.struct("time", "from_high"), ["low_id", "high_id"], ties=["from_high"]
+    turns = messages.where(between_two_users()).select(
+        F.least(sender, receiver).alias("low_id"),
+        F.greatest(sender, receiver).alias("high_id"),
+        "time",
+        (sender > receiver).alias("from_high"),
     )
+    turn = F.struct("time", "from_high")
+    threaded = with_latest_before(turns, "previous", turn, ["low_id", "high_id"], ties=["from_high"])
     day, is_reply = F.to_date("time"), F.col("from_high") != F.col("previous.from_high")
     wait = F.when(is_reply, seconds_between("previous.time", "time"))
     by_wait = materialize(
-        threaded.groupBy(day.alias("date"), wait.alias("seconds")).agg(
+        threaded.where(~turn.eqNullSafe(F.col("previous")))
+        .groupBy(day.alias("date"), wait.alias("seconds"))
+        .agg(
             F.count("*").alias("messages"),
             F.count_if(~day.eqNullSafe(F.to_date("previous.time"))).alias("conversations"),
             F.count_if(is_reply).alias("replies"),

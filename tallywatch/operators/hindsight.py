@@ -15,7 +15,7 @@ from tallywatch.functions.measures import action_counts, has_user, ratio
 from tallywatch.operators.buckets import COUNTS, as_series, logged_in_actions
 from tallywatch.operators.detector import Detector
 from tallywatch.operators.frames import first_by, spread, stack
-from tallywatch.operators.joins import broadcast_if_small
+from tallywatch.operators.skew import broadcast_if_small
 from tallywatch.sources.outbox import destination_or_default
 from tallywatch.sources.scratch import materialize
 

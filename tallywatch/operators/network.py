@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.measures import between_two_users, total, uniform_hash
 from tallywatch.operators.activity import both_sides
 from tallywatch.operators.frames import stack
-from tallywatch.operators.joins import SALT, copied_per_salt, hot_keys, lookup, salted
+from tallywatch.operators.skew import SALT, copied_per_salt, hot_keys, lookup, salted
 from tallywatch.sources.schemas import BIGINT, DOUBLE, INT, schema_of
 from tallywatch.sources.scratch import cached, materialize
 from tallywatch.sources.tables import no_rows

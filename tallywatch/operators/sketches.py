@@ -9,6 +9,7 @@ from tallywatch.functions.measures import has_user
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import both_sides
 from tallywatch.operators.frames import stack
+from tallywatch.operators.skew import frequent_values, is_among
 
 # A theta sketch keeps at most 2**13 hashes: exact up to that many users, about 1.1% error beyond,
 # and the same whatever the order or repetition of its input.
@@ -66,10 +67,9 @@ def heavy_hitters(ids: DataFrame, share: float = 0.01) -> DataFrame:
     pass counts those exactly and lumps the rest together, so no row per user is ever shuffled.
     """
     known = ids.where(has_user()).select("user_id")
-    candidates = known.freqItems(["user_id"], share / 2).first()[0]
-    counts = known.groupBy(F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")).agg(
-        F.count("*").alias("estimated_rows")
-    )
+    is_candidate = is_among("user_id", frequent_values(known, "user_id", share / 2))
+    lumped = known.select(F.when(is_candidate, F.col("user_id")).alias("user_id"))
+    counts = lumped.groupBy("user_id").agg(F.count("*").alias("estimated_rows"))
     return (
         counts.agg(
             F.collect_list(F.struct("user_id", "estimated_rows")).alias("candidates"),

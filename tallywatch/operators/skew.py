@@ -1,8 +1,8 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Finding hot keys, and joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.sources.scratch import materialize
@@ -23,6 +23,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def is_among(column: str, values: Sequence[int]) -> Column:
+    """Like ``isin``, without its call to the JVM for every single value."""
+    return F.expr(f"`{column}` IN ({', '.join(f'{value:d}L' for value in values)})") if values else F.lit(False)
+
+
+def frequent_values(rows: DataFrame, column: str, share: float) -> list[int]:
+    """At most ``1 / share`` values, among them all that hold more than ``share`` of the rows.
+
+    One pass without a shuffle of rows: every task keeps a Misra-Gries summary of that size.
+    """
+    return rows.select(column).freqItems([column], share).first()[0]
+
+
 def hot_keys(sizes: DataFrame, key: str, size: str) -> list[int]:
     """The keys worth salting, from one row per key with its size.
 
@@ -36,12 +49,12 @@ def hot_keys(sizes: DataFrame, key: str, size: str) -> list[int]:
 def salted(rows: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
     """The many side of a join: rows of hot keys get a salt drawn from their content, others 0."""
     draw = F.pmod(F.hash(*rows.columns), F.lit(SALTS))
-    return rows.withColumn(SALT, F.when(F.col(key).isin(list(hot)), draw).otherwise(0))
+    return rows.withColumn(SALT, F.when(is_among(key, hot), draw).otherwise(0))
 
 
 def copied_per_salt(table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
     """The one side of a join: the row of each hot key is repeated for every salt."""
-    last_salt = F.when(F.col(key).isin(list(hot)), SALTS - 1).otherwise(0)
+    last_salt = F.when(is_among(key, hot), SALTS - 1).otherwise(0)
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BIGINT, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
+BIGINT, INT, DOUBLE, BOOLEAN = T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 STRING, DATE, TIME = T.StringType(), T.DateType(), T.TimestampNTZType()
 
 FEED_MEASURES = ("views", "likes")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.operators.frames import spread
+from tallywatch.sources.folders import Folders
 from tallywatch.sources.inputs import DAY_COLUMN
 from tallywatch.sources.scratch import materialize
 
@@ -34,7 +36,8 @@ def write_partition(rows: DataFrame, path: str, **partition: object) -> DataFram
 class DayTable:
     """A Parquet table partitioned by a date column, and ``within_day`` by any further columns.
 
-    It reads as empty until something is written, and expects one writer at a time.
+    It reads as empty until something is written, and expects one writer at a time. Set ``is_large``
+    where a day's rows grow with the events; a day of any other table is written as one file.
     """
 
     spark: SparkSession
@@ -42,10 +45,11 @@ class DayTable:
     schema: StructType
     day: str = DAY_COLUMN
     within_day: Sequence[str] = ()
+    is_large: bool = False
 
     def create(self) -> "DayTable":
         """Create the table unless it exists."""
-        no_rows(self.spark, self.schema).write.mode("ignore").partitionBy(self.day).parquet(self.path)
+        Folders(self.spark, self.path).make(self.path)
         return self
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -88,6 +92,6 @@ class DayTable:
                 write_partition(nothing, self.path, **{self.day: day})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.day)
-        return balanced.write.partitionBy(self.day, *self.within_day)
+        rows = rows.select(*self.schema.names)
+        by_day = rows.hint("rebalance", self.day) if self.is_large else spread(rows, self.day)
+        return by_day.write.partitionBy(self.day, *self.within_day)

@@ -9,25 +9,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import DAY, time_literal
 from tallywatch.jobs.alerts import CHART_COLUMNS, send_alerts
-from tallywatch.operators.buckets import COUNTS, as_series
+from tallywatch.operators.buckets import METRICS, as_series
 from tallywatch.operators.detector import Detector, published
 from tallywatch.sources.outbox import Outbox
-from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, FEED, MESSAGES, STRING, TIME, schema_of
+from tallywatch.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, FEED, MESSAGES, STRING, TIME, schema_of
 from tallywatch.sources.scratch import cached
-from tallywatch.sources.tables import DayTable, distinct_days
+from tallywatch.sources.tables import DayTable
 from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.landing import Landing
 from tallywatch.streaming.windows import closed_bucket_counts
 
-HISTORY_SCHEMA = schema_of(ts=TIME, **dict.fromkeys(COUNTS, BIGINT), date=DATE)
-BREACH_SCHEMA = schema_of(metric=STRING, ts=TIME, value=DOUBLE, low=DOUBLE, up=DOUBLE, date=DATE)
+HISTORY_SCHEMA = schema_of(
+    metric=STRING, ts=TIME, value=DOUBLE, low=DOUBLE, up=DOUBLE, is_alert=BOOLEAN, date=DATE, batch=BIGINT
+)
 
 
 class AnomalyAlerts(StreamJob):
     """Judge each bucket once, as it closes, against the stored buckets before it.
 
-    Buckets from ``until`` on are ignored. Every write skips rows that are already stored, so a batch
-    that is run again after a failure sends nothing twice.
+    The history holds every metric of every closed bucket with its verdict. A batch that is run again
+    after a failure replaces its own part of it, and the outbox takes no alert twice. Buckets from
+    ``until`` on are ignored.
     """
 
     inputs = (FEED, MESSAGES)
@@ -44,33 +46,31 @@ class AnomalyAlerts(StreamJob):
         self._detector = detector
         self._destination = destination
         self._until = until
-        self._history = DayTable(self.spark, f"{target}/bucket_history", HISTORY_SCHEMA, "date")
-        self._breaches = DayTable(self.spark, f"{target}/breaches", BREACH_SCHEMA, "date")
+        self._history = DayTable(self.spark, f"{target}/bucket_history", HISTORY_SCHEMA, "date", ["batch"])
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         return {"anomaly_alerts": closed_bucket_counts(self.landing).writeStream.foreachBatch(self._judge)}
 
     def result(self) -> DataFrame:
-        return published(self._breaches.read(), *CHART_COLUMNS)
+        """The breaches so far."""
+        return published(self._history.read().where("is_alert"), *CHART_COLUMNS)
 
-    def _judge(self, batch: DataFrame, _batch_id: int) -> None:
-        wanted = batch.where(F.col("ts") < time_literal(self._until)).withColumn("date", F.to_date("ts"))
-        with cached(wanted) as closed:
-            first, days = closed.agg(F.min("ts"), F.collect_set("date")).first()
+    def _judge(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.where(F.col("ts") < time_literal(self._until))) as closed:
+            first = closed.agg(F.min("ts")).first()[0]
             if first is None:
                 return
-            series = as_series(self._before(first).unionByName(closed), ["date"])
-            is_due = F.col("is_alert") & (F.col("ts") >= time_literal(first))
-            with cached(self._detector.judge(series).where(is_due)) as breaches:
-                if alert_days := distinct_days(breaches, "date"):
-                    self._breaches.append_new(breaches, ["metric", "ts"], alert_days)
-                    send_alerts(Outbox(self.spark, self.target), breaches, F.lit(self._destination))
-            self._history.append_new(closed, ["ts"], days)
+            judged = self._detector.judge(self._before(first).unionByName(as_series(closed)))
+            with cached(judged.where(F.col("ts") >= time_literal(first))) as verdicts:
+                placed = verdicts.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)})
+                self._history.upsert_days(placed)
+                outbox = Outbox(self.spark, self.target)
+                send_alerts(outbox, verdicts.where("is_alert"), F.lit(self._destination))
 
     def _before(self, ts: datetime) -> DataFrame:
-        """The stored buckets that verdicts from ``ts`` on depend on; old days only after a long gap."""
-        is_earlier, needed = F.col("ts") < time_literal(ts), self._detector.reach
+        """The stored values that verdicts from ``ts`` on depend on; old days only after a long gap."""
+        is_earlier, needed = F.col("ts") < time_literal(ts), self._detector.reach * len(METRICS)
         earlier = self._history.read([ts.date() - DAY, ts.date()]).where(is_earlier)
         if earlier.count() < needed:
             earlier = self._history.read().where(is_earlier)
-        return earlier.orderBy(F.desc("ts")).limit(needed)
+        return earlier.select("metric", "ts", "value").orderBy(F.desc("ts")).limit(needed)

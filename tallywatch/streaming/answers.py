@@ -2,15 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import BUCKET, HOUR, MICROSECOND, duration, from_instant
-from tallywatch.functions.measures import between_two_users, ratio, total
+from tallywatch.functions.measures import between_two_users, has_user, ratio, total
 from tallywatch.operators.activity import both_sides
 from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, MESSAGES, TIME, schema_of
-from tallywatch.sources.scratch import cached
 from tallywatch.sources.tables import DayTable
 from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.landing import Landing
@@ -30,6 +29,7 @@ class UnansweredMessages(StreamJob):
     """
 
     inputs = (MESSAGES,)
+    rows_per_core = 100_000
 
     def __init__(self, landing: Landing, target: str) -> None:
         super().__init__(landing, target)
@@ -39,6 +39,7 @@ class UnansweredMessages(StreamJob):
         messages = watermarked(self.landing.stream(MESSAGES).where(between_two_users()), self.landing)
         window = F.window(EVENT_TIME, duration(BUCKET + PATIENCE), duration(BUCKET))
         offset, sent = F.col("offset"), F.col("is_sent")
+        is_early = offset < PATIENCE // MICROSECOND
         closed_windows = (
             both_sides(messages, EVENT_TIME)
             .select("*", window)
@@ -46,9 +47,9 @@ class UnansweredMessages(StreamJob):
             .where(~sent | (offset < BUCKET // MICROSECOND))
             .groupBy("window", "user_id", "other_id", F.when(sent, offset).alias("sent_at"))
             .agg(
-                F.count("user_id").alias("messages"),
-                F.max(F.when(offset < PATIENCE // MICROSECOND, offset)).alias("last_early"),
-                F.min(F.when(offset >= PATIENCE // MICROSECOND, offset)).alias("first_late"),
+                F.count("*").alias("messages"),
+                F.max(F.when(~sent & is_early, offset)).alias("last_early"),
+                F.min(F.when(~sent & ~is_early, offset)).alias("first_late"),
             )
         )
         return {"unanswered_messages": closed_windows.writeStream.foreachBatch(self._publish)}
@@ -57,20 +58,17 @@ class UnansweredMessages(StreamJob):
         return self._table.read().drop("date", "batch")
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        conversation, sent_at = ["ts", "user_id", "other_id"], F.col("sent_at")
-        rows = batch.where(F.col("messages") > 0).withColumn("ts", from_instant("window.start"))
-        with cached(rows.drop("window")) as closed:
-            asked = closed.where(sent_at.isNotNull()).select(*conversation, sent_at, "messages")
-            heard = closed.where(sent_at.isNull()).select(*conversation, "last_early", "first_late")
-            deadline = sent_at + PATIENCE // MICROSECOND
-            is_answered = (F.col("last_early") > sent_at) | (F.col("first_late") <= deadline)
-            buckets = (
-                asked.join(heard, conversation, "left")
-                .groupBy("ts")
-                .agg(
-                    total("messages").alias("messages"),
-                    (total("messages") - total("messages", is_answered)).alias("unanswered"),
-                )
-                .withColumn("unanswered_share", ratio("unanswered", "messages"))
+        conversation, sent_at = Window.partitionBy("window", "user_id", "other_id"), F.col("sent_at")
+        last_early, first_late = (F.max(name).over(conversation) for name in ("last_early", "first_late"))
+        is_answered = (last_early > sent_at) | (first_late <= sent_at + PATIENCE // MICROSECOND)
+        buckets = (
+            batch.withColumn("is_answered", is_answered)
+            .where(has_user() & sent_at.isNotNull())
+            .groupBy(from_instant("window.start").alias("ts"))
+            .agg(
+                total("messages").alias("messages"),
+                (total("messages") - total("messages", F.col("is_answered"))).alias("unanswered"),
             )
-            self._table.upsert_days(buckets.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)}))
+            .withColumn("unanswered_share", ratio("unanswered", "messages"))
+        )
+        self._table.upsert_days(buckets.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)}))

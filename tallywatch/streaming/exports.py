@@ -17,6 +17,7 @@ class ExportIngest(StreamJob):
     """Load export files as they land, into the same tables as the batch ingest."""
 
     inputs = (EXPORT_LINES,)
+    rows_per_core = 5_000_000
 
     def __init__(self, landing: Landing, target: str) -> None:
         super().__init__(landing, target)

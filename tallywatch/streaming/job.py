@@ -1,7 +1,8 @@
 """What all streaming jobs share: checkpoints, triggers, and replaying stored history."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import ClassVar
@@ -10,26 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.functions.clock import DAY, duration
-from tallywatch.operators.arrivals import arrival_cuts, arrived_between
+from tallywatch.operators.arrivals import arrival_cuts
+from tallywatch.operators.frames import stack
 from tallywatch.sources.inputs import read_input
 from tallywatch.sources.schemas import Table
 from tallywatch.streaming.landing import Landing
 
-# Used unless the session says otherwise: state off the heap, and sessions merged before the shuffle.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+POLL_SECONDS = 5
 
 
 class StreamJob(ABC):
     """A job that reads a landing folder and keeps its output and checkpoints under ``target``."""
 
     inputs: ClassVar[tuple[Table, ...]]
+    """The tables that the job streams."""
+
+    settings: ClassVar[Mapping[str, str]] = {}
+    """Spark settings that its queries run with."""
+
+    rows_per_core: ClassVar[int] = 1_000_000
+    """The most that one delivery of a replay holds, which bounds the state of a batch."""
 
     def __init__(self, landing: Landing, target: str) -> None:
         self.spark = landing.spark
@@ -47,47 +48,74 @@ class StreamJob(ABC):
     def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume. With ``every`` the job keeps running; without, it ends once caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
-        with _default_settings(self.spark, STREAM_SETTINGS):
+        with _overridden(self.spark, self.settings):
             return [
-                writer.option("checkpointLocation", f"{self.target}/checkpoints/{name}").trigger(**trigger).start()
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.target}/checkpoints/{name}")
                 for name, writer in self.writers().items()
             ]
 
     def run(self, every: timedelta | None = None) -> None:
         """Like :meth:`start`, but wait. If one query fails, stop the others and raise its error."""
-        queries = self.start(every)
-        try:
-            while not all([query.awaitTermination(5) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        with _stopping(self.start(every)) as running:
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
 
     def replay(self, source: str, deliveries: int = 3) -> DataFrame:
         """Backtest the job on stored tables and return its result. Use a landing of its own.
 
-        The rows land unchanged, in arrival order, and the job is resumed after each delivery. A
-        heartbeat past the end of the history then closes whatever is still open.
+        The rows land unchanged, in arrival order and in at least ``deliveries`` parts, each once the
+        job has caught up. A heartbeat past the end of the history closes whatever is still open.
         """
-        tables = [(table, read_input(self.spark, source, table)) for table in self.inputs]
-        cuts = arrival_cuts([rows for _, rows in tables], deliveries)
-        for after, until in zip([None, *cuts], cuts):
-            for table, rows in tables:
-                self.landing.deliver(table, rows.where(arrived_between(after, until)))
-            if until == cuts[-1]:
-                self.landing.heartbeat(until + DAY)
-            self.run()
+        history = [read_input(self.spark, source, table) for table in self.inputs]
+        cores = self.spark.sparkContext.defaultParallelism
+        needed = math.ceil(stack(history).count() / (cores * self.rows_per_core))
+        cuts = arrival_cuts(history, max(deliveries, needed))
+        parts = [self.landing.stage(*pair, cuts) for pair in zip(self.inputs, history)]
+
+        # Each delivery closes the windows of the one before, so no extra batches have to.
+        settings = {
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            "spark.sql.shuffle.partitions": str(cores),
+        }
+        with _overridden(self.spark, settings):
+            queries = self.start(every=timedelta(0))
+        with _stopping(queries):
+            for reached, *delivery in zip(cuts, *parts):
+                self.landing.release(dict(zip(self.inputs, delivery)))
+                if reached == cuts[-1]:
+                    self.landing.heartbeat(reached + DAY)
+                _catch_up(queries)
+            if cuts:
+                self.landing.heartbeat(cuts[-1] + DAY)
+                _catch_up(queries)
         return self.result()
 
 
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
+        operators = [state for progress in query.recentProgress for state in progress.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in operators):
+            raise RuntimeError("files became visible out of arrival order, so timely rows were lost")
+
+
+@contextmanager
+def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. A query copies them when it starts."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,13 +1,15 @@
 """The folder in which a loader leaves Parquet files for the streaming jobs."""
 
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import time_literal
+from tallywatch.operators.arrivals import increment_number
+from tallywatch.sources.folders import Folders
 from tallywatch.sources.schemas import TIME, Table, schema_of
-from tallywatch.sources.tables import no_rows
 
 HEARTBEATS = Table("heartbeats", schema_of(reached=TIME))
 
@@ -15,6 +17,8 @@ HEARTBEATS = Table("heartbeats", schema_of(reached=TIME))
 class Landing:
     """One subfolder per table, filled in the order of ``ingested_at``, and one for heartbeats.
 
+    A delivery appears by a folder rename, which must be atomic if a job is running meanwhile.
+
     A heartbeat promises that everything ingested up to some time has landed. Without it a stream
     cannot tell an outage from a delay, and its last windows stay open until traffic resumes.
     """
@@ -22,18 +26,37 @@ class Landing:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._folder = folder
+        self._folders = Folders(spark, folder)
 
     def stream(self, table: Table) -> DataFrame:
         """The table's rows as they land, with its declared schema."""
         path = table.path(self._folder)
-        no_rows(self.spark, table.schema).write.mode("ignore").parquet(path)
-        return self.spark.readStream.schema(table.schema).parquet(path)
+        self._folders.make(path)
+        return self.spark.readStream.schema(table.schema).parquet(path, recursiveFileLookup=True)
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
-        """Check ``rows`` against the table's schema and land them."""
-        table.conform(rows).write.mode("append").parquet(table.path(self._folder))
+        """Check ``rows`` against the table's schema and land them, all files at once."""
+        staged = self._staging_folder()
+        table.conform(rows).write.parquet(staged)
+        self.release({table: staged})
+
+    def stage(self, table: Table, rows: DataFrame, cuts: Sequence[datetime]) -> list[str]:
+        """Split ``rows`` at the arrival times ``cuts``, in one pass, into folders to :meth:`release`."""
+        staged = self._staging_folder()
+        numbered = table.conform(rows).withColumn("part", increment_number(cuts))
+        numbered.write.partitionBy("part").parquet(staged)
+        return [f"{staged}/part={part}" for part in range(len(cuts))]
+
+    def release(self, staged: Mapping[Table, str]) -> None:
+        """Land staged folders; a part without rows has none."""
+        for table, folder in staged.items():
+            if self._folders.exists(folder):
+                self._folders.move(folder, f"{table.path(self._folder)}/{uuid.uuid4().hex}")
 
     def heartbeat(self, reached: datetime) -> None:
         """Announce that no row ingested up to ``reached`` is still to come."""
         beat = self.spark.range(1, numPartitions=1).select(time_literal(reached).alias("reached"))
         self.deliver(HEARTBEATS, beat)
+
+    def _staging_folder(self) -> str:
+        return f"{self._folder}/staging/{uuid.uuid4().hex}"

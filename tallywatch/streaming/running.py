@@ -1,107 +1,133 @@
 """Jobs for which no row is too late: each batch revises the days that it touches.
 
-A batch posts what it adds to a ledger under its own number, so running it again after a failure
-replaces its entries instead of doubling them. Touched days are then rebuilt from the ledger.
+Without a bound on lateness a state store could never forget anything, so these jobs keep their
+memory in a ledger instead: a table of pre-aggregated entries, partitioned by day and batch. Days
+that no batch touches cost nothing, and a batch that is run again replaces its own entries.
 """
 
-from collections.abc import Mapping, Sequence
+from abc import abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import bucket_start
-from tallywatch.functions.measures import action_counts, has_user, ratio, total, totals
+from tallywatch.functions.measures import action_counts, ratio, totals
 from tallywatch.functions.segments import DIMENSIONS
-from tallywatch.operators.activity import (
-    USER_DAY,
-    combine_activity,
-    feed_activity,
-    message_activity,
-    message_pairs,
-)
-from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, with_ctr
+from tallywatch.operators.activity import USER_DAY, combine_activity, message_activity
+from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
 from tallywatch.operators.frames import stack
 from tallywatch.operators.mart import sum_by_segment
-from tallywatch.sources.mart import open_mart
-from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, FEED, FEED_MEASURES, MESSAGES, TIME, schema_of
-from tallywatch.sources.scratch import cached
+from tallywatch.sources.inputs import DAY_COLUMN
+from tallywatch.sources.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    FEED,
+    FEED_MEASURES,
+    MART,
+    MESSAGES,
+    TIME,
+    Table,
+    schema_of,
+)
 from tallywatch.sources.tables import DayTable, distinct_days
 from tallywatch.streaming.job import StreamJob
-from tallywatch.streaming.landing import Landing
 
-BUCKET_SCHEMA = schema_of(
-    ts=TIME, users_feed=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, messages=BIGINT, date=DATE
-)
-KPI_SCHEMA = schema_of(date=DATE, event_count=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, dau=BIGINT)
 
+class RunningJob(StreamJob):
+    """Keeps the table ``output``, partitioned by its column ``day``, current with every batch."""
 
-class BucketMetrics(StreamJob):
-    """Keep the five quarter-hour metrics current; late events correct their buckets."""
+    output: ClassVar[Table]
+    day: ClassVar[str] = "date"
+    rows_per_core = 20_000_000
 
-    inputs = (FEED, MESSAGES)
+    @abstractmethod
+    def events(self) -> DataFrame:
+        """The input stream, with each event's ``time``."""
+
+    @abstractmethod
+    def entries(self, batch: DataFrame) -> DataFrame:
+        """A batch of events reduced to what the ledger must keep, by ``event_date``."""
 
-    def __init__(self, landing: Landing, target: str) -> None:
-        super().__init__(landing, target)
-        self._table = DayTable(self.spark, f"{target}/bucket_metrics", BUCKET_SCHEMA, "date")
+    @abstractmethod
+    def figures(self, ledger: DataFrame) -> DataFrame:
+        """The output rows for the days whose entries are given."""
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        # A row counts towards its bucket's totals, kept under a null visitor, and towards its user.
-        is_visit = has_user() & (F.col("feed_rows") > 0)
-        visitors = F.when(is_visit, F.array(F.lit(None), "user_id")).otherwise(F.array(F.lit(None)))
-        rows = (
-            bucket_increments(*map(self.landing.stream, self.inputs))
-            .withColumn("ts", bucket_start("time"))
-            .withColumn("visitor", F.explode(visitors))
-        )
-        changes = _tracked(rows, ["ts", "visitor"], *totals(ADDITIVE))
-        return {"bucket_metrics": changes.foreachBatch(self._revise)}
+        self._table().create()
+        dated = self.events().withColumn(DAY_COLUMN, F.to_date("time"))
+        return {self.output.name: dated.writeStream.foreachBatch(self._revise)}
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("date")
+        return self._table().read()
 
-    def _revise(self, changes: DataFrame, batch_id: int) -> None:
-        # Running totals never fall, so the greatest is the current one; new visitors add up.
-        latest = [F.max(name).alias(name) for name in ADDITIVE]
-        entries = changes.groupBy("ts", F.to_date("ts").alias("date")).agg(
-            F.count_if(F.col("is_new") & F.col("visitor").isNotNull()).alias("new_visitors"), *latest
-        )
-        ledger = _post(entries, f"{self.target}/ledgers/bucket_metrics", "date", batch_id)
-        buckets = complete_buckets(ledger.groupBy("ts").agg(total("new_visitors").alias("users_feed"), *latest))
-        self._table.upsert_days(with_ctr(buckets).withColumn("date", F.to_date("ts")))
+    def _table(self) -> DayTable:
+        return DayTable(self.spark, self.output.path(self.target), self.output.schema, self.day)
 
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        entries = self.entries(batch).withColumn("batch", F.lit(batch_id).cast(BIGINT))
+        path = f"{self.target}/ledgers/{self.output.name}"
+        ledger = DayTable(self.spark, path, entries.schema, within_day=["batch"], is_large=True)
+        ledger.upsert_days(entries)
+        self._table().upsert_days(self.figures(ledger.read(distinct_days(batch)).drop("batch")))
 
-class DeduplicatedKpis(StreamJob):
-    """Keep daily feed KPIs current, counting an event once however often it is delivered."""
 
-    inputs = (FEED,)
+class BucketMetrics(RunningJob):
+    """Keep the five quarter-hour metrics current; late events correct their buckets."""
 
-    def __init__(self, landing: Landing, target: str) -> None:
-        super().__init__(landing, target)
-        self._table = DayTable(self.spark, f"{target}/deduplicated_kpis", KPI_SCHEMA, "date")
+    inputs = (FEED, MESSAGES)
+    output = Table(
+        "bucket_metrics",
+        schema_of(
+            ts=TIME, users_feed=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, messages=BIGINT, date=DATE
+        ),
+    )
+
+    def events(self) -> DataFrame:
+        return bucket_increments(self.landing.stream(FEED), self.landing.stream(MESSAGES)).select(
+            "user_id", "time", *ADDITIVE
+        )
 
-    def writers(self) -> Mapping[str, DataStreamWriter]:
-        # Two kinds of key share the state: whole events, and user-days, which have no time.
-        events = self.landing.stream(FEED).drop("ingested_at").withColumn("date", F.to_date("time"))
-        keys = stack([events, events.where(has_user()).select("date", "user_id")])
-        return {"deduplicated_kpis": _tracked(keys, keys.columns).foreachBatch(self._revise)}
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(DAY_COLUMN, bucket_start("time").alias("ts"), "user_id").agg(*totals(ADDITIVE))
+
+    def figures(self, ledger: DataFrame) -> DataFrame:
+        per_user = ledger.groupBy("ts", "user_id").agg(*totals(ADDITIVE))
+        buckets = complete_buckets(per_user.groupBy("ts").agg(feed_users(), *totals(ADDITIVE)))
+        return with_ctr(buckets).withColumn("date", F.to_date("ts"))
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _revise(self, changes: DataFrame, batch_id: int) -> None:
-        new_users = F.count_if(F.col("time").isNull())
-        entries = (
-            changes.where("is_new")
-            .groupBy("date")
-            .agg(F.count("time").alias("event_count"), *action_counts(), new_users.alias("dau"))
+        return super().result().drop("date")
+
+
+class DeduplicatedKpis(RunningJob):
+    """Keep daily feed KPIs current, counting an event once however often it is delivered."""
+
+    inputs = (FEED,)
+    output = Table(
+        "deduplicated_kpis",
+        schema_of(date=DATE, event_count=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, dau=BIGINT),
+    )
+
+    def events(self) -> DataFrame:
+        return self.landing.stream(FEED).drop("ingested_at")
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def figures(self, ledger: DataFrame) -> DataFrame:
+        return (
+            ledger.distinct()
+            .groupBy(F.col(DAY_COLUMN).alias("date"))
+            .agg(F.count("*").alias("event_count"), *action_counts(), F.count_distinct("user_id").alias("dau"))
+            .withColumn("ctr", ratio("likes", "views"))
         )
-        ledger = _post(entries, f"{self.target}/ledgers/deduplicated_kpis", "date", batch_id)
-        days = ledger.groupBy("date").agg(*totals(["event_count", *FEED_MEASURES, "dau"]))
-        self._table.upsert_days(days.withColumn("ctr", ratio("likes", "views")))
 
 
-class MartUpsert(StreamJob):
+class MartUpsert(RunningJob):
     """Keep the mart current.
 
     The ledger holds feed counts per user-day and message counts per pair, which add up over batches.
@@ -109,43 +135,20 @@ class MartUpsert(StreamJob):
     """
 
     inputs = (FEED, MESSAGES)
-
-    def __init__(self, landing: Landing, target: str) -> None:
-        super().__init__(landing, target)
-        self._mart = open_mart(self.spark, target)
-
-    def writers(self) -> Mapping[str, DataStreamWriter]:
-        events = stack(self.landing.stream(t).withColumn("is_feed", F.lit(t is FEED)) for t in self.inputs)
-        return {"mart_upsert": events.writeStream.foreachBatch(self._revise)}
-
-    def result(self) -> DataFrame:
-        return self._mart.read()
-
-    def _revise(self, events: DataFrame, batch_id: int) -> None:
-        is_feed = F.col("is_feed")
-        entries = stack([feed_activity(events.where(is_feed)), message_pairs(events.where(~is_feed))])
-        ledger = _post(entries, f"{self.target}/ledgers/mart", "event_date", batch_id)
-        is_pair = F.col("messages").isNotNull()
-        in_feed = ledger.where(~is_pair).groupBy(*USER_DAY, *DIMENSIONS).agg(*totals(FEED_MEASURES))
-        pairs = ledger.where(is_pair).groupBy(*USER_DAY, "receiver_id").agg(*totals(["messages"]))
-        self._mart.upsert_days(sum_by_segment(combine_activity(in_feed, message_activity(pairs))))
-
-
-def _tracked(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataStreamWriter:
-    """Emit each key that a batch touches, with ``is_new`` true if no earlier batch held it.
-
-    ``dropDuplicates`` would send every row of a hot key to one task. An aggregate combines them
-    before the shuffle, and a key is new when its first and last batch time are the same.
-    """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates).writeStream.outputMode("update")
-
-
-def _post(entries: DataFrame, path: str, day: str, batch_id: int) -> DataFrame:
-    """Store a batch's entries in a ledger, and return all entries so far for the days they touch."""
-    with cached(entries.withColumn("batch", F.lit(batch_id).cast(BIGINT))) as posted:
-        ledger = DayTable(entries.sparkSession, path, posted.schema, day, ["batch"])
-        touched = distinct_days(posted, day)
-        ledger.upsert_days(posted)
-    return ledger.read(touched)
+    output = MART
+    day = DAY_COLUMN
+
+    def events(self) -> DataFrame:
+        messages = self.landing.stream(MESSAGES).withColumn("is_message", F.lit(True))
+        feed = self.landing.stream(FEED).withColumn("is_message", F.lit(False))
+        return stack([feed, messages]).drop("post_id", "ingested_at")
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        groups = batch.groupBy("is_message", *USER_DAY, *DIMENSIONS, "receiver_id")
+        return groups.agg(*action_counts(), F.count_if("is_message").alias("messages"))
+
+    def figures(self, ledger: DataFrame) -> DataFrame:
+        is_message = F.col("is_message")
+        in_feed = ledger.where(~is_message).groupBy(*USER_DAY, *DIMENSIONS).agg(*totals(FEED_MEASURES))
+        pairs = ledger.where(is_message).groupBy(*USER_DAY, "receiver_id").agg(*totals(["messages"]))
+        return sum_by_segment(combine_activity(in_feed, message_activity(pairs)))

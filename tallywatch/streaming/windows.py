@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import BUCKET, HOUR, duration, from_instant
 from tallywatch.functions.measures import action_counts, has_user, totals
-from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, with_ctr
+from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
 from tallywatch.operators.engagement import SESSION_GAP
 from tallywatch.operators.frames import stack
 from tallywatch.sources.schemas import FEED, MESSAGES
@@ -33,7 +33,7 @@ def closed_bucket_counts(landing: Landing) -> DataFrame:
         .groupBy(F.window(EVENT_TIME, duration(BUCKET)), "user_id")
         .agg(*totals(ADDITIVE))
         .groupBy("window")
-        .agg(F.count_if(has_user() & (F.col("feed_rows") > 0)).alias("users_feed"), *totals(ADDITIVE))
+        .agg(feed_users(), *totals(ADDITIVE))
         .withColumn("ts", from_instant("window.start"))
     )
 
@@ -84,6 +84,8 @@ class FeedSessions(AppendJob):
     inputs = (FEED,)
     name = "feed_sessions"
     time_column = "session_end"
+    # Merging before the shuffle keeps a shared account from flooding one task.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def finished_rows(self) -> DataFrame:
         return (
@@ -106,6 +108,7 @@ class SenderBursts(AppendJob):
     inputs = (MESSAGES,)
     name = "sender_bursts"
     time_column = "window_start"
+    rows_per_core = 100_000
 
     def __init__(self, landing: Landing, target: str, receivers: int = 10, within: timedelta = HOUR) -> None:
         super().__init__(landing, target)
