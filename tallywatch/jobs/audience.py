@@ -1,5 +1,7 @@
 """Stored audience sketches, from which distinct users of any run of days follow without a rescan."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.periods import Period
@@ -8,12 +10,16 @@ from tallywatch.sources.inputs import read_feed
 from tallywatch.sources.tables import DayTable
 
 
-def sketch_audience(spark: SparkSession, source: str, target: str, days: Period | None = None) -> DataFrame:
-    """Store a sketch of each segment's users for every day, or just for the whole ``days`` given.
+def sketch_audience(
+    spark: SparkSession, source: str, target: str, run_time: datetime | None = None, days: int = 1
+) -> DataFrame:
+    """Store a sketch of each segment's users per day.
 
+    With a ``run_time`` only the last complete ``days`` are sketched, otherwise the whole history.
     Returns daily and weekly estimates from all the sketches stored so far.
     """
-    sketches = audience_sketches(read_feed(spark, source, days))
+    period = None if run_time is None else Period.days_before(run_time, days)
+    sketches = audience_sketches(read_feed(spark, source, period))
     table = DayTable(spark, f"{target}/audience_sketches", sketches.schema, "date")
     table.upsert_days(sketches)
     return audience_estimates(table.read())

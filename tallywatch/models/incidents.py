@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import BUCKET, HOUR, bucket_of_day
+from tallywatch.functions.clock import bucket_of_day
 from tallywatch.functions.measures import ratio
 from tallywatch.functions.periods import Period
 from tallywatch.models.forecast import daily_profile
@@ -13,9 +13,9 @@ from tallywatch.models.logistic import fit_logistic
 from tallywatch.operators.buckets import COUNTS, as_series, filled_bucket_counts
 from tallywatch.operators.detector import Detector
 from tallywatch.operators.frames import spread, stack
+from tallywatch.operators.incidents import with_labels
 from tallywatch.sources.scratch import materialize
 
-UNCLOSED_INCIDENT = HOUR
 FACTORS = (1.5, 2.0, 3.0, 4.0, 6.0)
 HISTORIES = (5, 9, 13)
 
@@ -23,26 +23,6 @@ HISTORIES = (5, 9, 13)
 RECENT_ROWS = (-18, -3)
 
 
-def with_labels(buckets: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add ``label``: 1 for each bucket ``ts`` that a logged incident overlaps, else 0.
-
-    Incidents are split by day, so a bucket is compared with those of its own day only.
-    """
-    first_day, last_day = F.to_date("started_at"), F.to_date("ended_at")
-    by_day = (
-        incidents.withColumn("ended_at", F.coalesce("ended_at", F.col("started_at") + F.lit(UNCLOSED_INCIDENT)))
-        .where(last_day >= first_day)
-        .select("started_at", "ended_at", F.explode(F.sequence(first_day, last_day)).alias("day"))
-    )
-    ts = F.col("ts")
-    overlaps = (F.col("started_at") < ts + F.lit(BUCKET)) & (F.col("ended_at") > ts)
-    return (
-        buckets.join(by_day, (F.to_date(ts) == F.col("day")) & overlaps, "left")
-        .groupBy(*buckets.columns)
-        .agg((F.count("day") > 0).cast("int").alias("label"))
-    )
-
-
 def score_settings(
     counts: DataFrame,
     incidents: DataFrame,

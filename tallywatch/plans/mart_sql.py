@@ -90,6 +90,8 @@ attributed AS (
 SELECT event_date, dimension, dimension_value, {MESSAGE_SUMS} FROM attributed, {SEGMENTS} GROUP BY 1, 2, 3
 """
 
+FEED_ACTIVITY = f"WITH {events()}, {MART} SELECT * FROM reading"
+
 MESSAGE_ACTIVITY = f"WITH {events()}, {MART} SELECT * FROM messaging WHERE user_id IS NOT NULL"
 
 USER_DAY_ACTIVITY = f"WITH {events()}, {MART} SELECT * FROM user_days WHERE user_id IS NOT NULL"

@@ -7,11 +7,11 @@ from tallywatch.functions.clock import time_literal
 from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import SEGMENT
 from tallywatch.jobs.alerts import CHART_COLUMNS, replay_alerts, run_alerts
-from tallywatch.operators import alerts, buckets, outages, seasonality
+from tallywatch.operators import alerts, buckets, incidents, outages, seasonality
 from tallywatch.operators.detector import Detector, published
 from tallywatch.plans.schedule import AFTERNOON_RUN, ALERT_PERIOD, CLOSED_BUCKETS, COMPLETE_DAYS
 from tallywatch.sources.inputs import read_events, read_feed, read_input, read_messages
-from tallywatch.sources.schemas import ALERT_RULES
+from tallywatch.sources.schemas import ALERT_RULES, INCIDENTS
 from tallywatch.sources.scratch import new_folder
 
 
@@ -58,6 +58,12 @@ def alert_root_cause(spark: SparkSession, source: str) -> DataFrame:
     return alerts.root_causes(*read_events(spark, source))
 
 
+def incident_detection_times(spark: SparkSession, source: str) -> DataFrame:
+    """Whether the detector noticed each logged incident, and after how many minutes."""
+    breaches = Detector().judge(_series(spark, source)).where("is_alert")
+    return incidents.detection_times(breaches, read_input(spark, source, INCIDENTS))
+
+
 def gap_filled_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Verdicts on an unbroken grid of buckets, on which an outage can alert."""
     counts = buckets.filled_bucket_counts(*read_events(spark, source, CLOSED_BUCKETS), CLOSED_BUCKETS)

@@ -113,6 +113,15 @@ SELECT metric, ts, dimension,
 FROM moves QUALIFY place <= 3
 """
 
+INCIDENT_DETECTION_TIMES = f"""
+WITH {events()}, {BUCKETS}, {verdicts()}
+SELECT incident_id, kind, count(ts) AS alerts, first(metric ORDER BY ts, metric) AS first_metric,
+       epoch(min(ts) + INTERVAL 15 MINUTE - started_at) / 60 AS minutes_to_alert
+FROM incidents LEFT JOIN (FROM verdicts WHERE is_alert)
+    ON started_at < ts + INTERVAL 15 MINUTE AND coalesce(ended_at, started_at + INTERVAL 1 HOUR) > ts
+GROUP BY incident_id, kind, started_at
+"""
+
 GAP_FILLED_ALERTS = f"""
 WITH {_GRID},
 filled AS (
