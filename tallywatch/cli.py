@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.jobs import alerts, audience, ingest, mart, profiles, reports, warehouse
 from tallywatch.operators.activity import Population
 from tallywatch.plans.catalog import QUERIES
 from tallywatch.session import build_session
-from tallywatch.sources.inputs import read_input
+from tallywatch.sources.inputs import read_input, register_views
 from tallywatch.sources.schemas import MART
 from tallywatch.sources.warehouse import Connection
 from tallywatch.streaming.alerts import AnomalyAlerts
@@ -44,7 +44,16 @@ def run_stream(spark: SparkSession, job: str, landing: str, target: str, every:
 
 def run_query(spark: SparkSession, name: str, source: str, output: str | None = None) -> None:
     """Run a named query."""
-    result = QUERIES[name](spark, source)
+    _deliver(QUERIES[name](spark, source), output)
+
+
+def run_sql(spark: SparkSession, statement: str, source: str, output: str | None = None) -> None:
+    """Answer an ad-hoc question in Spark SQL over the tables of a folder."""
+    register_views(spark, source)
+    _deliver(spark.sql(statement), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(truncate=False)
     else:
@@ -76,6 +85,7 @@ COMMANDS = {
     "sketch-audience": audience.sketch_audience,
     "stream": run_stream,
     "query": run_query,
+    "sql": run_sql,
 }
 
 
@@ -104,6 +114,7 @@ OPTIONS = {
     "landing": {"help": "folder in which input files arrive"},
     "every": {"type": int, "help": "seconds between batches; by default, catch up and stop"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": "a SELECT statement"},
     "output": {"help": "new folder for the result as Parquet; by default, show its first rows"},
 }
 
@@ -119,7 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             is_required = parameter.default is inspect.Parameter.empty
             presence = {"required": True} if is_required else {"default": parameter.default}
-            subcommand.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **OPTIONS[parameter.name])
+            flag = f"--{parameter.name.replace('_', '-')}"
+            subcommand.add_argument(flag, **presence, **OPTIONS[parameter.name])
     return parser
 
 

@@ -12,8 +12,8 @@ from tallywatch.functions.clock import BUCKET, DAY, EPOCH, time_literal
 
 
 def midnight(day: date) -> datetime:
-    """The first instant of ``day``."""
-    return datetime(day.year, day.month, day.day)
+    """The first instant of a date, or of a time's date."""
+    return datetime(day.year, day.month, day.day, tzinfo=getattr(day, "tzinfo", None))
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.profiles import LIFETIME_COUNTS, merge_events
+from tallywatch.operators.profiles import LIFETIME_COUNTS, lifetime_counts
 from tallywatch.sources.scratch import materialize
 
-POINTS_PER_TASK = 1_000_000
+POINTS_PER_TASK = 250_000
+FEWEST_TASKS = 8
 DECIMALS = 9
 
 Centre = Sequence[float]
@@ -21,7 +22,7 @@ def behaviour_segments(feed: DataFrame, messages: DataFrame, segments: int = 5)
 
     Users with equal counts are one weighted point, so training costs far less than a pass per user.
     """
-    users = materialize(merge_events(feed, messages).select("user_id", *LIFETIME_COUNTS))
+    users = materialize(lifetime_counts(feed, messages))
     points = materialize(users.groupBy(*LIFETIME_COUNTS).agg(F.count("*").alias("users")))
     size = points.count()
     if size < 2:
@@ -37,8 +38,9 @@ def _point() -> Column:
 
 def _fit_centres(points: DataFrame, size: int, segments: int) -> list[Centre]:
     # Seeding samples by position, so the layout has to follow from the data and nothing else.
-    laid_out = points.repartition(size // POINTS_PER_TASK + 1, *LIFETIME_COUNTS)
-    vectors = laid_out.sortWithinPartitions(*LIFETIME_COUNTS).withColumn("features", array_to_vector(_point()))
+    tasks = max(FEWEST_TASKS, size // POINTS_PER_TASK)
+    laid_out = points.repartition(tasks, *LIFETIME_COUNTS).sortWithinPartitions(*LIFETIME_COUNTS)
+    vectors = laid_out.withColumn("features", array_to_vector(_point()))
     model = KMeans(k=segments, weightCol="users", seed=0, maxIter=100, tol=5e-3).fit(vectors)
     return sorted(centre.round(DECIMALS).tolist() for centre in model.clusterCenters())
 

@@ -65,18 +65,28 @@ def score_buckets(
     profile and the level of the last hours, in this bucket and together with the one before.
     """
     counts = materialize(filled_bucket_counts(feed, messages, Period(training.start, scoring.end)))
-    examples = materialize(with_labels(_surprises(counts, training), incidents))
-
-    like_rate = F.coalesce(ratio("likes_typical", "views_typical"), F.lit(0.0))
-    signals = [F.col(f"{metric}_{span}") for metric in COUNTS for span in ("now", "lasting")]
-    signals += [F.col(f"likes_{span}") - F.sqrt(like_rate) * F.col(f"views_{span}") for span in ("now", "lasting")]
-    features = [F.log1p(F.greatest(side * signal, F.lit(0.0)) ** 2) for signal in signals for side in (1, -1)]
-    features.append(F.log1p("users_feed_typical"))
-
+    described = _surprises(counts, training).select("ts", *_features())
+    examples = materialize(with_labels(described, incidents))
+    features = [F.col(name) for name in described.columns[1:]]
     score = fit_logistic(examples.where(training.holds("ts")), "label", features, penalty=0.02)
     return examples.where(scoring.holds("ts")).select("ts", "label", score.alias("score"))
 
 
+def _features() -> list[Column]:
+    """Rises and falls of every surprise apart, damped so that one huge spike does not dominate."""
+    like_rate = F.coalesce(ratio("likes_typical", "views_typical"), F.lit(0.0))
+    features = [F.log1p("users_feed_typical").alias("busyness")]
+    for span in ("now", "lasting"):
+        surprises = {metric: F.col(f"{metric}_{span}") for metric in COUNTS}
+        surprises["ctr"] = surprises["likes"] - F.sqrt(like_rate) * surprises["views"]
+        features += [
+            F.log1p(F.greatest(sign * surprise, F.lit(0.0)) ** 2).alias(f"{metric}_{side}_{span}")
+            for metric, surprise in surprises.items()
+            for side, sign in (("rise", 1), ("fall", -1))
+        ]
+    return features
+
+
 def _surprises(counts: DataFrame, training: Period) -> DataFrame:
     """Per bucket and count: its ``typical`` value, and its surprise ``now`` and ``lasting``."""
     series = as_series(counts, metrics=COUNTS)

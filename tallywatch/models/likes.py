@@ -1,13 +1,12 @@
 """The chance that a viewed post gets liked."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import time_literal
+from tallywatch.functions.clock import DAY, time_literal
 from tallywatch.functions.measures import has_user, is_like, is_view
-from tallywatch.functions.segments import DIMENSIONS
 from tallywatch.models.logistic import fit_logistic
 from tallywatch.operators.skew import hot_keys, lookup
 from tallywatch.sources.scratch import materialize
@@ -19,43 +18,25 @@ AGE_BAND_YEARS = 10
 PRIOR_LIKED, PRIOR_PASSED = 4, 16
 
 
-def predict_likes(feed: DataFrame, cutoff: datetime, training_span: timedelta = timedelta(days=7)) -> DataFrame:
+def predict_likes(feed: DataFrame, cutoff: datetime, training_days: int = 7) -> DataFrame:
     """For each user and post first viewed from ``cutoff`` on, the chance of a like and the outcome.
 
     The features are the track records of the user, the post and the user's cohort. The model learns
-    on views in the ``training_span`` before ``cutoff``, with records as they stood when that began,
-    so that no example is part of its own features.
+    on the views of the last ``training_days`` before ``cutoff``, with records as they stood when
+    those began, so that no example is part of its own features.
     """
-    first_view = F.min(F.when(is_view(), F.struct("time", *DIMENSIONS)))
-    age_band = F.floor(F.col("view.age") / AGE_BAND_YEARS)
-    pairs = materialize(
-        feed.where(has_user() & F.col("post_id").isNotNull() & (is_view() | is_like()))
-        .groupBy("user_id", "post_id")
-        .agg(first_view.alias("view"), F.min(F.when(is_like(), F.col("time"))).alias("liked_at"))
-        .where(F.col("view").isNotNull())
-        .select(
-            "user_id",
-            "post_id",
-            F.xxhash64("view.os", "view.gender", age_band).alias("cohort"),
-            F.col("view.time").alias("viewed_at"),
-            "liked_at",
-        )
-    )
     viewed_at, liked_at = F.col("viewed_at"), F.col("liked_at")
-    then, now = time_literal(cutoff - training_span), time_literal(cutoff)
-
-    def log_odds(name: str, until: Column) -> Column:
-        liked = F.count_if((viewed_at < until) & (liked_at < until))
-        passed = F.count_if(viewed_at < until) - liked
-        return F.log((liked + PRIOR_LIKED) / (passed + PRIOR_PASSED)).alias(name)
+    then, now = time_literal(cutoff - training_days * DAY), time_literal(cutoff)
+    pairs = materialize(_viewed_pairs(feed))
 
     examples = pairs.where(viewed_at >= then)
     for key in TRACK_RECORDS:
-        records = materialize(
-            pairs.groupBy(key)
-            .agg(F.count_if(viewed_at >= then).alias("examples"), log_odds("then", then), log_odds("now", now))
-            .where(F.col("examples") > 0)
+        standings = pairs.groupBy(key).agg(
+            F.count_if(viewed_at >= then).alias("examples"),
+            _log_odds_before(then).alias("then"),
+            _log_odds_before(now).alias("now"),
         )
+        records = materialize(standings.where(F.col("examples") > 0))
         record = F.when(viewed_at < now, F.col("then")).otherwise(F.col("now"))
         with_record = lookup(examples, records, key, hot_keys(records, key, "examples"))
         examples = with_record.select(*examples.columns, record.alias(f"{key}_record"))
@@ -63,7 +44,28 @@ def predict_likes(feed: DataFrame, cutoff: datetime, training_span: timedelta =
 
     training = examples.where(viewed_at < now).withColumn("liked", F.when(liked_at < now, 1).otherwise(0))
     features = [F.col(f"{key}_record") for key in TRACK_RECORDS]
-    probability = fit_logistic(training, "liked", features, penalty=0.001)
     return examples.where(viewed_at >= now).select(
-        "user_id", "post_id", liked_at.isNotNull().cast("int").alias("liked"), probability.alias("probability")
+        "user_id",
+        "post_id",
+        liked_at.isNotNull().cast("int").alias("liked"),
+        fit_logistic(training, "liked", features, penalty=0.001).alias("probability"),
+    )
+
+
+def _viewed_pairs(feed: DataFrame) -> DataFrame:
+    """Each viewed user and post, with its first view and like and the user's cohort at that view."""
+    cohort = F.xxhash64("os", "gender", F.floor(F.col("age") / AGE_BAND_YEARS))
+    first_view = F.min(F.when(is_view(), F.struct(F.col("time").alias("viewed_at"), cohort.alias("cohort"))))
+    return (
+        feed.where(has_user() & F.col("post_id").isNotNull() & (is_view() | is_like()))
+        .groupBy("user_id", "post_id")
+        .agg(first_view.alias("view"), F.min(F.when(is_like(), F.col("time"))).alias("liked_at"))
+        .where(F.col("view").isNotNull())
+        .select("user_id", "post_id", "view.*", "liked_at")
     )
+
+
+def _log_odds_before(time: Column) -> Column:
+    liked = F.count_if((F.col("viewed_at") < time) & (F.col("liked_at") < time))
+    passed = F.count_if(F.col("viewed_at") < time) - liked
+    return F.log((liked + PRIOR_LIKED) / (passed + PRIOR_PASSED))

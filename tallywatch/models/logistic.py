@@ -26,5 +26,6 @@ def fit_logistic(examples: DataFrame, label: str, features: Sequence[Column], pe
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
     )
     model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(vectors)
-    terms = [round(float(weight), DECIMALS) * feature for weight, feature in zip(model.coefficients, features)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, DECIMALS)))))
+    weights = model.coefficients.toArray().round(DECIMALS).tolist()
+    margin = round(model.intercept, DECIMALS) + sum(w * feature for w, feature in zip(weights, features))
+    return 1 / (1 + F.exp(-margin))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import HOUR, bucket_start
 from tallywatch.functions.measures import has_user, totals
-from tallywatch.operators.activity import both_sides
+from tallywatch.operators.activity import both_sides, message_counts
 from tallywatch.operators.frames import stack
 from tallywatch.sources.scratch import materialize
 
@@ -33,11 +33,11 @@ DECIMALS = 6
 
 def sender_traits(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``TRAITS`` of every sender. ``silent_receivers`` are those who never wrote back."""
-    sent, is_contacted = F.col("is_sent"), F.col("other_id").isNotNull() & (F.col("messages_sent") > 0)
+    is_contacted = F.col("other_id").isNotNull() & (F.col("messages_sent") > 0)
     correspondence = (
         both_sides(messages)
         .groupBy("user_id", "other_id")
-        .agg(F.count_if(sent).alias("messages_sent"), F.count_if(~sent).alias("messages_received"))
+        .agg(*message_counts())
         .withColumn("receivers", is_contacted.cast("int"))
         .withColumn("silent_receivers", (is_contacted & (F.col("messages_received") == 0)).cast("int"))
     )
@@ -53,7 +53,7 @@ def sender_traits(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def score_senders(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each sender's traits, ``score``, ``is_unusual`` flag and the trait that stands out most.
+    """Each sender's ``score``, whether it ``is_unusual``, the trait that stands out most, and all traits.
 
     The score is the Mahalanobis distance from a normal distribution over the logarithms of the
     traits. The distribution is refitted without its outliers, so spammers cannot make spam normal.
@@ -63,8 +63,9 @@ def score_senders(feed: DataFrame, messages: DataFrame) -> DataFrame:
     norm = _Norm.fit(logs)
     for _ in range(REFITS):
         norm = _Norm.fit(logs.where(norm.distance() <= TRIM_BEYOND))
-    scored = logs.select(*senders.columns, norm.distance().alias("score"), norm.oddest().alias("oddest_trait"))
-    return scored.withColumn("is_unusual", F.col("score") > UNUSUAL_BEYOND)
+    scored = logs.withColumns({"score": norm.distance(), "oddest_trait": norm.oddest()})
+    is_unusual = (F.col("score") > UNUSUAL_BEYOND).alias("is_unusual")
+    return scored.select("user_id", "score", is_unusual, "oddest_trait", *TRAITS)
 
 
 @dataclass(frozen=True)

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them knows a path or reads a clock."""
+"""Transformations from DataFrames to DataFrames. None of them takes a path or reads a clock.
+
+Those that use an intermediate result twice store it in the shared folder, and so run when called.
+"""

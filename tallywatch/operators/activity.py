@@ -49,6 +49,12 @@ def both_sides(messages: DataFrame, *carried: Column | str) -> DataFrame:
     return messages.select(F.inline(sides), *carried)
 
 
+def message_counts() -> list[Column]:
+    """The aggregates ``messages_sent`` and ``messages_received`` over :func:`both_sides`."""
+    sent = F.col("is_sent")
+    return [F.count_if(sent).alias("messages_sent"), F.count_if(~sent).alias("messages_received")]
+
+
 def message_activity(pairs: DataFrame) -> DataFrame:
     """The four message measures per user and day, from :func:`message_pairs`.
 

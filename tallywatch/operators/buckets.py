@@ -25,6 +25,7 @@ from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
 from tallywatch.operators.frames import stack
 from tallywatch.operators.segments import roll_up
+from tallywatch.sources.scratch import materialize
 
 FEED_METRICS = ("users_feed", "views", "likes", "ctr")
 METRICS = (*FEED_METRICS, "messages")
@@ -117,23 +118,22 @@ def segment_series(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
 def numbered(metrics: DataFrame) -> DataFrame:
     """Label each bucket with its date, time of day and place from both ends of the history.
 
-    Each day's buckets are packed into one row, so the running count passes over days, not buckets.
+    Days are numbered apart and then shifted by a running count that needs just one row per day.
     """
-    values = [name for name in metrics.columns if name != "ts"]
-    days = metrics.groupBy(F.to_date("ts").alias("date")).agg(
-        F.sort_array(F.collect_list(F.struct("ts", *values))).alias("buckets")
+    dated = materialize(metrics.withColumn("date", F.to_date("ts")))
+    size, by_date = F.col("count"), Window.orderBy("date")
+    shifts = dated.groupBy("date").count().select(
+        "date",
+        (F.sum(size).over(by_date) - size).alias("earlier"),
+        F.sum(size).over(Window.partitionBy()).alias("all_buckets"),
     )
-    size, by_date = F.size("buckets"), Window.orderBy("date")
-    everything = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = days.withColumns(
-        {"earlier": F.sum(size).over(by_date) - size, "count": F.sum(size).over(everything)}
-    ).select("date", "earlier", "count", F.posexplode("buckets").alias("position", "bucket"))
-    before = F.col("earlier") + F.col("position")
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("date").orderBy("ts"))
+    placed = dated.join(shifts, "date").withColumn("oldest_first", place)
     return placed.select(
-        "bucket.ts",
+        "ts",
         "date",
-        hour_minute("bucket.ts").alias("hm"),
-        *[f"bucket.{name}" for name in values],
-        (before + 1).alias("oldest_first"),
-        (F.col("count") - before).alias("newest_first"),
+        hour_minute("ts").alias("hm"),
+        *[name for name in metrics.columns if name != "ts"],
+        "oldest_first",
+        (F.col("all_buckets") - F.col("oldest_first") + 1).alias("newest_first"),
     )

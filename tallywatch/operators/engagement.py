@@ -18,6 +18,7 @@ from tallywatch.functions.measures import (
 )
 from tallywatch.operators.asof import with_latest_before
 from tallywatch.operators.detector import DEFAULT_FACTOR
+from tallywatch.operators.frames import stack
 from tallywatch.operators.quantiles import exact_quantiles
 from tallywatch.operators.skew import broadcast_if_small
 from tallywatch.sources.scratch import materialize
@@ -90,10 +91,10 @@ def like_delays(feed: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
         .groupBy(F.to_date("time").alias("date"), "seconds")
         .agg(F.sum("copies").alias("attributed"))
     )
-    all_likes = feed.where(is_like()).groupBy(F.to_date("time").alias("date")).agg(F.count("*").alias("likes"))
+    all_likes = feed.where(is_like()).select(F.to_date("time").alias("date"), F.lit(1).alias("likes"))
     attributed = F.col("attributed")
     daily = (
-        all_likes.unionByName(by_delay, allowMissingColumns=True)
+        stack([all_likes, by_delay])
         .groupBy("date")
         .agg(
             total("likes").alias("likes"),

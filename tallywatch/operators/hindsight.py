@@ -115,17 +115,17 @@ class _Arrivals:
             increments.groupBy("ts")
             .agg(F.array_compact(first_seen).alias("first_seen"))
             .where(F.size("first_seen") == len(needed))
-            .withColumn("visible_at", F.array_max("first_seen"))
+            .withColumn("visible_at", F.greatest(F.array_max("first_seen"), F.col("ts") + F.lit(self._width)))
             .withColumn("run_day", F.explode(F.sequence(F.to_date("ts"), F.date_add(F.to_date("ts"), days))))
             .groupBy("run_day")
             .agg(F.sort_array(F.collect_list(F.struct("ts", "visible_at")), asc=False).alias("candidates"))
         )
-        visible = F.filter(
-            "candidates",
-            lambda bucket: F.greatest(bucket.visible_at, bucket.ts + F.lit(self._width)) <= F.col("started_at"),
+        visible = F.filter("candidates", lambda bucket: bucket.visible_at <= F.col("started_at"))
+        return (
+            self._runs.withColumn("run_day", F.to_date("started_at"))
+            .join(candidates, "run_day")
+            .select(*RUN, F.explode(F.slice(visible, 1, keep)["ts"]).alias("ts"))
         )
-        with_candidates = self._runs.withColumn("run_day", F.to_date("started_at")).join(candidates, "run_day")
-        return with_candidates.select(*RUN, F.explode(F.slice(visible, 1, keep)["ts"]).alias("ts"))
 
 
 def _totals_seen(probes: DataFrame, increments: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -18,7 +18,8 @@ def overlapping(buckets: DataFrame, incidents: DataFrame, how: str = "inner") ->
     by_day = (
         incidents.withColumn("ended_at", F.coalesce(end, start + F.lit(UNCLOSED_INCIDENT)))
         .where(F.to_date(end) >= F.to_date(start))
-        .select("incident_id", start, end, F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("day"))
+        .select("incident_id", start, end)
+        .withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
     )
     overlaps = (F.to_date(ts) == F.col("day")) & (start < ts + F.lit(BUCKET)) & (end > ts)
     return buckets.join(by_day, overlaps, how).select(*buckets.columns, "incident_id")

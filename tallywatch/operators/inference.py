@@ -43,6 +43,7 @@ def segment_t_tests(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
         )
     )
     moments = ("units", "rates", "squares")
+    # At most one row per entry of ``dimensions``, and therefore safe to broadcast.
     one_per_dimension = segments.groupBy("dimension").agg(*[F.sum(m).alias(f"all_{m}") for m in moments])
     other_units, other_rates, other_squares = (F.col(f"all_{m}") - F.col(m) for m in moments)
     other_mean = ratio(other_rates, other_units)

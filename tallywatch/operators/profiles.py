@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import action_counts, has_user, totals
 from tallywatch.functions.segments import DIMENSIONS
-from tallywatch.operators.activity import both_sides
+from tallywatch.operators.activity import both_sides, message_counts
 from tallywatch.operators.frames import first_by, stack
 
 LIFETIME_COUNTS = ("views", "likes", "messages_sent", "messages_received")
 
 
+def lifetime_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ``LIFETIME_COUNTS`` of everyone seen as feed user, sender or receiver."""
+    rows = stack([feed.select("user_id", "action"), both_sides(messages)])
+    return rows.where(has_user()).groupBy("user_id").agg(*action_counts(), *message_counts())
+
+
 def merge_events(feed: DataFrame, messages: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Profile states after adding events to the ``known`` states.
 
@@ -38,8 +44,7 @@ def merge_events(feed: DataFrame, messages: DataFrame, known: DataFrame | None =
         .agg(
             F.min(F.when(sent, F.col("time"))).alias("first_seen"),
             F.max(F.when(sent, F.col("time"))).alias("last_seen"),
-            F.count_if(sent).alias("messages_sent"),
-            F.count_if(~sent).alias("messages_received"),
+            *message_counts(),
         )
     )
     return (

@@ -17,7 +17,6 @@ from tallywatch.functions.clock import (
 )
 from tallywatch.functions.measures import is_like, is_view
 from tallywatch.operators.frames import stack
-from tallywatch.sources.schemas import TIME
 
 PLAUSIBLE_AGES = (1, 110)
 
@@ -92,19 +91,20 @@ def late_arrivals(
     feed: DataFrame, messages: DataFrame, report_due: timedelta = REPORT_DUE, load_due: timedelta = LOAD_DUE
 ) -> DataFrame:
     """Per source and day, the rows that missed their alert run, the report and the load."""
-    day_start = F.to_date("time").cast(TIME)
-    deadlines = {
-        "after_bucket": F.col("ts") + F.lit(BUCKET),
-        "after_report": day_start + F.lit(DAY + report_due),
-        "after_load": day_start + F.lit(DAY + load_due),
+    arrival = F.col("ingested_at")
+    misses = {
+        "after_bucket": arrival - F.col("ts") > BUCKET,
+        "after_report": F.col("since_midnight") > DAY + report_due,
+        "after_load": F.col("since_midnight") > DAY + load_due,
     }
     return (
         _delays(feed, messages)
-        .withColumn("ts", bucket_start("time"))
-        .groupBy("source", F.to_date("time").alias("event_date"))
+        .withColumns({"ts": bucket_start("time"), "event_date": F.to_date("time")})
+        .withColumn("since_midnight", arrival - bucket_start("time", DAY))
+        .groupBy("source", "event_date")
         .agg(
             F.count("*").alias("total_rows"),
-            *[F.count_if(F.col("ingested_at") > due).alias(name) for name, due in deadlines.items()],
+            *[F.count_if(missed).alias(name) for name, missed in misses.items()],
             F.max("delay").alias("max_delay_seconds"),
         )
     )

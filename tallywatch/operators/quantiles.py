@@ -17,28 +17,32 @@ def exact_quantiles(
     skipped. It is read twice, so pass a stored frame. Values fall into logarithmic bins, whose
     sizes show which few bins hold the wanted ranks. Only those bins are sorted.
     """
-    binned = histogram.where(F.col(value).isNotNull()).select(
-        key, value, count, F.floor(F.log1p(value) * BINS_PER_LOG_UNIT).alias("bin")
+    binned = (
+        histogram.select(key, value, count)
+        .toDF("key", "value", "count")
+        .where(F.col("value").isNotNull())
+        .withColumn("bin", F.floor(F.log1p("value") * BINS_PER_LOG_UNIT))
     )
     positions = {name: (F.col("n") - 1) * p for name, p in quantiles.items()}
-    ranks = F.array(*[edge(position) for position in positions.values() for edge in (F.floor, F.ceil)])
+    ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
 
-    group = Window.partitionBy(key)
+    group, below, size = Window.partitionBy("key"), F.col("below"), F.col("size")
     wanted_bins = (
-        binned.groupBy(key, "bin")
-        .agg(F.sum(count).alias("size"))
-        .withColumn("below", F.sum("size").over(group.orderBy("bin")) - F.col("size"))
-        .withColumn("n", F.sum("size").over(group))
-        .where(F.exists(ranks, lambda rank: (rank - F.col("below")).between(0, F.col("size") - 1)))
+        binned.groupBy("key", "bin")
+        .agg(F.sum("count").alias("size"))
+        .withColumns({"below": F.sum(size).over(group.orderBy("bin")) - size, "n": F.sum(size).over(group)})
+        .where(F.greatest(*[rank.between(below, below + size - 1) for rank in ranks]))
     )
-    up_to_value = F.col("below") + F.sum(count).over(Window.partitionBy(key, "bin").orderBy(value))
-    ranked = binned.join(wanted_bins, [key, "bin"]).withColumn("up_to_value", up_to_value)
+    up_to_value = below + F.sum("count").over(Window.partitionBy("key", "bin").orderBy("value"))
+    ranked = binned.join(wanted_bins, ["key", "bin"]).withColumn("up_to_value", up_to_value)
+    results = [_interpolated(position).alias(name) for name, position in positions.items()]
+    return ranked.groupBy(F.col("key").alias(key)).agg(*results)
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("up_to_value") > rank, F.col(value)))
 
-    def interpolated(position: Column) -> Column:
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.min(position - F.floor(position))
+def _interpolated(position: Column) -> Column:
+    lower, upper = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    return lower + (upper - lower) * F.min(position % 1)
 
-    return ranked.groupBy(key).agg(*[interpolated(at).alias(name) for name, at in positions.items()])
+
+def _value_at(rank: Column) -> Column:
+    return F.min(F.when(F.col("up_to_value") > rank, F.col("value")))

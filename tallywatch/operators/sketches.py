@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import has_user
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
-from tallywatch.operators.activity import both_sides
+from tallywatch.operators.activity import both_sides, message_counts
 from tallywatch.operators.frames import stack
 from tallywatch.operators.skew import frequent_values, is_among
 
@@ -28,7 +28,7 @@ def correspondent_estimates(messages: DataFrame) -> DataFrame:
         .where(has_user())
         .groupBy("user_id", "event_date")
         .agg(
-            *[F.count_if(rows).alias(f"messages_{side}") for side, rows in sides.items()],
+            *message_counts(),
             *[F.theta_sketch_estimate(sketch).alias(f"users_{side}") for side, sketch in sketches.items()],
         )
     )
@@ -82,5 +82,8 @@ def heavy_hitters(ids: DataFrame, share: float = 0.01) -> DataFrame:
 
 def dominant_accounts(feed: DataFrame, messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The :func:`heavy_hitters` among feed users, senders and receivers."""
-    roles = {"feed": feed, "sender": messages, "receiver": messages.select(F.col("receiver_id").alias("user_id"))}
-    return stack(heavy_hitters(ids, share).select(F.lit(role).alias("role"), "*") for role, ids in roles.items())
+    receivers = messages.select(F.col("receiver_id").alias("user_id"))
+    return stack(
+        heavy_hitters(ids, share).select(F.lit(role).alias("role"), "*")
+        for role, ids in (("feed", feed), ("sender", messages), ("receiver", receivers))
+    )

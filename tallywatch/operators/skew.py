@@ -25,7 +25,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def is_among(column: str, values: Sequence[int]) -> Column:
     """Like ``isin``, without its call to the JVM for every single value."""
-    return F.expr(f"`{column}` IN ({', '.join(f'{value:d}L' for value in values)})") if values else F.lit(False)
+    listed = ", ".join(f"{value:d}L" for value in values)
+    return F.expr(f"`{column}` IN ({listed})") if values else F.lit(False)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> list[int]:

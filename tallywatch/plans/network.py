@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators import network
+from tallywatch.graphs.communities import communities
+from tallywatch.graphs.components import components
+from tallywatch.graphs.influence import page_rank
+from tallywatch.graphs.links import contact_links, message_links
+from tallywatch.graphs.reach import widest_reach
 from tallywatch.sources.inputs import read_messages
 
 
 def contact_components(spark: SparkSession, source: str) -> DataFrame:
     """The groups of users that are connected by two-way contact."""
-    return network.components(network.contact_links(read_messages(spark, source)))
+    return components(contact_links(read_messages(spark, source)))
 
 
 def contact_communities(spark: SparkSession, source: str) -> DataFrame:
     """The close circles within the two-way contact network."""
-    return network.communities(network.contact_links(read_messages(spark, source)))
+    return communities(contact_links(read_messages(spark, source)))
 
 
 def user_influence_rank(spark: SparkSession, source: str) -> DataFrame:
     """Each user's share of the attention that flows through messages."""
-    return network.page_rank(network.message_links(read_messages(spark, source)))
+    return page_rank(message_links(read_messages(spark, source)))
 
 
 def broadcast_reach(spark: SparkSession, source: str) -> DataFrame:
     """Everyone whom the widest sender can reach through chains of messages, and in how many steps."""
-    return network.widest_reach(network.message_links(read_messages(spark, source)))
+    return widest_reach(message_links(read_messages(spark, source)))

@@ -3,19 +3,21 @@
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import date_literal
 from tallywatch.functions.periods import Period
-from tallywatch.sources.schemas import FEED, MESSAGES, Table
+from tallywatch.sources.folders import Folders
+from tallywatch.sources.schemas import FEED, MESSAGES, TABLES, Table, no_rows
 
 DAY_COLUMN = "event_date"
 
 
 def read_input(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """A whole input table."""
-    return table.conform(spark.read.parquet(table.path(source)))
+    return table.conform(_open(spark, source, table))
 
 
 def read_period(spark: SparkSession, source: str, table: Table, period: Period | None) -> DataFrame:
@@ -23,7 +25,7 @@ def read_period(spark: SparkSession, source: str, table: Table, period: Period |
 
     Where the table is partitioned by ``event_date``, the other days' files are never opened.
     """
-    rows = spark.read.parquet(table.path(source))
+    rows = _open(spark, source, table)
     if period is None:
         return table.conform(rows)
     if DAY_COLUMN in rows.columns:
@@ -34,7 +36,7 @@ def read_period(spark: SparkSession, source: str, table: Table, period: Period |
 
 def read_days(spark: SparkSession, source: str, table: Table, days: Collection[date]) -> DataFrame:
     """Like :func:`read_period`, for days that need not be adjacent."""
-    rows = spark.read.parquet(table.path(source))
+    rows = _open(spark, source, table)
     wanted = [date_literal(day) for day in days]
     if DAY_COLUMN in rows.columns:
         rows = rows.where(F.col(DAY_COLUMN).isin(wanted))
@@ -56,3 +58,21 @@ def read_events(
 ) -> tuple[DataFrame, DataFrame]:
     """The feed and the messages, in the order that operators take them."""
     return read_feed(spark, source, period), read_messages(spark, source, period)
+
+
+def register_views(spark: SparkSession, source: str) -> None:
+    """Make each table that the source holds available to Spark SQL under its name."""
+    folders = Folders(spark, source)
+    for table in TABLES:
+        if folders.exists(table.path(source)):
+            _open(spark, source, table).createOrReplaceTempView(table.name)
+
+
+def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    try:
+        return spark.read.parquet(table.path(source))
+    except AnalysisException as error:
+        # A folder without files is a table that was created but not loaded yet.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return no_rows(spark, table.schema)

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIGINT, INT, DOUBLE, BOOLEAN = T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
@@ -23,6 +24,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame with the given schema."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and the columns it must have."""
@@ -98,3 +104,5 @@ INCIDENTS = Table(
     "incidents",
     schema_of(incident_id=BIGINT, started_at=TIME, ended_at=TIME, kind=STRING, os=STRING, note=STRING),
 )
+
+TABLES = (FEED, MESSAGES, EXPORT_LINES, MART, JOB_RUNS, ALERT_RULES, INCIDENTS)

@@ -6,20 +6,15 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.operators.frames import spread
 from tallywatch.sources.folders import Folders
 from tallywatch.sources.inputs import DAY_COLUMN
+from tallywatch.sources.schemas import no_rows
 from tallywatch.sources.scratch import materialize
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame with the given schema."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
 def distinct_days(rows: DataFrame, day: str = DAY_COLUMN) -> list[date]:
     """The dates that occur in a column. The calendar bounds their number, not the size of ``rows``."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())

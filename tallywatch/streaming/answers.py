@@ -16,7 +16,9 @@ from tallywatch.streaming.landing import Landing
 from tallywatch.streaming.lateness import EVENT_TIME, watermarked
 
 PATIENCE = HOUR
-SCHEMA = schema_of(ts=TIME, messages=BIGINT, unanswered=BIGINT, unanswered_share=DOUBLE, date=DATE, batch=BIGINT)
+SCHEMA = schema_of(
+    ts=TIME, messages=BIGINT, unanswered=BIGINT, unanswered_share=DOUBLE, date=DATE, batch=BIGINT
+)
 
 
 class UnansweredMessages(StreamJob):

@@ -30,4 +30,5 @@ class ExportIngest(StreamJob):
     def result(self) -> DataFrame:
         """The stored lines counted by table, arrival hour and status."""
         hour = bucket_start("ingested_at", HOUR).alias("arrival_hour")
-        return self._tables.read().groupBy("source_table", hour, "status").agg(F.count("*").alias("line_count"))
+        lines = self._tables.read()
+        return lines.groupBy("source_table", hour, "status").agg(F.count("*").alias("line_count"))

@@ -122,7 +122,11 @@ class DeduplicatedKpis(RunningJob):
         return (
             ledger.distinct()
             .groupBy(F.col(DAY_COLUMN).alias("date"))
-            .agg(F.count("*").alias("event_count"), *action_counts(), F.count_distinct("user_id").alias("dau"))
+            .agg(
+                F.count("*").alias("event_count"),
+                *action_counts(),
+                F.count_distinct("user_id").alias("dau"),
+            )
             .withColumn("ctr", ratio("likes", "views"))
         )
 

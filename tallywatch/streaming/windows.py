@@ -75,7 +75,8 @@ class ClosedBuckets(AppendJob):
     def writers(self) -> Mapping[str, DataStreamWriter]:
         events = stack(self.landing.stream(t).withColumn("source_table", F.lit(t.name)) for t in self.inputs)
         untimely = events.where(~is_timely()).withColumn("arrival_date", F.to_date("ingested_at"))
-        return {**super().writers(), "untimely_events": self._file_sink(untimely, "untimely_events", "arrival_date")}
+        side_table = self._file_sink(untimely, "untimely_events", "arrival_date")
+        return {**super().writers(), "untimely_events": side_table}
 
 
 class FeedSessions(AppendJob):

@@ -7,13 +7,14 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.builders import GREATEST_ID, LEAST_ID, MINUTE, at, write_source
+from tests.builders import GREATEST_ID, LEAST_ID, MINUTE, action, at, message, write_source
 
 TICK = timedelta(microseconds=1)
 
 USERS = [None, LEAST_ID, GREATEST_ID, -1, 0, 7, 7, 7, 7, 7, 8, 9, 10, 11, 12]
 ACTIONS = ["view"] * 8 + ["like"] * 5 + [None, "", "View", "like ", "share"]
-SYSTEMS = ["iOS"] * 8 + ["Android"] * 6 + [None, "", "unknown", "ios", "iOS ", "\uff5e", "\U0001f4f1", "x" * 1500]
+ODD_SYSTEMS = [None, "", "unknown", "ios", "iOS ", "\uff5e", "\U0001f4f1", "x" * 1500]
+SYSTEMS = ["iOS"] * 8 + ["Android"] * 6 + ODD_SYSTEMS
 DELAYS = [timedelta(0)] * 4 + [MINUTE] * 8 + [-TICK, 30 * MINUTE, 30 * MINUTE + TICK, timedelta(days=2)]
 CHATS = [None, None, "", "default", "Team", "team", "смена"]
 
@@ -64,17 +65,10 @@ BAD_TIMES = [
 def write_awkward_source(folder: Path, seed: int = 0) -> str:
     """Write all input tables and return the folder."""
     draw = random.Random(seed)
-    pick = draw.choice
-    feed = [
-        (pick(USERS), time, pick(ACTIONS), pick(SYSTEMS), pick([0, 1, None]), pick([20, 20, 30, -1, 111, None]))
-        + (pick([None, 1, 1, 1, 1, 2, GREATEST_ID, draw.randrange(30)]), arrival)
-        for time, arrival in _times(draw, 900)
-    ]
-    messages = [(pick(USERS), pick(USERS), time, arrival) for time, arrival in _times(draw, 600)]
     return write_source(
         folder,
-        feed_actions=_with_copies(draw, feed),
-        message_actions=_with_copies(draw, messages),
+        feed_actions=_with_copies(draw, _feed_rows(draw)),
+        message_actions=_with_copies(draw, _message_rows(draw)),
         export_lines=_export_lines(),
         summarized_metrics=_mart_rows(draw),
         job_runs=_job_runs(draw),
@@ -84,7 +78,8 @@ def write_awkward_source(folder: Path, seed: int = 0) -> str:
 
 
 def _busy_time(draw: random.Random) -> datetime:
-    return at(draw.choice(BUSY_HOURS)) + 5 * MINUTE * draw.randrange(36) + TICK * draw.choice([0, 0, 0, 1, -1])
+    on_five_minutes = at(draw.choice(BUSY_HOURS)) + 5 * MINUTE * draw.randrange(36)
+    return on_five_minutes + TICK * draw.choice([0, 0, 0, 1, -1])
 
 
 def _times(draw: random.Random, busy: int) -> list[tuple[datetime, datetime]]:
@@ -95,13 +90,28 @@ def _times(draw: random.Random, busy: int) -> list[tuple[datetime, datetime]]:
     return arrivals + [(at(clock), _busy_time(draw)) for clock in WRONG_CLOCKS * 2]
 
 
+def _feed_rows(draw: random.Random) -> list[tuple]:
+    pick, rows = draw.choice, []
+    for time, arrival in _times(draw, 900):
+        attributes = pick(SYSTEMS), pick([0, 1, None]), pick([20, 20, 30, -1, 111, None])
+        post = pick([None, 1, 1, 1, 1, 2, GREATEST_ID, draw.randrange(30)])
+        rows.append((pick(USERS), time, pick(ACTIONS), *attributes, post, arrival))
+    surge = [action(7, "2024-01-30 16:05")] * 100
+    return rows + surge
+
+
+def _message_rows(draw: random.Random) -> list[tuple]:
+    mass_mailing = [message(8, receiver, "2024-01-29 23:50") for receiver in USERS]
+    return [(draw.choice(USERS), draw.choice(USERS), *times) for times in _times(draw, 600)] + mass_mailing
+
+
 def _with_copies(draw: random.Random, rows: list[tuple]) -> list[tuple]:
     return rows + [(*row[:-1], row[-1] + draw.choice(DELAYS)) for row in draw.sample(rows, len(rows) // 10)]
 
 
 def _export_lines() -> list[tuple]:
     lines = [("feed_actions", payload) for payload in FEED_LINES * 2]
-    lines += [("message_actions", f"1\t{number}\t2024-01-30 07:40:36") for number in [*BAD_NUMBERS, "2", "\\N"]]
+    lines += [("message_actions", f"1\t{n}\t2024-01-30 07:40:36") for n in [*BAD_NUMBERS, "2", "\\N"]]
     lines += [("message_actions", f"x\t2\t{time}") for time in BAD_TIMES]
     lines += [("message_actions", FEED_LINES[0]), ("FEED_ACTIONS", FEED_LINES[0]), ("", None)]
     return [(n - 5, table, at("2024-01-31") + 7 * MINUTE * n, text) for n, (table, text) in enumerate(lines)]

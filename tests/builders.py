@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywatch.sources.schemas import ALERT_RULES, EXPORT_LINES, FEED, INCIDENTS, JOB_RUNS, MART, MESSAGES
+from tallywatch.sources.schemas import TABLES
 
-TABLES = (FEED, MESSAGES, EXPORT_LINES, MART, JOB_RUNS, ALERT_RULES, INCIDENTS)
 MINUTE = timedelta(minutes=1)
 LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
 

@@ -9,6 +9,7 @@ from tallywatch.plans import (
     learning_sql,
     mart_sql,
     monitoring_sql,
+    network_sql,
     reports_sql,
     streams_sql,
     usage_sql,
@@ -16,9 +17,19 @@ from tallywatch.plans import (
 from tallywatch.plans.catalog import QUERIES
 from tests.comparison import assert_matches_sql
 
+SQL_MODULES = (
+    events_sql,
+    learning_sql,
+    mart_sql,
+    monitoring_sql,
+    network_sql,
+    reports_sql,
+    streams_sql,
+    usage_sql,
+)
 SQL = {
     name: getattr(module, name.upper())
-    for module in (mart_sql, reports_sql, monitoring_sql, events_sql, usage_sql, learning_sql, streams_sql)
+    for module in SQL_MODULES
     for name in QUERIES
     if hasattr(module, name.upper())
 }
