@@ -48,7 +48,7 @@ def run_query(spark: SparkSession, name: str, source: str, output: str | None =
 
 
 def run_sql(spark: SparkSession, statement: str, source: str, output: str | None = None) -> None:
-    """Answer an ad-hoc question in Spark SQL over the tables of a folder."""
+    """Answer an ad-hoc question in Spark SQL over the tables of a source."""
     register_views(spark, source)
     _deliver(spark.sql(statement), output)
 
@@ -60,14 +60,16 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
 
 
-def publish_days(spark: SparkSession, source: str, first_day: date, last_day: date, connection: Path) -> None:
+def publish_days(
+    spark: SparkSession, source: str, first_day: date, last_day: date, connection: Connection
+) -> None:
     """Append days of the mart to an external SQL database."""
-    options = json.loads(connection.read_text())
     days = read_input(spark, source, MART).where(F.col("event_date").between(first_day, last_day))
-    warehouse.publish_mart(days, Connection(options.pop("url"), options))
+    warehouse.publish_mart(days, connection)
 
 
 COMMANDS = {
+    "pull-events": warehouse.pull_events,
     "load-mart": mart.load_yesterday,
     "backfill-mart": mart.backfill,
     "refresh-mart": mart.refresh_late_days,
@@ -95,21 +97,30 @@ def utc_time(text: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
+def connection_file(path: str) -> Connection:
+    """Read connection settings from a JSON file, which keeps logins off the command line."""
+    options = json.loads(Path(path).read_text())
+    connections = options.pop("connections", Connection.connections)
+    return Connection(options.pop("url"), options, connections)
+
+
 OPTIONS = {
-    "source": {"help": "folder of the input tables"},
+    "source": {"help": "folder of the input tables, or catalog:NAMESPACE"},
     "target": {"help": "folder of the tables that the job writes"},
     "run_time": {"type": utc_time, "help": "ISO time that the run is for, or 'now'"},
     "first_day": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "last_day": {"type": date.fromisoformat, "help": "last day, included"},
     "days": {"type": int, "help": "number of complete days to cover"},
     "population": {"type": Population, "help": "whose messages count: 'everyone' or 'feed-users'"},
+    "estimate": {"action": "store_true", "help": "estimate distinct correspondents with sketches"},
     "append": {"action": "store_true", "help": "add the day to the mart instead of replacing it"},
     "mart_folder": {"help": "folder of the mart, if it is not in the source"},
     "destination": {"help": "where notifications go instead of the default destination"},
-    "dashboard": {"help": "link to add to every alert"},
+    "template": {"help": "wording of the notification; by default %(default)r"},
+    "fill_gaps": {"action": "store_true", "help": "count empty buckets as zeros, so outages alert"},
     "factor": {"type": float, "help": "width of the fences in interquartile ranges"},
     "history": {"type": int, "help": "number of earlier buckets that fences are built from"},
-    "connection": {"type": Path, "help": "JSON file with the JDBC url and options such as the login"},
+    "connection": {"type": connection_file, "help": "JSON file with the JDBC url, login and other options"},
     "job": {"choices": sorted(STREAMS), "help": "the streaming job"},
     "landing": {"help": "folder in which input files arrive"},
     "every": {"type": int, "help": "seconds between batches; by default, catch up and stop"},

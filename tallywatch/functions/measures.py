@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import as_column
 
+# A theta sketch keeps at most 2**13 hashes: exact up to that many ids, about 1.1% error beyond,
+# and the same whatever the order or repetition of its input.
+SKETCH_BITS = 13
+
 
 def is_view() -> Column:
     """Whether a feed row is a view; case and spaces matter."""
@@ -45,6 +49,11 @@ def totals(names: Iterable[str]) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def id_sketch(ids: Column | str) -> Column:
+    """An aggregate that summarises the distinct non-null ``ids`` in at most 64 KB."""
+    return F.theta_sketch_agg(ids, SKETCH_BITS)
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """Quotient, or null on a zero divisor."""
     return F.try_divide(dividend, divisor)

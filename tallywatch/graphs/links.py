@@ -48,7 +48,12 @@ def sending_along(links: DataFrame, hubs: Sequence[int]) -> Iterator[Send]:
     keys = ["user_id", SALT] if hubs else ["user_id"]
     keyed = salted(links, "user_id", hubs) if hubs else links
     with cached(keyed.repartition(*keys).sortWithinPartitions(*keys)) as ordered:
-        yield lambda values: ordered.join(copied_per_salt(values, "user_id", hubs) if hubs else values, keys)
+
+        def send(values: DataFrame) -> DataFrame:
+            per_key = copied_per_salt(values, "user_id", hubs) if hubs else values
+            return ordered.join(per_key.hint("merge"), keys)
+
+        yield send
 
 
 def named_groups(labelled: DataFrame, noun: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallywatch.operators.frames import stack
 from tallywatch.sources.inputs import read_events, read_feed, read_input
 from tallywatch.sources.schemas import BIGINT, DATE, EXPORT_LINES, FEED, STRING, Table, schema_of
 from tallywatch.sources.scratch import cached
-from tallywatch.sources.tables import DayTable, distinct_days
+from tallywatch.sources.tables import DayTable, Layout, distinct_days
 
 
 class ExportTables:
@@ -22,7 +22,7 @@ class ExportTables:
     def __init__(self, spark: SparkSession, target: str) -> None:
         def stored(table: Table, path: str, added: StructType) -> DayTable:
             schema = StructType([*table.schema, *added])
-            return DayTable(spark, path, schema, day=added.names[-1], is_large=True).create()
+            return DayTable(spark, path, schema, day=added.names[-1], layout=Layout.AS_READ).create()
 
         provenance = schema_of(line_id=BIGINT, event_date=DATE)
         self._typed = [(table, stored(table, table.path(target), provenance)) for table in EXPORTED_TABLES]
@@ -64,7 +64,7 @@ def compact_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("the target must differ from the source, whose feed would be overwritten")
     events = quality.fold_copies(read_feed(spark, source)).withColumn("event_date", F.to_date("time"))
-    compacted = DayTable(spark, FEED.path(target), events.schema, is_large=True)
+    compacted = DayTable(spark, FEED.path(target), events.schema, layout=Layout.SIZED_FILES)
     compacted.upsert_days(events)
     return compacted.read().drop("event_date")
 
@@ -80,6 +80,6 @@ def profile_quality(spark: SparkSession, source: str, target: str) -> DataFrame:
     for name, (events, rules) in checks.items():
         failing = quality.failing_rows(events, rules)
         path = f"{target}/quarantine/{name}"
-        DayTable(spark, path, failing.schema, "arrival_date", is_large=True).upsert_days(failing)
+        DayTable(spark, path, failing.schema, "arrival_date", layout=Layout.SIZED_FILES).upsert_days(failing)
         profiles.append(quality.failure_counts(events, rules).select(F.lit(name).alias("source"), "*"))
     return stack(profiles)

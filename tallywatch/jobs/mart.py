@@ -24,6 +24,7 @@ def load_yesterday(
     target: str,
     run_time: datetime,
     population: Population = Population.EVERYONE,
+    estimate: bool = False,
     append: bool = False,
 ) -> DataFrame:
     """Load the day before the run into the mart.
@@ -33,8 +34,8 @@ def load_yesterday(
     """
     yesterday = Period.days_before(run_time, 1)
     if not append:
-        return backfill(spark, source, target, yesterday.first_day, yesterday.last_day, population)
-    rows = mart_rows(*read_events(spark, source, yesterday), population=population)
+        return backfill(spark, source, target, yesterday.first_day, yesterday.last_day, population, estimate)
+    rows = mart_rows(*read_events(spark, source, yesterday), population=population, estimate=estimate)
     mart = open_mart(spark, target)
     mart.append(rows)
     return mart.read()
@@ -47,13 +48,14 @@ def backfill(
     first_day: date,
     last_day: date,
     population: Population = Population.EVERYONE,
+    estimate: bool = False,
 ) -> DataFrame:
     """Reload a range of days into the mart in one pass.
 
     Every stored row of these days goes, also where a day has no events. Returns the whole mart.
     """
     period = Period.of_days(first_day, last_day)
-    rows = mart_rows(*read_events(spark, source, period), population=population)
+    rows = mart_rows(*read_events(spark, source, period), population=population, estimate=estimate)
     mart = open_mart(spark, target)
     mart.replace_days(rows, period.days)
     return mart.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.periods import Period
-from tallywatch.functions.texts import feed_card_text, messenger_card_text
+from tallywatch.functions.texts import FEED_CARD, MESSENGER_CARD, feed_card_text, messenger_card_text
 from tallywatch.jobs.mart import backfill
 from tallywatch.operators import kpis
 from tallywatch.operators.hindsight import replay_report_runs, started_runs
@@ -26,13 +26,14 @@ def feed_report(
     run_time: datetime,
     destination: str | None = None,
     days: int = REPORT_DAYS,
+    template: str = FEED_CARD,
 ) -> DataFrame:
     """Report the feed's last complete days, with a card for the latest one present."""
     daily = kpis.feed_kpis(read_feed(spark, source, Period.days_before(run_time, days)))
     series = write_partition(
         kpis.with_feed_card(materialize(daily)), f"{target}/feed_report", run_date=run_time.date()
     )
-    _send_feed_cards(Outbox(spark, target), series.where("is_card"), F.lit(destination))
+    _send_feed_cards(Outbox(spark, target), series.where("is_card"), F.lit(destination), template)
     return series
 
 
@@ -44,6 +45,7 @@ def messenger_report(
     destination: str | None = None,
     days: int = REPORT_DAYS,
     mart_folder: str | None = None,
+    template: str = MESSENGER_CARD,
 ) -> DataFrame:
     """Report messenger totals from the mart, with a card that relates them to feed users.
 
@@ -62,7 +64,7 @@ def messenger_report(
         kind="report",
         subject=F.lit("messenger"),
         ts="event_date",
-        text=messenger_card_text(),
+        text=messenger_card_text(template),
     )
     return series
 
@@ -84,11 +86,10 @@ def replay_reports(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replay the logged report runs on the events that had arrived by then, and send their cards."""
     runs = started_runs(read_input(spark, source, JOB_RUNS), "report")
     cards = materialize(replay_report_runs(read_feed(spark, source), runs, REPORT_DAYS))
-    _send_feed_cards(Outbox(spark, target), cards, F.col("destination"))
+    _send_feed_cards(Outbox(spark, target), cards, F.col("destination"), FEED_CARD)
     return cards.withColumn("text", feed_card_text())
 
 
-def _send_feed_cards(outbox: Outbox, cards: DataFrame, destination: Column) -> None:
-    outbox.send(
-        cards, destination=destination, kind="report", subject=F.lit("feed"), ts="date", text=feed_card_text()
-    )
+def _send_feed_cards(outbox: Outbox, cards: DataFrame, destination: Column, template: str) -> None:
+    text = feed_card_text(template)
+    outbox.send(cards, destination=destination, kind="report", subject=F.lit("feed"), ts="date", text=text)

@@ -12,6 +12,7 @@ from tallywatch.operators.skew import hot_keys, lookup
 from tallywatch.sources.scratch import materialize
 
 TRACK_RECORDS = ("user_id", "post_id", "cohort")
+RECORD_DECIMALS = 1
 AGE_BAND_YEARS = 10
 
 # Imagined views that every track record starts with, so that a short one says little.
@@ -42,13 +43,16 @@ def predict_likes(feed: DataFrame, cutoff: datetime, training_days: int = 7) ->
         examples = with_record.select(*examples.columns, record.alias(f"{key}_record"))
     examples = materialize(examples)
 
-    training = examples.where(viewed_at < now).withColumn("liked", F.when(liked_at < now, 1).otherwise(0))
+    # Examples with nearly the same records are merged, so training does not grow with the views.
+    rounded = [F.round(f"{key}_record", RECORD_DECIMALS).alias(f"{key}_record") for key in TRACK_RECORDS]
+    liked = F.when(liked_at < now, 1).otherwise(0).alias("liked")
+    training = materialize(examples.where(viewed_at < now).groupBy(liked, *rounded).count())
     features = [F.col(f"{key}_record") for key in TRACK_RECORDS]
     return examples.where(viewed_at >= now).select(
         "user_id",
         "post_id",
         liked_at.isNotNull().cast("int").alias("liked"),
-        fit_logistic(training, "liked", features, penalty=0.001).alias("probability"),
+        fit_logistic(training, "liked", features, penalty=0.001, copies="count").alias("probability"),
     )
 
 

@@ -7,25 +7,31 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.measures import total
+
 # Gradients are summed in whatever order tasks finish. Rounding the learned numbers removes that
 # noise, so the same input gives the same model.
 DECIMALS = 4
 
 
-def fit_logistic(examples: DataFrame, label: str, features: Sequence[Column], penalty: float) -> Column:
+def fit_logistic(
+    examples: DataFrame, label: str, features: Sequence[Column], penalty: float, copies: str | None = None
+) -> Column:
     """The chance that ``label`` is 1, as an expression over the same non-null ``features``.
 
-    ``examples`` is read twice, so pass a stored frame. Unless both classes occur there is nothing
-    to learn, and every row gets the smoothed base rate.
+    The column ``copies`` lets a row stand for many equal ones. ``examples`` is read more than once,
+    so pass a stored frame. Unless both classes occur there is nothing to learn, and every row gets
+    the smoothed base rate.
     """
-    size, positives = examples.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    if positives in (0, size):
-        return F.lit((positives + 1) / (size + 2))
     vectors = examples.select(
         F.col(label).cast("double").alias("label"),
         array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
+        (F.col(copies) if copies else F.lit(1)).alias("copies"),
     )
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5).fit(vectors)
+    size, positives = vectors.agg(total("copies"), total("copies", F.col("label") == 1)).first()
+    if positives in (0, size):
+        return F.lit((positives + 1) / (size + 2))
+    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5, weightCol="copies").fit(vectors)
     weights = model.coefficients.toArray().round(DECIMALS).tolist()
     margin = round(model.intercept, DECIMALS) + sum(w * feature for w, feature in zip(weights, features))
     return 1 / (1 + F.exp(-margin))

@@ -6,7 +6,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import action_counts, totals
+from tallywatch.functions.measures import action_counts, has_user, id_sketch, totals
 from tallywatch.functions.segments import DIMENSIONS
 from tallywatch.sources.schemas import MEASURES, MESSAGE_MEASURES
 
@@ -64,13 +64,35 @@ def message_activity(pairs: DataFrame) -> DataFrame:
     sent, known = F.col("is_sent"), F.col("other_id").isNotNull()
     per_side = both_sides(pairs, "event_date", "messages").select(
         *USER_DAY,
-        F.when(F.col("user_id").isNull(), sent).alias("anonymous_side"),
         F.when(~sent, F.col("messages")).alias("messages_received"),
         F.when(sent, F.col("messages")).alias("messages_sent"),
         (~sent & known).cast("int").alias("users_received"),
         (sent & known).cast("int").alias("users_sent"),
     )
-    return per_side.groupBy(*USER_DAY, "anonymous_side").agg(*totals(MESSAGE_MEASURES)).drop("anonymous_side")
+    return _anonymous_sides_apart(per_side.groupBy(*USER_DAY).agg(*totals(MESSAGE_MEASURES)))
+
+
+def estimated_message_activity(messages: DataFrame) -> DataFrame:
+    """Like :func:`message_activity`, but in a single shuffle, with estimated distinct correspondents."""
+    sent = F.col("is_sent")
+    estimates = [
+        F.theta_sketch_estimate(id_sketch(F.when(rows, F.col("other_id")))).alias(name)
+        for name, rows in (("users_sent", sent), ("users_received", ~sent))
+    ]
+    sides = both_sides(messages, F.to_date("time").alias("event_date"))
+    return _anonymous_sides_apart(sides.groupBy(*USER_DAY).agg(*message_counts(), *estimates))
+
+
+def _anonymous_sides_apart(per_user: DataFrame) -> DataFrame:
+    """Split the null user's row in two. Grouping by side instead would cost the next join a shuffle."""
+
+    def side(ending: str) -> Column:
+        kept = [(F.col(name) if name.endswith(ending) else F.lit(0)).alias(name) for name in MESSAGE_MEASURES]
+        return F.struct(*kept)
+
+    whole, halves = F.array(F.struct(*MESSAGE_MEASURES)), F.array(side("sent"), side("received"))
+    rows = per_user.select(*USER_DAY, F.inline(F.when(has_user(), whole).otherwise(halves)))
+    return rows.where(F.col("messages_sent") + F.col("messages_received") > 0)
 
 
 def combine_activity(
@@ -92,7 +114,14 @@ def user_days(
     messages: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
     population: Population = Population.EVERYONE,
+    estimate: bool = False,
 ) -> DataFrame:
-    """The six measures per user, day and attribute combination, null ids included."""
-    in_messenger = message_activity(message_pairs(messages))
+    """The six measures per user, day and attribute combination, null ids included.
+
+    With ``estimate``, distinct correspondents come from sketches instead of exact counts.
+    """
+    if estimate:
+        in_messenger = estimated_message_activity(messages)
+    else:
+        in_messenger = message_activity(message_pairs(messages))
     return combine_activity(feed_activity(feed, dimensions), in_messenger, population)

@@ -48,12 +48,10 @@ def rule_breaches(feed: DataFrame, rules: DataFrame) -> DataFrame:
     events are reduced once for all of them.
     """
     usable = usable_rules(rules)
-    lengths = sorted(row.history for row in usable.select("history").distinct().collect())
+    lengths = sorted(row.history for row in usable.select("history").distinct().collect()) or [DEFAULT_HISTORY]
     series = materialize(segment_series(feed).join(usable, ["metric", *SEGMENT]))
-    verdicts = stack(
-        Detector(F.col("factor"), length).judge(series.where(F.col("history") == length), ["rule_id"])
-        for length in lengths or [DEFAULT_HISTORY]
-    )
+    branches = {n: spread(series.where(F.col("history") == n), "rule_id") for n in lengths}
+    verdicts = stack(Detector(F.col("factor"), n).judge(rows, ["rule_id"]) for n, rows in branches.items())
     return verdicts.where("is_alert")
 
 

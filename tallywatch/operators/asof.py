@@ -34,9 +34,10 @@ def with_latest_before(
     slotted = keyed.where(is_hot).withColumn("slot", bucket_start("time", SLOT))
     merged = slotted.groupBy(*rows.columns, "slot").agg(F.count("*").alias("copies"))
     earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(*earlier)
+    # Mentioning the copies, though there always are some, lets both branches share one scan and shuffle.
     openers = (
-        slotted.groupBy(*keys, "slot")
-        .agg(F.max(value).alias("closing"))
+        merged.groupBy(*keys, "slot")
+        .agg(F.max(F.when(F.col("copies") > 0, value)).alias("closing"))
         .select(*keys, "slot", F.max("closing").over(earlier_slots).alias("carried"))
     )
 

@@ -60,11 +60,12 @@ def bucket_counts(feed: DataFrame, messages: DataFrame, width: timedelta = BUCKE
 def bucket_increments(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both kinds of event in one frame, each with what it adds to the ``ADDITIVE`` counts.
 
-    Streams sum these instead of joining two aggregates. Rows without a ``time`` add nothing.
+    Streams sum these instead of joining two aggregates. Rows without a ``time`` add nothing, and
+    messages lose their ``user_id``, as only feed users are counted.
     """
     is_event = F.col("time").isNotNull()
     from_feed = {"feed_rows": is_event, "views": has_user() & is_view(), "likes": has_user() & is_like()}
-    rows = stack([feed.withColumns(from_feed), messages.withColumn("messages", is_event)])
+    rows = stack([feed.withColumns(from_feed), messages.drop("user_id").withColumn("messages", is_event)])
     return rows.withColumns({name: F.col(name).cast("int") for name in ADDITIVE})
 
 

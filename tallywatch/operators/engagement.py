@@ -18,7 +18,6 @@ from tallywatch.functions.measures import (
 )
 from tallywatch.operators.asof import with_latest_before
 from tallywatch.operators.detector import DEFAULT_FACTOR
-from tallywatch.operators.frames import stack
 from tallywatch.operators.quantiles import exact_quantiles
 from tallywatch.operators.skew import broadcast_if_small
 from tallywatch.sources.scratch import materialize
@@ -81,29 +80,27 @@ def session_kpis(visits: DataFrame) -> DataFrame:
 
 def like_delays(feed: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     """Daily likes with and without a view of the same post by the same user within ``horizon``."""
-    is_traceable = has_user() & F.col("post_id").isNotNull() & (is_view() | is_like())
-    actions = feed.where(is_traceable).select("user_id", "post_id", "time", is_like().alias("is_like"))
+    is_traceable_view = is_view() & has_user() & F.col("post_id").isNotNull()
+    actions = feed.where(is_traceable_view | is_like()).select(
+        "user_id", "post_id", "time", is_like().alias("is_like")
+    )
     view_time = F.when(~F.col("is_like"), F.col("time"))
+    delay = F.when(F.col("time") - F.col("viewed_at") <= horizon, seconds_between("viewed_at", "time"))
     by_delay = materialize(
         with_latest_before(actions, "viewed_at", view_time, ["user_id", "post_id"], ties=["is_like"])
-        .withColumn("seconds", seconds_between("viewed_at", "time"))
-        .where(F.col("is_like") & (F.col("seconds") <= horizon.total_seconds()))
-        .groupBy(F.to_date("time").alias("date"), "seconds")
-        .agg(F.sum("copies").alias("attributed"))
+        .where("is_like")
+        .groupBy(F.to_date("time").alias("date"), delay.alias("seconds"))
+        .agg(F.sum("copies").alias("likes"))
     )
-    all_likes = feed.where(is_like()).select(F.to_date("time").alias("date"), F.lit(1).alias("likes"))
-    attributed = F.col("attributed")
-    daily = (
-        stack([all_likes, by_delay])
-        .groupBy("date")
-        .agg(
-            total("likes").alias("likes"),
-            total(attributed).alias("attributed_likes"),
-            (total("likes") - total(attributed)).alias("orphan_likes"),
-            ratio(F.sum(F.col("seconds") * attributed), F.sum(attributed)).alias("mean_delay_seconds"),
-        )
+    seconds = F.col("seconds")
+    attributed = total("likes", seconds.isNotNull())
+    daily = by_delay.groupBy("date").agg(
+        total("likes").alias("likes"),
+        attributed.alias("attributed_likes"),
+        total("likes", seconds.isNull()).alias("orphan_likes"),
+        ratio(F.sum(seconds * F.col("likes")), attributed).alias("mean_delay_seconds"),
     )
-    medians = exact_quantiles(by_delay, "date", "seconds", "attributed", {"median_delay_seconds": 0.5})
+    medians = exact_quantiles(by_delay, "date", "seconds", "likes", {"median_delay_seconds": 0.5})
     return daily.join(medians, "date", "left")
 
 

@@ -28,3 +28,13 @@ def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     """
     rest = [name for name in rows.columns if name not in {*keys, *order}]
     return rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first")).select(*keys, "first.*")
+
+
+def without_rows_of(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among the ``known`` ones; null equals null.
+
+    Unlike ``subtract``, this merges copies before the shuffle and needs only one.
+    """
+    both = stack([rows, known.withColumn("is_known", F.lit(True))])
+    merged = both.groupBy(*rows.columns).agg(F.max("is_known").alias("is_known"))
+    return merged.where(F.col("is_known").isNull()).drop("is_known")

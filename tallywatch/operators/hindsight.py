@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, DAY, bucket_start
-from tallywatch.functions.measures import action_counts, has_user, ratio
-from tallywatch.operators.buckets import COUNTS, as_series, logged_in_actions
+from tallywatch.functions.measures import action_counts, finite, has_user, ratio, totals
+from tallywatch.operators.buckets import COUNTS, as_series, complete_buckets, logged_in_actions
 from tallywatch.operators.detector import Detector
 from tallywatch.operators.frames import first_by, spread, stack
 from tallywatch.operators.skew import broadcast_if_small
@@ -33,20 +33,51 @@ def replay_alert_runs(
     feed: DataFrame, messages: DataFrame, runs: DataFrame, detector: Detector = Detector()
 ) -> DataFrame:
     """Each breach once per destination, as judged by the earliest run that raised it."""
-    arrivals = _Arrivals(runs, BUCKET)
-    increments = materialize(
-        stack(
-            [
-                arrivals.feed_increments(logged_in_actions(feed), "users_feed"),
-                arrivals.increments(messages, F.count("*").alias("messages")),
-            ]
+    verdicts, _ = _run_verdicts(feed, messages, runs, detector)
+    alerts = verdicts.where("is_alert").select(*RUN, "metric", "ts", "value", "deviation")
+    return first_by(alerts, ["destination", "metric", "ts"], RUN_ORDER)
+
+
+def revised_alerts(
+    feed: DataFrame, messages: DataFrame, runs: DataFrame, detector: Detector = Detector()
+) -> DataFrame:
+    """The first run's verdict on a bucket beside the verdict on all events, where either is an alert.
+
+    The ``outcome`` is ``confirmed``, ``false_alarm`` (only the run alerted) or ``missed``. Many of
+    the last two mean that runs start too soon after a bucket closes.
+    """
+    verdicts, increments = _run_verdicts(feed, messages, runs, detector)
+    point = ["metric", "ts"]
+    live = first_by(verdicts.select(*point, *RUN_ORDER, "value", "is_alert"), point, RUN_ORDER)
+    counts = complete_buckets(increments.groupBy("ts").agg(*totals(["feed_rows", *COUNTS])))
+    final = detector.judge(as_series(counts)).select(*point, "value", "is_alert")
+    was_alert, is_alert = F.col("live.is_alert"), F.col("final.is_alert")
+    outcome = F.when(~was_alert, "missed").when(~is_alert, "false_alarm").otherwise("confirmed")
+    return (
+        live.alias("live")
+        .join(final.alias("final"), point)
+        .where(was_alert | is_alert)
+        .select(
+            *point,
+            "run_id",
+            finite("live.value").alias("live_value"),
+            finite("final.value").alias("final_value"),
+            outcome.alias("outcome"),
         )
     )
+
+
+def _run_verdicts(
+    feed: DataFrame, messages: DataFrame, runs: DataFrame, detector: Detector
+) -> tuple[DataFrame, DataFrame]:
+    """Every run's verdicts on its last bucket, and the stored increments that they come from."""
+    arrivals = _Arrivals(runs, BUCKET)
+    from_feed = arrivals.feed_increments(logged_in_actions(feed), "users_feed")
+    from_messages = arrivals.increments(messages, F.count("*").alias("messages"))
+    increments = materialize(stack([from_feed, from_messages]))
     probes = arrivals.latest_visible(increments, ["feed_rows", "messages"], days=1, keep=detector.reach + 1)
-    series = as_series(spread(_totals_seen(probes, increments, COUNTS), "run_id"), RUN)
-    breaches = detector.judge_latest(series, ["run_id", "metric"]).where("is_alert")
-    alerts = breaches.select(*RUN, "metric", "ts", "value", "deviation")
-    return first_by(alerts, ["destination", "metric", "ts"], RUN_ORDER)
+    series = spread(as_series(_totals_seen(probes, increments, COUNTS), RUN), "run_id")
+    return detector.judge_latest(series, ["run_id", "metric"]), increments
 
 
 def replay_report_runs(feed: DataFrame, runs: DataFrame, days: int) -> DataFrame:

@@ -22,8 +22,12 @@ def melt(
 def sum_by_segment(
     activity: DataFrame, dimensions: Sequence[str] = DIMENSIONS, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """Mart rows: user-day activity summed by each dimension separately, all in one pass."""
-    return melt(activity, dimensions, measures).groupBy(*MART_KEY).agg(*totals(measures))
+    """Mart rows: user-day activity summed by each dimension separately, all in one pass.
+
+    Users are summed per attribute combination first, so only those sums are melted.
+    """
+    combinations = activity.groupBy("event_date", *dimensions).agg(*totals(measures))
+    return melt(combinations, dimensions, measures).groupBy(*MART_KEY).agg(*totals(measures))
 
 
 def mart_rows(
@@ -31,9 +35,10 @@ def mart_rows(
     messages: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
     population: Population = Population.EVERYONE,
+    estimate: bool = False,
 ) -> DataFrame:
     """The mart for every day that the given events fall on."""
-    return sum_by_segment(user_days(feed, messages, dimensions, population), dimensions)
+    return sum_by_segment(user_days(feed, messages, dimensions, population, estimate), dimensions)
 
 
 def single_attribution(
@@ -50,15 +55,11 @@ def single_attribution(
         .select(*USER_DAY, F.struct("time", *dimensions).alias("sighting"))
     )
     messaging = message_activity(message_pairs(messages)).where(has_user())
-    days = (
-        stack([sightings, messaging])
-        .groupBy(*USER_DAY)
-        .agg(F.max("sighting").alias("sighting"), *totals(MESSAGE_MEASURES))
-    )
     so_far = Window.partitionBy("user_id").orderBy("event_date")
     attributed = (
-        days.withColumn("sighting", F.last("sighting", ignorenulls=True).over(so_far))
-        .where(F.col("messages_sent") + F.col("messages_received") > 0)
+        stack([sightings, messaging])
+        .withColumn("sighting", F.max("sighting").over(so_far))
+        .where(F.col("messages_sent").isNotNull())
         .select("event_date", "sighting.*", *MESSAGE_MEASURES)
     )
     return sum_by_segment(attributed, dimensions, MESSAGE_MEASURES)

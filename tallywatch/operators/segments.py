@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import week_start
-from tallywatch.functions.measures import ratio, totals
+from tallywatch.functions.measures import action_counts, is_like, is_view, ratio, total, totals
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
 from tallywatch.sources.schemas import FEED_MEASURES
@@ -52,3 +52,41 @@ def kpi_cube(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFra
     cells = F.array(*map(cell, product((False, True), repeat=len(dimensions))))
     activity = feed_activity(feed, dimensions, F.to_date("time").alias("date"))
     return roll_up(activity, "date", cells, "dau").withColumn("ctr", ratio("likes", "views"))
+
+
+def ctr_change_parts(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Each segment's part in the change of the click-through rate since the calendar day before.
+
+    ``rate_effect`` comes from the segment liking more or less, and ``mix_effect`` from it gaining or
+    losing views while liking more or less than average. Over one dimension the two add up to the
+    whole change. Where a segment lacks views on either day, all of its part is mix. Only dates that
+    have views, and follow such a date, are explained.
+    """
+    daily = (
+        feed.where(is_view() | is_like())
+        .groupBy(F.to_date("time").alias("date"), *dimensions)
+        .agg(*action_counts())
+        .select("date", F.inline(segments_of(dimensions)), *FEED_MEASURES)
+        .withColumn("days_ahead", F.explode(F.lit([0, 1])))
+    )
+    sides = {"now": F.col("days_ahead") == 0, "before": F.col("days_ahead") == 1}
+    counts = {f"{name}_{side}": total(name, rows) for side, rows in sides.items() for name in FEED_MEASURES}
+    paired = daily.groupBy(F.date_add("date", "days_ahead").alias("date"), *SEGMENT).agg(
+        *[count.alias(name) for name, count in counts.items()]
+    )
+    whole_day = Window.partitionBy("date", "dimension")
+    compared = paired.withColumns({f"all_{name}": F.sum(name).over(whole_day) for name in counts})
+
+    def change(dividend: str, divisor: str) -> Column:
+        return ratio(f"{dividend}_now", f"{divisor}_now") - ratio(f"{dividend}_before", f"{divisor}_before")
+
+    ctr_before = ratio("all_likes_before", "all_views_before")
+    part = change("likes", "all_views") - ctr_before * change("views", "all_views")
+    rate_effect = F.coalesce(ratio("views_now", "all_views_now") * change("likes", "views"), F.lit(0.0))
+    return compared.where(part.isNotNull()).select(
+        "date",
+        *SEGMENT,
+        rate_effect.alias("rate_effect"),
+        (part - rate_effect).alias("mix_effect"),
+        change("all_likes", "all_views").alias("ctr_change"),
+    )

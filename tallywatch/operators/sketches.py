@@ -5,34 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.measures import has_user
+from tallywatch.functions.measures import SKETCH_BITS, has_user, id_sketch
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
-from tallywatch.operators.activity import both_sides, message_counts
 from tallywatch.operators.frames import stack
 from tallywatch.operators.skew import frequent_values, is_among
 
-# A theta sketch keeps at most 2**13 hashes: exact up to that many users, about 1.1% error beyond,
-# and the same whatever the order or repetition of its input.
-SKETCH_BITS = 13
-
-
-def correspondent_estimates(messages: DataFrame) -> DataFrame:
-    """Exact messages and estimated distinct correspondents per user and day, in a single shuffle."""
-    sent = F.col("is_sent")
-    sides = {"sent": sent, "received": ~sent}
-    sketches = {
-        side: F.theta_sketch_agg(F.when(rows, F.col("other_id")), SKETCH_BITS) for side, rows in sides.items()
-    }
-    return (
-        both_sides(messages, F.to_date("time").alias("event_date"))
-        .where(has_user())
-        .groupBy("user_id", "event_date")
-        .agg(
-            *message_counts(),
-            *[F.theta_sketch_estimate(sketch).alias(f"users_{side}") for side, sketch in sketches.items()],
-        )
-    )
-
 
 def audience_sketches(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """One ``sketch`` of at most 64 KB per date and segment, summarising its users."""
@@ -42,7 +19,7 @@ def audience_sketches(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
         .distinct()
         .select("date", F.inline(segments_of(dimensions)), "user_id")
         .groupBy("date", *SEGMENT)
-        .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+        .agg(id_sketch("user_id").alias("sketch"))
     )
 
 

@@ -7,11 +7,11 @@ from tallywatch.functions.clock import time_literal
 from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import SEGMENT
 from tallywatch.jobs.alerts import CHART_COLUMNS, replay_alerts, run_alerts
-from tallywatch.operators import alerts, buckets, incidents, outages, seasonality
+from tallywatch.operators import alerts, buckets, hindsight, incidents, outages, seasonality
 from tallywatch.operators.detector import Detector, published
 from tallywatch.plans.schedule import AFTERNOON_RUN, ALERT_PERIOD, CLOSED_BUCKETS, COMPLETE_DAYS
 from tallywatch.sources.inputs import read_events, read_feed, read_input, read_messages
-from tallywatch.sources.schemas import ALERT_RULES, INCIDENTS
+from tallywatch.sources.schemas import ALERT_RULES, INCIDENTS, JOB_RUNS
 from tallywatch.sources.scratch import new_folder
 
 
@@ -25,6 +25,12 @@ def scheduled_alert_outbox(spark: SparkSession, source: str) -> DataFrame:
     return replay_alerts(spark, source, new_folder(spark, "alerts"))
 
 
+def alert_revision_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Which alerts of the logged runs held up once all events were in, and which ones they missed."""
+    runs = hindsight.started_runs(read_input(spark, source, JOB_RUNS), "alerts")
+    return hindsight.revised_alerts(*read_events(spark, source), runs)
+
+
 def bucket_metrics(spark: SparkSession, source: str) -> DataFrame:
     """The five metrics of every closed bucket of the history, numbered from both ends."""
     is_closed = F.col("time") < time_literal(CLOSED_BUCKETS.end)

@@ -38,8 +38,8 @@ SELECT {_CHART}, is_alert::INTEGER AS is_alert, deviation
 FROM verdicts WHERE ts = (SELECT max(ts) FROM buckets)
 """
 
-SCHEDULED_ALERT_OUTBOX = f"""
-WITH run_days AS (
+_LATEST_VERDICT_PER_RUN = f"""
+run_days AS (
     SELECT run_id, started_at, coalesce(nullif(chat, ''), 'default') AS destination,
            time_bucket(INTERVAL 15 MINUTE, started_at) AS open_bucket,
            unnest([started_at::DATE - 1, started_at::DATE]) AS day
@@ -57,11 +57,27 @@ series AS (
     SELECT run_id, started_at, destination, metric, ts, value
     FROM (FROM feed_seen JOIN messages_seen USING (run_id, ts)), {_ALL_METRICS}),
 {verdicts("run_id, metric")},
-latest AS (SELECT * FROM verdicts QUALIFY ts = max(ts) OVER (PARTITION BY run_id))
+latest AS (SELECT * FROM verdicts QUALIFY ts = max(ts) OVER (PARTITION BY run_id))"""
+
+SCHEDULED_ALERT_OUTBOX = f"""
+WITH {_LATEST_VERDICT_PER_RUN}
 SELECT destination, metric, ts, run_id, {FINITE_VALUE} AS value FROM latest WHERE is_alert
 QUALIFY row_number() OVER (PARTITION BY destination, metric, ts ORDER BY started_at, run_id) = 1
 """
 
+ALERT_REVISION_AUDIT = f"""
+WITH live AS (
+    WITH {_LATEST_VERDICT_PER_RUN}
+    SELECT metric, ts, run_id, {FINITE_VALUE} AS live_value, is_alert AS was_alert FROM latest
+    QUALIFY row_number() OVER (PARTITION BY metric, ts ORDER BY started_at, run_id) = 1),
+settled AS (
+    WITH {events()}, {BUCKETS}, {verdicts()}
+    SELECT metric, ts, {FINITE_VALUE} AS final_value, is_alert FROM verdicts)
+SELECT metric, ts, run_id, live_value, final_value,
+       CASE WHEN NOT was_alert THEN 'missed' WHEN is_alert THEN 'confirmed' ELSE 'false_alarm' END AS outcome
+FROM live JOIN settled USING (metric, ts) WHERE was_alert OR is_alert
+"""
+
 BUCKET_METRICS = f"""
 WITH {events("time < TIMESTAMP '2024-01-30 16:15:00'")}, {BUCKETS}
 SELECT ts, ts::DATE AS date, strftime(ts, '%H:%M') AS hm, users_feed, views, likes,

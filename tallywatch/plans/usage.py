@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch.functions.measures import has_user
 from tallywatch.jobs.audience import sketch_audience
-from tallywatch.operators import audience, engagement, inference, segments, sketches
+from tallywatch.operators import activity, audience, engagement, inference, segments, sketches
 from tallywatch.sources.inputs import read_events, read_feed, read_messages
 from tallywatch.sources.scratch import new_folder
 
@@ -18,6 +19,11 @@ def feed_kpi_cube(spark: SparkSession, source: str) -> DataFrame:
     return segments.kpi_cube(read_feed(spark, source))
 
 
+def ctr_change_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Each day's change in click-through rate, split by segment into audience mix and liking."""
+    return segments.ctr_change_parts(read_feed(spark, source))
+
+
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day, with stickiness."""
     return audience.rolling_actives(read_feed(spark, source))
@@ -75,7 +81,9 @@ def bootstrap_ctr_interval(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_correspondents(spark: SparkSession, source: str) -> DataFrame:
     """Messages per user and day, with estimated numbers of distinct correspondents."""
-    return sketches.correspondent_estimates(read_messages(spark, source))
+    measures = ("messages_sent", "messages_received", "users_sent", "users_received")
+    per_user = activity.estimated_message_activity(read_messages(spark, source))
+    return per_user.where(has_user()).select(*activity.USER_DAY, *measures)
 
 
 def sketch_weekly_audience(spark: SparkSession, source: str) -> DataFrame:

@@ -20,6 +20,24 @@ SELECT time::DATE AS date,
 FROM feed_actions GROUP BY time::DATE, CUBE (os, gender, age)
 """
 
+CTR_CHANGE_BREAKDOWN = f"""
+WITH counts AS (
+    SELECT time::DATE AS date, dimension, dimension_value, {ACTION_COUNTS}
+    FROM feed_actions, {SEGMENTS} WHERE action IN ('view', 'like') GROUP BY 1, 2, 3),
+days AS (SELECT time::DATE AS date, {ACTION_COUNTS} FROM feed_actions GROUP BY 1 HAVING views > 0),
+paired AS (
+    SELECT date, dimension, dimension_value, coalesce(a.views, 0) AS v1, coalesce(a.likes, 0) AS l1,
+           coalesce(b.views, 0) AS v0, coalesce(b.likes, 0) AS l0
+    FROM counts a FULL JOIN (SELECT * REPLACE (date + 1 AS date) FROM counts) b
+        USING (date, dimension, dimension_value))
+SELECT paired.date, dimension, dimension_value,
+       if(v0 > 0 AND v1 > 0, (l1 - v1 * l0 / v0) / d1.views, 0) AS rate_effect,
+       (l1 - v1 * d0.likes / d0.views) / d1.views - (l0 - v0 * d0.likes / d0.views) / d0.views - rate_effect
+           AS mix_effect,
+       d1.likes / d1.views - d0.likes / d0.views AS ctr_change
+FROM paired JOIN days d1 ON d1.date = paired.date JOIN days d0 ON d0.date = paired.date - 1
+"""
+
 ROLLING_ACTIVE_USERS = """
 WITH active AS (SELECT DISTINCT user_id, time::DATE AS day FROM feed_actions)
 SELECT date, count(DISTINCT user_id) FILTER (day = date) AS dau,

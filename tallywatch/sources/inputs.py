@@ -1,4 +1,7 @@
-"""Readers for a source folder. Every read is checked against the table's declared schema."""
+"""Readers for a source. Every read is checked against the table's declared schema.
+
+A source is a folder of Parquet tables, or ``catalog:NAMESPACE`` for tables that Spark knows by name.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -13,6 +16,7 @@ from tallywatch.sources.folders import Folders
 from tallywatch.sources.schemas import FEED, MESSAGES, TABLES, Table, no_rows
 
 DAY_COLUMN = "event_date"
+CATALOG = "catalog:"
 
 
 def read_input(spark: SparkSession, source: str, table: Table) -> DataFrame:
@@ -62,13 +66,23 @@ def read_events(
 
 def register_views(spark: SparkSession, source: str) -> None:
     """Make each table that the source holds available to Spark SQL under its name."""
-    folders = Folders(spark, source)
     for table in TABLES:
-        if folders.exists(table.path(source)):
+        if _exists(spark, source, table):
             _open(spark, source, table).createOrReplaceTempView(table.name)
 
 
+def _catalog_name(source: str, table: Table) -> str | None:
+    return f"{source.removeprefix(CATALOG)}.{table.name}" if source.startswith(CATALOG) else None
+
+
+def _exists(spark: SparkSession, source: str, table: Table) -> bool:
+    name = _catalog_name(source, table)
+    return spark.catalog.tableExists(name) if name else Folders(spark, source).exists(table.path(source))
+
+
 def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    if name := _catalog_name(source, table):
+        return spark.table(name)
     try:
         return spark.read.parquet(table.path(source))
     except AnalysisException as error:

@@ -44,6 +44,10 @@ class Table:
         """Where the table lies in a folder of tables: one Parquet file, or a folder of them."""
         return f"{folder}/{self.name}.parquet"
 
+    def without(self, *names: str) -> "Table":
+        """The same table for a reader that has no use for some of its columns."""
+        return Table(self.name, T.StructType([field for field in self.schema if field.name not in names]))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``; raises :class:`SchemaError` naming every mismatch."""
         found = {field.name: field.dataType for field in rows.schema}
@@ -72,6 +76,7 @@ FEED = Table(
         ingested_at=TIME,
     ),
 )
+ACTIONS = FEED.without("os", "gender", "age", "post_id")
 MESSAGES = Table(
     "message_actions",
     schema_of(user_id=BIGINT, receiver_id=BIGINT, time=TIME, ingested_at=TIME),

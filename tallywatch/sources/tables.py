@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from enum import Enum, auto
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -27,12 +28,24 @@ def write_partition(rows: DataFrame, path: str, **partition: object) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Layout(Enum):
+    """How the rows of a day are dealt out to files."""
+
+    ONE_FILE = auto()
+    """For summaries, whose days stay small however many events there are."""
+
+    SIZED_FILES = auto()
+    """Shuffled into files of even size, so a large day is written by many tasks."""
+
+    AS_READ = auto()
+    """Without a shuffle, for rows that mostly fall on one day already."""
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A Parquet table partitioned by a date column, and ``within_day`` by any further columns.
 
-    It reads as empty until something is written, and expects one writer at a time. Set ``is_large``
-    where a day's rows grow with the events; a day of any other table is written as one file.
+    It reads as empty until something is written, and expects one writer at a time.
     """
 
     spark: SparkSession
@@ -40,7 +53,7 @@ class DayTable:
     schema: StructType
     day: str = DAY_COLUMN
     within_day: Sequence[str] = ()
-    is_large: bool = False
+    layout: Layout = Layout.ONE_FILE
 
     def create(self) -> "DayTable":
         """Create the table unless it exists."""
@@ -88,5 +101,8 @@ class DayTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
-        by_day = rows.hint("rebalance", self.day) if self.is_large else spread(rows, self.day)
-        return by_day.write.partitionBy(self.day, *self.within_day)
+        if self.layout is Layout.ONE_FILE:
+            rows = spread(rows, self.day)
+        elif self.layout is Layout.SIZED_FILES:
+            rows = rows.hint("rebalance", self.day)
+        return rows.write.partitionBy(self.day, *self.within_day)

@@ -1,22 +1,33 @@
 """Continuous alerting on buckets as they close."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallywatch.functions.clock import DAY, time_literal
+from tallywatch.functions.clock import BUCKET, DAY, time_literal
+from tallywatch.functions.texts import ALERT
 from tallywatch.jobs.alerts import CHART_COLUMNS, send_alerts
 from tallywatch.operators.buckets import METRICS, as_series
 from tallywatch.operators.detector import Detector, published
 from tallywatch.sources.outbox import Outbox
-from tallywatch.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, FEED, MESSAGES, STRING, TIME, schema_of
+from tallywatch.sources.schemas import (
+    ACTIONS,
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    MESSAGES,
+    STRING,
+    TIME,
+    schema_of,
+)
 from tallywatch.sources.scratch import cached
 from tallywatch.sources.tables import DayTable
-from tallywatch.streaming.job import StreamJob
-from tallywatch.streaming.landing import Landing
+from tallywatch.streaming.lateness import WatermarkedJob
 from tallywatch.streaming.windows import closed_bucket_counts
 
 HISTORY_SCHEMA = schema_of(
@@ -24,7 +35,8 @@ HISTORY_SCHEMA = schema_of(
 )
 
 
-class AnomalyAlerts(StreamJob):
+@dataclass(kw_only=True)
+class AnomalyAlerts(WatermarkedJob):
     """Judge each bucket once, as it closes, against the stored buckets before it.
 
     The history holds every metric of every closed bucket with its verdict. A batch that is run again
@@ -32,45 +44,42 @@ class AnomalyAlerts(StreamJob):
     ``until`` on are ignored.
     """
 
-    inputs = (FEED, MESSAGES)
+    detector: Detector = Detector()
+    width: timedelta = BUCKET
+    destination: str | None = None
+    template: str = ALERT
+    until: datetime = datetime.max
 
-    def __init__(
-        self,
-        landing: Landing,
-        target: str,
-        detector: Detector = Detector(),
-        destination: str | None = None,
-        until: datetime = datetime.max,
-    ) -> None:
-        super().__init__(landing, target)
-        self._detector = detector
-        self._destination = destination
-        self._until = until
-        self._history = DayTable(self.spark, f"{target}/bucket_history", HISTORY_SCHEMA, "date", ["batch"])
+    inputs = (ACTIONS, MESSAGES)
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        return {"anomaly_alerts": closed_bucket_counts(self.landing).writeStream.foreachBatch(self._judge)}
+        feed, messages = (self.watermarked(self.landing.stream(table)) for table in self.inputs)
+        closed = closed_bucket_counts(feed, messages, self.width)
+        return {"anomaly_alerts": closed.writeStream.foreachBatch(self._judge)}
 
     def result(self) -> DataFrame:
         """The breaches so far."""
-        return published(self._history.read().where("is_alert"), *CHART_COLUMNS)
+        return published(self._history().read().where("is_alert"), *CHART_COLUMNS)
+
+    def _history(self) -> DayTable:
+        return DayTable(self.spark, f"{self.target}/bucket_history", HISTORY_SCHEMA, "date", ["batch"])
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where(F.col("ts") < time_literal(self._until))) as closed:
+        with cached(batch.where(F.col("ts") < time_literal(self.until))) as closed:
             first = closed.agg(F.min("ts")).first()[0]
             if first is None:
                 return
-            judged = self._detector.judge(self._before(first).unionByName(as_series(closed)))
+            judged = self.detector.judge(self._before(first).unionByName(as_series(closed)))
             with cached(judged.where(F.col("ts") >= time_literal(first))) as verdicts:
                 placed = verdicts.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)})
-                self._history.upsert_days(placed)
+                self._history().upsert_days(placed)
                 outbox = Outbox(self.spark, self.target)
-                send_alerts(outbox, verdicts.where("is_alert"), F.lit(self._destination))
+                send_alerts(outbox, verdicts.where("is_alert"), F.lit(self.destination), self.template)
 
     def _before(self, ts: datetime) -> DataFrame:
         """The stored values that verdicts from ``ts`` on depend on; old days only after a long gap."""
-        is_earlier, needed = F.col("ts") < time_literal(ts), self._detector.reach * len(METRICS)
-        earlier = self._history.read([ts.date() - DAY, ts.date()]).where(is_earlier)
+        is_earlier, needed = F.col("ts") < time_literal(ts), self.detector.reach * len(METRICS)
+        earlier = self._history().read([ts.date() - DAY, ts.date()]).where(is_earlier)
         if earlier.count() < needed:
-            earlier = self._history.read().where(is_earlier)
+            earlier = self._history().read().where(is_earlier)
         return earlier.select("metric", "ts", "value").orderBy(F.desc("ts")).limit(needed)

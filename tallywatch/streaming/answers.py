@@ -2,26 +2,28 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import BUCKET, HOUR, MICROSECOND, duration, from_instant
 from tallywatch.functions.measures import between_two_users, has_user, ratio, total
 from tallywatch.operators.activity import both_sides
+from tallywatch.operators.skew import SALT, copied_per_salt, frequent_values, salted
 from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, MESSAGES, TIME, schema_of
+from tallywatch.sources.scratch import cached
 from tallywatch.sources.tables import DayTable
-from tallywatch.streaming.job import StreamJob
-from tallywatch.streaming.landing import Landing
-from tallywatch.streaming.lateness import EVENT_TIME, watermarked
+from tallywatch.streaming.lateness import EVENT_TIME, WatermarkedJob
 
 PATIENCE = HOUR
+CONVERSATION = ("start", "user_id", "other_id")
+BUSY_SHARE = 0.005
 SCHEMA = schema_of(
     ts=TIME, messages=BIGINT, unanswered=BIGINT, unanswered_share=DOUBLE, date=DATE, batch=BIGINT
 )
 
 
-class UnansweredMessages(StreamJob):
+class UnansweredMessages(WatermarkedJob):
     """Publish each bucket's share of messages without an answer within an hour.
 
     Joining the stream to itself would pair every message of a busy conversation with every answer.
@@ -31,14 +33,9 @@ class UnansweredMessages(StreamJob):
     """
 
     inputs = (MESSAGES,)
-    rows_per_core = 100_000
-
-    def __init__(self, landing: Landing, target: str) -> None:
-        super().__init__(landing, target)
-        self._table = DayTable(self.spark, f"{target}/unanswered_messages", SCHEMA, "date", ["batch"])
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        messages = watermarked(self.landing.stream(MESSAGES).where(between_two_users()), self.landing)
+        messages = self.watermarked(self.landing.stream(MESSAGES).where(between_two_users()))
         window = F.window(EVENT_TIME, duration(BUCKET + PATIENCE), duration(BUCKET))
         offset, sent = F.col("offset"), F.col("is_sent")
         is_early = offset < PATIENCE // MICROSECOND
@@ -53,24 +50,38 @@ class UnansweredMessages(StreamJob):
                 F.max(F.when(~sent & is_early, offset)).alias("last_early"),
                 F.min(F.when(~sent & ~is_early, offset)).alias("first_late"),
             )
+            .withColumn("start", F.col("window.start"))
+            .drop("window")
         )
         return {"unanswered_messages": closed_windows.writeStream.foreachBatch(self._publish)}
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("date", "batch")
+        return self._table().read().drop("date", "batch")
+
+    def _table(self) -> DayTable:
+        return DayTable(self.spark, f"{self.target}/unanswered_messages", SCHEMA, "date", ["batch"])
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        conversation, sent_at = Window.partitionBy("window", "user_id", "other_id"), F.col("sent_at")
-        last_early, first_late = (F.max(name).over(conversation) for name in ("last_early", "first_late"))
-        is_answered = (last_early > sent_at) | (first_late <= sent_at + PATIENCE // MICROSECOND)
-        buckets = (
-            batch.withColumn("is_answered", is_answered)
-            .where(has_user() & sent_at.isNotNull())
-            .groupBy(from_instant("window.start").alias("ts"))
-            .agg(
-                total("messages").alias("messages"),
-                (total("messages") - total("messages", F.col("is_answered"))).alias("unanswered"),
-            )
-            .withColumn("unanswered_share", ratio("unanswered", "messages"))
+        with cached(batch.where(has_user())) as closed:
+            buckets = _unanswered_per_bucket(closed)
+            placed = buckets.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)})
+            self._table().upsert_days(placed)
+
+
+def _unanswered_per_bucket(closed: DataFrame) -> DataFrame:
+    """Set each message against its conversation's two answers; busy conversations are salted."""
+    keyed, sent_at = closed.withColumn("conversation", F.xxhash64(*CONVERSATION)), F.col("sent_at")
+    waiting = keyed.where(sent_at.isNotNull()).drop("last_early", "first_late")
+    answers = keyed.where(sent_at.isNull()).drop("sent_at", "messages")
+    busy = frequent_values(waiting, "conversation", BUSY_SHARE)
+    is_answered = (F.col("last_early") > sent_at) | (F.col("first_late") <= sent_at + PATIENCE // MICROSECOND)
+    return (
+        salted(waiting, "conversation", busy)
+        .join(copied_per_salt(answers, "conversation", busy), [*CONVERSATION, SALT], "left")
+        .groupBy(from_instant("start").alias("ts"))
+        .agg(
+            total("messages").alias("messages"),
+            (total("messages") - total("messages", is_answered)).alias("unanswered"),
         )
-        self._table.upsert_days(buckets.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)}))
+        .withColumn("unanswered_share", ratio("unanswered", "messages"))
+    )

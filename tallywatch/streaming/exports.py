@@ -17,18 +17,13 @@ class ExportIngest(StreamJob):
     """Load export files as they land, into the same tables as the batch ingest."""
 
     inputs = (EXPORT_LINES,)
-    rows_per_core = 5_000_000
-
-    def __init__(self, landing: Landing, target: str) -> None:
-        super().__init__(landing, target)
-        self._tables = ExportTables(self.spark, target)
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        lines = self.landing.stream(EXPORT_LINES)
-        return {"export_ingest": lines.writeStream.foreachBatch(lambda batch, _: self._tables.load(batch))}
+        lines, tables = self.landing.stream(EXPORT_LINES), ExportTables(self.spark, self.target)
+        return {"export_ingest": lines.writeStream.foreachBatch(lambda batch, _: tables.load(batch))}
 
     def result(self) -> DataFrame:
         """The stored lines counted by table, arrival hour and status."""
         hour = bucket_start("ingested_at", HOUR).alias("arrival_hour")
-        lines = self._tables.read()
+        lines = ExportTables(self.spark, self.target).read()
         return lines.groupBy("source_table", hour, "status").agg(F.count("*").alias("line_count"))

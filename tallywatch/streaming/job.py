@@ -2,9 +2,11 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +22,25 @@ from tallywatch.streaming.landing import Landing
 POLL_SECONDS = 5
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that reads a landing folder and keeps its output and checkpoints under ``target``."""
 
+    landing: Landing
+    target: str
+
     inputs: ClassVar[tuple[Table, ...]]
-    """The tables that the job streams."""
+    """The tables that the job streams, with the columns that it needs."""
 
     settings: ClassVar[Mapping[str, str]] = {}
-    """Spark settings that its queries run with."""
+    """Spark settings that its queries run with, unless the session has its own."""
 
-    rows_per_core: ClassVar[int] = 1_000_000
+    rows_per_core: ClassVar[int] = 2_000_000
     """The most that one delivery of a replay holds, which bounds the state of a batch."""
 
-    def __init__(self, landing: Landing, target: str) -> None:
-        self.spark = landing.spark
-        self.landing = landing
-        self.target = target
+    @property
+    def spark(self) -> SparkSession:
+        return self.landing.spark
 
     @abstractmethod
     def writers(self) -> Mapping[str, DataStreamWriter]:
@@ -48,74 +53,64 @@ class StreamJob(ABC):
     def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume. With ``every`` the job keeps running; without, it ends once caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
-        with _overridden(self.spark, self.settings):
+        unset = {key: value for key, value in self.settings.items() if self.spark.conf.get(key, None) is None}
+        with _overridden(self.spark, unset):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.target}/checkpoints/{name}")
-                for name, writer in self.writers().items()
+                for name, writer in self._writers.items()
             ]
 
     def run(self, every: timedelta | None = None) -> None:
         """Like :meth:`start`, but wait. If one query fails, stop the others and raise its error."""
-        with _stopping(self.start(every)) as running:
+        running = queries = self.start(every)
+        try:
             while running:
                 running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        finally:
+            for query in queries:
+                query.stop()
 
     def replay(self, source: str, deliveries: int = 3) -> DataFrame:
         """Backtest the job on stored tables and return its result. Use a landing of its own.
 
-        The rows land unchanged, in arrival order and in at least ``deliveries`` parts, each once the
-        job has caught up. A heartbeat past the end of the history closes whatever is still open.
+        The rows land unchanged, in arrival order and in at least ``deliveries`` parts. For each part
+        the job resumes from its checkpoint, catches up and stops. A heartbeat past the end of the
+        history then closes whatever is still open.
         """
         history = [read_input(self.spark, source, table) for table in self.inputs]
         cores = self.spark.sparkContext.defaultParallelism
         needed = math.ceil(stack(history).count() / (cores * self.rows_per_core))
         cuts = arrival_cuts(history, max(deliveries, needed))
-        parts = [self.landing.stage(*pair, cuts) for pair in zip(self.inputs, history)]
-
-        # Each delivery closes the windows of the one before, so no extra batches have to.
-        settings = {
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            "spark.sql.shuffle.partitions": str(cores),
-        }
-        with _overridden(self.spark, settings):
-            queries = self.start(every=timedelta(0))
-        with _stopping(queries):
-            for reached, *delivery in zip(cuts, *parts):
-                self.landing.release(dict(zip(self.inputs, delivery)))
-                if reached == cuts[-1]:
-                    self.landing.heartbeat(reached + DAY)
-                _catch_up(queries)
-            if cuts:
-                self.landing.heartbeat(cuts[-1] + DAY)
-                _catch_up(queries)
-        return self.result()
-
-
-def _catch_up(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
-        operators = [state for progress in query.recentProgress for state in progress.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            raise RuntimeError("files became visible out of arrival order, so timely rows were lost")
 
+        for reached in self.landing.deliver_in_parts(list(zip(self.inputs, history)), cuts):
+            is_last = reached == cuts[-1]
+            if is_last:
+                self.landing.heartbeat(reached + DAY)
+            # Each delivery closes the windows of the one before, so only the last needs an extra batch.
+            settings = {
+                "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
+                "spark.sql.shuffle.partitions": str(cores),
+            }
+            with _overridden(self.spark, settings):
+                self.run()
+        return self.result()
 
-@contextmanager
-def _stopping(queries: list[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    try:
-        yield queries
-    finally:
-        for query in queries:
-            query.stop()
+    @cached_property
+    def _writers(self) -> Mapping[str, DataStreamWriter]:
+        return self.writers()
 
 
 @contextmanager
 def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block. A query copies them when it starts."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

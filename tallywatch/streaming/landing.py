@@ -1,7 +1,7 @@
 """The folder in which a loader leaves Parquet files for the streaming jobs."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,20 +38,23 @@ class Landing:
         """Check ``rows`` against the table's schema and land them, all files at once."""
         staged = self._staging_folder()
         table.conform(rows).write.parquet(staged)
-        self.release({table: staged})
+        self._release(table, staged)
 
-    def stage(self, table: Table, rows: DataFrame, cuts: Sequence[datetime]) -> list[str]:
-        """Split ``rows`` at the arrival times ``cuts``, in one pass, into folders to :meth:`release`."""
-        staged = self._staging_folder()
-        numbered = table.conform(rows).withColumn("part", increment_number(cuts))
-        numbered.write.partitionBy("part").parquet(staged)
-        return [f"{staged}/part={part}" for part in range(len(cuts))]
+    def deliver_in_parts(
+        self, tables: Sequence[tuple[Table, DataFrame]], cuts: Sequence[datetime]
+    ) -> Iterator[datetime]:
+        """Land the rows that arrived up to each of the ascending ``cuts``, yielding it once they are in.
 
-    def release(self, staged: Mapping[Table, str]) -> None:
-        """Land staged folders; a part without rows has none."""
-        for table, folder in staged.items():
-            if self._folders.exists(folder):
-                self._folders.move(folder, f"{table.path(self._folder)}/{uuid.uuid4().hex}")
+        Each table is split in a single pass, however many parts there are.
+        """
+        staged = self._staging_folder()
+        for table, rows in tables:
+            numbered = table.conform(rows).withColumn("part", increment_number(cuts))
+            numbered.write.partitionBy("part").parquet(table.path(staged))
+        for part, reached in enumerate(cuts):
+            for table, _ in tables:
+                self._release(table, f"{table.path(staged)}/part={part}")
+            yield reached
 
     def heartbeat(self, reached: datetime) -> None:
         """Announce that no row ingested up to ``reached`` is still to come."""
@@ -60,3 +63,8 @@ class Landing:
 
     def _staging_folder(self) -> str:
         return f"{self._folder}/staging/{uuid.uuid4().hex}"
+
+    def _release(self, table: Table, staged: str) -> None:
+        """Land a staged folder; a part without rows has none."""
+        if self._folders.exists(staged):
+            self._folders.move(staged, f"{table.path(self._folder)}/{uuid.uuid4().hex}")

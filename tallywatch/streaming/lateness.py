@@ -1,5 +1,6 @@
 """Bounded lateness, decided row by row so that batch boundaries cannot change a result."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,24 +8,38 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import duration, to_instant
 from tallywatch.operators.frames import stack
-from tallywatch.streaming.landing import HEARTBEATS, Landing
+from tallywatch.streaming.job import StreamJob
+from tallywatch.streaming.landing import HEARTBEATS
 
-LATENESS = timedelta(minutes=30)
 EVENT_TIME = "event_time"
 
 
-def is_timely() -> Column:
-    """Whether a row arrived no earlier than its own time and at most ``LATENESS`` after it."""
-    return F.col("ingested_at").between(F.col("time"), F.col("time") + F.lit(LATENESS))
+@dataclass(kw_only=True)
+class WatermarkedJob(StreamJob):
+    """A job that waits at most ``lateness`` for a row, and so can forget finished windows."""
 
+    lateness: timedelta = timedelta(minutes=30)
 
-def watermarked(events: DataFrame, landing: Landing) -> DataFrame:
-    """The timely rows of a stream, with a watermark on ``EVENT_TIME`` that none of them can miss.
+    # RocksDB keeps state off the heap and spills it to disk, so a busy window cannot exhaust memory.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
-    Untimely rows go first, so a clock far ahead cannot drag the watermark along. Heartbeats advance
-    it too; they pass on as rows that are null in every other column.
-    """
-    timely = events.where(is_timely()).withColumn(EVENT_TIME, to_instant("time"))
-    heartbeats = landing.stream(HEARTBEATS).select(to_instant("reached").alias(EVENT_TIME))
-    # Spark treats a row exactly on the watermark as late, hence the extra second.
-    return stack([timely, heartbeats]).withWatermark(EVENT_TIME, duration(LATENESS + timedelta(seconds=1)))
+    def is_timely(self) -> Column:
+        """Whether a row arrived no earlier than its own time and at most ``lateness`` after it."""
+        return F.col("ingested_at").between(F.col("time"), F.col("time") + F.lit(self.lateness))
+
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """The timely rows of a stream, with a watermark on ``EVENT_TIME`` that none of them can miss.
+
+        Untimely rows go first, so a clock far ahead cannot drag the watermark along. Heartbeats
+        advance it too; they pass on as rows that are null in every other column.
+        """
+        timely = events.where(self.is_timely()).withColumn(EVENT_TIME, to_instant("time"))
+        heartbeats = self.landing.stream(HEARTBEATS).select(to_instant("reached").alias(EVENT_TIME))
+        # Spark treats a row exactly on the watermark as late, hence the extra second.
+        delay = duration(self.lateness + timedelta(seconds=1))
+        return stack([timely, heartbeats]).withWatermark(EVENT_TIME, delay)

@@ -18,10 +18,11 @@ from tallywatch.functions.measures import action_counts, ratio, totals
 from tallywatch.functions.segments import DIMENSIONS
 from tallywatch.operators.activity import USER_DAY, combine_activity, message_activity
 from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
-from tallywatch.operators.frames import stack
+from tallywatch.operators.frames import stack, without_rows_of
 from tallywatch.operators.mart import sum_by_segment
 from tallywatch.sources.inputs import DAY_COLUMN
 from tallywatch.sources.schemas import (
+    ACTIONS,
     BIGINT,
     DATE,
     DOUBLE,
@@ -33,7 +34,7 @@ from tallywatch.sources.schemas import (
     Table,
     schema_of,
 )
-from tallywatch.sources.tables import DayTable, distinct_days
+from tallywatch.sources.tables import DayTable, Layout, distinct_days
 from tallywatch.streaming.job import StreamJob
 
 
@@ -48,9 +49,13 @@ class RunningJob(StreamJob):
     def events(self) -> DataFrame:
         """The input stream, with each event's ``time``."""
 
-    @abstractmethod
     def entries(self, batch: DataFrame) -> DataFrame:
         """A batch of events reduced to what the ledger must keep, by ``event_date``."""
+        return batch
+
+    def unrecorded(self, entries: DataFrame, recorded: DataFrame) -> DataFrame:
+        """Those of a batch's entries to post, given what earlier batches recorded for its days."""
+        return entries
 
     @abstractmethod
     def figures(self, ledger: DataFrame) -> DataFrame:
@@ -68,17 +73,20 @@ class RunningJob(StreamJob):
         return DayTable(self.spark, self.output.path(self.target), self.output.schema, self.day)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self.entries(batch).withColumn("batch", F.lit(batch_id).cast(BIGINT))
-        path = f"{self.target}/ledgers/{self.output.name}"
-        ledger = DayTable(self.spark, path, entries.schema, within_day=["batch"], is_large=True)
-        ledger.upsert_days(entries)
-        self._table().upsert_days(self.figures(ledger.read(distinct_days(batch)).drop("batch")))
+        days, entries = distinct_days(batch), self.entries(batch)
+        number = F.lit(batch_id).cast(BIGINT)
+        path, schema = f"{self.target}/ledgers/{self.output.name}", entries.withColumn("batch", number).schema
+        ledger = DayTable(self.spark, path, schema, within_day=["batch"], layout=Layout.SIZED_FILES)
+
+        recorded = ledger.read(days).where(F.col("batch") < number).drop("batch")
+        ledger.upsert_days(self.unrecorded(entries, recorded).withColumn("batch", number))
+        self._table().upsert_days(self.figures(ledger.read(days).drop("batch")))
 
 
 class BucketMetrics(RunningJob):
     """Keep the five quarter-hour metrics current; late events correct their buckets."""
 
-    inputs = (FEED, MESSAGES)
+    inputs = (ACTIONS, MESSAGES)
     output = Table(
         "bucket_metrics",
         schema_of(
@@ -87,9 +95,7 @@ class BucketMetrics(RunningJob):
     )
 
     def events(self) -> DataFrame:
-        return bucket_increments(self.landing.stream(FEED), self.landing.stream(MESSAGES)).select(
-            "user_id", "time", *ADDITIVE
-        )
+        return bucket_increments(*map(self.landing.stream, self.inputs)).select("user_id", "time", *ADDITIVE)
 
     def entries(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(DAY_COLUMN, bucket_start("time").alias("ts"), "user_id").agg(*totals(ADDITIVE))
@@ -104,7 +110,10 @@ class BucketMetrics(RunningJob):
 
 
 class DeduplicatedKpis(RunningJob):
-    """Keep daily feed KPIs current, counting an event once however often it is delivered."""
+    """Keep daily feed KPIs current, counting an event once however often it is delivered.
+
+    The ledger holds each event once, under the batch that first brought it.
+    """
 
     inputs = (FEED,)
     output = Table(
@@ -113,22 +122,16 @@ class DeduplicatedKpis(RunningJob):
     )
 
     def events(self) -> DataFrame:
-        return self.landing.stream(FEED).drop("ingested_at")
+        return self.landing.stream(FEED.without("ingested_at"))
 
-    def entries(self, batch: DataFrame) -> DataFrame:
-        return batch
+    def unrecorded(self, entries: DataFrame, recorded: DataFrame) -> DataFrame:
+        return without_rows_of(entries, recorded)
 
     def figures(self, ledger: DataFrame) -> DataFrame:
-        return (
-            ledger.distinct()
-            .groupBy(F.col(DAY_COLUMN).alias("date"))
-            .agg(
-                F.count("*").alias("event_count"),
-                *action_counts(),
-                F.count_distinct("user_id").alias("dau"),
-            )
-            .withColumn("ctr", ratio("likes", "views"))
+        daily = ledger.groupBy(F.col(DAY_COLUMN).alias("date")).agg(
+            F.count("*").alias("event_count"), *action_counts(), F.count_distinct("user_id").alias("dau")
         )
+        return daily.withColumn("ctr", ratio("likes", "views"))
 
 
 class MartUpsert(RunningJob):
@@ -138,14 +141,14 @@ class MartUpsert(RunningJob):
     Rebuilding a day from them moves a user's messages out of ``unknown`` once their feed rows arrive.
     """
 
-    inputs = (FEED, MESSAGES)
+    inputs = (FEED.without("post_id"), MESSAGES)
     output = MART
     day = DAY_COLUMN
 
     def events(self) -> DataFrame:
-        messages = self.landing.stream(MESSAGES).withColumn("is_message", F.lit(True))
-        feed = self.landing.stream(FEED).withColumn("is_message", F.lit(False))
-        return stack([feed, messages]).drop("post_id", "ingested_at")
+        feed, messages = (self.landing.stream(table.without("ingested_at")) for table in self.inputs)
+        tagged = [feed.withColumn("is_message", F.lit(False)), messages.withColumn("is_message", F.lit(True))]
+        return stack(tagged)
 
     def entries(self, batch: DataFrame) -> DataFrame:
         groups = batch.groupBy("is_message", *USER_DAY, *DIMENSIONS, "receiver_id")

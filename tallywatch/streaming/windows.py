@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
@@ -14,23 +15,20 @@ from tallywatch.functions.measures import action_counts, has_user, totals
 from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
 from tallywatch.operators.engagement import SESSION_GAP
 from tallywatch.operators.frames import stack
-from tallywatch.sources.schemas import FEED, MESSAGES
+from tallywatch.sources.schemas import ACTIONS, FEED, MESSAGES
 from tallywatch.sources.tables import DayTable
-from tallywatch.streaming.job import StreamJob
-from tallywatch.streaming.landing import Landing
-from tallywatch.streaming.lateness import EVENT_TIME, is_timely, watermarked
+from tallywatch.streaming.lateness import EVENT_TIME, WatermarkedJob
 
 
-def closed_bucket_counts(landing: Landing) -> DataFrame:
-    """Stream of the counts of each finished bucket that has both feed rows and messages.
+def closed_bucket_counts(feed: DataFrame, messages: DataFrame, width: timedelta = BUCKET) -> DataFrame:
+    """From two watermarked streams, the counts of each finished bucket that has rows of both.
 
     Streams have no distinct count, so rows are aggregated per user first. That also spreads the
     state of an open bucket over the whole cluster.
     """
-    feed, messages = (watermarked(landing.stream(table), landing) for table in (FEED, MESSAGES))
     return complete_buckets(
         bucket_increments(feed, messages)
-        .groupBy(F.window(EVENT_TIME, duration(BUCKET)), "user_id")
+        .groupBy(F.window(EVENT_TIME, duration(width)), "user_id")
         .agg(*totals(ADDITIVE))
         .groupBy("window")
         .agg(feed_users(), *totals(ADDITIVE))
@@ -38,7 +36,7 @@ def closed_bucket_counts(landing: Landing) -> DataFrame:
     )
 
 
-class AppendJob(StreamJob):
+class AppendJob(WatermarkedJob):
     """Appends finished rows to the table ``name``, partitioned by the date of ``time_column``."""
 
     name: ClassVar[str]
@@ -62,36 +60,46 @@ class AppendJob(StreamJob):
         return rows.writeStream.format("parquet").partitionBy(day).option("path", f"{self.target}/{table}")
 
 
+@dataclass(kw_only=True)
 class ClosedBuckets(AppendJob):
-    """Publish each quarter hour's metrics once; rows that miss it go to ``untimely_events``."""
+    """Publish each bucket's metrics once; rows that miss it go to ``untimely_events``."""
+
+    width: timedelta = BUCKET
 
     inputs = (FEED, MESSAGES)
     name = "closed_buckets"
     time_column = "ts"
 
     def finished_rows(self) -> DataFrame:
-        return with_ctr(closed_bucket_counts(self.landing)).repartition(F.to_date("ts"))
+        feed, messages = (self.watermarked(self.landing.stream(table)) for table in (ACTIONS, MESSAGES))
+        return with_ctr(closed_bucket_counts(feed, messages, self.width)).repartition(F.to_date("ts"))
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         events = stack(self.landing.stream(t).withColumn("source_table", F.lit(t.name)) for t in self.inputs)
-        untimely = events.where(~is_timely()).withColumn("arrival_date", F.to_date("ingested_at"))
+        untimely = events.where(~self.is_timely()).withColumn("arrival_date", F.to_date("ingested_at"))
         side_table = self._file_sink(untimely, "untimely_events", "arrival_date")
         return {**super().writers(), "untimely_events": side_table}
 
 
+@dataclass(kw_only=True)
 class FeedSessions(AppendJob):
     """Publish each user's feed visit once no row can extend it any more."""
 
-    inputs = (FEED,)
+    gap: timedelta = SESSION_GAP
+
+    inputs = (ACTIONS,)
     name = "feed_sessions"
     time_column = "session_end"
     # Merging before the shuffle keeps a shared account from flooding one task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = {
+        **AppendJob.settings,
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
 
     def finished_rows(self) -> DataFrame:
         return (
-            watermarked(self.landing.stream(FEED).where(has_user()), self.landing)
-            .groupBy("user_id", F.session_window(EVENT_TIME, duration(SESSION_GAP)))
+            self.watermarked(self.landing.stream(ACTIONS).where(has_user()))
+            .groupBy("user_id", F.session_window(EVENT_TIME, duration(self.gap)))
             .agg(
                 F.min("time").alias("session_start"),
                 F.max("time").alias("session_end"),
@@ -103,26 +111,24 @@ class FeedSessions(AppendJob):
         )
 
 
+@dataclass(kw_only=True)
 class SenderBursts(AppendJob):
-    """Flag senders who write to many different people within a sliding window."""
+    """Flag senders who write to at least ``receivers`` different people ``within`` a sliding window."""
+
+    receivers: int = 10
+    within: timedelta = HOUR
 
     inputs = (MESSAGES,)
     name = "sender_bursts"
     time_column = "window_start"
-    rows_per_core = 100_000
-
-    def __init__(self, landing: Landing, target: str, receivers: int = 10, within: timedelta = HOUR) -> None:
-        super().__init__(landing, target)
-        self._receivers = receivers
-        self._within = within
 
     def finished_rows(self) -> DataFrame:
         return (
-            watermarked(self.landing.stream(MESSAGES).where(has_user()), self.landing)
-            .groupBy(F.window(EVENT_TIME, duration(self._within), duration(BUCKET)), "user_id", "receiver_id")
+            self.watermarked(self.landing.stream(MESSAGES).where(has_user()))
+            .groupBy(F.window(EVENT_TIME, duration(self.within), duration(BUCKET)), "user_id", "receiver_id")
             .agg(F.count("*").alias("messages"))
             .groupBy("window", "user_id")
             .agg(F.count("receiver_id").alias("receivers"), F.sum("messages").alias("messages"))
-            .where(F.col("receivers") >= self._receivers)
+            .where(F.col("receivers") >= self.receivers)
             .select("user_id", from_instant("window.start").alias("window_start"), "receivers", "messages")
         )

@@ -7,9 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from tallywatch.functions.texts import ALERT
 from tallywatch.jobs.alerts import replay_alerts, run_alerts
 from tallywatch.operators.buckets import bucket_counts
 from tallywatch.operators.detector import Detector
+from tallywatch.plans.monitoring import alert_revision_audit
 from tallywatch.sources.inputs import read_events
 from tallywatch.sources.outbox import Outbox
 from tests.builders import MINUTE, action, at, frame, traffic, write_source
@@ -88,8 +90,9 @@ def test_bucket_width_is_a_parameter(spark, tmp_path):
 
 def test_run_sends_a_breach_once_with_its_chart(spark, tmp_path, target):
     source = write_source(tmp_path / "source", **traffic("2024-01-10 08:00", SPIKY))
+    with_link = ALERT + "\nhttps://example.com/{metric}"
     for run_time in ("2024-01-10 10:00", "2024-01-10 10:05"):
-        verdicts = run_alerts(spark, source, target, at(run_time), dashboard="https://example.com/views")
+        verdicts = run_alerts(spark, source, target, at(run_time), template=with_link)
 
     assert_rows(verdicts.where("is_alert = 1").select("metric"), [("views",)])
     text = "Metric views:\nCurrent value 40.00\nDeviation from the previous value 185.71%"
@@ -106,6 +109,14 @@ def test_run_takes_its_own_settings_and_destination(spark, tmp_path, target):
     assert_rows(Outbox(spark, target).read().select("destination", "ts"), [("hasty", at("2024-01-10 08:15"))])
 
 
+def test_an_outage_alerts_only_when_gaps_are_filled(spark, tmp_path, target):
+    source = write_source(tmp_path / "source", **traffic("2024-01-10 08:00", [3] * 8))
+    after_silence = at("2024-01-10 10:15")
+    assert run_alerts(spark, source, target, after_silence).where("is_alert = 1").isEmpty()
+    breaches = run_alerts(spark, source, target, after_silence, fill_gaps=True).where("is_alert = 1")
+    assert_rows(breaches.select("metric", "value"), [("users_feed", 0.0), ("views", 0.0), ("messages", 0.0)])
+
+
 def test_likes_without_views_alert_as_an_infinite_rate(spark, tmp_path, target):
     tables = traffic("2024-01-10 08:00", [1] * 5 + [0])
     tables["feed_actions"].append(action(1, "2024-01-10 09:15", "like"))
@@ -127,3 +138,19 @@ def test_replayed_runs_see_only_what_had_arrived(spark, tmp_path, target):
     for _ in range(2):
         assert_rows(replay_alerts(spark, source, target), [("default", "views", last_bucket, 9, 1.0)])
     assert Outbox(spark, target).read().count() == 1
+
+
+def test_late_rows_turn_verdicts_into_false_alarms_and_misses(spark, tmp_path):
+    last_bucket, due = at("2024-01-10 09:15"), at("2024-01-10 09:30")
+    tables = traffic("2024-01-10 08:00", [3] * 5 + [1])
+    tables["feed_actions"] += [action(2, last_bucket, delay=20 * MINUTE)] * 2
+    tables["message_actions"] += tables["message_actions"][-1:]
+    runs = [(9, "alerts", due, 1, due, None), (1, "alerts", due, 2, due + 5 * MINUTE, None)]
+    assert_rows(
+        alert_revision_audit(spark, write_source(tmp_path, job_runs=runs, **tables)),
+        [
+            ("views", last_bucket, 9, 1.0, 3.0, "false_alarm"),
+            ("users_feed", last_bucket, 9, 1.0, 2.0, "missed"),
+            ("messages", last_bucket, 9, 2.0, 2.0, "confirmed"),
+        ],
+    )

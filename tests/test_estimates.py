@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.clock import DAY, time_literal
 from tallywatch.jobs.audience import sketch_audience
 from tallywatch.operators import sketches
+from tallywatch.operators.activity import estimated_message_activity
 from tallywatch.operators.inference import ctr_intervals
 from tallywatch.operators.quality import DELAY_QUANTILES, delay_quantiles
 from tallywatch.plans import mart, usage
@@ -30,7 +31,7 @@ def test_few_correspondents_are_counted_exactly(spark, awkward_source):
 def test_a_mass_mailer_is_counted_within_five_percent(spark):
     receivers = spark.range(200_000).toDF("receiver_id")
     mailing = receivers.withColumns({"user_id": F.lit(-1).cast("bigint"), "time": time_literal(START)})
-    mailer = sketches.correspondent_estimates(mailing).where("user_id = -1").first()
+    mailer = estimated_message_activity(mailing).where("user_id = -1").first()
     assert (mailer.messages_sent, mailer.messages_received, mailer.users_received) == (200_000, 0, 0)
     assert mailer.users_sent == pytest.approx(200_000, rel=0.05)
 

@@ -1,6 +1,5 @@
 """Loading and repairing the mart."""
 
-import uuid
 from datetime import date, timedelta
 
 import pytest
@@ -8,15 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallywatch.jobs.mart import backfill, load_yesterday, refresh_late_days
-from tallywatch.jobs.warehouse import publish_mart, published_totals, round_trip
 from tallywatch.operators.activity import Population
 from tallywatch.operators.mart import mart_rows, reconcile
 from tallywatch.sources.inputs import read_events
 from tallywatch.sources.mart import copy_mart, open_mart
 from tallywatch.sources.progress import Progress
 from tallywatch.sources.schemas import MART, MEASURES
-from tallywatch.sources.warehouse import Connection, read_query
-from tests.builders import GREATEST_ID, action, at, frame, message, write_source
+from tests.builders import action, at, frame, message, write_source
 from tests.comparison import assert_rows
 
 DAY = date(2024, 1, 9)
@@ -85,6 +82,10 @@ def test_load_writes_yesterday_and_a_retry_changes_nothing(spark, source, target
         assert_rows(load_yesterday(spark, source, target, RUN, population), expected)
 
 
+def test_estimated_correspondents_are_exact_for_small_circles(spark, source, target):
+    assert_rows(load_yesterday(spark, source, target, RUN, estimate=True), EVERYONE)
+
+
 def test_load_appends_on_request(spark, source, target):
     load_yesterday(spark, source, target, RUN)
     assert_rows(load_yesterday(spark, source, target, RUN, append=True), EVERYONE * 2)
@@ -151,18 +152,3 @@ def test_reconciliation_tells_the_four_cases_apart(spark):
         compared.select("dimension_value", "status", "messages_received_diff"),
         [("20", "equal", 0), ("30", "differs", 4), ("unknown", "missing", -1), ("0", "extra", 4)],
     )
-
-
-def test_values_survive_the_trip_through_a_database(spark):
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    writer, reader = Connection(f"{url};create=true"), Connection(url)
-    rows = [
-        (DAY, "", "", GREATEST_ID // 2, 0, 0, 0, 0, 0),
-        (date(1, 1, 1), "ос", "x" * 1500, 1, 2, 3, 4, 5, 6),
-    ]
-    mart = frame(spark, MART.schema, rows)
-
-    assert_rows(round_trip(mart, writer, reader), [(*row[:2], 1, *row[3:]) for row in rows])
-    assert_rows(read_query(spark, reader, f"SELECT * FROM {MART.name}"), rows)
-    publish_mart(mart, writer)
-    assert_rows(published_totals(spark, reader).select("stored_rows"), [(2,), (2,)])

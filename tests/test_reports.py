@@ -58,6 +58,14 @@ def test_each_destination_gets_its_own_card(spark, source, target):
     assert all(card.text.endswith("CTR: n/a") for card in cards)
 
 
+def test_cards_can_be_worded_differently(spark, source, target):
+    feed_report(spark, source, target, RUN, template="{date}: {dau} человека, {ctr} из 100% {{ok}}")
+    (card,) = Outbox(spark, target).read().collect()
+    assert card.text == "2024-01-08: 2 человека, 33.33% из 100% {ok}"
+    with pytest.raises(ValueError, match="unknown field {mau}"):
+        feed_report(spark, source, target, RUN, template="{mau}")
+
+
 def test_an_empty_week_sends_no_card(spark, source, target):
     assert feed_report(spark, source, target, at("2025-01-01")).isEmpty()
     assert Outbox(spark, target).read().isEmpty()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators import asof, skew
+from tallywatch.operators.frames import without_rows_of
 from tallywatch.operators.quantiles import exact_quantiles
 from tallywatch.plans import usage, usage_sql
 from tests.builders import GREATEST_ID, LEAST_ID, at, frame
@@ -71,6 +72,12 @@ def test_results_do_not_depend_on_which_keys_count_as_hot(spark, awkward_source,
     assert_matches_sql(query(spark, awkward_source), sql, awkward_source)
 
 
+def test_known_rows_are_left_out_like_in_a_set_difference(spark):
+    rows = frame(spark, "a int, b string", [(1, None)] * 50 + [(None, None), (1, "x"), (1, "X"), (1, "X")])
+    known = frame(spark, "a int, b string", [(1, None), (1, "x"), (2, "y")])
+    assert_rows(without_rows_of(rows, known), [(None, None), (1, "X")])
+
+
 def test_quantiles_match_numpy(spark):
     draw = random.Random(0)
     samples = {

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallywatch.functions.clock import from_instant, to_instant
 from tallywatch.functions.periods import Period
 from tallywatch.jobs.mart import load_yesterday
-from tallywatch.sources.inputs import read_feed, read_input
+from tallywatch.sources.inputs import read_feed, read_input, register_views
 from tallywatch.sources.mart import open_mart
 from tallywatch.sources.schemas import FEED, MART, SchemaError
 from tallywatch.sources.scratch import materialize, shared_folder
 from tallywatch.sources.warehouse import Connection
-from tests.builders import at, frame
+from tests.builders import action, at, frame
 from tests.comparison import assert_rows
 
 
@@ -39,6 +39,16 @@ def test_a_created_table_reads_as_empty_but_a_missing_one_fails(spark, target):
         read_feed(spark, target)
 
 
+def test_a_catalog_namespace_can_be_a_source(spark):
+    rows = [action(1, "2024-01-08"), action(2, "2024-01-09")]
+    session = spark.newSession()
+    frame(session, FEED.schema, rows).createOrReplaceGlobalTempView(FEED.name)
+    assert_rows(read_feed(session, "catalog:global_temp", Period.days_before(at("2024-01-10"), 1)), rows[1:])
+
+    register_views(session, "catalog:global_temp")
+    assert_rows(session.table(FEED.name), rows)
+
+
 def test_periods_follow_from_the_run_time():
     run_time = at("2024-01-10 16:20")
     assert Period.days_before(run_time, 2).days == [date(2024, 1, 8), date(2024, 1, 9)]

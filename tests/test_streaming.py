@@ -1,6 +1,7 @@
 """Streaming jobs across stops: every step here is a restart from the checkpoint."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,6 +105,13 @@ def test_a_bucket_is_published_once_from_its_timely_rows(spark, step, target):
         assert state.where("key.window.start < TIMESTAMP '2024-01-09 10:15:00Z'").isEmpty()
 
 
+def test_bucket_width_and_lateness_are_parameters(step):
+    patient_hours = partial(ClosedBuckets, width=60 * MINUTE, lateness=120 * MINUTE)
+    feed = [action(1, TEN), action(2, clock("10:50"), delay=100 * MINUTE)]
+    closed = step(patient_hours, clock("13:01"), feed_actions=feed, message_actions=[message(1, 2, TEN)])
+    assert_rows(closed, [(TEN, 2, 2, 0, 0.0, 1)])
+
+
 def test_a_bucket_waits_for_the_slower_stream(step):
     feed, sent = [action(1, TEN), action(1, clock("15:00"))], [message(1, 2, TEN)]
     assert step(ClosedBuckets, feed_actions=feed, message_actions=sent).isEmpty()
