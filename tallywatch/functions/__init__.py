@@ -1 +1 @@
-"""Column expressions and calendar values shared by every other package."""
+"""Column expressions, calendar values and frame helpers shared by every other package."""

@@ -35,6 +35,11 @@ def date_literal(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+def has_set_clock() -> Column:
+    """Whether an event's ``time`` comes from a clock that was ever set."""
+    return F.col("time") >= time_literal(EARLIEST_SET_CLOCK)
+
+
 def duration(span: timedelta) -> str:
     """A span in the notation of Spark's windows and watermarks."""
     return f"{int(span.total_seconds())} seconds"

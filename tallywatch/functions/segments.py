@@ -10,14 +10,15 @@ SEGMENT = ("dimension", "dimension_value")
 UNKNOWN = "unknown"
 
 
+def segment_value(attribute: str) -> Column:
+    """An attribute as the text that names its segment."""
+    return F.coalesce(F.col(attribute).cast("string"), F.lit(UNKNOWN))
+
+
 def segments_of(dimensions: Sequence[str] = DIMENSIONS) -> Column:
     """Array of the ``(dimension, dimension_value)`` structs that a row belongs to."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("dimension"),
-                F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)).alias("dimension_value"),
-            )
-            for name in dimensions
-        ]
-    )
+    segments = [
+        F.struct(F.lit(name).alias("dimension"), segment_value(name).alias("dimension_value"))
+        for name in dimensions
+    ]
+    return F.array(*segments)

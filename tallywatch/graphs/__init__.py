@@ -1,4 +1,4 @@
-"""Iterative algorithms on the graph of who writes to whom.
+"""Algorithms on the graph of who writes to whom.
 
 Messages are reduced to links once, joins on hub accounts are salted, and every loop cuts its
 lineage in the shared folder.

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import total, uniform_hash
 from tallywatch.graphs.links import Send, is_cut_due, named_groups, sending_along
-from tallywatch.operators.frames import stack
 from tallywatch.operators.skew import hot_keys, lookup
 from tallywatch.sources.scratch import materialize
 

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import total
 from tallywatch.graphs.links import is_cut_due, sending_along
 from tallywatch.operators.activity import both_sides
-from tallywatch.operators.frames import stack
 from tallywatch.operators.skew import hot_keys, lookup
 from tallywatch.sources.schemas import BIGINT, DOUBLE, no_rows, schema_of
 from tallywatch.sources.scratch import materialize

@@ -1,12 +1,15 @@
 """Getting events into shape: loading exports, folding copies and setting invalid rows aside."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywatch.functions.frames import stack
+from tallywatch.functions.periods import Period
 from tallywatch.operators import quality
 from tallywatch.operators.exports import EXPORTED_TABLES, FIELD_TYPES, OK, is_from, parse_lines
-from tallywatch.operators.frames import stack
 from tallywatch.sources.inputs import read_events, read_feed, read_input
 from tallywatch.sources.schemas import BIGINT, DATE, EXPORT_LINES, FEED, STRING, Table, schema_of
 from tallywatch.sources.scratch import cached
@@ -59,11 +62,17 @@ def ingest_exports(spark: SparkSession, source: str, target: str) -> DataFrame:
     return tables.read().drop("source_table", "ingested_at")
 
 
-def compact_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite the feed partitioned by day, with the copies of each event folded into one row."""
+def compact_feed(
+    spark: SparkSession, source: str, target: str, run_time: datetime | None = None, days: int = 1
+) -> DataFrame:
+    """Rewrite the feed partitioned by day, with the copies of each event folded into one row.
+
+    With a ``run_time`` only the last complete ``days`` are rewritten, otherwise the whole history.
+    """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("the target must differ from the source, whose feed would be overwritten")
-    events = quality.fold_copies(read_feed(spark, source)).withColumn("event_date", F.to_date("time"))
+    feed = read_feed(spark, source, None if run_time is None else Period.days_before(run_time, days))
+    events = quality.fold_copies(feed).withColumn("event_date", F.to_date("time"))
     compacted = DayTable(spark, FEED.path(target), events.schema, layout=Layout.SIZED_FILES)
     compacted.upsert_days(events)
     return compacted.read().drop("event_date")

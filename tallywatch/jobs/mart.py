@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import DAY, time_literal
+from tallywatch.functions.frames import stack
 from tallywatch.functions.periods import Period, midnight
 from tallywatch.operators.activity import Population
 from tallywatch.operators.arrivals import arrived_between
-from tallywatch.operators.frames import stack
 from tallywatch.operators.mart import mart_rows
 from tallywatch.sources.inputs import read_days, read_events
 from tallywatch.sources.mart import open_mart

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import DAY, date_literal
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import has_user, total, totals
 from tallywatch.models.logistic import fit_logistic
-from tallywatch.operators.frames import stack
 from tallywatch.sources.scratch import materialize
 
 LOOK_BACKS = (3, 7, 14, 21)

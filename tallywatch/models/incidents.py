@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import bucket_of_day
+from tallywatch.functions.frames import spread, stack
 from tallywatch.functions.measures import ratio
 from tallywatch.functions.periods import Period
 from tallywatch.models.forecast import daily_profile
 from tallywatch.models.logistic import fit_logistic
 from tallywatch.operators.buckets import COUNTS, as_series, filled_bucket_counts
 from tallywatch.operators.detector import Detector
-from tallywatch.operators.frames import spread, stack
 from tallywatch.operators.incidents import with_labels
 from tallywatch.sources.scratch import materialize
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import HOUR, bucket_start
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import has_user, totals
 from tallywatch.operators.activity import both_sides, message_counts
-from tallywatch.operators.frames import stack
 from tallywatch.sources.scratch import materialize
 
 TRAITS = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import bucket_start
+from tallywatch.functions.frames import spread, stack
 from tallywatch.functions.measures import action_counts, finite, has_user, totals
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.buckets import (
@@ -16,7 +17,6 @@ from tallywatch.operators.buckets import (
     segment_series,
 )
 from tallywatch.operators.detector import DEFAULT_FACTOR, DEFAULT_HISTORY, Detector
-from tallywatch.operators.frames import spread, stack
 from tallywatch.sources.outbox import destination_or_default
 from tallywatch.sources.schemas import FEED_MEASURES
 from tallywatch.sources.scratch import materialize
@@ -44,15 +44,15 @@ def usable_rules(rules: DataFrame) -> DataFrame:
 def rule_breaches(feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Every bucket in which a rule's segment and metric breaches that rule's own fences.
 
-    A window frame has a fixed size, so rules are judged in one branch per history length. The
-    events are reduced once for all of them.
+    The events are reduced once, and rules with equal settings are judged together. A window frame
+    has a fixed size, so there is one branch per history length.
     """
-    usable = usable_rules(rules)
-    lengths = sorted(row.history for row in usable.select("history").distinct().collect()) or [DEFAULT_HISTORY]
-    series = materialize(segment_series(feed).join(usable, ["metric", *SEGMENT]))
-    branches = {n: spread(series.where(F.col("history") == n), "rule_id") for n in lengths}
-    verdicts = stack(Detector(F.col("factor"), n).judge(rows, ["rule_id"]) for n, rows in branches.items())
-    return verdicts.where("is_alert")
+    usable, setting = usable_rules(rules), ["metric", *SEGMENT, "factor", "history"]
+    lengths = sorted(row[0] for row in usable.select("history").distinct().collect()) or [DEFAULT_HISTORY]
+    series = materialize(segment_series(feed).join(usable.select(setting).distinct(), ["metric", *SEGMENT]))
+    branches = {n: spread(series.where(F.col("history") == n), "metric", *SEGMENT) for n in lengths}
+    verdicts = stack(Detector(F.col("factor"), n).judge(rows, setting) for n, rows in branches.items())
+    return verdicts.where("is_alert").join(usable, setting)
 
 
 def sender_spikes(messages: DataFrame, detector: Detector = Detector()) -> DataFrame:

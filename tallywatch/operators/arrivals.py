@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import time_literal
-from tallywatch.operators.frames import stack
+from tallywatch.functions.frames import stack
 
 
 def arrived_between(after: datetime | None, until: datetime) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import bucket_start
-from tallywatch.operators.frames import stack
+from tallywatch.functions.frames import stack
 from tallywatch.operators.skew import frequent_values, is_among
 
 SLOT = timedelta(minutes=1)

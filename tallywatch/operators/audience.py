@@ -7,10 +7,10 @@ bounded by the calendar however active they are.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import EARLIEST_SET_CLOCK, time_literal, week_start
+from tallywatch.functions.clock import has_set_clock, week_start
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import has_user, ratio, total
 from tallywatch.operators.activity import both_sides
-from tallywatch.operators.frames import stack
 
 ACTIVE_WITHIN_DAYS = {"dau": 1, "wau": 7, "mau": 28}
 
@@ -67,8 +67,7 @@ def audience_split(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _active_periods(feed: DataFrame, period: Column) -> DataFrame:
-    has_set_clock = F.col("time") >= time_literal(EARLIEST_SET_CLOCK)
-    return feed.where(has_user() & has_set_clock).select("user_id", period).distinct()
+    return feed.where(has_user() & has_set_clock()).select("user_id", period).distinct()
 
 
 def retention(feed: DataFrame) -> DataFrame:

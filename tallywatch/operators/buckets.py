@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, bucket_start, hour_minute, time_literal
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import (
     action_counts,
     has_user,
@@ -23,7 +24,6 @@ from tallywatch.functions.measures import (
 from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
-from tallywatch.operators.frames import stack
 from tallywatch.operators.segments import roll_up
 from tallywatch.sources.scratch import materialize
 

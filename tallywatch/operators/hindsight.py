@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, DAY, bucket_start
+from tallywatch.functions.frames import first_by, spread, stack
 from tallywatch.functions.measures import action_counts, finite, has_user, ratio, totals
 from tallywatch.operators.buckets import COUNTS, as_series, complete_buckets, logged_in_actions
 from tallywatch.operators.detector import Detector
-from tallywatch.operators.frames import first_by, spread, stack
 from tallywatch.operators.skew import broadcast_if_small
 from tallywatch.sources.outbox import destination_or_default
 from tallywatch.sources.scratch import materialize
@@ -43,8 +43,8 @@ def revised_alerts(
 ) -> DataFrame:
     """The first run's verdict on a bucket beside the verdict on all events, where either is an alert.
 
-    The ``outcome`` is ``confirmed``, ``false_alarm`` (only the run alerted) or ``missed``. Many of
-    the last two mean that runs start too soon after a bucket closes.
+    The ``outcome`` is ``confirmed``; ``false_alarm`` or ``missed``, where late events changed the
+    verdict; or ``unjudged``, where no run ever had that bucket as its last.
     """
     verdicts, increments = _run_verdicts(feed, messages, runs, detector)
     point = ["metric", "ts"]
@@ -52,10 +52,15 @@ def revised_alerts(
     counts = complete_buckets(increments.groupBy("ts").agg(*totals(["feed_rows", *COUNTS])))
     final = detector.judge(as_series(counts)).select(*point, "value", "is_alert")
     was_alert, is_alert = F.col("live.is_alert"), F.col("final.is_alert")
-    outcome = F.when(~was_alert, "missed").when(~is_alert, "false_alarm").otherwise("confirmed")
+    outcome = (
+        F.when(was_alert.isNull(), "unjudged")
+        .when(~was_alert, "missed")
+        .when(~is_alert, "false_alarm")
+        .otherwise("confirmed")
+    )
     return (
-        live.alias("live")
-        .join(final.alias("final"), point)
+        final.alias("final")
+        .join(live.alias("live"), point, "left")
         .where(was_alert | is_alert)
         .select(
             *point,
@@ -98,7 +103,7 @@ class _Arrivals:
     def __init__(self, runs: DataFrame, width: timedelta) -> None:
         self._runs = runs
         self._width = width
-        starts = runs.select(bucket_start("started_at", width).alias("slot"), "started_at")
+        starts = runs.select(bucket_start("started_at", width).alias("slot"), "started_at").distinct()
         previous = F.lag("started_at").over(Window.partitionBy("slot").orderBy("started_at"))
         self._starts = broadcast_if_small(starts.withColumn("previous_start", previous))
 

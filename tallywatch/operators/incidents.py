@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, HOUR, seconds_between
+from tallywatch.functions.measures import ratio
+from tallywatch.operators.buckets import as_series
+from tallywatch.operators.seasonality import same_time_of_day
 
 UNCLOSED_INCIDENT = HOUR
 
@@ -48,3 +51,28 @@ def detection_times(breaches: DataFrame, incidents: DataFrame) -> DataFrame:
         F.col("first.metric").alias("first_metric"),
         (seconds_between("started_at", F.col("first.ts") + F.lit(BUCKET)) / 60).alias("minutes_to_alert"),
     )
+
+
+def impacts(counts: DataFrame, incidents: DataFrame, days_around: int = 7) -> DataFrame:
+    """The views, likes and messages of each incident's buckets, against those expected without it.
+
+    ``counts`` is a gapless grid. A bucket is expected to match the median of the same quarter hour
+    on the days around it that had no incident then; one without any such day cannot be compared.
+    """
+    calm_value = F.when(F.col("label") == 0, F.col("value"))
+    nearby_days = same_time_of_day().rangeBetween(-days_around, days_around)
+    comparable = (
+        as_series(with_labels(counts, incidents), ["label"], ["views", "likes", "messages"])
+        .withColumn("expected", F.percentile(calm_value, 0.5).over(nearby_days))
+        .where(F.col("expected").isNotNull())
+    )
+    return (
+        overlapping(comparable, incidents)
+        .groupBy("incident_id", "metric")
+        .agg(
+            F.count("*").alias("buckets"),
+            F.sum("value").cast("bigint").alias("actual"),
+            F.sum("expected").alias("expected"),
+        )
+        .withColumn("change", ratio("actual", "expected") - 1)
+    )

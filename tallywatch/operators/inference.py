@@ -7,10 +7,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import spread
 from tallywatch.functions.measures import action_counts, has_user, ratio, totals, uniform_hash
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
-from tallywatch.operators.frames import spread
 from tallywatch.sources.schemas import FEED_MEASURES
 from tallywatch.sources.scratch import materialize
 

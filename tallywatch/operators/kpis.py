@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import date_literal
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import action_counts, percent, ratio, totals
-from tallywatch.operators.frames import stack
 from tallywatch.sources.schemas import MESSAGE_MEASURES
 
 FEED_KPIS = ("views", "likes", "ctr", "dau")

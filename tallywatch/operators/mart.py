@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import has_user, total, totals
 from tallywatch.functions.segments import DIMENSIONS, segments_of
 from tallywatch.operators.activity import USER_DAY, Population, message_activity, message_pairs, user_days
-from tallywatch.operators.frames import stack
 from tallywatch.sources.schemas import MART_KEY, MEASURES, MESSAGE_MEASURES
 
 

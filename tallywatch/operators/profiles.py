@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import first_by, stack
 from tallywatch.functions.measures import action_counts, has_user, totals
 from tallywatch.functions.segments import DIMENSIONS
 from tallywatch.operators.activity import both_sides, message_counts
-from tallywatch.operators.frames import first_by, stack
 
 LIFETIME_COUNTS = ("views", "likes", "messages_sent", "messages_received")
 
@@ -19,6 +19,13 @@ def lifetime_counts(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return rows.where(has_user()).groupBy("user_id").agg(*action_counts(), *message_counts())
 
 
+def latest_attributes(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Each user's attributes on their latest feed row; ties go to the greatest."""
+    sightings = feed.where(has_user()).groupBy("user_id", *dimensions).agg(F.max("time").alias("time"))
+    latest = sightings.groupBy("user_id").agg(F.max(F.struct("time", *dimensions)).alias("latest"))
+    return latest.select("user_id", "latest.*").drop("time")
+
+
 def merge_events(feed: DataFrame, messages: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Profile states after adding events to the ``known`` states.
 

@@ -6,17 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import (
-    BUCKET,
-    DAY,
-    EARLIEST_SET_CLOCK,
-    HOUR,
-    bucket_start,
-    seconds_between,
-    time_literal,
-)
+from tallywatch.functions.clock import BUCKET, DAY, HOUR, bucket_start, has_set_clock, seconds_between
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import is_like, is_view
-from tallywatch.operators.frames import stack
 
 PLAUSIBLE_AGES = (1, 110)
 
@@ -32,7 +24,7 @@ def _common_rules() -> dict[str, Column]:
     return {
         "null_user": F.col("user_id").isNull(),
         "clock_ahead": F.col("time") > F.col("ingested_at"),
-        "clock_unset": F.col("time") < time_literal(EARLIEST_SET_CLOCK),
+        "clock_unset": ~has_set_clock(),
     }
 
 

@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import BUCKET, bucket_of_day, bucket_start, time_literal
+from tallywatch.functions.clock import BUCKET, BUCKETS_PER_DAY, bucket_of_day, bucket_start, time_literal
+from tallywatch.functions.frames import spread
 from tallywatch.functions.measures import finite, is_view, ratio, totals
 from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
-from tallywatch.operators.frames import spread
+
+
+def same_time_of_day() -> WindowSpec:
+    """A metric's values at one quarter hour of the day; range frames over it count calendar days."""
+    return Window.partitionBy("metric", bucket_of_day("ts")).orderBy(F.unix_date(F.to_date("ts")))
 
 
 def against_earlier_days(series: DataFrame) -> DataFrame:
     """Each value beside the same quarter hour a day ago, a week ago and ``usual`` for the last week."""
-    days = Window.partitionBy("metric", bucket_of_day("ts")).orderBy(F.unix_date(F.to_date("ts")))
+    days = same_time_of_day()
     return (
         series.select("metric", "ts", finite("value").alias("value"))
         .withColumns(
@@ -28,6 +33,40 @@ def against_earlier_days(series: DataFrame) -> DataFrame:
     )
 
 
+def drifts(series: DataFrame, slack: float = 0.25, share_of_day: float = 0.05) -> DataFrame:
+    """Stretches in which a gapless series of counts stays away from its usual level, by CUSUM.
+
+    Whatever lies more than ``slack`` above or below ``usual`` adds up, and calmer buckets wear the
+    sum down again. A drift runs from ``first_ts``, where the sum left zero, to ``last_ts``, where it
+    peaked at ``excess``. It is detected once the sum passes a share of a usual day's total.
+    """
+    last_day = Window.partitionBy("metric").orderBy("ts").rowsBetween(1 - BUCKETS_PER_DAY, 0)
+    usual_day = F.when(F.count("usual").over(last_day) == BUCKETS_PER_DAY, F.sum("usual").over(last_day))
+    so_far = Window.partitionBy("metric", "direction").orderBy("ts")
+    step = F.col("sign") * (F.col("value") - F.col("usual")) - slack * F.col("usual")
+    # A sum that restarts at zero is the plain running sum less its lowest point so far.
+    excess = F.col("running") - F.least(F.min("running").over(so_far), F.lit(0.0))
+    return (
+        against_earlier_days(series)
+        .withColumn("limit", share_of_day * usual_day)
+        .where(F.col("limit").isNotNull())
+        .selectExpr("*", "stack(2, 'rise', 1, 'fall', -1) AS (direction, sign)")
+        .withColumn("running", F.sum(step).over(so_far))
+        .withColumn("excess", excess)
+        .withColumn("restarts", F.count_if(F.col("excess") == 0).over(so_far))
+        .where(F.col("excess") > 0)
+        .groupBy("metric", "direction", "restarts")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.min(F.when(F.col("excess") > F.col("limit"), F.col("ts"))).alias("detected_ts"),
+            F.min(F.struct(-F.col("excess"), "ts"))["ts"].alias("last_ts"),
+            F.max("excess").alias("excess"),
+        )
+        .where(F.col("detected_ts").isNotNull())
+        .drop("restarts")
+    )
+
+
 def segment_view_grid(feed: DataFrame, period: Period, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Views in every bucket of ``period``, zeros included, for each segment that has any."""
     counted = (

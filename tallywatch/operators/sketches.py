@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import SKETCH_BITS, has_user, id_sketch
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
-from tallywatch.operators.frames import stack
 from tallywatch.operators.skew import frequent_values, is_among
 
 

@@ -70,10 +70,20 @@ def incident_detection_times(spark: SparkSession, source: str) -> DataFrame:
     return incidents.detection_times(breaches, read_input(spark, source, INCIDENTS))
 
 
+def incident_impact(spark: SparkSession, source: str) -> DataFrame:
+    """The views, likes and messages that each logged incident cost or added."""
+    return incidents.impacts(_filled_counts(spark, source), read_input(spark, source, INCIDENTS))
+
+
 def gap_filled_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Verdicts on an unbroken grid of buckets, on which an outage can alert."""
-    counts = buckets.filled_bucket_counts(*read_events(spark, source, CLOSED_BUCKETS), CLOSED_BUCKETS)
-    return published(Detector().judge(buckets.as_series(counts)), *CHART_COLUMNS, "is_alert")
+    verdicts = Detector().judge(buckets.as_series(_filled_counts(spark, source)))
+    return published(verdicts, *CHART_COLUMNS, "is_alert")
+
+
+def slow_drift_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """Lasting rises and falls against the week before, to which the detector's band would adapt."""
+    return seasonality.drifts(buckets.as_series(_filled_counts(spark, source), metrics=buckets.COUNTS))
 
 
 def segment_alerts(spark: SparkSession, source: str) -> DataFrame:
@@ -110,3 +120,7 @@ def seasonal_median_polish(spark: SparkSession, source: str) -> DataFrame:
 
 def _series(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     return buckets.as_series(buckets.bucket_counts(*read_events(spark, source, period)))
+
+
+def _filled_counts(spark: SparkSession, source: str) -> DataFrame:
+    return buckets.filled_bucket_counts(*read_events(spark, source, CLOSED_BUCKETS), CLOSED_BUCKETS)

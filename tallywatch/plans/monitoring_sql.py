@@ -74,8 +74,9 @@ settled AS (
     WITH {events()}, {BUCKETS}, {verdicts()}
     SELECT metric, ts, {FINITE_VALUE} AS final_value, is_alert FROM verdicts)
 SELECT metric, ts, run_id, live_value, final_value,
-       CASE WHEN NOT was_alert THEN 'missed' WHEN is_alert THEN 'confirmed' ELSE 'false_alarm' END AS outcome
-FROM live JOIN settled USING (metric, ts) WHERE was_alert OR is_alert
+       CASE WHEN run_id IS NULL THEN 'unjudged' WHEN NOT was_alert THEN 'missed'
+            WHEN is_alert THEN 'confirmed' ELSE 'false_alarm' END AS outcome
+FROM settled LEFT JOIN live USING (metric, ts) WHERE was_alert OR is_alert
 """
 
 BUCKET_METRICS = f"""
@@ -138,15 +139,59 @@ FROM incidents LEFT JOIN (FROM verdicts WHERE is_alert)
 GROUP BY incident_id, kind, started_at
 """
 
-GAP_FILLED_ALERTS = f"""
-WITH {_GRID},
+_FILLED_SERIES = f"""{_GRID},
 filled AS (
     SELECT *
     FROM (SELECT ts, {FEED_BUCKET_COUNTS} FROM grid LEFT JOIN feed_actions ON {BUCKET} = ts GROUP BY 1)
     JOIN (SELECT ts, count(time) AS messages FROM grid LEFT JOIN message_actions ON {BUCKET} = ts GROUP BY 1)
         USING (ts)),
-series AS (SELECT metric, ts, value FROM filled, {_ALL_METRICS}),
-{verdicts()}
+series AS (SELECT metric, ts, value FROM filled, {_ALL_METRICS})"""
+
+INCIDENT_IMPACT = f"""
+WITH {_FILLED_SERIES},
+hit AS (
+    SELECT incident_id, metric, ts, value
+    FROM incidents JOIN series
+        ON started_at < ts + INTERVAL 15 MINUTE AND coalesce(ended_at, started_at + INTERVAL 1 HOUR) > ts
+    WHERE metric IN ('views', 'likes', 'messages')),
+compared AS (
+    SELECT incident_id, hit.metric, hit.ts, hit.value, median(calm.value) AS usual
+    FROM hit JOIN (FROM series WHERE ts NOT IN (SELECT ts FROM hit)) calm
+        ON calm.metric = hit.metric AND calm.ts::TIME = hit.ts::TIME
+            AND abs(calm.ts::DATE - hit.ts::DATE) <= 7
+    GROUP BY ALL)
+SELECT incident_id, metric, count(*) AS buckets, sum(value)::BIGINT AS actual, sum(usual) AS expected,
+       actual / nullif(expected, 0) - 1 AS change
+FROM compared GROUP BY 1, 2
+"""
+
+SLOW_DRIFT_ALERTS = f"""
+WITH {_FILLED_SERIES},
+compared AS (
+    SELECT *, median(value) OVER (
+        PARTITION BY metric, ts::TIME ORDER BY ts ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual
+    FROM series WHERE metric <> 'ctr'),
+limits AS (
+    SELECT *, 0.05::DOUBLE * sum(usual) OVER last_day AS most FROM compared
+    WINDOW last_day AS (PARTITION BY metric ORDER BY ts ROWS 95 PRECEDING)
+    QUALIFY count(usual) OVER last_day = 96),
+sums AS (
+    SELECT *, sum(sign * (value - usual) - usual / 4) OVER w AS running
+    FROM limits, (VALUES ('rise', 1), ('fall', -1)) AS sides(direction, sign)
+    WINDOW w AS (PARTITION BY metric, direction ORDER BY ts)),
+excesses AS (
+    SELECT *, running - least(0, min(running) OVER (PARTITION BY metric, direction ORDER BY ts)) AS above
+    FROM sums),
+stretches AS (
+    SELECT *, max(ts) FILTER (above = 0) OVER (PARTITION BY metric, direction ORDER BY ts) AS calm_ts
+    FROM excesses QUALIFY above > 0)
+SELECT metric, direction, min(ts) AS first_ts, min(ts) FILTER (above > most) AS detected_ts,
+       first(ts ORDER BY above DESC, ts) AS last_ts, max(above) AS excess
+FROM stretches GROUP BY metric, direction, calm_ts HAVING detected_ts IS NOT NULL
+"""
+
+GAP_FILLED_ALERTS = f"""
+WITH {_FILLED_SERIES}, {verdicts()}
 SELECT {_CHART}, is_alert::INTEGER AS is_alert FROM verdicts
 """
 

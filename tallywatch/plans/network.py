@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.graphs.communities import communities
 from tallywatch.graphs.components import components
+from tallywatch.graphs.flows import segment_flows
 from tallywatch.graphs.influence import page_rank
 from tallywatch.graphs.links import contact_links, message_links
 from tallywatch.graphs.reach import widest_reach
-from tallywatch.sources.inputs import read_messages
+from tallywatch.operators.profiles import latest_attributes
+from tallywatch.sources.inputs import read_events, read_messages
 
 
 def contact_components(spark: SparkSession, source: str) -> DataFrame:
@@ -28,3 +30,9 @@ def user_influence_rank(spark: SparkSession, source: str) -> DataFrame:
 def broadcast_reach(spark: SparkSession, source: str) -> DataFrame:
     """Everyone whom the widest sender can reach through chains of messages, and in how many steps."""
     return widest_reach(message_links(read_messages(spark, source)))
+
+
+def message_flow_by_segment(spark: SparkSession, source: str) -> DataFrame:
+    """Which OS, gender and age write to which, by each user's latest attributes."""
+    feed, messages = read_events(spark, source)
+    return segment_flows(message_links(messages), latest_attributes(feed))

@@ -1,5 +1,7 @@
 """DuckDB SQL that states the results of the exact network queries. It suits small graphs only."""
 
+from tallywatch.plans.shared_sql import SEGMENTS
+
 _LINKS = """
 links AS MATERIALIZED (
     SELECT user_id, receiver_id, count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS part
@@ -45,3 +47,25 @@ ranks_0 AS (
 {",".join(_RANK_ITERATION.format(n=n, previous=n - 1) for n in range(1, 21))}
 SELECT user_id, influence FROM ranks_20
 """
+
+MESSAGE_FLOW_BY_SEGMENT = f"""
+WITH latest AS (
+    FROM feed_actions
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id
+        ORDER BY time DESC, os DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST) = 1),
+members AS (SELECT user_id, dimension, dimension_value FROM latest, {SEGMENTS}),
+flows AS (
+    SELECT d.dimension, coalesce(s.dimension_value, 'unknown') AS sender_value,
+           coalesce(r.dimension_value, 'unknown') AS receiver_value,
+           count(*) AS messages, count(DISTINCT (m.user_id, m.receiver_id)) AS pairs
+    FROM message_actions m
+    JOIN (VALUES ('os'), ('gender'), ('age')) AS d(dimension) ON m.user_id <> m.receiver_id
+    LEFT JOIN members s ON s.user_id = m.user_id AND s.dimension = d.dimension
+    LEFT JOIN members r ON r.user_id = m.receiver_id AND r.dimension = d.dimension
+    GROUP BY 1, 2, 3)
+SELECT *, messages * sum(messages) OVER (PARTITION BY dimension)
+          / sum(messages) OVER (PARTITION BY dimension, sender_value)
+          / sum(messages) OVER (PARTITION BY dimension, receiver_value) AS affinity
+FROM flows
+"""

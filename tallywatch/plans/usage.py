@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.measures import has_user
 from tallywatch.jobs.audience import sketch_audience
-from tallywatch.operators import activity, audience, engagement, inference, segments, sketches
+from tallywatch.operators import activity, audience, engagement, funnels, inference, segments, sketches
 from tallywatch.sources.inputs import read_events, read_feed, read_messages
 from tallywatch.sources.scratch import new_folder
 
@@ -44,6 +44,11 @@ def weekly_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
     return audience.growth_accounting(read_feed(spark, source))
 
 
+def activation_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each day's first-time viewers go on to like, write and be written to within a week."""
+    return funnels.activation(*read_events(spark, source))
+
+
 def daily_session_kpis(spark: SparkSession, source: str) -> DataFrame:
     """The number, length and depth of feed visits per day."""
     return engagement.session_kpis(engagement.sessions(read_feed(spark, source)))

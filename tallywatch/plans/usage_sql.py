@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of the exact audience and engagement queries."""
 
-from tallywatch.plans.shared_sql import ACTION_COUNTS, SEGMENTS, SESSIONS, events
+from tallywatch.plans.shared_sql import ACTION_COUNTS, BUCKET, SEGMENTS, SESSIONS, events
 
 SEGMENT_WEEK_OVER_WEEK = f"""
 WITH weeks AS (
@@ -92,6 +92,31 @@ SELECT week_start, count(*) FILTER (week_start = first_week) AS new_users,
 FROM moves JOIN first_weeks USING (user_id) GROUP BY 1 HAVING bool_or(is_active)
 """
 
+ACTIVATION_FUNNEL = f"""
+WITH RECURSIVE {events("time >= TIMESTAMP '2000-01-01'")},
+steps(step, action) AS (VALUES (1, 'view'), (2, 'like'), (3, 'send'), (4, 'receive')),
+taken AS (
+    SELECT user_id, {BUCKET} AS ts, step FROM feed JOIN steps USING (action) WHERE step <= 2
+    UNION SELECT user_id, {BUCKET}, 3 FROM sent WHERE user_id <> receiver_id
+    UNION SELECT receiver_id, {BUCKET}, 4 FROM sent WHERE user_id <> receiver_id),
+reached AS (
+    SELECT user_id, step, min(ts) AS start, min(ts) AS ts
+    FROM taken WHERE step = 1 AND user_id IS NOT NULL GROUP BY 1, 2
+    UNION ALL
+    SELECT r.user_id, t.step, r.start, min(t.ts)
+    FROM reached r JOIN taken t
+        ON t.user_id = r.user_id AND t.step = r.step + 1 AND t.ts >= r.ts AND t.ts < r.start + INTERVAL 7 DAY
+    GROUP BY 1, 2, 3),
+counted AS (
+    SELECT cohort_date, step, action, count(user_id) AS users, avg(epoch(ts - start) / 3600) AS mean_hours
+    FROM (SELECT DISTINCT start::DATE AS cohort_date, steps.* FROM reached, steps)
+    LEFT JOIN (SELECT *, start::DATE AS cohort_date FROM reached) USING (cohort_date, step)
+    GROUP BY 1, 2, 3)
+SELECT cohort_date, step, action, users,
+       users / nullif(lag(users) OVER (PARTITION BY cohort_date ORDER BY step), 0) AS conversion, mean_hours
+FROM counted
+"""
+
 DAILY_SESSION_KPIS = f"""
 WITH {events()}, {SESSIONS}
 SELECT session_start::DATE AS date, count(*) AS sessions, count(DISTINCT user_id) AS users,

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywatch.operators.frames import spread
+from tallywatch.functions.frames import spread
 from tallywatch.sources.folders import Folders
 from tallywatch.sources.inputs import DAY_COLUMN
 from tallywatch.sources.schemas import no_rows

@@ -10,7 +10,6 @@ from tallywatch.functions.clock import HOUR, bucket_start
 from tallywatch.jobs.ingest import ExportTables
 from tallywatch.sources.schemas import EXPORT_LINES
 from tallywatch.streaming.job import StreamJob
-from tallywatch.streaming.landing import Landing
 
 
 class ExportIngest(StreamJob):

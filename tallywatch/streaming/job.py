@@ -7,20 +7,25 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.functions.clock import DAY, duration
+from tallywatch.functions.frames import stack
 from tallywatch.operators.arrivals import arrival_cuts
-from tallywatch.operators.frames import stack
 from tallywatch.sources.inputs import read_input
 from tallywatch.sources.schemas import Table
 from tallywatch.streaming.landing import Landing
 
 POLL_SECONDS = 5
 
+Settings = Mapping[str, str]
+
+_ONE_START_AT_A_TIME = Lock()
+
 
 @dataclass
 class StreamJob(ABC):
@@ -32,7 +37,7 @@ class StreamJob(ABC):
     inputs: ClassVar[tuple[Table, ...]]
     """The tables that the job streams, with the columns that it needs."""
 
-    settings: ClassVar[Mapping[str, str]] = {}
+    settings: ClassVar[Settings] = {}
     """Spark settings that its queries run with, unless the session has its own."""
 
     rows_per_core: ClassVar[int] = 2_000_000
@@ -50,19 +55,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, every: timedelta | None = None) -> list[StreamingQuery]:
+    def start(
+        self, every: timedelta | None = None, overrides: Settings | None = None
+    ) -> list[StreamingQuery]:
         """Start or resume. With ``every`` the job keeps running; without, it ends once caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": duration(every)}
-        unset = {key: value for key, value in self.settings.items() if self.spark.conf.get(key, None) is None}
-        with _overridden(self.spark, unset):
+        with _starting_with(self.spark, self.settings, overrides or {}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.target}/checkpoints/{name}")
                 for name, writer in self._writers.items()
             ]
 
-    def run(self, every: timedelta | None = None) -> None:
+    def run(self, every: timedelta | None = None, overrides: Settings | None = None) -> None:
         """Like :meth:`start`, but wait. If one query fails, stop the others and raise its error."""
-        running = queries = self.start(every)
+        running = queries = self.start(every, overrides)
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
@@ -87,12 +93,11 @@ class StreamJob(ABC):
             if is_last:
                 self.landing.heartbeat(reached + DAY)
             # Each delivery closes the windows of the one before, so only the last needs an extra batch.
-            settings = {
+            overrides = {
                 "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
                 "spark.sql.shuffle.partitions": str(cores),
             }
-            with _overridden(self.spark, settings):
-                self.run()
+            self.run(overrides=overrides)
         return self.result()
 
     @cached_property
@@ -101,16 +106,17 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block. A query copies them when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
+def _starting_with(spark: SparkSession, defaults: Settings, overrides: Settings) -> Iterator[None]:
+    """Change session settings just long enough for queries to start and copy them, one job at a time."""
+    with _ONE_START_AT_A_TIME:
+        keys = {*defaults, *overrides}
+        own = {key: value for key, value in spark.conf.getAll.items() if key in keys}
+        try:
+            for key, value in {**defaults, **own, **overrides}.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in keys - own.keys():
                 spark.conf.unset(key)
-            else:
+            for key, value in own.items():
                 spark.conf.set(key, value)

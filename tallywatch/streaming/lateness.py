@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import duration, to_instant
-from tallywatch.operators.frames import stack
+from tallywatch.functions.frames import stack
 from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.landing import HEARTBEATS
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import bucket_start
+from tallywatch.functions.frames import stack, without_rows_of
 from tallywatch.functions.measures import action_counts, ratio, totals
 from tallywatch.functions.segments import DIMENSIONS
 from tallywatch.operators.activity import USER_DAY, combine_activity, message_activity
 from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
-from tallywatch.operators.frames import stack, without_rows_of
 from tallywatch.operators.mart import sum_by_segment
 from tallywatch.sources.inputs import DAY_COLUMN
 from tallywatch.sources.schemas import (

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallywatch.functions.clock import BUCKET, HOUR, duration, from_instant
+from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import action_counts, has_user, totals
 from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
 from tallywatch.operators.engagement import SESSION_GAP
-from tallywatch.operators.frames import stack
 from tallywatch.sources.schemas import ACTIONS, FEED, MESSAGES
 from tallywatch.sources.tables import DayTable
 from tallywatch.streaming.lateness import EVENT_TIME, WatermarkedJob

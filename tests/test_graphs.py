@@ -8,12 +8,14 @@ import pytest
 
 from tallywatch.graphs.communities import communities
 from tallywatch.graphs.components import components
+from tallywatch.graphs.flows import segment_flows
 from tallywatch.graphs.influence import page_rank
 from tallywatch.graphs.links import contact_links, message_links
 from tallywatch.graphs.reach import widest_reach
 from tallywatch.operators import skew
-from tallywatch.sources.schemas import MESSAGES
-from tests.builders import GREATEST_ID, LEAST_ID, frame, message
+from tallywatch.operators.profiles import latest_attributes
+from tallywatch.sources.schemas import FEED, MESSAGES
+from tests.builders import GREATEST_ID, LEAST_ID, action, frame, message
 from tests.comparison import assert_rows
 
 IGNORED = [(None, 1), (1, None), (None, None), (1, 1), (999, 999)]
@@ -92,3 +94,16 @@ def test_reach_follows_links_in_their_direction(spark):
     pairs = [*widest, *pairwise(range(10, 19)), (18, LEAST_ID), (3, 12), (40, 1), *[(8, 1)] * 9]
     reached = widest_reach(message_links(messages_of(spark, pairs)))
     assert_rows(reached, [(user, LEAST_ID, hops) for user, hops in hops_from(LEAST_ID, pairs).items()])
+
+
+def test_flows_go_by_the_latest_attributes_of_both_ends(spark):
+    seen = [action(1, "2024-01-01", os="Old"), action(1, "2024-01-02"), action(2, "2024-01-01")]
+    links = message_links(messages_of(spark, [(1, 2), (1, 2), (2, 1), (1, 3), (3, 4)]))
+    assert_rows(
+        segment_flows(links, latest_attributes(frame(spark, FEED.schema, seen)), ["os"]),
+        [
+            ("os", "iOS", "iOS", 3, 2, 1.25),
+            ("os", "iOS", "unknown", 1, 1, 0.625),
+            ("os", "unknown", "unknown", 1, 1, 2.5),
+        ],
+    )

@@ -57,6 +57,13 @@ def test_compaction_keeps_every_row_as_a_copy(spark, awkward_source, target):
     assert_rows(one_day, [row[:-1] for row in first if row.time.date() == day])
 
 
+def test_compaction_can_go_day_by_day(spark, tmp_path, target):
+    feed = [action(1, f"2024-01-0{day}") for day in (1, 2, 2, 3, 4)]
+    source = write_source(tmp_path / "source", feed_actions=feed)
+    compact_feed(spark, source, target, at("2024-01-03 05:00"))
+    assert_rows(compact_feed(spark, source, target, at("2024-01-04 05:00")), [(*feed[1], 2), (*feed[3], 1)])
+
+
 def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
     source = write_source(tmp_path)
     with pytest.raises(ValueError, match="must differ"):

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import without_rows_of
 from tallywatch.operators import asof, skew
-from tallywatch.operators.frames import without_rows_of
 from tallywatch.operators.quantiles import exact_quantiles
 from tallywatch.plans import usage, usage_sql
 from tests.builders import GREATEST_ID, LEAST_ID, at, frame
