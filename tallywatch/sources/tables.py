@@ -1,5 +1,6 @@
 """Parquet output tables and the writes that are safe to repeat after a failure."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -7,6 +8,7 @@ from enum import Enum, auto
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.functions.frames import spread
@@ -15,6 +17,9 @@ from tallywatch.sources.inputs import DAY_COLUMN
 from tallywatch.sources.schemas import no_rows
 from tallywatch.sources.scratch import materialize
 
+# Adaptive execution merges these shares of a day where they are small, and splits them where large.
+WRITERS_PER_DAY = 8
+
 
 def distinct_days(rows: DataFrame, day: str = DAY_COLUMN) -> list[date]:
     """The dates that occur in a column. The calendar bounds their number, not the size of ``rows``."""
@@ -73,7 +78,9 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Repeating this doubles them."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the default attempt number, Hadoop would also commit what a killed write left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None) -> None:
         """Add the rows whose non-null ``key`` is not stored yet, so a retry only fills in the rest.
@@ -104,5 +111,6 @@ class DayTable:
         if self.layout is Layout.ONE_FILE:
             rows = spread(rows, self.day)
         elif self.layout is Layout.SIZED_FILES:
-            rows = rows.hint("rebalance", self.day)
+            salted = rows.withColumn("writer", F.pmod(F.hash(*rows.columns), F.lit(WRITERS_PER_DAY)))
+            rows = salted.hint("rebalance", self.day, "writer").drop("writer")
         return rows.write.partitionBy(self.day, *self.within_day)

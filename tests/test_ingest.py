@@ -1,5 +1,6 @@
 """Loading exports, compacting and validating events, and keeping profiles."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from tallywatch.jobs.ingest import ExportTables, compact_feed, ingest_exports, p
 from tallywatch.jobs.profiles import update_profiles
 from tallywatch.sources.inputs import read_feed, read_input, read_messages
 from tallywatch.sources.progress import Progress
-from tallywatch.sources.schemas import EXPORT_LINES
+from tallywatch.sources.schemas import EXPORT_LINES, FEED
 from tests.builders import MINUTE, action, at, message, write_source
 from tests.comparison import assert_rows
 
@@ -47,6 +48,15 @@ def test_every_line_lands_in_exactly_one_table_however_often_it_is_loaded(spark,
     )
 
 
+def test_files_left_by_a_killed_load_are_not_committed_by_its_retry(spark, tmp_path, target):
+    source, elsewhere = write_source(tmp_path / "source", export_lines=LINES), str(tmp_path / "elsewhere")
+    ingest_exports(spark, source, elsewhere)
+    # This is where a finished task's files wait for the end of its job.
+    shutil.copytree(FEED.path(elsewhere), f"{FEED.path(target)}/_temporary/0/task_0_0001_m_000000")
+    ingest_exports(spark, source, target)
+    assert read_feed(spark, target).count() == 1
+
+
 def test_compaction_keeps_every_row_as_a_copy(spark, awkward_source, target):
     first = compact_feed(spark, awkward_source, target).collect()
     assert sum(row.copies for row in first) == read_feed(spark, awkward_source).count()

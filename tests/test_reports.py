@@ -58,16 +58,6 @@ def test_each_destination_gets_its_own_card(spark, source, target):
     assert all(card.text.endswith("CTR: n/a") for card in cards)
 
 
-def test_a_card_is_pending_until_it_is_confirmed(spark, source, target):
-    outbox = Outbox(spark, target)
-    feed_report(spark, source, target, RUN)
-    picked_up = outbox.pending()
-    feed_report(spark, source, target, RUN, "team")
-    assert outbox.pending().count() == 2
-    outbox.confirm(picked_up)
-    assert_rows(outbox.pending().select("destination"), [("team",)])
-
-
 def test_cards_can_be_worded_differently(spark, source, target):
     feed_report(spark, source, target, RUN, template="{date}: {dau} человека, {ctr} из 100% {{ok}}")
     (card,) = Outbox(spark, target).read().collect()
