@@ -37,9 +37,26 @@ STREAMS = {
 }
 
 
-def run_stream(spark: SparkSession, job: str, landing: str, target: str, every: int | None = None) -> None:
+def run_stream(
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    target: str,
+    every: timedelta | None = None,
+    lateness: timedelta | None = None,
+    destination: str | None = None,
+) -> None:
     """Start or resume a streaming job."""
-    STREAMS[job](Landing(spark, landing), target).run(None if every is None else timedelta(seconds=every))
+    offered = {"lateness": lateness, "destination": destination}
+    given = {name: value for name, value in offered.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(STREAMS[job]).parameters.keys():
+        raise SystemExit(f"the job {job} takes no --{min(unknown)}")
+    STREAMS[job](Landing(spark, landing), target, **given).run(every)
+
+
+def send_heartbeat(spark: SparkSession, landing: str, run_time: datetime) -> None:
+    """Tell the streaming jobs that everything ingested up to the run time has landed."""
+    Landing(spark, landing).heartbeat(run_time)
 
 
 def run_query(spark: SparkSession, name: str, source: str, output: str | None = None) -> None:
@@ -86,6 +103,7 @@ COMMANDS = {
     "update-profiles": profiles.update_profiles,
     "sketch-audience": audience.sketch_audience,
     "stream": run_stream,
+    "heartbeat": send_heartbeat,
     "query": run_query,
     "sql": run_sql,
 }
@@ -97,6 +115,11 @@ def utc_time(text: str) -> datetime:
     return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
 
 
+def seconds(text: str) -> timedelta:
+    """Read a whole number of seconds."""
+    return timedelta(seconds=int(text))
+
+
 def connection_file(path: str) -> Connection:
     """Read connection settings from a JSON file, which keeps logins off the command line."""
     options = json.loads(Path(path).read_text())
@@ -123,7 +146,8 @@ OPTIONS = {
     "connection": {"type": connection_file, "help": "JSON file with the JDBC url, login and other options"},
     "job": {"choices": sorted(STREAMS), "help": "the streaming job"},
     "landing": {"help": "folder in which input files arrive"},
-    "every": {"type": int, "help": "seconds between batches; by default, catch up and stop"},
+    "lateness": {"type": seconds, "help": "seconds that a watermarked job waits for a row"},
+    "every": {"type": seconds, "help": "seconds between batches; by default, catch up and stop"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": "a SELECT statement"},
     "output": {"help": "new folder for the result as Parquet; by default, show its first rows"},

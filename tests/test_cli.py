@@ -12,6 +12,7 @@ from tallywatch.sources.schemas import FEED
 from tallywatch.sources.warehouse import Connection
 from tallywatch.streaming.landing import Landing
 from tallywatch.streaming.running import DeduplicatedKpis
+from tallywatch.streaming.windows import FeedSessions
 from tests.builders import action, at, frame, write_source
 from tests.comparison import assert_rows
 
@@ -56,6 +57,19 @@ def test_stream_catches_up_and_stops(spark, run, target, tmp_path):
     assert DeduplicatedKpis(landing, target).result().count() == 2
 
 
+def test_a_heartbeat_closes_the_last_visit(spark, run, target, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    landing.deliver(FEED, frame(spark, FEED.schema, VIEWS))
+    run(f"heartbeat --landing {tmp_path}/landing --run-time 2024-01-10T10:35")
+    run(f"stream --job feed-sessions --landing {tmp_path}/landing --target {target} --lateness 60")
+    assert FeedSessions(landing, target).result().count() == 2
+
+
+def test_a_stream_refuses_an_option_that_it_would_ignore(run):
+    with pytest.raises(SystemExit, match="takes no --lateness"):
+        run("stream --job mart-upsert --landing a --target b --lateness 60")
+
+
 def test_times_with_an_offset_become_utc():
     assert cli.utc_time("2024-01-10T02:00+03:00") == at("2024-01-09 23:00")
     assert cli.utc_time("2024-01-09 23:00") == at("2024-01-09 23:00")

@@ -1,6 +1,8 @@
-"""Every named query against its SQL, on ordinary, awkward and empty tables."""
+"""Every named query against its SQL and its documentation, on ordinary, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -39,9 +41,13 @@ CASES += [(name, "empty_source") for name in QUERIES]
 # These cover a fixed stretch of time, with or without events.
 ROWS_WITHOUT_INPUT = {"incident_classifier": 11 * 96, "bucket_traffic_forecast": 4 * 7 * 96}
 
+GUIDE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+COLUMNS = dict(re.findall(r"^### (\w+)$.*?: `([\w, ]+)`$", GUIDE, re.MULTILINE | re.DOTALL))
+
 
 def check(spark, name, source):
     result = QUERIES[name](spark, source)
+    assert ", ".join(result.columns) == COLUMNS[name]
     if name in SQL:
         assert_matches_sql(result, SQL[name], source)
     else:
