@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import total, uniform_hash
-from tallywatch.graphs.links import Send, is_cut_due, named_groups, sending_along
+from tallywatch.graphs.links import STEPS_PER_CUT, Send, named_groups, sending_along
 from tallywatch.operators.skew import hot_keys, lookup
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Store, materialize, workspace
 
 # Beyond this many contacts an account is no circle member, and its votes are scaled down.
 CIRCLE_CONTACTS = 20
@@ -25,8 +25,13 @@ def communities(links: DataFrame, settled_share: float = 0.99, most_sweeps: int
     Users adopt the label with the most votes among their contacts, until ``settled_share`` of them
     already have it. Hubs such as a support account count for little and glue no circles together.
     """
-    links = materialize(links)
-    users = materialize(links.groupBy("user_id").agg(F.count("*").alias("contacts")))
+    with workspace(links.sparkSession) as store:
+        labelled = _propagate(store(links), settled_share, most_sweeps, store)
+        return materialize(named_groups(labelled, "community", store))
+
+
+def _propagate(links: DataFrame, settled_share: float, most_sweeps: int, store: Store) -> DataFrame:
+    users = store(links.groupBy("user_id").agg(F.count("*").alias("contacts")))
     hubs = hot_keys(users, "user_id", "contacts")
     vote = F.ceil(FULL_VOTE * F.least(CIRCLE_CONTACTS / F.col("contacts"), F.lit(1.0)))
     voting_links = lookup(links, users, "user_id", hubs).select("user_id", "receiver_id", vote.alias("vote"))
@@ -37,12 +42,12 @@ def communities(links: DataFrame, settled_share: float = 0.99, most_sweeps: int
     with sending_along(stack([voting_links, links_to_self]), hubs) as send:
         for sweep in range(1, most_sweeps + 1):
             labelled = _vote(labelled, send, sweep)
-            if is_cut_due(sweep, most_sweeps):
-                labelled = materialize(labelled)
+            if sweep % STEPS_PER_CUT == 0 or sweep == most_sweeps:
+                labelled = store(labelled)
                 settled, everyone = labelled.agg(F.count_if("is_settled"), F.count("*")).first()
                 if settled >= settled_share * everyone:
                     break
-    return named_groups(labelled, "community")
+    return labelled
 
 
 def _vote(labelled: DataFrame, send: Send, sweep: int) -> DataFrame:

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.graphs.links import is_cut_due, named_groups
+from tallywatch.graphs.links import STEPS_PER_CUT, named_groups
 from tallywatch.operators.skew import hot_keys, lookup
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Store, materialize, workspace
 
 
 class _Level(NamedTuple):
@@ -25,18 +25,19 @@ def components(links: DataFrame) -> DataFrame:
     constant factor. Even a long chain needs only logarithmically many steps.
     """
     levels: list[_Level] = []
-    links = materialize(links)
-    while not levels or not links.isEmpty():
-        levels.append(_choose_labels(links, seed=len(levels)))
-        links = materialize(_contracted(links, levels[-1]))
-    return named_groups(_final_labels(levels), "component")
+    with workspace(links.sparkSession) as store:
+        links = store(links)
+        while not levels or not links.isEmpty():
+            nodes = store(_labelled_nodes(links, seed=len(levels)))
+            levels.append(_Level(nodes, hot_keys(nodes, "user_id", "contacts")))
+            links = store(_contracted(links, levels[-1]))
+        return materialize(named_groups(_final_labels(levels, store), "component", store))
 
 
-def _choose_labels(links: DataFrame, seed: int) -> _Level:
+def _labelled_nodes(links: DataFrame, seed: int) -> DataFrame:
     own, other = (F.xxhash64(name, F.lit(seed)) for name in ("user_id", "receiver_id"))
     label = F.when(own <= F.min(other), F.col("user_id")).otherwise(F.min_by("receiver_id", other))
-    nodes = materialize(links.groupBy("user_id").agg(F.count("*").alias("contacts"), label.alias("label")))
-    return _Level(nodes, hot_keys(nodes, "user_id", "contacts"))
+    return links.groupBy("user_id").agg(F.count("*").alias("contacts"), label.alias("label"))
 
 
 def _contracted(links: DataFrame, level: _Level) -> DataFrame:
@@ -48,7 +49,7 @@ def _contracted(links: DataFrame, level: _Level) -> DataFrame:
     return between_labels.where(F.col("user_id") != F.col("receiver_id")).distinct()
 
 
-def _final_labels(levels: Sequence[_Level]) -> DataFrame:
+def _final_labels(levels: Sequence[_Level], store: Store) -> DataFrame:
     """Follow each user's label through all levels, from the smallest graph back to the full one."""
     labelled = levels[-1].nodes
     for step, level in enumerate(reversed(levels[:-1]), start=1):
@@ -56,6 +57,6 @@ def _final_labels(levels: Sequence[_Level]) -> DataFrame:
         # Only a hub can have many followers, so a level's hubs are also its hot labels.
         followed = lookup(level.nodes, roots, "label", level.hubs, "left")
         labelled = followed.select("user_id", "contacts", F.coalesce("root", "label").alias("label"))
-        if is_cut_due(step, len(levels) - 1):
-            labelled = materialize(labelled)
+        if step % STEPS_PER_CUT == 0 or level is levels[0]:
+            labelled = store(labelled)
     return labelled

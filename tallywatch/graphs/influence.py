@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import total
-from tallywatch.graphs.links import is_cut_due, sending_along
+from tallywatch.graphs.links import STEPS_PER_CUT, sending_along
 from tallywatch.operators.activity import both_sides
 from tallywatch.operators.skew import hot_keys, lookup
 from tallywatch.sources.schemas import BIGINT, DOUBLE, no_rows, schema_of
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Store, materialize, workspace
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -22,8 +22,13 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     into such users also feed it, and it links to everyone. An iteration is then one join and one
     sum, with no total to fetch in between.
     """
-    spark, links = links.sparkSession, materialize(links)
-    users = materialize(
+    with workspace(links.sparkSession) as store:
+        return materialize(_iterate(store(links), iterations, damping, store))
+
+
+def _iterate(links: DataFrame, iterations: int, damping: float, store: Store) -> DataFrame:
+    spark = links.sparkSession
+    users = store(
         both_sides(links, "messages")
         .groupBy("user_id")
         .agg(F.count("*").alias("degree"), total("messages", F.col("is_sent")).alias("sent"))
@@ -40,14 +45,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         {"user_id": F.lit(pool), "restart": (1 - damping) * F.col("part")}
     )
     from_users = _shares_passed_on(links, users, hot_keys(users, "user_id", "degree"), pool)
-    flows = materialize(stack([from_users, out_of_pool]))
+    flows = store(stack([from_users, out_of_pool]))
 
     received = F.sum("restart") + damping * F.sum(F.col("part") * F.col("influence"))
     with sending_along(flows, hot_keys(flows.groupBy("user_id").count(), "user_id", "count")) as send:
         for iteration in range(1, iterations + 1):
             scores = send(scores).groupBy("receiver_id").agg(received).toDF("user_id", "influence")
-            if is_cut_due(iteration, iterations):
-                scores = materialize(scores)
+            if iteration % STEPS_PER_CUT == 0 or iteration == iterations:
+                scores = store(scores)
     return scores.where(F.col("user_id") != pool)
 
 

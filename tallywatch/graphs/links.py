@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.measures import between_two_users
 from tallywatch.operators.activity import both_sides
 from tallywatch.operators.skew import SALT, copied_per_salt, hot_keys, lookup, salted
-from tallywatch.sources.scratch import cached, materialize
+from tallywatch.sources.scratch import Store, cached
 
 STEPS_PER_CUT = 5
 
@@ -34,11 +34,6 @@ def contact_links(messages: DataFrame) -> DataFrame:
     return both_sides(mutual).select("user_id", F.col("other_id").alias("receiver_id"))
 
 
-def is_cut_due(step: int, last_step: int) -> bool:
-    """Whether a loop should store its state after ``step``, counted from 1."""
-    return step % STEPS_PER_CUT == 0 or step == last_step
-
-
 @contextmanager
 def sending_along(links: DataFrame, hubs: Sequence[int]) -> Iterator[Send]:
     """Yield a function that joins per-user values to those users' outgoing links.
@@ -56,11 +51,9 @@ def sending_along(links: DataFrame, hubs: Sequence[int]) -> Iterator[Send]:
         yield send
 
 
-def named_groups(labelled: DataFrame, noun: str) -> DataFrame:
+def named_groups(labelled: DataFrame, noun: str, store: Store) -> DataFrame:
     """Swap each user's arbitrary ``label`` for the least user and the size of their group."""
     name, size = f"{noun}_id", f"{noun}_size"
-    groups = materialize(
-        labelled.groupBy("label").agg(F.min("user_id").alias(name), F.count("*").alias(size))
-    )
+    groups = store(labelled.groupBy("label").agg(F.min("user_id").alias(name), F.count("*").alias(size)))
     named = lookup(labelled, groups, "label", hot_keys(groups, "label", size))
     return named.select("user_id", "contacts", name, size)

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tallywatch.graphs.links import STEPS_PER_CUT, sending_along
 from tallywatch.operators.skew import hot_keys
 from tallywatch.sources.schemas import BIGINT, INT, no_rows, schema_of
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Store, materialize, workspace
 
 
 def widest_reach(links: DataFrame) -> DataFrame:
     """Everyone reachable from the sender with most receivers, in as many ``hops`` as it takes."""
-    links = materialize(links.select("user_id", "receiver_id"))
-    senders = materialize(links.groupBy("user_id").count())
+    with workspace(links.sparkSession) as store:
+        return materialize(_search(store(links.select("user_id", "receiver_id")), store))
+
+
+def _search(links: DataFrame, store: Store) -> DataFrame:
+    senders = store(links.groupBy("user_id").count())
     origin = senders.orderBy(F.desc("count"), "user_id").first()
     if origin is None:
         return no_rows(links.sparkSession, schema_of(user_id=BIGINT, origin_id=BIGINT, hops=INT))
@@ -26,10 +30,10 @@ def widest_reach(links: DataFrame) -> DataFrame:
             neighbours = send(frontier).select(F.col("receiver_id").alias("user_id")).distinct()
             # An anti join could be pushed below the distinct, where a popular receiver is a hot key.
             unseen = neighbours.join(reached, "user_id", "left").where(F.col("hops").isNull())
-            frontier = materialize(unseen.withColumn("hops", F.lit(hops)))
+            frontier = store(unseen.withColumn("hops", F.lit(hops)))
             if frontier.isEmpty():
                 break
             reached = reached.unionByName(frontier)
             if hops % STEPS_PER_CUT == 0:
-                reached = materialize(reached.hint("rebalance"))
+                reached = store(reached.hint("rebalance"))
     return reached.select("user_id", F.lit(origin.user_id).cast(BIGINT).alias("origin_id"), "hops")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import HOUR, time_literal
 from tallywatch.plans.schedule import CLOSED_BUCKETS
-from tallywatch.sources.scratch import new_folder
+from tallywatch.sources.scratch import new_folder, temporary_folder
 from tallywatch.streaming.alerts import AnomalyAlerts
 from tallywatch.streaming.answers import UnansweredMessages
 from tallywatch.streaming.exports import ExportIngest
+from tallywatch.streaming.job import StreamJob
 from tallywatch.streaming.landing import Landing
 from tallywatch.streaming.running import BucketMetrics, DeduplicatedKpis, MartUpsert
 from tallywatch.streaming.windows import ClosedBuckets, FeedSessions, SenderBursts
@@ -18,49 +19,50 @@ HORIZON = CLOSED_BUCKETS.end
 
 def stream_bucket_metrics(spark: SparkSession, source: str) -> DataFrame:
     """The quarter-hour metrics, corrected by every late event."""
-    return BucketMetrics(*_workspace(spark)).replay(source)
+    return _replay(BucketMetrics, spark, source)
 
 
 def stream_deduplicated_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Daily feed KPIs with each event counted once."""
-    return DeduplicatedKpis(*_workspace(spark)).replay(source)
+    return _replay(DeduplicatedKpis, spark, source)
 
 
 def stream_mart_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The mart over all days, kept current batch by batch."""
-    return MartUpsert(*_workspace(spark)).replay(source)
+    return _replay(MartUpsert, spark, source)
 
 
 def stream_export_ingest(spark: SparkSession, source: str) -> DataFrame:
     """How many export lines went where, per table and arrival hour."""
-    return ExportIngest(*_workspace(spark)).replay(source)
+    return _replay(ExportIngest, spark, source)
 
 
 def stream_closed_buckets(spark: SparkSession, source: str) -> DataFrame:
     """The metrics of each finished quarter hour, from its timely rows."""
-    return ClosedBuckets(*_workspace(spark)).replay(source).where(F.col("ts") < time_literal(HORIZON))
+    return _replay(ClosedBuckets, spark, source).where(F.col("ts") < time_literal(HORIZON))
 
 
 def stream_anomaly_alerts(spark: SparkSession, source: str) -> DataFrame:
     """The breaches found by judging each bucket as it closes."""
-    return AnomalyAlerts(*_workspace(spark), until=HORIZON).replay(source)
+    return _replay(AnomalyAlerts, spark, source, until=HORIZON)
 
 
 def stream_feed_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Every feed visit that has ended."""
-    return FeedSessions(*_workspace(spark)).replay(source).where(F.col("session_end") < time_literal(HORIZON))
+    return _replay(FeedSessions, spark, source).where(F.col("session_end") < time_literal(HORIZON))
 
 
 def stream_unanswered_messages(spark: SparkSession, source: str) -> DataFrame:
     """How many of each quarter hour's messages got no answer within an hour."""
-    return UnansweredMessages(*_workspace(spark)).replay(source).where(F.col("ts") < time_literal(HORIZON))
+    return _replay(UnansweredMessages, spark, source).where(F.col("ts") < time_literal(HORIZON))
 
 
 def stream_sender_bursts(spark: SparkSession, source: str) -> DataFrame:
     """The sliding hours in which a sender wrote to at least ten different people."""
-    bursts = SenderBursts(*_workspace(spark), receivers=10, within=HOUR).replay(source)
+    bursts = _replay(SenderBursts, spark, source, receivers=10, within=HOUR)
     return bursts.where(F.col("window_start") <= time_literal(HORIZON - HOUR))
 
 
-def _workspace(spark: SparkSession) -> tuple[Landing, str]:
-    return Landing(spark, new_folder(spark, "landing")), new_folder(spark, "stream")
+def _replay(job: type[StreamJob], spark: SparkSession, source: str, **options: object) -> DataFrame:
+    with temporary_folder(spark) as folder:
+        return job(Landing(spark, folder), new_folder(spark, "stream"), **options).replay(source)

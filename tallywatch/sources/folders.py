@@ -1,5 +1,9 @@
 """The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +11,7 @@ class Folders:
     """The file system that ``location`` lies on, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._location = location
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -24,3 +29,13 @@ class Folders:
         self._system.mkdirs(new_path.getParent())
         if not self._system.rename(self._path(folder), new_path):
             raise OSError(f"could not move {folder} to {destination}")
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make a new subfolder for the length of a block, and remove just that one afterwards."""
+        own_folder = f"{self._location}/temporary-{uuid.uuid4().hex}"
+        self.make(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._system.delete(self._path(own_folder), True)

@@ -1,18 +1,22 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``.
 
-Whatever is written here outlives the loss of any executor. Nothing here deletes anything: expire
-old files with the storage's own retention rules.
+Whatever is written here outlives the loss of any executor. Results that a caller may still read are
+never deleted: expire them with the storage's own retention rules.
 """
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch.sources.folders import Folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -38,10 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table, unlike an RDD checkpoint, lets later reads prune columns and gives the
     optimizer true sizes instead of estimates that compound with each pass of a loop.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one that lasts for the length of a block."""
+    with Folders(spark, f"{shared_folder(spark)}/tallywatch").temporary() as folder:
+        yield folder
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a :func:`materialize` for intermediate results that nothing reads after the block."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -51,3 +66,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,9 @@
 """Schema checks, periods, the shared folder and connection settings."""
 
 from datetime import date, datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,7 +15,7 @@ from tallywatch.jobs.mart import load_yesterday
 from tallywatch.sources.inputs import read_feed, read_input, register_views
 from tallywatch.sources.mart import open_mart
 from tallywatch.sources.schemas import FEED, MART, SchemaError
-from tallywatch.sources.scratch import materialize, shared_folder
+from tallywatch.sources.scratch import materialize, shared_folder, workspace
 from tallywatch.sources.warehouse import Connection
 from tests.builders import action, at, frame
 from tests.comparison import assert_rows
@@ -76,6 +78,15 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_workspace_removes_its_own_files_and_no_others_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), workspace(spark) as store:
+        step = store(spark.range(3))
+        kept = materialize(step)
+        raise InterruptedError
+    assert not any(Path(urlparse(file).path).exists() for file in step.inputFiles())
+    assert kept.count() == 3
+
+
 def unconfigured_session(master):
     chosen = [None]
     context = SimpleNamespace(
