@@ -4,9 +4,11 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatch.functions.periods import Period
 from tallywatch.jobs.ingest import compact_feed
+from tallywatch.operators.asof import with_latest_before
 from tallywatch.plans import mart, monitoring, usage
 from tallywatch.sources.inputs import read_days, read_feed
 from tallywatch.sources.schemas import FEED
@@ -48,3 +50,11 @@ def test_a_period_prunes_a_table_that_is_partitioned_by_day(spark, awkward_sourc
     day = date(2024, 1, 29)
     for events in (read_feed(spark, target, Period.of_days(day, day)), read_days(spark, target, FEED, [day])):
         assert re.search("PartitionFilters: .*event_date.*2024-01-29", plan_of(events))
+
+
+def test_an_as_of_lookup_reads_the_rows_of_hot_keys_once(spark, sample_source, plan_of):
+    rows = read_feed(spark, sample_source).select("user_id", "time")
+    previous = with_latest_before(rows, "previous", F.col("time"), ["user_id"])
+    summary = previous.agg(F.max("previous"), F.sum("copies"))
+    summary.collect()
+    assert "ReusedExchange" in plan_of(summary)

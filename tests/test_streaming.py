@@ -1,4 +1,4 @@
-"""Streaming jobs across stops: every step here is a restart from the checkpoint."""
+"""Streaming jobs across stops: every ``step`` here is a restart from the checkpoint."""
 
 from datetime import date, timedelta
 from functools import partial
@@ -73,6 +73,18 @@ def test_an_event_is_recognised_after_a_restart(step):
     assert_rows(step(DeduplicatedKpis, feed_actions=again), [(DAY, 2, 1, 1, 1.0, 1)])
 
 
+def test_a_job_that_keeps_running_picks_up_each_delivery(spark, landing, target):
+    job = DeduplicatedKpis(landing, target)
+    (query,) = job.start(every=timedelta(seconds=1))
+    try:
+        for user in (1, 2):
+            landing.deliver(FEED, frame(spark, FEED.schema, [action(user, TEN)]))
+            query.processAllAvailable()
+            assert job.result().first().dau == user
+    finally:
+        query.stop()
+
+
 def test_messages_leave_unknown_once_the_feed_rows_arrive(step):
     sent = [message(1, 2, TEN)]
     mart = step(MartUpsert, message_actions=sent)
