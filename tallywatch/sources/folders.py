@@ -19,6 +19,10 @@ class Folders:
         """Whether there is anything at that path."""
         return self._system.exists(self._path(folder))
 
+    def qualified(self, folder: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path(folder)).toString()
+
     def make(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(folder))
