@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.graphs.links import STEPS_PER_CUT, named_groups
-from tallywatch.operators.skew import hot_keys, lookup
-from tallywatch.sources.scratch import Store, materialize, workspace
+from tallywatch.operators.skew import HOT_ROWS, hot_keys, lookup
+from tallywatch.sources.scratch import Store, counted, materialize, workspace
 
 
 class _Level(NamedTuple):
@@ -19,19 +19,24 @@ class _Level(NamedTuple):
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The component of every user in symmetric links, named after its least user.
+    """The component of every user in symmetric links, named after its least user."""
+    with workspace(links.sparkSession) as store:
+        return materialize(named_groups(component_labels(links, store), "component", store))
+
+
+def component_labels(links: DataFrame, store: Store) -> DataFrame:
+    """Every user in symmetric links with a ``label``: some one member of their component.
 
     Every node takes the name of the least-hashed node around it, which shrinks the graph by a
     constant factor. Even a long chain needs only logarithmically many steps.
     """
     levels: list[_Level] = []
-    with workspace(links.sparkSession) as store:
-        links = store(links)
-        while not levels or not links.isEmpty():
-            nodes = store(_labelled_nodes(links, seed=len(levels)))
-            levels.append(_Level(nodes, hot_keys(nodes, "user_id", "contacts")))
-            links = store(_contracted(links, levels[-1]))
-        return materialize(named_groups(_final_labels(levels, store), "component", store))
+    links, n_links = counted(store, links)
+    while not levels or n_links:
+        nodes, n_hubs = counted(store, _labelled_nodes(links, len(levels)), F.col("contacts") >= HOT_ROWS)
+        levels.append(_Level(nodes, hot_keys(nodes, "user_id", "contacts") if n_hubs else []))
+        links, n_links = counted(store, _contracted(links, levels[-1]))
+    return _final_labels(levels, store)
 
 
 def _labelled_nodes(links: DataFrame, seed: int) -> DataFrame:

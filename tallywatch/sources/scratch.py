@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.sources.folders import Folders
 
@@ -59,6 +60,13 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def counted(store: Store, rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """Store ``rows``, and count those that meet ``condition`` during the write instead of in another job."""
+    observation = Observation()
+    stored = store(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
+    return stored, observation.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
