@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.decontamination import contamination
+from tallywatch.llm.embedding_duplicates import embedding_classes
 from tallywatch.llm.frames import utf8
+from tallywatch.llm.near_duplicates import near_duplicate_classes
+from tallywatch.llm.piece_coding import decoded, encode_documents
+from tallywatch.llm.repeats import find_repeats
 from tallywatch.llm.sharding import assign_shards
+from tallywatch.llm.token_counts import token_counts
 from tallywatch.llm.token_files import read_token_files, write_token_files
+from tallywatch.llm.toxicity import fit_toxicity, score_toxicity
 from tallywatch.llm.warc import read_archives, write_archives
 from tallywatch.sources.scratch import new_folder
 
@@ -29,6 +35,23 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses when every run of 200 bytes that occurs twice in the corpus is removed."""
+    return find_repeats(table(spark, source, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SentencePiece tokens, and whether they overflow a context of 4,096."""
+    counts = token_counts(table(spark, source, "documents"), tokenizer_file(PIECE_MODEL))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
 def packed_token_stream(spark: SparkSession, source: str) -> DataFrame:
     """Write all documents as Simple-8b token files, and report each one's place and checksum from them."""
     folder = new_folder(spark, "tokens")
@@ -71,3 +94,31 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
     sharded = assign_shards(metadata, ["lang", "source", "size"], N_SHARDS)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "lang", "source")
+
+
+def document_pieces(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives a text with its checksum."""
+    model_file = tokenizer_file(PIECE_MODEL)
+    round_trips = F.crc32(decoded(spark, "ids", model_file)) == F.col("text_crc32")
+    return encode_documents(table(spark, source, "documents"), model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips.alias("round_trips")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of texts linked by a similarity of 0.8 or more over five-word shingles."""
+    return near_duplicate_classes(table(spark, source, "documents"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A fifth of the ids is held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    documents = table(spark, source, "documents")
+    model = fit_toxicity(documents, table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links of cosine 0.93 or more within its label, and the component they form."""
+    return embedding_classes(table(spark, source, "embeddings"))

@@ -9,13 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywatch.llm import files
-from tallywatch.llm.arrays import changes, flat_bytes, portions
+from tallywatch.llm.arrays import bounds_of, changes, portions
 from tallywatch.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 21
@@ -64,16 +65,18 @@ def map_groups(
 
 def text_function(
     spark: SparkSession, function: Callable[..., Columns], schema: str, *arguments: object
-) -> Callable[[Column], Column]:
-    """A column function from binary texts to a struct of what ``function(texts, *arguments)`` returns."""
+) -> Callable[..., Column]:
+    """A column function giving the struct of ``function(*columns, *arguments)``.
+
+    It is called on slices that are small by the first column, which holds binary texts or lists.
+    """
     _equip_executors(spark)
     fields = StructType.fromDDL(schema)
     types = to_arrow_schema(fields)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = sliced([pa.record_batch({"data": texts})])
-        results = [_batch(function(part["data"], *arguments), types) for part in parts]
-        return pa.concat_batches(results).to_struct_array()
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = ([column[first:last] for column in columns] for first, last in _spans(columns[0]))
+        return pa.concat_batches([_batch(function(*part, *arguments), types) for part in parts]).to_struct_array()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, fields)
@@ -87,7 +90,7 @@ def dealt(rows: DataFrame, *keys: str) -> DataFrame:
 def sliced(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows in batches with about ``SLICE_BYTES`` of ``data``; a longer row stands alone."""
     for batch in batches:
-        for first, last in portions(flat_bytes(batch["data"])[1], SLICE_BYTES):
+        for first, last in _spans(batch["data"]):
             yield batch.slice(first, last - first)
 
 
@@ -109,6 +112,11 @@ def grouped(batches: Batches, keys: Sequence[str]) -> Batches:
         yield _joined(parts)
 
 
+def _spans(column: pa.Array) -> Iterator[tuple[int, int]]:
+    lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
+    return portions(bounds_of(lengths.fill_null(0).to_numpy()), SLICE_BYTES)
+
+
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 

@@ -51,3 +51,13 @@ def documents(spark: SparkSession, rows: Iterable[tuple], names: tuple = ("doc_i
 def sample_rows(source: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a sample table, read without Spark."""
     return list(zip(*pq.read_table(f"{source}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+def least_linked_ids(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+    """For each place in ``ids``, the least id among the places that ``links`` connect it with."""
+    groups = [{place} for place in range(len(ids))]
+    for left, right in links:
+        if groups[left] is not groups[right]:
+            for place in (joined := groups[left] | groups[right]):
+                groups[place] = joined
+    return [min({ids[place] for place in group} - {None}, default=None) for group in groups]
