@@ -3,22 +3,41 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: the session's own number of shuffle partitions, if it has one.
+
+    Otherwise that is the cores, except that a cluster may still grow and gets at least Spark's default.
+    """
+    context, partitions = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return partitions
+    is_one_machine = context.master.partition("[")[0] == "local"
+    return context.defaultParallelism if is_one_machine else max(context.defaultParallelism, partitions)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over every core.
 
-    For aggregates that are small in bytes but about to cost much CPU, which adaptive execution
-    would otherwise fold into a single task.
+    For rows that are small in bytes but about to cost much CPU, which adaptive execution would
+    otherwise fold into few tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
+def as_literal(summary: DataFrame) -> DataFrame:
+    """Compute a summary of a few rows per day or metric once, and keep it in the plan, not in storage."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema).coalesce(1)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

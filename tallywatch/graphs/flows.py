@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import total
 from tallywatch.functions.segments import DIMENSIONS, segment_value
-from tallywatch.operators.skew import frequent_values, lookup
-from tallywatch.sources.scratch import materialize
+from tallywatch.operators.skew import hot_keys, lookup
+from tallywatch.sources.scratch import keeps_only_result, materialize
 
 ENDS = {"sender": "user_id", "receiver": "receiver_id"}
-HUB_SHARE = 0.002
 
 
+@keeps_only_result
 def segment_flows(links: DataFrame, users: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Messages and pairs from each value of a dimension to each, given one row of attributes per user.
 
@@ -24,7 +24,8 @@ def segment_flows(links: DataFrame, users: DataFrame, dimensions: Sequence[str]
     described = links
     for end, key in ENDS.items():
         attributes = users.toDF(key, *[f"{end}_{name}" for name in dimensions])
-        described = lookup(described, attributes, key, frequent_values(links, key, HUB_SHARE), "left")
+        hubs = hot_keys(links.groupBy(key).count(), key, "count")
+        described = lookup(described, attributes, key, hubs, "left")
 
     def cell(name: str) -> Column:
         values = [segment_value(f"{end}_{name}").alias(f"{end}_value") for end in ENDS]

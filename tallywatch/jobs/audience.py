@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.periods import Period
 from tallywatch.operators.sketches import audience_estimates, audience_sketches
-from tallywatch.sources.inputs import read_feed
+from tallywatch.sources.inputs import Place, read_feed
 from tallywatch.sources.tables import DayTable
 
 
 def sketch_audience(
-    spark: SparkSession, source: str, target: str, run_time: datetime | None = None, days: int = 1
+    spark: SparkSession, source: Place, target: str, run_time: datetime | None = None, days: int = 1
 ) -> DataFrame:
     """Store a sketch of each segment's users per day.
 

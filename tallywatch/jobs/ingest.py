@@ -10,7 +10,7 @@ from tallywatch.functions.frames import stack
 from tallywatch.functions.periods import Period
 from tallywatch.operators import quality
 from tallywatch.operators.exports import EXPORTED_TABLES, FIELD_TYPES, OK, is_from, parse_lines
-from tallywatch.sources.inputs import read_events, read_feed, read_input
+from tallywatch.sources.inputs import ARRIVAL_COLUMN, Place, Source, read_events, read_feed, read_input
 from tallywatch.sources.schemas import BIGINT, DATE, EXPORT_LINES, FEED, STRING, Table, schema_of
 from tallywatch.sources.scratch import cached
 from tallywatch.sources.tables import DayTable, Layout, distinct_days
@@ -24,18 +24,19 @@ class ExportTables:
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         def stored(table: Table, path: str, added: StructType) -> DayTable:
-            schema = StructType([*table.schema, *added])
-            return DayTable(spark, path, schema, day=added.names[-1], layout=Layout.AS_READ).create()
+            _, day, *within_day = added.names
+            return DayTable(spark, path, StructType([*table.schema, *added]), day, within_day, Layout.AS_READ).create()
 
-        provenance = schema_of(line_id=BIGINT, event_date=DATE)
+        provenance = schema_of(line_id=BIGINT, event_date=DATE, arrival_date=DATE)
         self._typed = [(table, stored(table, table.path(target), provenance)) for table in EXPORTED_TABLES]
         rejection = schema_of(status=STRING, arrival_date=DATE)
         self._quarantine = stored(EXPORT_LINES, f"{target}/quarantine/exports", rejection)
 
     def load(self, lines: DataFrame) -> None:
         """Add each line to exactly one table, unless its ``line_id`` is already there."""
-        day = F.to_date(F.coalesce("time", "ingested_at"))
-        with cached(parse_lines(lines).withColumns({"event_date": day, "arrival_date": day})) as parsed:
+        arrival = F.to_date("ingested_at")
+        dates = {"event_date": F.coalesce(F.to_date("time"), arrival), ARRIVAL_COLUMN: arrival}
+        with cached(parse_lines(lines).withColumns(dates)) as parsed:
             days, is_ok = distinct_days(parsed), F.col("status") == OK
             for table, stored in self._typed:
                 stored.append_new(parsed.where(is_ok & is_from(table)), ["line_id"], days)
@@ -51,7 +52,7 @@ class ExportTables:
         return lines.select("line_id", "source_table", "ingested_at", "status", *FIELD_TYPES)
 
 
-def ingest_exports(spark: SparkSession, source: str, target: str) -> DataFrame:
+def ingest_exports(spark: SparkSession, source: Place, target: str) -> DataFrame:
     """Load export lines into typed event tables and a quarantine.
 
     Returns what became of each line.
@@ -63,13 +64,13 @@ def ingest_exports(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def compact_feed(
-    spark: SparkSession, source: str, target: str, run_time: datetime | None = None, days: int = 1
+    spark: SparkSession, source: Place, target: str, run_time: datetime | None = None, days: int = 1
 ) -> DataFrame:
     """Rewrite the feed partitioned by day, with the copies of each event folded into one row.
 
     With a ``run_time`` only the last complete ``days`` are rewritten, otherwise the whole history.
     """
-    if source.rstrip("/") == target.rstrip("/"):
+    if Source.of(source).location.rstrip("/") == target.rstrip("/"):
         raise ValueError("the target must differ from the source, whose feed would be overwritten")
     feed = read_feed(spark, source, None if run_time is None else Period.days_before(run_time, days))
     events = quality.fold_copies(feed).withColumn("event_date", F.to_date("time"))
@@ -78,7 +79,7 @@ def compact_feed(
     return compacted.read().drop("event_date")
 
 
-def profile_quality(spark: SparkSession, source: str, target: str) -> DataFrame:
+def profile_quality(spark: SparkSession, source: Place, target: str) -> DataFrame:
     """Copy the events that fail validation to a quarantine.
 
     Returns the number of failures per source, arrival date and rule.

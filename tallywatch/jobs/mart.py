@@ -5,13 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import DAY, time_literal
+from tallywatch.functions.clock import DAY, arrived_between, time_literal
 from tallywatch.functions.frames import stack
 from tallywatch.functions.periods import Period, midnight
 from tallywatch.operators.activity import Population
-from tallywatch.operators.arrivals import arrived_between
 from tallywatch.operators.mart import mart_rows
-from tallywatch.sources.inputs import read_days, read_events
+from tallywatch.sources.inputs import Place, read_arrivals, read_days, read_events
 from tallywatch.sources.mart import open_mart
 from tallywatch.sources.progress import Progress
 from tallywatch.sources.schemas import FEED, MESSAGES
@@ -20,8 +19,8 @@ from tallywatch.sources.tables import distinct_days
 
 def load_yesterday(
     spark: SparkSession,
-    source: str,
-    target: str,
+    source: Place,
+    target: Place,
     run_time: datetime,
     population: Population = Population.EVERYONE,
     estimate: bool = False,
@@ -43,8 +42,8 @@ def load_yesterday(
 
 def backfill(
     spark: SparkSession,
-    source: str,
-    target: str,
+    source: Place,
+    target: Place,
     first_day: date,
     last_day: date,
     population: Population = Population.EVERYONE,
@@ -61,24 +60,23 @@ def backfill(
     return mart.read()
 
 
-def refresh_late_days(spark: SparkSession, source: str, target: str, run_time: datetime) -> DataFrame:
+def refresh_late_days(spark: SparkSession, source: Place, target: Place, run_time: datetime) -> DataFrame:
     """Recompute the complete days that events have arrived for since the last run.
 
     A first run looks back 24 hours. Events that arrived after ``run_time`` are left for the next
     run, so the result does not depend on when the job really executes. Returns the whole mart.
     """
     mart, progress = open_mart(spark, target), Progress(spark, target, "mart")
-    last_run = progress.reached()
+    _, last_run = progress.position()
     if last_run is not None and last_run >= run_time:
         return mart.read()
 
-    is_new = arrived_between(last_run or run_time - DAY, run_time)
-    if last_run is not None:
+    unloaded = [*read_arrivals(spark, source, last_run or run_time - DAY, run_time)]
+    if last_run is not None and last_run < midnight(run_time):
         # The last run passed over these, because their day was not complete yet.
-        is_new |= F.col("time") >= time_literal(midnight(last_run))
+        unloaded += read_events(spark, source, Period(midnight(last_run), midnight(run_time)))
     has_arrived = arrived_between(None, run_time)
-    is_of_complete_day = F.col("time") < time_literal(midnight(run_time))
-    arrivals = stack(read_events(spark, source)).where(is_new & has_arrived & is_of_complete_day)
+    arrivals = stack(unloaded).where(has_arrived & (F.col("time") < time_literal(midnight(run_time))))
     touched = distinct_days(arrivals.select(F.to_date("time").alias("event_date")))
     if touched:
         feed, messages = (read_days(spark, source, table, touched) for table in (FEED, MESSAGES))

@@ -4,32 +4,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators.arrivals import arrived_between
 from tallywatch.operators.profiles import as_profiles, merge_events
-from tallywatch.sources.inputs import read_events
+from tallywatch.sources.inputs import Place, read_arrivals
 from tallywatch.sources.progress import Progress
 from tallywatch.sources.tables import write_partition
 
 
-def update_profiles(spark: SparkSession, source: str, target: str, run_time: datetime) -> DataFrame:
+def update_profiles(spark: SparkSession, source: Place, target: str, run_time: datetime) -> DataFrame:
     """Merge the events that arrived since the last run, up to the run time, into the profiles.
 
-    Each run writes a new snapshot beside the last and only then records its progress. A run that
-    stops halfway is redone from the old snapshot, and a finished one is skipped, so no increment
+    There are two snapshots. Each run writes over the older one and only then records its progress. A
+    run that stops halfway is redone from the newer one, and a finished one is skipped, so no increment
     counts twice. Returns the current profiles.
     """
     table, progress = f"{target}/user_profiles", Progress(spark, target, "profiles")
-    known, since = None, progress.reached()
+    known, (n_runs, since) = None, progress.position()
     if since is not None:
-        known = spark.read.parquet(f"{table}/snapshot={_snapshot_name(since)}")
+        known = spark.read.parquet(f"{table}/snapshot={n_runs % 2}")
         if since >= run_time:
             return as_profiles(known)
 
-    feed, messages = (events.where(arrived_between(since, run_time)) for events in read_events(spark, source))
-    states = write_partition(merge_events(feed, messages, known), table, snapshot=_snapshot_name(run_time))
+    merged = merge_events(*read_arrivals(spark, source, since, run_time), known)
+    states = write_partition(merged, table, snapshot=(n_runs + 1) % 2)
     progress.record(run_time)
     return as_profiles(states)
-
-
-def _snapshot_name(reached: datetime) -> str:
-    return f"{reached:%Y%m%dT%H%M%S.%f}"

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import as_literal
 from tallywatch.functions.periods import Period
 from tallywatch.functions.texts import FEED_CARD, MESSENGER_CARD, feed_card_text, messenger_card_text
 from tallywatch.jobs.mart import backfill
 from tallywatch.operators import kpis
 from tallywatch.operators.hindsight import replay_report_runs, started_runs
-from tallywatch.sources.inputs import read_feed, read_input
+from tallywatch.sources.inputs import Place, read_feed, read_input
 from tallywatch.sources.outbox import Outbox
 from tallywatch.sources.schemas import JOB_RUNS, MART
 from tallywatch.sources.scratch import materialize
@@ -21,7 +22,7 @@ REPORT_DAYS = 7
 
 def feed_report(
     spark: SparkSession,
-    source: str,
+    source: Place,
     target: str,
     run_time: datetime,
     destination: str | None = None,
@@ -31,7 +32,7 @@ def feed_report(
     """Report the feed's last complete days, with a card for the latest one present."""
     daily = kpis.feed_kpis(read_feed(spark, source, Period.days_before(run_time, days)))
     series = write_partition(
-        kpis.with_feed_card(materialize(daily)), f"{target}/feed_report", run_date=run_time.date()
+        kpis.with_feed_card(as_literal(daily)), f"{target}/feed_report", run_date=run_time.date()
     )
     _send_feed_cards(Outbox(spark, target), series.where("is_card"), F.lit(destination), template)
     return series
@@ -39,7 +40,7 @@ def feed_report(
 
 def messenger_report(
     spark: SparkSession,
-    source: str,
+    source: Place,
     target: str,
     run_time: datetime,
     destination: str | None = None,
@@ -56,7 +57,7 @@ def messenger_report(
     totals = kpis.messenger_kpis(read_input(spark, mart_folder or source, MART), period.first_day)
     daily = kpis.with_feed_users(totals, kpis.feed_kpis(read_feed(spark, source, period)))
     series = write_partition(
-        kpis.with_messenger_card(materialize(daily)), f"{target}/messenger_report", run_date=run_time.date()
+        kpis.with_messenger_card(as_literal(daily)), f"{target}/messenger_report", run_date=run_time.date()
     )
     Outbox(spark, target).send(
         series.where("is_card"),
@@ -70,7 +71,7 @@ def messenger_report(
 
 
 def load_and_chart(
-    spark: SparkSession, source: str, target: str, run_time: datetime, days: int = REPORT_DAYS
+    spark: SparkSession, source: Place, target: str, run_time: datetime, days: int = REPORT_DAYS
 ) -> DataFrame:
     """Load the last complete days into the mart, then publish the trend series of both reports."""
     period = Period.days_before(run_time, days)
@@ -82,7 +83,7 @@ def load_and_chart(
     return write_partition(trends, f"{target}/report_trends", run_date=run_time.date())
 
 
-def replay_reports(spark: SparkSession, source: str, target: str) -> DataFrame:
+def replay_reports(spark: SparkSession, source: Place, target: str) -> DataFrame:
     """Replay the logged report runs on the events that had arrived by then, and send their cards."""
     runs = started_runs(read_input(spark, source, JOB_RUNS), "report")
     cards = materialize(replay_report_runs(read_feed(spark, source), runs, REPORT_DAYS))

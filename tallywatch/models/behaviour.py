@@ -1,5 +1,6 @@
 """Behaviour segments: k-means over how much each user reads, likes, writes and hears."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -8,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.profiles import LIFETIME_COUNTS, lifetime_counts
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import keeps_only_result, materialize
 
 POINTS_PER_TASK = 250_000
+MOST_STEPS = 100
 FEWEST_TASKS = 8
 DECIMALS = 9
 
 Centre = Sequence[float]
 
 
+@keeps_only_result
 def behaviour_segments(feed: DataFrame, messages: DataFrame, segments: int = 5) -> DataFrame:
     """Each user's lifetime counts and ``segment``, learned on the logarithms of those counts.
 
@@ -41,7 +44,9 @@ def _fit_centres(points: DataFrame, size: int, segments: int) -> list[Centre]:
     tasks = max(FEWEST_TASKS, size // POINTS_PER_TASK)
     laid_out = points.repartition(tasks, *LIFETIME_COUNTS).sortWithinPartitions(*LIFETIME_COUNTS)
     vectors = laid_out.withColumn("features", array_to_vector(_point()))
-    model = KMeans(k=segments, weightCol="users", seed=0, maxIter=100, tol=5e-3).fit(vectors)
+    model = KMeans(k=segments, weightCol="users", seed=0, maxIter=MOST_STEPS, tol=5e-3).fit(vectors)
+    if model.summary.numIter >= MOST_STEPS:
+        warnings.warn(f"k-means had not converged after {MOST_STEPS} steps", stacklevel=2)
     return sorted(centre.round(DECIMALS).tolist() for centre in model.clusterCenters())
 
 

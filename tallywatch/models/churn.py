@@ -9,12 +9,13 @@ from tallywatch.functions.clock import DAY, date_literal
 from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import has_user, total, totals
 from tallywatch.models.logistic import fit_logistic
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import keeps_only_result, materialize
 
 LOOK_BACKS = (3, 7, 14, 21)
 MEMORY_DAYS = max(LOOK_BACKS)
 
 
+@keeps_only_result
 def predict_churn(feed: DataFrame, messages: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
     """For each user seen in the feed before ``cutoff``, the chance of no visit within the horizon.
 

@@ -9,7 +9,7 @@ from tallywatch.functions.clock import DAY, time_literal
 from tallywatch.functions.measures import has_user, is_like, is_view
 from tallywatch.models.logistic import fit_logistic
 from tallywatch.operators.skew import hot_keys, lookup
-from tallywatch.sources.scratch import Store, materialize, workspace
+from tallywatch.sources.scratch import keeps_only_result, materialize
 
 TRACK_RECORDS = ("user_id", "post_id", "cohort")
 RECORD_DECIMALS = 1
@@ -19,6 +19,7 @@ AGE_BAND_YEARS = 10
 PRIOR_LIKED, PRIOR_PASSED = 4, 16
 
 
+@keeps_only_result
 def predict_likes(feed: DataFrame, cutoff: datetime, training_days: int = 7) -> DataFrame:
     """For each user and post first viewed from ``cutoff`` on, the chance of a like and the outcome.
 
@@ -28,8 +29,7 @@ def predict_likes(feed: DataFrame, cutoff: datetime, training_days: int = 7) ->
     """
     viewed_at, liked_at = F.col("viewed_at"), F.col("liked_at")
     then, now = time_literal(cutoff - training_days * DAY), time_literal(cutoff)
-    with workspace(feed.sparkSession) as store:
-        examples = materialize(_with_track_records(store(_viewed_pairs(feed)), then, now, store))
+    examples = materialize(_with_track_records(materialize(_viewed_pairs(feed)), then, now))
 
     # Examples with nearly the same records are merged, so training does not grow with the views.
     rounded = [F.round(f"{key}_record", RECORD_DECIMALS).alias(f"{key}_record") for key in TRACK_RECORDS]
@@ -57,7 +57,7 @@ def _viewed_pairs(feed: DataFrame) -> DataFrame:
     )
 
 
-def _with_track_records(pairs: DataFrame, then: Column, now: Column, store: Store) -> DataFrame:
+def _with_track_records(pairs: DataFrame, then: Column, now: Column) -> DataFrame:
     """The pairs viewed since ``then``, with records as of ``then`` or, for those viewed since, ``now``."""
     viewed_at = F.col("viewed_at")
     examples = pairs.where(viewed_at >= then)
@@ -67,7 +67,7 @@ def _with_track_records(pairs: DataFrame, then: Column, now: Column, store: Stor
             _log_odds_before(then).alias("then"),
             _log_odds_before(now).alias("now"),
         )
-        records = store(standings.where(F.col("examples") > 0))
+        records = materialize(standings.where(F.col("examples") > 0))
         record = F.when(viewed_at < now, F.col("then")).otherwise(F.col("now"))
         with_record = lookup(examples, records, key, hot_keys(records, key, "examples"))
         examples = with_record.select(*examples.columns, record.alias(f"{key}_record"))

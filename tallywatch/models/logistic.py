@@ -1,5 +1,6 @@
 """Logistic regression, trained with MLlib and applied as a plain column expression."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from tallywatch.functions.measures import total
 # Gradients are summed in whatever order tasks finish. Rounding the learned numbers removes that
 # noise, so the same input gives the same model.
 DECIMALS = 4
+MOST_STEPS = 50
 
 
 def fit_logistic(
@@ -31,7 +33,9 @@ def fit_logistic(
     size, positives = vectors.agg(total("copies"), total("copies", F.col("label") == 1)).first()
     if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-5, weightCol="copies").fit(vectors)
+    model = LogisticRegression(regParam=penalty, maxIter=MOST_STEPS, tol=1e-5, weightCol="copies").fit(vectors)
+    if model.summary.totalIterations >= MOST_STEPS:
+        warnings.warn(f"logistic regression had not converged after {MOST_STEPS} steps", stacklevel=2)
     weights = model.coefficients.toArray().round(DECIMALS).tolist()
     margin = round(model.intercept, DECIMALS) + sum(w * feature for w, feature in zip(weights, features))
     return 1 / (1 + F.exp(-margin))

@@ -10,7 +10,7 @@ from tallywatch.functions.clock import HOUR, bucket_start
 from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import has_user, totals
 from tallywatch.operators.activity import both_sides, message_counts
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import keeps_only_result, materialize
 
 TRAITS = (
     "messages_sent",
@@ -52,6 +52,7 @@ def sender_traits(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return users.agg(*totals(TRAITS)).where(F.col("messages_sent") > 0)
 
 
+@keeps_only_result
 def score_senders(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each sender's ``score``, whether it ``is_unusual``, the trait that stands out most, and all traits.
 

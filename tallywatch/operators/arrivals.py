@@ -6,16 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import time_literal
+from tallywatch.functions.clock import arrived_between
 from tallywatch.functions.frames import stack
 
 
-def arrived_between(after: datetime | None, until: datetime) -> Column:
-    """Whether a row was ingested up to and including ``until``, and later than ``after`` if given."""
-    has_arrived = F.col("ingested_at") <= time_literal(until)
-    return has_arrived if after is None else has_arrived & (F.col("ingested_at") > time_literal(after))
-
-
 def arrival_cuts(tables: Sequence[DataFrame], increments: int) -> list[datetime]:
     """Ascending arrival times that end ``increments`` of similar size; the last covers every row.
 

@@ -70,6 +70,19 @@ class Detector:
         flagged = self.bands(series, keys, order).withColumn("alerts_now", alerts_now)
         return flagged.where("alerts_now").drop("alerts_now")
 
+    def charted(self, series: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFrame:
+        """Like :meth:`judge_latest`, with the :meth:`bands` of the whole short series as ``points``."""
+        deviation = relative_change("value", F.lag("value").over(Window.partitionBy(*keys).orderBy("ts")))
+        verdict = F.struct("ts", "value", "low", "up", _outside().alias("is_alert"), "deviation")
+        point = F.struct("ts", finite("value").alias("value"), "low", "up")
+        return (
+            self.bands(series, keys)
+            .withColumn("deviation", deviation)
+            .groupBy(*keys)
+            .agg(F.max_by(verdict, "ts").alias("last"), F.sort_array(F.collect_list(point)).alias("points"))
+            .select(*keys, "last.*", "points")
+        )
+
     def _banded(self, series: DataFrame, in_order: WindowSpec, rows_ahead: int) -> DataFrame:
         recent = F.collect_list(finite("value")).over(in_order.rowsBetween(-self.history, -1))
         smoothing = in_order.rowsBetween(-(self.history // 2), rows_ahead)

@@ -20,7 +20,7 @@ from tallywatch.operators.asof import with_latest_before
 from tallywatch.operators.detector import DEFAULT_FACTOR
 from tallywatch.operators.quantiles import exact_quantiles
 from tallywatch.operators.skew import broadcast_if_small
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import keeps_only_result, materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -56,6 +56,7 @@ def sessions(feed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
+@keeps_only_result
 def session_kpis(visits: DataFrame) -> DataFrame:
     """Number, depth and length of :func:`sessions` by the date on which they start."""
     previous_date = F.lag("date").over(Window.partitionBy("user_id").orderBy("session_start"))
@@ -78,6 +79,7 @@ def session_kpis(visits: DataFrame) -> DataFrame:
     return daily.join(medians, "date")
 
 
+@keeps_only_result
 def like_delays(feed: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     """Daily likes with and without a view of the same post by the same user within ``horizon``."""
     is_traceable_view = is_view() & has_user() & F.col("post_id").isNotNull()
@@ -104,6 +106,7 @@ def like_delays(feed: DataFrame, horizon: timedelta = HOUR) -> DataFrame:
     return daily.join(medians, "date", "left")
 
 
+@keeps_only_result
 def reply_times(messages: DataFrame) -> DataFrame:
     """Daily conversations, replies and waits.
 
@@ -155,6 +158,7 @@ def top_posts(feed: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+@keeps_only_result
 def heavy_users(feed: DataFrame, factor: float = DEFAULT_FACTOR) -> DataFrame:
     """Users whose feed rows on a day lie more than ``factor`` interquartile ranges above the rest."""
     user_days = materialize(

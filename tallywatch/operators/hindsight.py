@@ -5,12 +5,12 @@ time bucket at the first run start after its arrival, and a run reads running to
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import BUCKET, DAY, bucket_start
+from tallywatch.functions.clock import BUCKET, DAY, bucket_start, time_literal
 from tallywatch.functions.frames import first_by, spread, stack
 from tallywatch.functions.measures import action_counts, finite, has_user, ratio, totals
 from tallywatch.operators.buckets import COUNTS, as_series, complete_buckets, logged_in_actions
@@ -38,6 +38,31 @@ def replay_alert_runs(
     return first_by(alerts, ["destination", "metric", "ts"], RUN_ORDER)
 
 
+def punctual_alerts(
+    series: DataFrame, first_run: datetime, last_run: datetime, detector: Detector = Detector()
+) -> DataFrame:
+    """Each breach that runs on every quarter hour raise, with the ``run_at`` and chart of the first.
+
+    A run sees the buckets since the midnight before last, so all runs of a day see prefixes of one
+    series. After a gap, the next day's runs judge the same bucket again on a shorter history.
+    """
+    day, run_day, run_at = F.to_date("ts"), F.col("run_day"), F.col("run_at")
+    seen = series.withColumn("run_day", F.explode(F.array(day, F.date_add(day, 1))))
+    next_ts = F.lead("ts").over(Window.partitionBy("run_day", "metric").orderBy("ts"))
+    earliest = F.greatest(F.col("ts") + F.lit(BUCKET), run_day.cast("timestamp_ntz"), time_literal(first_run))
+    is_judged = (F.to_date(run_at) == run_day) & (run_at <= F.least(next_ts, time_literal(last_run)))
+    breaches = (
+        detector.judge(seen, ["run_day", "metric"])
+        .withColumn("run_at", earliest)
+        .withColumn("is_judged", is_judged)
+        .where("is_alert AND is_judged")
+        .select("metric", F.col("ts").alias("alert_ts"), run_at, run_day)
+    )
+    first = first_by(breaches, ["metric", "alert_ts"], ["run_at"])
+    shown = first.join(seen, ["run_day", "metric"]).where("ts <= alert_ts")
+    return detector.charted(shown, ["metric", "run_at"])
+
+
 def revised_alerts(
     feed: DataFrame, messages: DataFrame, runs: DataFrame, detector: Detector = Detector()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import parallelism
 from tallywatch.sources.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
@@ -32,9 +33,15 @@ def is_among(column: str, values: Sequence[int]) -> Column:
 def frequent_values(rows: DataFrame, column: str, share: float) -> list[int]:
     """At most ``1 / share`` values, among them all that hold more than ``share`` of the rows.
 
-    One pass without a shuffle of rows: every task keeps a Misra-Gries summary of that size.
+    One pass without a shuffle of rows: every task keeps a Misra-Gries summary of that size. There is
+    one task per core, not per file, so the summaries that meet at the end do not grow with the input.
     """
-    return rows.select(column).freqItems([column], share).first()[0]
+    return rows.select(column).coalesce(parallelism(rows.sparkSession)).freqItems([column], share).first()[0]
+
+
+def is_hot(size: str) -> Column:
+    """Whether a key with so many rows is worth salting."""
+    return F.col(size) >= HOT_ROWS
 
 
 def hot_keys(sizes: DataFrame, key: str, size: str) -> list[int]:
@@ -43,7 +50,7 @@ def hot_keys(sizes: DataFrame, key: str, size: str) -> list[int]:
     Only the heaviest thousand are fetched. Any other key holds under a thousandth of the rows,
     and is joined unsalted with the same result.
     """
-    heavy = sizes.where(F.col(size) >= HOT_ROWS).orderBy(F.desc(size), key).limit(MOST_HOT_KEYS)
+    heavy = sizes.where(is_hot(size)).orderBy(F.desc(size), key).limit(MOST_HOT_KEYS)
     return [row[0] for row in heavy.select(key).collect()]
 
 

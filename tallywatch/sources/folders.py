@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,11 @@ class Folders:
         """Whether there is anything at that path."""
         return self._system.exists(self._path(folder))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's visible entries; none if it does not exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
+
     def qualified(self, folder: str) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path(folder)).toString()
@@ -27,6 +32,11 @@ class Folders:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(folder))
 
+    def write(self, file: str, content: bytes) -> None:
+        """Create a small file at a path that is not in use."""
+        with closing(self._system.create(self._path(file), False)) as stream:
+            stream.write(content)
+
     def move(self, folder: str, destination: str) -> None:
         """Rename a folder to a path that is not in use."""
         new_path = self._path(destination)

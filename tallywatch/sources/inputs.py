@@ -3,28 +3,56 @@
 A source is a folder of Parquet tables, or ``catalog:NAMESPACE`` for tables that Spark knows by name.
 """
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import date_literal
+from tallywatch.functions.clock import arrived_between, date_literal
 from tallywatch.functions.periods import Period
 from tallywatch.sources.folders import Folders
 from tallywatch.sources.schemas import FEED, MESSAGES, TABLES, Table, no_rows
 
 DAY_COLUMN = "event_date"
+ARRIVAL_COLUMN = "arrival_date"
 CATALOG = "catalog:"
 
 
-def read_input(spark: SparkSession, source: str, table: Table) -> DataFrame:
+@dataclass(frozen=True)
+class Source:
+    """A source with options. ``names`` gives single tables a catalog name of their own.
+
+    With ``adapt``, tables go through :meth:`Table.adapt` before their schema is checked.
+    """
+
+    location: str = f"{CATALOG}default"
+    names: Mapping[str, str] = field(default_factory=dict)
+    adapt: bool = False
+
+    @classmethod
+    def of(cls, place: "Place") -> "Source":
+        """Accept a source or just its location."""
+        return cls(place) if isinstance(place, str) else place
+
+    def catalog_name(self, table: Table) -> str | None:
+        """The name by which Spark knows the table, or None if it lies in a folder."""
+        if table.name in self.names or not self.location.startswith(CATALOG):
+            return self.names.get(table.name)
+        return f"{self.location.removeprefix(CATALOG)}.{table.name}"
+
+
+Place = str | Source
+
+
+def read_input(spark: SparkSession, source: Place, table: Table) -> DataFrame:
     """A whole input table."""
     return table.conform(_open(spark, source, table))
 
 
-def read_period(spark: SparkSession, source: str, table: Table, period: Period | None) -> DataFrame:
+def read_period(spark: SparkSession, source: Place, table: Table, period: Period | None) -> DataFrame:
     """The events of ``table`` whose time lies in ``period``; all of them if it is None.
 
     Where the table is partitioned by ``event_date``, the other days' files are never opened.
@@ -38,7 +66,7 @@ def read_period(spark: SparkSession, source: str, table: Table, period: Period |
     return table.conform(rows).where(period.holds())
 
 
-def read_days(spark: SparkSession, source: str, table: Table, days: Collection[date]) -> DataFrame:
+def read_days(spark: SparkSession, source: Place, table: Table, days: Collection[date]) -> DataFrame:
     """Like :func:`read_period`, for days that need not be adjacent."""
     rows = _open(spark, source, table)
     wanted = [date_literal(day) for day in days]
@@ -47,46 +75,62 @@ def read_days(spark: SparkSession, source: str, table: Table, days: Collection[d
     return table.conform(rows).where(F.to_date("time").isin(wanted))
 
 
-def read_feed(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, source: Place, period: Period | None = None) -> DataFrame:
     """Views and likes."""
     return read_period(spark, source, FEED, period)
 
 
-def read_messages(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, source: Place, period: Period | None = None) -> DataFrame:
     """Messages; ``user_id`` is the sender."""
     return read_period(spark, source, MESSAGES, period)
 
 
 def read_events(
-    spark: SparkSession, source: str, period: Period | None = None
+    spark: SparkSession, source: Place, period: Period | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The feed and the messages, in the order that operators take them."""
     return read_feed(spark, source, period), read_messages(spark, source, period)
 
 
-def register_views(spark: SparkSession, source: str) -> None:
+def read_arrivals(
+    spark: SparkSession, source: Place, after: datetime | None, until: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The feed rows and messages ingested later than ``after``, if given, and up to ``until``.
+
+    Where a table is partitioned by ``arrival_date``, the files of other days are never opened.
+    """
+
+    def arrivals(table: Table) -> DataFrame:
+        rows = _open(spark, source, table)
+        if ARRIVAL_COLUMN in rows.columns:
+            first, last = date_literal((after or datetime.min).date()), date_literal(until.date())
+            rows = rows.where(F.col(ARRIVAL_COLUMN).between(first, last))
+        return table.conform(rows).where(arrived_between(after, until))
+
+    return arrivals(FEED), arrivals(MESSAGES)
+
+
+def register_views(spark: SparkSession, source: Place) -> None:
     """Make each table that the source holds available to Spark SQL under its name."""
     for table in TABLES:
-        if _exists(spark, source, table):
+        if _exists(spark, Source.of(source), table):
             _open(spark, source, table).createOrReplaceTempView(table.name)
 
 
-def _catalog_name(source: str, table: Table) -> str | None:
-    return f"{source.removeprefix(CATALOG)}.{table.name}" if source.startswith(CATALOG) else None
-
-
-def _exists(spark: SparkSession, source: str, table: Table) -> bool:
-    name = _catalog_name(source, table)
-    return spark.catalog.tableExists(name) if name else Folders(spark, source).exists(table.path(source))
+def _exists(spark: SparkSession, source: Source, table: Table) -> bool:
+    if name := source.catalog_name(table):
+        return spark.catalog.tableExists(name)
+    return Folders(spark, source.location).exists(table.path(source.location))
 
 
-def _open(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    if name := _catalog_name(source, table):
-        return spark.table(name)
+def _open(spark: SparkSession, place: Place, table: Table) -> DataFrame:
+    source = Source.of(place)
+    name = source.catalog_name(table)
     try:
-        return spark.read.parquet(table.path(source))
+        rows = spark.table(name) if name else spark.read.parquet(table.path(source.location))
     except AnalysisException as error:
         # A folder without files is a table that was created but not loaded yet.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return no_rows(spark, table.schema)
+    return table.adapt(rows) if source.adapt else rows

@@ -2,17 +2,20 @@
 
 from pyspark.sql import SparkSession
 
-from tallywatch.sources.inputs import read_input
+from tallywatch.sources.inputs import Place, Source, read_input
 from tallywatch.sources.schemas import MART
-from tallywatch.sources.tables import DayTable
+from tallywatch.sources.tables import CatalogTable, DayTable
 
 
-def open_mart(spark: SparkSession, target: str) -> DayTable:
-    """The mart in a target folder, created empty if it is absent."""
-    return DayTable(spark, MART.path(target), MART.schema).create()
+def open_mart(spark: SparkSession, target: Place) -> DayTable | CatalogTable:
+    """The mart in a target folder or catalog, created empty if it is absent."""
+    place = Source.of(target)
+    if name := place.catalog_name(MART):
+        return CatalogTable(spark, name, MART).create()
+    return DayTable(spark, MART.path(place.location), MART.schema).create()
 
 
-def copy_mart(spark: SparkSession, source: str, target: str) -> DayTable:
+def copy_mart(spark: SparkSession, source: Place, target: Place) -> DayTable | CatalogTable:
     """Start a day-partitioned mart in ``target`` from the one in ``source``, which stays as it is."""
     mart = open_mart(spark, target)
     mart.upsert_days(read_input(spark, source, MART))

@@ -62,6 +62,21 @@ class Table:
             raise SchemaError(f"{self.name} does not match its schema: {'; '.join(problems)}")
         return rows.select(*self.columns)
 
+    def adapt(self, rows: DataFrame) -> DataFrame:
+        """Resize whole numbers, and allow for events that keep neither posts nor arrival times.
+
+        A missing post is null, and an event without an arrival time counts as having come at once.
+        """
+        stand_ins = {"post_id": F.lit(None).cast(BIGINT), "ingested_at": F.col("time")}
+        missing = {name: stand_ins[name] for name in {*self.columns} & stand_ins.keys() - {*rows.columns}}
+        numbers = {field.name for field in rows.schema if isinstance(field.dataType, T.IntegralType)}
+        resized = {
+            field.name: F.col(field.name).cast(field.dataType)
+            for field in self.schema
+            if field.name in numbers and isinstance(field.dataType, T.IntegralType)
+        }
+        return rows.withColumns(missing | resized)
+
 
 FEED = Table(
     "feed_actions",

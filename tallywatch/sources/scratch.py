@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_enclosing_store: ContextVar[Store | None] = ContextVar("enclosing_store", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -43,7 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table, unlike an RDD checkpoint, lets later reads prune columns and gives the
     optimizer true sizes instead of estimates that compound with each pass of a loop.
     """
-    return _stored(rows, new_folder(rows.sparkSession, "step"))
+    store = _enclosing_store.get()
+    return store(rows) if store else _stored(rows, new_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
@@ -60,11 +65,27 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def counted(store: Store, rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
-    """Store ``rows``, and count those that meet ``condition`` during the write instead of in another job."""
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and remove whatever it materialized on the way there."""
+
+    @wraps(operator)
+    def tidy(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        with workspace(rows.sparkSession) as store:
+            outer = _enclosing_store.set(store)
+            try:
+                result = operator(rows, *arguments, **options)
+            finally:
+                _enclosing_store.reset(outer)
+            return materialize(result)
+
+    return tidy
+
+
+def counted(store: Store, rows: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """Store ``rows``, and add up their ``weight`` during the write instead of in another job."""
     observation = Observation()
-    stored = store(rows.observe(observation, F.count_if(F.lit(condition)).alias("rows")))
-    return stored, observation.get["rows"]
+    stored = store(rows.observe(observation, F.sum(F.lit(weight).cast("long")).alias("total")))
+    return stored, observation.get["total"] or 0
 
 
 @contextmanager

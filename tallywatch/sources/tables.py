@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tallywatch.functions.frames import spread
 from tallywatch.sources.folders import Folders
 from tallywatch.sources.inputs import DAY_COLUMN
-from tallywatch.sources.schemas import no_rows
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.schemas import Table, no_rows
+from tallywatch.sources.scratch import workspace
 
 # Adaptive execution merges these shares of a day where they are small, and splits them where large.
 WRITERS_PER_DAY = 8
@@ -33,6 +33,11 @@ def write_partition(rows: DataFrame, path: str, **partition: object) -> DataFram
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under a new attempt number; with the default, Hadoop also commits what a killed write left."""
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+
+
 class Layout(Enum):
     """How the rows of a day are dealt out to files."""
 
@@ -50,7 +55,8 @@ class Layout(Enum):
 class DayTable:
     """A Parquet table partitioned by a date column, and ``within_day`` by any further columns.
 
-    It reads as empty until something is written, and expects one writer at a time.
+    Its files are sorted by ``order``. It reads as empty until something is written, and expects one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -59,6 +65,7 @@ class DayTable:
     day: str = DAY_COLUMN
     within_day: Sequence[str] = ()
     layout: Layout = Layout.ONE_FILE
+    order: Sequence[str] = ()
 
     def create(self) -> "DayTable":
         """Create the table unless it exists."""
@@ -78,9 +85,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Repeating this doubles them."""
-        # Under the default attempt number, Hadoop would also commit what a killed write left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
+        appending(self._writer(rows)).parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[date] | None = None) -> None:
         """Add the rows whose non-null ``key`` is not stored yet, so a retry only fills in the rest.
@@ -98,13 +103,16 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Like :meth:`upsert_days`, but also empties those of ``days`` that have no new rows."""
-        rows = materialize(rows)
-        self.upsert_days(rows)
-        without_rows = set(days) - set(distinct_days(rows, self.day))
-        if without_rows:
-            nothing = no_rows(self.spark, self.schema).drop(self.day)
-            for day in distinct_days(self.read(without_rows), self.day):
-                write_partition(nothing, self.path, **{self.day: day})
+        folders = Folders(self.spark, self.path)
+        stale = {day for day in days if folders.exists(f"{self.path}/{self.day}={day}")}
+        if not stale:
+            self.upsert_days(rows)
+            return
+        with workspace(self.spark) as store:
+            self.upsert_days(rows := store(rows))
+            stale -= set(distinct_days(rows, self.day))
+        for day in stale:
+            write_partition(no_rows(self.spark, self.schema).drop(self.day), self.path, **{self.day: day})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
@@ -113,4 +121,53 @@ class DayTable:
         elif self.layout is Layout.SIZED_FILES:
             salted = rows.withColumn("writer", F.pmod(F.hash(*rows.columns), F.lit(WRITERS_PER_DAY)))
             rows = salted.hint("rebalance", self.day, "writer").drop("writer")
+        if self.order:
+            rows = rows.sortWithinPartitions(self.day, *self.within_day, *self.order)
         return rows.write.partitionBy(self.day, *self.within_day)
+
+
+@dataclass(frozen=True)
+class CatalogTable:
+    """Like a :class:`DayTable` of summaries, for a table that Spark's catalog knows by ``name``."""
+
+    spark: SparkSession
+    name: str
+    declared: Table
+
+    def create(self) -> "CatalogTable":
+        """Create the table, partitioned by ``event_date``, unless it exists."""
+        empty = no_rows(self.spark, self.declared.schema)
+        empty.write.saveAsTable(self.name, mode="ignore", partitionBy=DAY_COLUMN)
+        return self
+
+    def read(self) -> DataFrame:
+        """The stored rows in declared column order."""
+        return self.declared.conform(self.spark.table(self.name))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Repeating this doubles them."""
+        spread(self._in_stored_order(rows), DAY_COLUMN).write.insertInto(self.name)
+
+    def upsert_days(self, rows: DataFrame) -> None:
+        """Replace every day that occurs in ``rows`` and leave the others alone."""
+        self.replace_days(rows, ())
+
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Like :meth:`upsert_days`, but also empties those of ``days`` that have no new rows.
+
+        Each stored day is overwritten by name: a dynamic overwrite would rest on a session setting,
+        and wipe the table without it. New days are added together.
+        """
+        with workspace(self.spark) as store:
+            rows, day = store(self._in_stored_order(rows)), F.col(DAY_COLUMN).cast("string")
+            touched = [str(touched) for touched in {*days, *distinct_days(rows)}]
+            stale = [str(stale) for stale in distinct_days(self.read().where(day.isin(touched)))]
+            for name in stale:
+                statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({DAY_COLUMN} = '{name}') TABLE {{new}}"
+                self.spark.sql(statement, {"name": self.name}, new=rows.where(day == name).drop(DAY_COLUMN))
+            self.append(rows.where(~day.isin(stale)))
+
+    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
+        stored = self.spark.table(self.name)
+        self.declared.conform(stored)
+        return rows.select(*stored.columns)

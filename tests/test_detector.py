@@ -98,8 +98,8 @@ def test_run_sends_a_breach_once_with_its_chart(spark, tmp_path, target):
     text = "Metric views:\nCurrent value 40.00\nDeviation from the previous value 185.71%"
     sent = ("default", "alert", "views", at("2024-01-10 09:45"), f"{text}\nhttps://example.com/views")
     assert_rows(Outbox(spark, target).read(), [sent])
-    chart = spark.read.parquet(f"{target}/alert_charts").orderBy("ts").collect()
-    assert [(row.metric, row.value) for row in chart] == [("views", value) for value in SPIKY[:8]]
+    chart = Outbox(spark, target).charts().orderBy("ts").collect()
+    assert [(row.subject, row.value) for row in chart] == [("views", value) for value in SPIKY[:8]]
 
 
 def test_run_takes_its_own_settings_and_destination(spark, tmp_path, target):

@@ -126,7 +126,7 @@ def test_refresh_follows_arrivals_from_run_to_run(spark, tmp_path, target):
         return {row.event_date.day: row.views for row in mart.collect()}
 
     assert views_after(RUN) == {5: 2}
-    assert Progress(spark, target, "mart").reached() == RUN
+    assert Progress(spark, target, "mart").position() == (1, RUN)
     assert views_after(RUN) == {5: 2}
     assert views_after(RUN + timedelta(days=1)) == {5: 3, 10: 1}
     assert views_after(RUN) == {5: 3, 10: 1}
