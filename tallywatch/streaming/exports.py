@@ -18,7 +18,8 @@ class ExportIngest(StreamJob):
     inputs = (EXPORT_LINES,)
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        lines, tables = self.landing.stream(EXPORT_LINES), ExportTables(self.spark, self.target)
+        lines = self.landing.stream(EXPORT_LINES, in_portions=True)
+        tables = ExportTables(self.spark, self.target)
         return {"export_ingest": lines.writeStream.foreachBatch(lambda batch, _: tables.load(batch))}
 
     def result(self) -> DataFrame:

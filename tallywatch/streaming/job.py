@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.functions.clock import DAY, duration
-from tallywatch.functions.frames import stack
+from tallywatch.functions.frames import parallelism, stack
 from tallywatch.operators.arrivals import arrival_cuts
 from tallywatch.sources.inputs import read_input
 from tallywatch.sources.schemas import Table
@@ -84,7 +84,7 @@ class StreamJob(ABC):
         history then closes whatever is still open.
         """
         history = [read_input(self.spark, source, table) for table in self.inputs]
-        cores = self.spark.sparkContext.defaultParallelism
+        cores = parallelism(self.spark)
         needed = math.ceil(stack(history).count() / (cores * self.rows_per_core))
         cuts = arrival_cuts(history, max(deliveries, needed))
 

@@ -7,11 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.clock import time_literal
+from tallywatch.functions.frames import parallelism
 from tallywatch.operators.arrivals import increment_number
 from tallywatch.sources.folders import Folders
 from tallywatch.sources.schemas import TIME, Table, schema_of
 
 HEARTBEATS = Table("heartbeats", schema_of(reached=TIME))
+# By default Spark silently skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "365000d"
+PORTION_BYTES_PER_TASK = 256 << 20
 
 
 class Landing:
@@ -28,11 +32,18 @@ class Landing:
         self._folder = folder
         self._folders = Folders(spark, folder)
 
-    def stream(self, table: Table) -> DataFrame:
-        """The table's rows as they land, with its declared schema."""
+    def stream(self, table: Table, in_portions: bool = False) -> DataFrame:
+        """The table's rows as they land, with its declared schema, however old their files are.
+
+        ``in_portions`` cuts a backlog into batches of bounded size. That is only for jobs without a
+        watermark: portions go by file times, not by arrival, and would make timely rows late.
+        """
         path = table.path(self._folder)
         self._folders.make(path)
-        return self.spark.readStream.schema(table.schema).parquet(path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", ANY_FILE_AGE)
+        if in_portions:
+            reader = reader.option("maxBytesPerTrigger", PORTION_BYTES_PER_TASK * parallelism(self.spark))
+        return reader.parquet(path, recursiveFileLookup=True)
 
     def deliver(self, table: Table, rows: DataFrame) -> None:
         """Check ``rows`` against the table's schema and land them, all files at once."""

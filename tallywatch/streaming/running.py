@@ -1,161 +1,46 @@
-"""Jobs for which no row is too late: each batch revises the days that it touches.
+"""Streams for which no row is too late: each batch revises a :class:`RunningTable`."""
 
-Without a bound on lateness a state store could never forget anything, so these jobs keep their
-memory in a ledger instead: a table of pre-aggregated entries, partitioned by day and batch. Days
-that no batch touches cost nothing, and a batch that is run again replaces its own entries.
-"""
-
-from abc import abstractmethod
 from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallywatch.functions.clock import bucket_start
-from tallywatch.functions.frames import stack, without_rows_of
-from tallywatch.functions.measures import action_counts, ratio, totals
-from tallywatch.functions.segments import DIMENSIONS
-from tallywatch.operators.activity import USER_DAY, combine_activity, message_activity
-from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
-from tallywatch.operators.mart import sum_by_segment
-from tallywatch.sources.inputs import DAY_COLUMN
-from tallywatch.sources.schemas import (
-    ACTIONS,
-    BIGINT,
-    DATE,
-    DOUBLE,
-    FEED,
-    FEED_MEASURES,
-    MART,
-    MESSAGES,
-    TIME,
-    Table,
-    schema_of,
-)
-from tallywatch.sources.tables import DayTable, Layout, distinct_days
+from tallywatch.jobs.running import RunningBuckets, RunningKpis, RunningMart, RunningTable
 from tallywatch.streaming.job import StreamJob
 
 
 class RunningJob(StreamJob):
-    """Keeps the table ``output``, partitioned by its column ``day``, current with every batch."""
+    """Feeds the landing folder to a table of the kind ``kept``, in batches of bounded size."""
 
-    output: ClassVar[Table]
-    day: ClassVar[str] = "date"
+    kept: ClassVar[type[RunningTable]]
     rows_per_core = 20_000_000
 
-    @abstractmethod
-    def events(self) -> DataFrame:
-        """The input stream, with each event's ``time``."""
-
-    def entries(self, batch: DataFrame) -> DataFrame:
-        """A batch of events reduced to what the ledger must keep, by ``event_date``."""
-        return batch
-
-    def unrecorded(self, entries: DataFrame, recorded: DataFrame) -> DataFrame:
-        """Those of a batch's entries to post, given what earlier batches recorded for its days."""
-        return entries
-
-    @abstractmethod
-    def figures(self, ledger: DataFrame) -> DataFrame:
-        """The output rows for the days whose entries are given."""
-
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        self._table().create()
-        dated = self.events().withColumn(DAY_COLUMN, F.to_date("time"))
-        return {self.output.name: dated.writeStream.foreachBatch(self._revise)}
+        running = self.kept(self.spark, self.target)
+        events = running.events(*(self.landing.stream(table, in_portions=True) for table in self.inputs))
+        return {running.output.name: events.writeStream.foreachBatch(running.revise)}
 
     def result(self) -> DataFrame:
-        return self._table().read()
-
-    def _table(self) -> DayTable:
-        return DayTable(self.spark, self.output.path(self.target), self.output.schema, self.day)
-
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        days, entries = distinct_days(batch), self.entries(batch)
-        number = F.lit(batch_id).cast(BIGINT)
-        path, schema = f"{self.target}/ledgers/{self.output.name}", entries.withColumn("batch", number).schema
-        ledger = DayTable(self.spark, path, schema, within_day=["batch"], layout=Layout.SIZED_FILES)
-
-        recorded = ledger.read(days).where(F.col("batch") < number).drop("batch")
-        ledger.upsert_days(self.unrecorded(entries, recorded).withColumn("batch", number))
-        self._table().upsert_days(self.figures(ledger.read(days).drop("batch")))
+        return self.kept(self.spark, self.target).table.read()
 
 
 class BucketMetrics(RunningJob):
     """Keep the five quarter-hour metrics current; late events correct their buckets."""
 
-    inputs = (ACTIONS, MESSAGES)
-    output = Table(
-        "bucket_metrics",
-        schema_of(
-            ts=TIME, users_feed=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, messages=BIGINT, date=DATE
-        ),
-    )
-
-    def events(self) -> DataFrame:
-        return bucket_increments(*map(self.landing.stream, self.inputs)).select("user_id", "time", *ADDITIVE)
-
-    def entries(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(DAY_COLUMN, bucket_start("time").alias("ts"), "user_id").agg(*totals(ADDITIVE))
-
-    def figures(self, ledger: DataFrame) -> DataFrame:
-        per_user = ledger.groupBy("ts", "user_id").agg(*totals(ADDITIVE))
-        buckets = complete_buckets(per_user.groupBy("ts").agg(feed_users(), *totals(ADDITIVE)))
-        return with_ctr(buckets).withColumn("date", F.to_date("ts"))
+    kept, inputs = RunningBuckets, RunningBuckets.inputs
 
     def result(self) -> DataFrame:
         return super().result().drop("date")
 
 
 class DeduplicatedKpis(RunningJob):
-    """Keep daily feed KPIs current, counting an event once however often it is delivered.
-
-    The ledger holds each event once, under the batch that first brought it.
-    """
+    """Keep daily feed KPIs current, counting an event once however often it is delivered."""
 
-    inputs = (FEED,)
-    output = Table(
-        "deduplicated_kpis",
-        schema_of(date=DATE, event_count=BIGINT, views=BIGINT, likes=BIGINT, ctr=DOUBLE, dau=BIGINT),
-    )
-
-    def events(self) -> DataFrame:
-        return self.landing.stream(FEED.without("ingested_at"))
-
-    def unrecorded(self, entries: DataFrame, recorded: DataFrame) -> DataFrame:
-        return without_rows_of(entries, recorded)
-
-    def figures(self, ledger: DataFrame) -> DataFrame:
-        daily = ledger.groupBy(F.col(DAY_COLUMN).alias("date")).agg(
-            F.count("*").alias("event_count"), *action_counts(), F.count_distinct("user_id").alias("dau")
-        )
-        return daily.withColumn("ctr", ratio("likes", "views"))
+    kept, inputs = RunningKpis, RunningKpis.inputs
 
 
 class MartUpsert(RunningJob):
-    """Keep the mart current.
-
-    The ledger holds feed counts per user-day and message counts per pair, which add up over batches.
-    Rebuilding a day from them moves a user's messages out of ``unknown`` once their feed rows arrive.
-    """
-
-    inputs = (FEED.without("post_id"), MESSAGES)
-    output = MART
-    day = DAY_COLUMN
-
-    def events(self) -> DataFrame:
-        feed, messages = (self.landing.stream(table.without("ingested_at")) for table in self.inputs)
-        tagged = [feed.withColumn("is_message", F.lit(False)), messages.withColumn("is_message", F.lit(True))]
-        return stack(tagged)
-
-    def entries(self, batch: DataFrame) -> DataFrame:
-        groups = batch.groupBy("is_message", *USER_DAY, *DIMENSIONS, "receiver_id")
-        return groups.agg(*action_counts(), F.count_if("is_message").alias("messages"))
-
-    def figures(self, ledger: DataFrame) -> DataFrame:
-        is_message = F.col("is_message")
-        in_feed = ledger.where(~is_message).groupBy(*USER_DAY, *DIMENSIONS).agg(*totals(FEED_MEASURES))
-        pairs = ledger.where(is_message).groupBy(*USER_DAY, "receiver_id").agg(*totals(["messages"]))
-        return sum_by_segment(combine_activity(in_feed, message_activity(pairs)))
+    """Keep the mart current."""
+
+    kept, inputs = RunningMart, RunningMart.inputs

@@ -1,5 +1,6 @@
 """Streaming jobs across stops: every ``step`` here is a restart from the checkpoint."""
 
+import os
 from datetime import date, timedelta
 from functools import partial
 
@@ -62,11 +63,35 @@ def test_a_batch_that_fails_after_posting_to_its_ledger_counts_once(step, monkey
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(BucketMetrics, "figures", fail)
+        patch.setattr(BucketMetrics.kept, "figures", fail)
         step(BucketMetrics, feed_actions=[action(1, TEN)], message_actions=[message(1, 2, TEN)])
     assert_rows(step(BucketMetrics), [(TEN, 1, 1, 0, 0.0, 1)])
 
 
+@pytest.mark.parametrize(
+    ("job", "total"),
+    [
+        (BucketMetrics, "sum(views)"),
+        (DeduplicatedKpis, "sum(event_count)"),
+        (MartUpsert, "sum(views) / 3"),
+        (ExportIngest, "sum(line_count)"),
+    ],
+)
+def test_a_delivery_of_month_old_files_still_counts(spark, step, tmp_path, job, total):
+    def delivery(number):
+        # The export line is made up, and cut off on purpose.
+        return {"feed_actions": [action(number, TEN)], "export_lines": [(number, "feed_actions", TEN, "1")]}
+
+    for number in (1, 2):
+        step(job, **delivery(number), message_actions=[message(1, 2, TEN)])
+    table, staged = next(table for table in TABLES if table.name == job.inputs[0].name), tmp_path / "old"
+    frame(spark, table.schema, delivery(3)[table.name]).write.parquet(str(staged))
+    for file in staged.iterdir():
+        os.utime(file, (0, file.stat().st_mtime - timedelta(days=30).total_seconds()))
+    staged.rename(tmp_path / table.path("landing") / "old")
+    assert step(job).selectExpr(total).first()[0] == 3
+
+
 def test_an_event_is_recognised_after_a_restart(step):
     step(DeduplicatedKpis, feed_actions=[action(1, TEN, os=None)] * 2)
     again = [action(1, TEN, os=None, delay=timedelta(days=400)), action(1, TEN, "like")]
