@@ -7,7 +7,7 @@ from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import total, uniform_hash
 from tallywatch.graphs.links import STEPS_PER_CUT, Send, named_groups, sending_along
 from tallywatch.operators.skew import hot_keys, lookup
-from tallywatch.sources.scratch import Store, materialize, workspace
+from tallywatch.sources.scratch import Store, counted, materialize, workspace
 
 # Beyond this many contacts an account is no circle member, and its votes are scaled down.
 CIRCLE_CONTACTS = 20
@@ -19,18 +19,19 @@ FULL_VOTE = 1_000_000
 SHARE_PER_SWEEP = 0.75
 
 
-def communities(links: DataFrame, settled_share: float = 0.99, most_sweeps: int = 40) -> DataFrame:
+def communities(links: DataFrame, most_sweeps: int = 1000) -> DataFrame:
     """The circle of every user in symmetric links, named after its least user.
 
-    Users adopt the label with the most votes among their contacts, until ``settled_share`` of them
-    already have it. Hubs such as a support account count for little and glue no circles together.
+    Users adopt the label with the most votes among their contacts, keeping their own on a tie, until
+    nobody would move. Hubs such as a support account count for little and glue no circles together.
+    Raises :class:`RuntimeError` if that takes over ``most_sweeps``; a few dozen are usual.
     """
     with workspace(links.sparkSession) as store:
-        labelled = _propagate(store(links), settled_share, most_sweeps, store)
+        labelled = _propagate(store(links), most_sweeps, store)
         return materialize(named_groups(labelled, "community", store))
 
 
-def _propagate(links: DataFrame, settled_share: float, most_sweeps: int, store: Store) -> DataFrame:
+def _propagate(links: DataFrame, most_sweeps: int, store: Store) -> DataFrame:
     users = store(links.groupBy("user_id").agg(F.count("*").alias("contacts")))
     hubs = hot_keys(users, "user_id", "contacts")
     vote = F.ceil(FULL_VOTE * F.least(CIRCLE_CONTACTS / F.col("contacts"), F.lit(1.0)))
@@ -43,16 +44,15 @@ def _propagate(links: DataFrame, settled_share: float, most_sweeps: int, store:
         for sweep in range(1, most_sweeps + 1):
             labelled = _vote(labelled, send, sweep)
             if sweep % STEPS_PER_CUT == 0 or sweep == most_sweeps:
-                labelled = store(labelled)
-                settled, everyone = labelled.agg(F.count_if("is_settled"), F.count("*")).first()
-                if settled >= settled_share * everyone:
-                    break
-    return labelled
+                labelled, n_unsettled = counted(store, labelled, ~F.col("is_settled"))
+                if not n_unsettled:
+                    return labelled
+    raise RuntimeError(f"labels still moved after {most_sweeps} sweeps")
 
 
 def _vote(labelled: DataFrame, send: Send, sweep: int) -> DataFrame:
     own_label = F.max(F.when(F.col("contacts").isNotNull(), F.col("label")))
-    best_label = F.min(F.struct(-F.col("votes"), "label"))["label"]
+    best_label = F.min(F.struct(-F.col("votes"), F.col("contacts").isNull(), "label"))["label"]
     takes_part = uniform_hash("user_id", F.lit(sweep)) < SHARE_PER_SWEEP
     return (
         send(labelled.select("user_id", "label"))

@@ -1,14 +1,14 @@
 """Breadth-first search."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.graphs.links import STEPS_PER_CUT, sending_along
-from tallywatch.operators.skew import hot_keys
+from tallywatch.graphs.links import sending_along
+from tallywatch.operators.skew import BROADCAST_ROWS, hot_keys, lookup
 from tallywatch.sources.schemas import BIGINT, INT, no_rows, schema_of
-from tallywatch.sources.scratch import Store, materialize, workspace
+from tallywatch.sources.scratch import Store, counted, materialize, workspace
+
+FRONTIERS_PER_MERGE = 8
 
 
 def widest_reach(links: DataFrame) -> DataFrame:
@@ -18,22 +18,32 @@ def widest_reach(links: DataFrame) -> DataFrame:
 
 
 def _search(links: DataFrame, store: Store) -> DataFrame:
-    senders = store(links.groupBy("user_id").count())
-    origin = senders.orderBy(F.desc("count"), "user_id").first()
+    senders = store(links.groupBy("user_id").agg(F.count("*").alias("onward")))
+    origin = senders.orderBy(F.desc("onward"), "user_id").first()
     if origin is None:
         return no_rows(links.sparkSession, schema_of(user_id=BIGINT, origin_id=BIGINT, hops=INT))
 
-    frontier = senders.where(F.col("user_id") == origin.user_id).select("user_id", F.lit(0).alias("hops"))
-    reached = frontier
-    with sending_along(links, hot_keys(senders, "user_id", "count")) as send:
-        for hops in count(1):
-            neighbours = send(frontier).select(F.col("receiver_id").alias("user_id")).distinct()
-            # An anti join could be pushed below the distinct, where a popular receiver is a hot key.
-            unseen = neighbours.join(reached, "user_id", "left").where(F.col("hops").isNull())
-            frontier = store(unseen.withColumn("hops", F.lit(hops)))
-            if frontier.isEmpty():
-                break
+    # Each link tells how many lead onward from its end, so every hop knows the size of the next.
+    popular = hot_keys(links.groupBy("receiver_id").count(), "receiver_id", "count")
+    links = lookup(links, senders.toDF("receiver_id", "onward"), "receiver_id", popular, "left")
+    reached = frontier = senders.where(F.col("user_id") == origin.user_id).withColumn("hops", F.lit(0))
+    hops, n_onward = 0, origin.onward
+    with sending_along(links, hot_keys(senders, "user_id", "onward")) as send:
+        while n_onward:
+            hops += 1
+            followed = send(frontier.where("onward > 0").select("user_id"))
+            neighbours = followed.select(F.col("receiver_id").alias("user_id"), "onward").distinct()
+            unseen = _unseen(neighbours, reached.drop("onward"), are_few=n_onward <= BROADCAST_ROWS)
+            frontier, n_onward = counted(store, unseen.withColumn("hops", F.lit(hops)), F.col("onward"))
             reached = reached.unionByName(frontier)
-            if hops % STEPS_PER_CUT == 0:
+            if hops % FRONTIERS_PER_MERGE == 0:
                 reached = store(reached.hint("rebalance"))
     return reached.select("user_id", F.lit(origin.user_id).cast(BIGINT).alias("origin_id"), "hops")
+
+
+def _unseen(neighbours: DataFrame, reached: DataFrame, are_few: bool) -> DataFrame:
+    """The neighbours not reached yet. Few of them are broadcast, which spares ``reached`` its shuffle."""
+    if are_few:
+        reached = F.broadcast(reached.join(F.broadcast(neighbours), "user_id", "left_semi"))
+    # An anti join could be pushed below the distinct, where a popular receiver is a hot key.
+    return neighbours.join(reached, "user_id", "left").where(F.col("hops").isNull())

@@ -1,55 +1,69 @@
 """How far new users get, from their first view to a conversation."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import HOUR, bucket_start, has_set_clock, seconds_between
+from tallywatch.functions.clock import HOUR, has_set_clock, seconds_between
 from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import between_two_users, has_user, is_like, is_view, ratio
-from tallywatch.operators.activity import both_sides
+from tallywatch.operators.skew import hot_keys, lookup
+from tallywatch.sources.scratch import materialize, workspace
 
 
 def activation(feed: DataFrame, messages: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame:
     """The :func:`funnel` of viewing a post, liking one, writing to someone and hearing from someone.
 
-    Events are reduced to one row per user and quarter hour first, so their order inside one does
-    not matter. Rows with an unset clock and messages to oneself are ignored.
+    Rows with an unset clock and messages to oneself are ignored.
     """
-    steps = {"view": is_view(), "like": is_like(), "send": F.col("is_sent"), "receive": ~F.col("is_sent")}
-    in_messenger = both_sides(messages.where(between_two_users()), "time")
-    return funnel(
-        stack([feed.select("user_id", "time", "action"), in_messenger])
-        .where(has_user() & has_set_clock())
-        .groupBy("user_id", bucket_start("time").alias("ts"))
-        .agg(*[F.max(is_done).alias(name) for name, is_done in steps.items()]),
-        list(steps),
-        within,
-    )
+    actions = feed.where(has_user() & has_set_clock())
+    sent = messages.where(between_two_users() & has_set_clock())
+    received = sent.withColumn("user_id", F.col("receiver_id"))
+    views, likes = actions.where(is_view()), actions.where(is_like())
+    return funnel({"view": views, "like": likes, "send": sent, "receive": received}, within)
 
 
-def funnel(timeline: DataFrame, steps: list[str], within: timedelta) -> DataFrame:
+def funnel(steps: Mapping[str, DataFrame], within: timedelta) -> DataFrame:
     """Of the users who first took the first step on each date, how many went on to each later one.
 
-    ``timeline`` has one row per ``user_id`` and ``ts``, with a flag for each of ``steps``. A step
-    counts if it comes no earlier than the one before and less than ``within`` after the first.
+    Each of ``steps`` has its events, with ``user_id`` and ``time``. A step counts if it comes no
+    earlier than the one before and less than ``within`` after the first. Nothing is sorted: a step's
+    events look up when their user took the step before, and very active users are salted.
     """
-    user, ts, start = Window.partitionBy("user_id"), F.col("ts"), F.col("start")
-    reached = timeline.withColumn("start", F.min(F.when(F.col(steps[0]), ts)).over(user))
-    reached = reached.where((ts >= start) & (ts - start < within))
-    for previous, step in zip(["start", *steps], steps):
-        is_in_order = F.col(step) & (ts >= F.col(previous))
-        reached = reached.withColumn(step, F.min(F.when(is_in_order, ts)).over(user))
-
-    hours = [seconds_between(start, step) / HOUR.total_seconds() for step in steps]
+    first, *later = (events.select("user_id", "time") for events in steps.values())
+    time, start = F.col("time"), F.col("start")
+    with workspace(first.sparkSession) as store:
+        users = stack([first.withColumn("start", time), *later]).groupBy("user_id")
+        users = store(users.agg(F.min(start).alias("start"), F.count("*").alias("events")).dropna())
+        busy = hot_keys(users, "user_id", "events")
+        reached = [users.select("user_id", "start", start.alias("reached_at"))]
+        for events in later:
+            timed = lookup(events, reached[-1], "user_id", busy)
+            in_order = timed.where((time >= F.col("reached_at")) & (time - start < within))
+            reached.append(store(in_order.groupBy("user_id", "start").agg(F.min(time).alias("reached_at"))))
+        numbered = stack(rows.withColumn("step", F.lit(step)) for step, rows in enumerate(reached, start=1))
+        return materialize(_by_cohort(numbered, list(steps)))
+
+
+def _by_cohort(reached: DataFrame, names: list[str]) -> DataFrame:
+    """One row per cohort and step, also for steps that nobody reached."""
+    hours = seconds_between("start", "reached_at") / HOUR.total_seconds()
+    steps = [
+        F.struct(
+            F.lit(step).alias("step"),
+            F.lit(name).alias("action"),
+            F.count_if(F.col("step") == step).alias("users"),
+            F.avg(F.when(F.col("step") == step, hours)).alias("mean_hours"),
+        )
+        for step, name in enumerate(names, start=1)
+    ]
     users_before = F.lag("users").over(Window.partitionBy("cohort_date").orderBy("step"))
     return (
-        reached.where(ts == start)
-        .select(F.to_date(start).alias("cohort_date"), F.posexplode(F.array(*hours)).alias("place", "hours"))
-        .groupBy("cohort_date", (F.col("place") + 1).alias("step"))
-        .agg(F.count("hours").alias("users"), F.avg("hours").alias("mean_hours"))
-        .withColumn("action", F.element_at(F.lit(steps), F.col("step")))
+        reached.groupBy(F.to_date("start").alias("cohort_date"))
+        .agg(F.array(*steps).alias("steps"))
+        .select("cohort_date", F.inline("steps"))
         .withColumn("conversion", ratio("users", users_before))
         .select("cohort_date", "step", "action", "users", "conversion", "mean_hours")
     )

@@ -15,9 +15,6 @@ from tallywatch.sources.schemas import FEED_MEASURES
 from tallywatch.sources.scratch import materialize
 
 SMALLEST_STANDARD_ERROR = 1e-6
-
-# From this mean on, a normal draw stands in for a Poisson draw.
-NORMAL_FROM = 16
 POISSON_ONE_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
 
@@ -63,40 +60,19 @@ def segment_t_tests(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 def ctr_intervals(feed: DataFrame, replicates: int = 400, confidence: float = 0.95) -> DataFrame:
     """Each day's rate with a bootstrap interval over the users who viewed something.
 
-    This is the Poisson bootstrap: a replicate takes each user a Poisson(1) number of times. Users
-    with equal views and likes are interchangeable and draw together, so resampling costs as much as
-    there are different pairs of counts, not users. Replicate 0 is the observed sample.
+    This is the Poisson bootstrap: a replicate takes each user a Poisson(1) number of times, drawn from
+    a hash. The draws are summed as they are made and never shuffled. Replicate 0 is the observed sample.
     """
-    members, replicate = F.col("members"), F.col("replicate")
-    is_crowd = members >= NORMAL_FROM
-    draws = (
-        feed_activity(feed.where(has_user()), (), F.to_date("time").alias("date"))
-        .where(F.col("views") > 0)
-        .groupBy("date", *FEED_MEASURES)
-        .agg(F.count("*").alias("members"))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.when(is_crowd, 1).otherwise(members))))
-        .select(
-            "date",
-            *FEED_MEASURES,
-            F.when(is_crowd, members).otherwise(1).alias("members"),
-            F.xxhash64("date", *FEED_MEASURES, "draw").alias("seed"),
-        )
-    )
-    crowd_draw = F.floor(members + F.sqrt(members) * _normal("seed", "replicate") + 0.5)
-    times_taken = (
-        F.when(replicate == 0, members)
-        .when(is_crowd, F.greatest(crowd_draw, F.lit(0)))
-        .otherwise(_poisson_one(F.col("uniform")))
-    )
-    taken = F.col("taken")
+    replicate, taken = F.col("replicate"), F.col("taken")
+    units = feed_activity(feed.where(has_user()), (), F.to_date("time").alias("date")).where("views > 0")
     rates = (
-        spread(draws, "seed")
+        spread(units.withColumn("seed", F.xxhash64("date", "user_id")), "seed")
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
         .withColumn("uniform", uniform_hash("seed", "replicate"))
-        .withColumn("taken", times_taken)
+        .withColumn("taken", F.when(replicate == 0, 1).otherwise(_poisson_one(F.col("uniform"))))
         .groupBy("date", "replicate")
         .agg(
-            F.sum(members).alias("users"),
+            F.count("*").alias("users"),
             ratio(F.sum(taken * F.col("likes")), F.sum(taken * F.col("views"))).alias("rate"),
         )
     )
@@ -112,9 +88,3 @@ def ctr_intervals(feed: DataFrame, replicates: int = 400, confidence: float = 0.
 
 def _poisson_one(uniform: Column) -> Column:
     return sum((uniform > threshold).cast("int") for threshold in POISSON_ONE_CDF)
-
-
-def _normal(*keys: str) -> Column:
-    """A standard normal draw by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(uniform_hash(*keys, F.lit(1))))
-    return radius * F.cos(2 * math.pi * uniform_hash(*keys, F.lit(2)))

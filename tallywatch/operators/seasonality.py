@@ -1,6 +1,7 @@
 """Baselines that know the daily rhythm, for changes too slow for the detector's short memory."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tallywatch.functions.measures import finite, is_view, ratio, totals
 from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 
+LASTING = timedelta(hours=2, minutes=30)
+
 
 def same_time_of_day() -> WindowSpec:
     """A metric's values at one quarter hour of the day; range frames over it count calendar days."""
@@ -33,12 +36,15 @@ def against_earlier_days(series: DataFrame) -> DataFrame:
     )
 
 
-def drifts(series: DataFrame, slack: float = 0.25, share_of_day: float = 0.05) -> DataFrame:
+def drifts(
+    series: DataFrame, slack: float = 0.25, share_of_day: float = 0.05, least_duration: timedelta = LASTING
+) -> DataFrame:
     """Stretches in which a gapless series of counts stays away from its usual level, by CUSUM.
 
     Whatever lies more than ``slack`` above or below ``usual`` adds up, and calmer buckets wear the
     sum down again. A drift runs from ``first_ts``, where the sum left zero, to ``last_ts``, where it
-    peaked at ``excess``. It is detected once the sum passes a share of a usual day's total.
+    peaked at ``excess``. It is detected once the sum passes a share of a usual day's total. A stretch
+    whose buckets span less than ``least_duration`` is a burst, and is left to the detector.
     """
     last_day = Window.partitionBy("metric").orderBy("ts").rowsBetween(1 - BUCKETS_PER_DAY, 0)
     usual_day = F.when(F.count("usual").over(last_day) == BUCKETS_PER_DAY, F.sum("usual").over(last_day))
@@ -63,6 +69,7 @@ def drifts(series: DataFrame, slack: float = 0.25, share_of_day: float = 0.05) -
             F.max("excess").alias("excess"),
         )
         .where(F.col("detected_ts").isNotNull())
+        .where(F.col("last_ts") + F.lit(BUCKET) - F.col("first_ts") >= least_duration)
         .drop("restarts")
     )
 

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of the exact audience and engagement queries."""
 
-from tallywatch.plans.shared_sql import ACTION_COUNTS, BUCKET, SEGMENTS, SESSIONS, events
+from tallywatch.plans.shared_sql import ACTION_COUNTS, SEGMENTS, SESSIONS, events
 
 SEGMENT_WEEK_OVER_WEEK = f"""
 WITH weeks AS (
@@ -96,9 +96,9 @@ ACTIVATION_FUNNEL = f"""
 WITH RECURSIVE {events("time >= TIMESTAMP '2000-01-01'")},
 steps(step, action) AS (VALUES (1, 'view'), (2, 'like'), (3, 'send'), (4, 'receive')),
 taken AS (
-    SELECT user_id, {BUCKET} AS ts, step FROM feed JOIN steps USING (action) WHERE step <= 2
-    UNION SELECT user_id, {BUCKET}, 3 FROM sent WHERE user_id <> receiver_id
-    UNION SELECT receiver_id, {BUCKET}, 4 FROM sent WHERE user_id <> receiver_id),
+    SELECT user_id, time AS ts, step FROM feed JOIN steps USING (action) WHERE step <= 2
+    UNION SELECT user_id, time, 3 FROM sent WHERE user_id <> receiver_id
+    UNION SELECT receiver_id, time, 4 FROM sent WHERE user_id <> receiver_id),
 reached AS (
     SELECT user_id, step, min(ts) AS start, min(ts) AS ts
     FROM taken WHERE step = 1 AND user_id IS NOT NULL GROUP BY 1, 2

@@ -1,6 +1,7 @@
 """Drifts and incident impacts against the daily rhythm, on made-up series."""
 
 import random
+from datetime import timedelta
 
 import numpy as np
 
@@ -34,10 +35,17 @@ def test_peaks_equal_those_of_a_sum_that_restarts_at_zero(spark):
             peaks.append(0)
         excess = max(0, excess + values[place] - 1.25 * usual)
         peaks[-1] = max(peaks[-1], excess)
-    rises = drifts(series_of(spark, values), share_of_day=0).where("direction = 'rise'")
+    every_stretch = drifts(series_of(spark, values), share_of_day=0, least_duration=timedelta(0))
+    rises = every_stretch.where("direction = 'rise'")
     assert_rows(rises.select("excess"), [(peak,) for peak in peaks if peak])
 
 
+def test_a_burst_is_no_drift_however_large(spark):
+    calm = [100] * 4 * BUCKETS_PER_DAY
+    assert drifts(series_of(spark, calm + [900] * 9 + calm)).isEmpty()
+    assert drifts(series_of(spark, calm + [900] * 10 + calm)).count() == 1
+
+
 def test_an_incident_is_compared_with_calm_days_only(spark):
     views = {1: 100, 2: 120, 3: 11, 4: 990, 20: 5}
     rows = [(at(f"2024-01-{day:02} 10:00"), n, 0, 8) for day, n in views.items()]

@@ -8,30 +8,34 @@ from tests.builders import action, frame, message
 from tests.comparison import assert_rows
 
 DAY = date(2024, 1, 9)
-FINISHES, LIKES_TOO_EARLY, LIKES_TOO_LATE, WRITES_TO_SELF = range(4)
+FINISHES, LIKES_TOO_EARLY, LIKES_TOO_LATE, WRITES_TO_SELF, GOES_BACKWARDS, JUST_IN_TIME = range(6)
 
 
 def test_steps_count_only_in_order_and_within_a_week(spark):
     feed = [
-        *[action(user, "2024-01-09 10:05") for user in (*range(4), None)] * 2,
+        *[action(user, "2024-01-09 10:05") for user in (*range(6), None)] * 2,
         action(FINISHES, "1970-01-01"),
-        action(FINISHES, "2024-01-09 12:00", "like"),
-        action(LIKES_TOO_EARLY, "2024-01-09 09:59", "like"),
-        action(LIKES_TOO_LATE, "2024-01-16 10:00", "like"),
-        action(WRITES_TO_SELF, "2024-01-09 10:01", "like"),
+        action(FINISHES, "2024-01-09 12:05", "like"),
+        action(LIKES_TOO_EARLY, "2024-01-09 10:04:59", "like"),
+        action(LIKES_TOO_LATE, "2024-01-16 10:05", "like"),
+        action(JUST_IN_TIME, "2024-01-16 10:02", "like"),
+        action(GOES_BACKWARDS, "2024-01-09 10:03", "like"),
+        action(WRITES_TO_SELF, "2024-01-09 10:05", "like"),
     ]
     messages = [
         message(LIKES_TOO_EARLY, FINISHES, "2024-01-09 12:30"),
-        message(FINISHES, 9, "2024-01-09 13:00"),
-        message(9, FINISHES, "2024-01-10 10:00"),
+        message(FINISHES, 9, "2024-01-09 13:05"),
+        message(9, FINISHES, "2024-01-10 10:05"),
+        message(GOES_BACKWARDS, 9, "2024-01-09 10:02"),
+        message(9, GOES_BACKWARDS, "2024-01-09 10:01"),
         message(WRITES_TO_SELF, WRITES_TO_SELF, "2024-01-09 13:00"),
     ]
     assert_rows(
         activation(frame(spark, FEED.schema, feed), frame(spark, MESSAGES.schema, messages)),
         [
-            (DAY, 1, "view", 4, None, 0.0),
-            (DAY, 2, "like", 2, 0.5, 1.0),
-            (DAY, 3, "send", 1, 0.5, 3.0),
+            (DAY, 1, "view", 6, None, 0.0),
+            (DAY, 2, "like", 3, 0.5, (2 + 0 + 167.95) / 3),
+            (DAY, 3, "send", 1, 1 / 3, 3.0),
             (DAY, 4, "receive", 1, 1.0, 24.0),
         ],
     )

@@ -26,6 +26,7 @@ def salting(request, monkeypatch):
     if request.param == "salted":
         monkeypatch.setattr(skew, "HOT_ROWS", 4)
         monkeypatch.setattr(skew, "SALTS", 3)
+        monkeypatch.setattr("tallywatch.graphs.reach.BROADCAST_ROWS", 1)
 
 
 def messages_of(spark, pairs):
@@ -73,6 +74,18 @@ def test_a_hub_does_not_glue_circles_together(spark):
     assert all(row.community_size == len(members[row.community_id]) for row in found)
 
 
+def test_communities_are_returned_only_when_no_user_would_move(spark):
+    draw = random.Random(0)
+    contacts = set(both_ways(draw.sample(range(60), 2) for _ in range(90)))
+    links = contact_links(messages_of(spark, contacts))
+    labels = {row.user_id: row.community_id for row in communities(links).collect()}
+    for user, label in labels.items():
+        votes = Counter(labels[other] for one, other in contacts if one == user)
+        assert votes[label] == max(votes.values())
+    with pytest.raises(RuntimeError, match="still moved"):
+        communities(links, most_sweeps=1)
+
+
 def test_page_rank_matches_power_iteration(spark):
     draw = random.Random(0)
     senders, silent = [LEAST_ID, *range(12)], [GREATEST_ID, 20, 21]
