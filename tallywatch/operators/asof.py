@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import bucket_start
 from tallywatch.functions.frames import stack
-from tallywatch.operators.skew import frequent_values, is_among
 
-SLOT = timedelta(minutes=1)
-HOT_SHARE = 0.0005
+SLOT = timedelta(hours=1)
 
 
 def with_latest_before(
@@ -20,18 +18,13 @@ def with_latest_before(
     """Add ``name``: the greatest non-null ``value`` on any earlier row of the same ``keys``.
 
     Rows are ordered by ``time``, then ``ties``. With a ``value`` that rises in that order, this is an
-    as-of join of the rows to themselves. Equal rows may come back merged; ``copies`` counts them.
+    as-of join of the rows to themselves. Equal rows come back merged; ``copies`` counts them.
 
-    An ordinary key is sorted as a whole. A key that may be hot has its equal rows merged and its
-    timeline cut into one-minute slots, which are sorted apart. Each slot is opened by an extra row
-    with the value carried over from the slots before, found from one summary row per slot.
+    Every key's timeline is cut into slots of an hour, which are sorted apart. A slot is opened by an
+    extra row with the value carried over from the slots before, found from one summary row per slot.
     """
     earlier = (Window.unboundedPreceding, -1)
-    keyed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    is_hot = is_among("key_hash", frequent_values(keyed, "key_hash", HOT_SHARE))
-
-    ordinary = keyed.where(~is_hot).select(*rows.columns, F.lit(1).alias("copies"))
-    slotted = keyed.where(is_hot).withColumn("slot", bucket_start("time", SLOT))
+    slotted = rows.withColumn("slot", bucket_start("time", SLOT))
     merged = slotted.groupBy(*rows.columns, "slot").agg(F.count("*").alias("copies"))
     earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(*earlier)
     # Mentioning the copies, though there always are some, lets both branches share one scan and shuffle.
@@ -39,11 +32,12 @@ def with_latest_before(
         merged.groupBy(*keys, "slot")
         .agg(F.max(F.when(F.col("copies") > 0, value)).alias("closing"))
         .select(*keys, "slot", F.max("closing").over(earlier_slots).alias("carried"))
+        .where(F.col("carried").isNotNull())
     )
 
     # An opener has no time, so it sorts first, and no copies, by which it is dropped again.
     is_opener = F.col("copies").isNull()
     earlier_rows = Window.partitionBy(*keys, "slot").orderBy("time", *ties).rowsBetween(*earlier)
     latest = F.max(F.when(is_opener, F.col("carried")).otherwise(value)).over(earlier_rows)
-    timeline = stack([ordinary, merged, openers])
+    timeline = stack([merged, openers])
     return timeline.select(*rows.columns, "copies", latest.alias(name)).where(~is_opener)

@@ -85,9 +85,12 @@ def bootstrap_ctr_interval(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_correspondents(spark: SparkSession, source: str) -> DataFrame:
-    """Messages per user and day, with estimated numbers of distinct correspondents."""
+    """Messages per user and day, with their distinct correspondents.
+
+    An estimate would do, but most users have so few that exact pairs cost less than a sketch each.
+    """
     measures = ("messages_sent", "messages_received", "users_sent", "users_received")
-    per_user = activity.estimated_message_activity(read_messages(spark, source))
+    per_user = activity.message_activity(activity.message_pairs(read_messages(spark, source)))
     return per_user.where(has_user()).select(*activity.USER_DAY, *measures)
 
 

@@ -10,8 +10,10 @@ from tallywatch.functions.periods import Period
 from tallywatch.jobs.ingest import compact_feed
 from tallywatch.operators.asof import with_latest_before
 from tallywatch.plans import mart, monitoring, usage
-from tallywatch.sources.inputs import read_days, read_feed
-from tallywatch.sources.schemas import FEED
+from tallywatch.sources.inputs import read_arrivals, read_days, read_events, read_feed
+from tallywatch.sources.schemas import FEED, MESSAGES
+from tests.builders import at
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def plan_of(capsys):
         (usage.feed_kpi_cube, 1, 3),
         (usage.rolling_active_users, 1, 4),
         (usage.daily_audience_split, 2, 2),
-        (usage.approx_correspondents, 1, 1),
+        (usage.approx_correspondents, 1, 2),
     ],
 )
 def test_events_are_scanned_once_and_stay_distributed(spark, sample_source, plan_of, query, scans, shuffles):
@@ -52,9 +54,21 @@ def test_a_period_prunes_a_table_that_is_partitioned_by_day(spark, awkward_sourc
         assert re.search("PartitionFilters: .*event_date.*2024-01-29", plan_of(events))
 
 
-def test_an_as_of_lookup_reads_the_rows_of_hot_keys_once(spark, sample_source, plan_of):
+def test_an_as_of_lookup_scans_its_source_once_and_sorts_every_key_by_slot(spark, sample_source, plan_of):
     rows = read_feed(spark, sample_source).select("user_id", "time")
     previous = with_latest_before(rows, "previous", F.col("time"), ["user_id"])
     summary = previous.agg(F.max("previous"), F.sum("copies"))
     summary.collect()
-    assert "ReusedExchange" in plan_of(summary)
+    plan = plan_of(summary)
+    assert plan.partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+    assert re.search(r"hashpartitioning\(user_id#\d+L, slot#", plan)
+
+
+def test_new_arrivals_prune_a_table_that_is_partitioned_by_arrival(spark, awkward_source, target, plan_of):
+    for table, events in zip((FEED, MESSAGES), read_events(spark, awkward_source)):
+        dated = events.withColumn("arrival_date", F.to_date("ingested_at"))
+        dated.write.partitionBy("arrival_date").parquet(table.path(target))
+    span = at("2024-01-29 16:20"), at("2024-01-30 16:20")
+    for pruned, whole in zip(read_arrivals(spark, target, *span), read_arrivals(spark, awkward_source, *span)):
+        assert re.search("PartitionFilters: .*arrival_date.*2024-01-29", plan_of(pruned))
+        assert_rows(pruned, whole.collect())

@@ -41,9 +41,9 @@ def test_only_a_frame_within_the_bound_is_broadcast(spark, monkeypatch, capsys,
     assert ("broadcast" in capsys.readouterr().out) == is_hinted
 
 
-@pytest.mark.parametrize("hot_share", [0.001, 0.5])
-def test_as_of_lookup_matches_a_direct_search(spark, monkeypatch, hot_share):
-    monkeypatch.setattr(asof, "HOT_SHARE", hot_share)
+@pytest.mark.parametrize("slot_minutes", [1, 60])
+def test_as_of_lookup_matches_a_direct_search(spark, monkeypatch, slot_minutes):
+    monkeypatch.setattr(asof, "SLOT", timedelta(minutes=slot_minutes))
     draw = random.Random(0)
     moments = [at("2024-01-01") + timedelta(seconds=3 * draw.randrange(60) ** 2) for _ in range(400)]
     rows = [(draw.choice([1, 1, 1, 1, 1, 2, 3, None]), time, draw.random() < 0.2) for time in moments]
@@ -67,8 +67,8 @@ def test_as_of_lookup_matches_a_direct_search(spark, monkeypatch, hot_share):
         pytest.param(usage.message_reply_times, usage_sql.MESSAGE_REPLY_TIMES, id="replies"),
     ],
 )
-def test_results_do_not_depend_on_which_keys_count_as_hot(spark, awkward_source, monkeypatch, query, sql):
-    monkeypatch.setattr(asof, "HOT_SHARE", 0.1)
+def test_results_do_not_depend_on_the_length_of_slots(spark, awkward_source, monkeypatch, query, sql):
+    monkeypatch.setattr(asof, "SLOT", timedelta(minutes=1))
     assert_matches_sql(query(spark, awkward_source), sql, awkward_source)
 
 
