@@ -10,11 +10,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.jobs import alerts, audience, ingest, mart, profiles, reports, warehouse
+from tallywatch.jobs import alerts, audience, cycle, ingest, mart, profiles, reports, warehouse
 from tallywatch.operators.activity import Population
 from tallywatch.plans.catalog import QUERIES
 from tallywatch.session import build_session
-from tallywatch.sources.inputs import read_input, register_views
+from tallywatch.sources.inputs import Place, Source, read_input, register_views
 from tallywatch.sources.schemas import MART
 from tallywatch.sources.warehouse import Connection
 from tallywatch.streaming.alerts import AnomalyAlerts
@@ -59,12 +59,12 @@ def send_heartbeat(spark: SparkSession, landing: str, run_time: datetime) -> Non
     Landing(spark, landing).heartbeat(run_time)
 
 
-def run_query(spark: SparkSession, name: str, source: str, output: str | None = None) -> None:
+def run_query(spark: SparkSession, name: str, source: Place, output: str | None = None) -> None:
     """Run a named query."""
     _deliver(QUERIES[name](spark, source), output)
 
 
-def run_sql(spark: SparkSession, statement: str, source: str, output: str | None = None) -> None:
+def run_sql(spark: SparkSession, statement: str, source: Place, output: str | None = None) -> None:
     """Answer an ad-hoc question in Spark SQL over the tables of a source."""
     register_views(spark, source)
     _deliver(spark.sql(statement), output)
@@ -78,7 +78,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def publish_days(
-    spark: SparkSession, source: str, first_day: date, last_day: date, connection: Connection
+    spark: SparkSession, source: Place, first_day: date, last_day: date, connection: Connection
 ) -> None:
     """Append days of the mart to an external SQL database."""
     days = read_input(spark, source, MART).where(F.col("event_date").between(first_day, last_day))
@@ -96,6 +96,9 @@ COMMANDS = {
     "load-and-chart": reports.load_and_chart,
     "replay-reports": reports.replay_reports,
     "alerts": alerts.run_alerts,
+    "poll-alerts": warehouse.poll_alerts,
+    "catch-up-alerts": alerts.catch_up_alerts,
+    "daily-cycle": cycle.daily_cycle,
     "replay-alerts": alerts.replay_alerts,
     "ingest-exports": ingest.ingest_exports,
     "compact-feed": ingest.compact_feed,
@@ -129,7 +132,11 @@ def connection_file(path: str) -> Connection:
 
 OPTIONS = {
     "source": {"help": "folder of the input tables, or catalog:NAMESPACE"},
-    "target": {"help": "folder of the tables that the job writes"},
+    "adapt": {"action": "store_true", "help": "accept other integer sizes, and no post_id or ingested_at"},
+    "target": {"help": "folder of the tables that the job writes; for the mart also catalog:NAMESPACE"},
+    "feed_table": {"help": "catalog name of the feed's events"},
+    "message_table": {"help": "catalog name of the messages"},
+    "mart_table": {"help": "catalog name of the mart, which is created if absent"},
     "run_time": {"type": utc_time, "help": "ISO time that the run is for, or 'now'"},
     "first_day": {"type": date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "last_day": {"type": date.fromisoformat, "help": "last day, included"},
@@ -167,6 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
             presence = {"required": True} if is_required else {"default": parameter.default}
             flag = f"--{parameter.name.replace('_', '-')}"
             subcommand.add_argument(flag, **presence, **OPTIONS[parameter.name])
+            if parameter.name == "source":
+                subcommand.add_argument("--adapt", **OPTIONS["adapt"])
     return parser
 
 
@@ -174,4 +183,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``argv`` names."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
+    if "source" in arguments and arguments.pop("adapt"):
+        arguments["source"] = Source(arguments["source"], adapt=True)
     COMMANDS[command](build_session(f"tallywatch {command}"), **arguments)

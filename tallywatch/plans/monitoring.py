@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.clock import time_literal
+from tallywatch.functions.clock import BUCKET, DAY, time_literal
+from tallywatch.functions.frames import stack
 from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import SEGMENT
-from tallywatch.jobs.alerts import CHART_COLUMNS, replay_alerts, run_alerts
+from tallywatch.jobs.alerts import CHART_COLUMNS, catch_up_alerts, replay_alerts, run_alerts
 from tallywatch.operators import alerts, buckets, hindsight, incidents, outages, seasonality
+from tallywatch.operators.coverage import schedule_coverage
 from tallywatch.operators.detector import Detector, published
-from tallywatch.plans.schedule import AFTERNOON_RUN, ALERT_PERIOD, CLOSED_BUCKETS, COMPLETE_DAYS
+from tallywatch.plans.schedule import AFTERNOON_RUN, ALERT_PERIOD, CLOSED_BUCKETS, COMPLETE_DAYS, FIRST_DAY
 from tallywatch.sources.inputs import read_events, read_feed, read_input, read_messages
 from tallywatch.sources.schemas import ALERT_RULES, INCIDENTS, JOB_RUNS
 from tallywatch.sources.scratch import new_folder
@@ -25,6 +27,18 @@ def scheduled_alert_outbox(spark: SparkSession, source: str) -> DataFrame:
     return replay_alerts(spark, source, new_folder(spark, "alerts"))
 
 
+def alert_chart_delivery(spark: SparkSession, source: str) -> DataFrame:
+    """The chart that each alert of the history was sent with, as the run that raised it saw it."""
+    charts = catch_up_alerts(spark, source, new_folder(spark, "alerts"), FIRST_DAY, AFTERNOON_RUN)
+    return charts.drop("destination", "kind").withColumnRenamed("subject", "metric")
+
+
+def schedule_coverage_audit(spark: SparkSession, source: str) -> DataFrame:
+    """The quarter hours and days that the logged runs missed or repeated, and the events they left unseen."""
+    duties = {"alerts": (CLOSED_BUCKETS, BUCKET), "report": (COMPLETE_DAYS, DAY), "mart": (COMPLETE_DAYS, DAY)}
+    return schedule_coverage(stack(read_events(spark, source)), read_input(spark, source, JOB_RUNS), duties)
+
+
 def alert_revision_audit(spark: SparkSession, source: str) -> DataFrame:
     """Which alerts of the logged runs held up once all events were in, and which ones they missed."""
     runs = hindsight.started_runs(read_input(spark, source, JOB_RUNS), "alerts")

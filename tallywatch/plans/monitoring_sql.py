@@ -187,7 +187,8 @@ stretches AS (
     FROM excesses QUALIFY above > 0)
 SELECT metric, direction, min(ts) AS first_ts, min(ts) FILTER (above > most) AS detected_ts,
        first(ts ORDER BY above DESC, ts) AS last_ts, max(above) AS excess
-FROM stretches GROUP BY metric, direction, calm_ts HAVING detected_ts IS NOT NULL
+FROM stretches GROUP BY metric, direction, calm_ts
+HAVING detected_ts IS NOT NULL AND last_ts > first_ts + INTERVAL 2 HOUR
 """
 
 GAP_FILLED_ALERTS = f"""
@@ -269,3 +270,39 @@ sweep_0 AS (
 {",".join(_POLISH_SWEEP.format(n=n, previous=n - 1) for n in range(1, 6))}
 SELECT dimension, dimension_value, ts, views, views - residual AS baseline, residual FROM sweep_5
 """
+
+ALERT_CHART_DELIVERY = f"""
+WITH {events()}, history_series AS (WITH {BUCKETS} FROM series),
+series AS (
+    SELECT run_at, history_series.*
+    FROM generate_series(TIMESTAMP '2023-12-25 00:15:00', TIMESTAMP '2024-01-30 16:15:00', INTERVAL 15 MINUTE)
+        AS runs(run_at)
+    JOIN history_series ON ts >= run_at::DATE - 1 AND ts < run_at),
+{verdicts("run_at, metric", rows_ahead=2)},
+notified AS (
+    SELECT metric, alert_ts, min(run_at) AS run_at
+    FROM (SELECT metric, run_at, max(ts) AS alert_ts FROM verdicts GROUP BY 1, 2 HAVING arg_max(is_alert, ts))
+    GROUP BY 1, 2)
+SELECT metric, alert_ts, run_at, ts, {FINITE_VALUE} AS value, low, up
+FROM notified JOIN verdicts USING (metric, run_at)
+"""
+
+SCHEDULE_COVERAGE_AUDIT = f"""
+WITH {_GRID},
+owed AS (
+    SELECT 'alerts' AS job_name, ts AS period_start, INTERVAL 15 MINUTE AS span FROM grid
+    UNION ALL
+    SELECT unnest(['report', 'mart']), ts, INTERVAL 1 DAY FROM grid WHERE ts = ts::DATE AND ts < '2024-01-30'),
+handled AS (
+    SELECT o.job_name, period_start, period_start + span AS period_end, count(run_id) AS runs,
+           min(started_at) AS first_start, max(started_at) AS last_start
+    FROM owed o LEFT JOIN job_runs r
+        ON r.job_name = o.job_name AND started_at >= period_start + span AND started_at < period_start + 2 * span
+    GROUP BY 1, 2, 3),
+arrivals AS (SELECT time, ingested_at FROM feed_actions UNION ALL SELECT time, ingested_at FROM message_actions)
+SELECT job_name, period_start, runs, ['missed', 'once', 'repeated'][least(runs, 2) + 1] AS status,
+       epoch(first_start - period_end) AS wait_seconds, count(time) AS event_rows,
+       count(time) FILTER (runs = 0 OR ingested_at > last_start) AS unseen_rows
+FROM handled LEFT JOIN arrivals ON time >= period_start AND time < period_end
+GROUP BY 1, 2, 3, 4, 5
+"""
