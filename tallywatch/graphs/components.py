@@ -1,15 +1,17 @@
 """Connected components by randomised contraction."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.graphs.links import STEPS_PER_CUT, named_groups
-from tallywatch.operators.skew import HOT_ROWS, hot_keys, lookup
+from tallywatch.operators.skew import hot_keys, is_hot, lookup
 from tallywatch.sources.scratch import Store, counted, materialize, workspace
 
+FEW_LINKS = 1_000_000
+
 
 class _Level(NamedTuple):
     """One contraction: each node's number of ``contacts`` and the ``label`` it merges into."""
@@ -24,18 +26,23 @@ def components(links: DataFrame) -> DataFrame:
         return materialize(named_groups(component_labels(links, store), "component", store))
 
 
-def component_labels(links: DataFrame, store: Store) -> DataFrame:
+def component_labels(
+    links: DataFrame, store: Store, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every user in symmetric links with a ``label``: some one member of their component.
 
     Every node takes the name of the least-hashed node around it, which shrinks the graph by a
-    constant factor. Even a long chain needs only logarithmically many steps.
+    constant factor. Even a long chain needs only logarithmically many steps. The last of them are
+    all overhead, so ``finish`` may label a contracted graph of at most ``FEW_LINKS`` in its own way.
     """
     levels: list[_Level] = []
-    links, n_links = counted(store, links)
-    while not levels or n_links:
-        nodes, n_hubs = counted(store, _labelled_nodes(links, len(levels)), F.col("contacts") >= HOT_ROWS)
+    links, n_links = store(links), None
+    while not levels or n_links > (FEW_LINKS if finish else 0):
+        nodes, n_hubs = counted(store, _labelled_nodes(links, len(levels)), is_hot("contacts"))
         levels.append(_Level(nodes, hot_keys(nodes, "user_id", "contacts") if n_hubs else []))
         links, n_links = counted(store, _contracted(links, levels[-1]))
+    if n_links:
+        levels.append(_Level(finish(links), []))
     return _final_labels(levels, store)
 
 
