@@ -7,14 +7,14 @@ longest common prefix (Egidi and Manzini 2017).
 Symbols are bytes plus one. Zero ends each string, and an earlier end sorts before a later one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from tallywatch.llm.arrays import bounds_of, changes, expand, portions
 
 SHARD_SYMBOLS = (1 << 14) - 1
-STRIDE = 8
+PASSES_PER_ALPHABET = 4
 
 
 def repeated_runs(
@@ -58,16 +58,18 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         ranks[order], reach = np.cumsum(differs), reach * n_parts
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
+def merge(
+    transforms: Sequence[np.ndarray], depth: int, passes: int = PASSES_PER_ALPHABET
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of all ``transforms``, numbered through, by their first ``depth`` symbols.
 
     Rows that are equal so far form a block. A pass takes their next suffixes in the present interleave
     and deals them into piles by the transform's symbol, which orders one more symbol. A row alone in
     its block is settled, and later passes skip it.
 
-    Rows that stay tied lie in long matches. For them, runs of ``stride`` symbols serve as the alphabet.
-    The second result, each place's common prefix with the place before it up to ``depth``, is then
-    rounded down to where a pass ended. The last pass ends exactly at ``depth``.
+    Rows that stay tied lie in long matches, so every ``passes`` passes the alphabet widens: the prefixes
+    ordered by then become its symbols. The second result, each place's common prefix with the place
+    before it, is rounded down to where a pass ended. The last pass ends exactly at ``depth``.
     """
     offsets = bounds_of([len(transform) for transform in transforms])
     following = np.concatenate([start + np.argsort(t, kind="stable") for start, t in zip(offsets, transforms)])
@@ -79,22 +81,35 @@ def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = STRIDE) ->
     places, rows, place_bits = np.arange(len(interleave)), interleave, len(interleave).bit_length()
     key_type = np.uint32 if place_bits <= 16 else np.uint64
     place_of, block_at = _inverse(interleave).astype(key_type), np.maximum.accumulate(places * opens, dtype=key_type)
-    piles, known, step = block_at << place_bits, 1, 1
+    next_suffix, piles, known, reach = following, block_at << place_bits, 1, 1
 
-    while known < depth and len(unsettled := np.flatnonzero(~(opens & np.append(opens[1:], True)))):
+    for step in pass_lengths(depth, passes):
+        unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        if not len(unsettled):
+            break
         if len(unsettled) < len(places) * 7 // 8:
-            places, rows, piles, opens = (column.take(unsettled) for column in (places, rows, piles, opens))
-        if step < stride <= known and (depth - known) % stride == 0:
-            following, step = _power(following, stride), stride
-            preceding, piles = _inverse(following), block_at.take(places) << place_bits
-        sources = (np.sort(piles | place_of.take(following.take(rows))) ^ piles).astype(np.int64)
-        rows, splits = preceding.take(interleave.take(sources)), changes(block_at.take(sources))
-        common[places.take(np.flatnonzero(splits > opens))] = known
+            places, rows, piles, opens = (column[unsettled] for column in (places, rows, piles, opens))
+        if step != reach:
+            following, reach = _power(next_suffix, step), step
+            preceding, piles = _inverse(following), block_at[places] << place_bits
+        sources = (np.sort(piles | place_of[following[rows]]) ^ piles).astype(np.int64)
+        rows, splits = preceding[interleave[sources]], changes(block_at[sources])
+        common[places[np.flatnonzero(splits > opens)]] = known
         opens, known, keys = opens | splits, known + step, places.astype(key_type)
         interleave[places], place_of[rows], block_at[places] = rows, keys, np.maximum.accumulate(keys * opens)
     return interleave, common
 
 
+def pass_lengths(depth: int, passes: int) -> Iterator[int]:
+    """How many more symbols each pass of :func:`merge` orders, from the first symbol on to ``depth``."""
+    known = step = 1
+    while known < depth:
+        if known > step * passes:
+            step = known
+        yield min(step, depth - known)
+        known += step
+
+
 def _power(permutation: np.ndarray, times: int) -> np.ndarray:
     if times == 1:
         return permutation

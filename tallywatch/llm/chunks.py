@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.frames import digest, row_key, texts_of
+from tallywatch.llm.frames import row_key, texts_of
 from tallywatch.llm.pieces import load_model
 from tallywatch.llm.tasks import Columns, map_texts
 
@@ -27,7 +27,7 @@ def split_documents(documents: DataFrame, definition: bytes, chunk_chars: int) -
     size = F.length("data")
     document = F.struct("doc_id", size.cast("long").alias("n_bytes"), F.crc32("data").alias("text_crc32"))
     texts = texts_of(documents).withColumn("document", document)
-    long = texts.where(size > chunk_chars).select(row_key(digest(F.col("data"))).alias("key"), "document", "data")
+    long = texts.where(size > chunk_chars).select(row_key(F.col("data")).alias("key"), "document", "data")
     schema = (
         "key binary, document struct<doc_id long, n_bytes long, text_crc32 long>, "
         "index int, data binary, start int, stop int"

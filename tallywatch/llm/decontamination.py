@@ -52,7 +52,7 @@ def drop_contaminated(
 
 
 def _searched(documents: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    spark, rows = documents.sparkSession, keyed(documents)
+    spark, rows = documents.sparkSession, keyed(documents, utf8())
 
     def found(part: DataFrame) -> Column:
         patterns = spark.sparkContext.broadcast(Patterns(part.collect(), window))

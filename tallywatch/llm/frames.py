@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import parallelism
 from tallywatch.sources.scratch import Store, workspace
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,18 +30,18 @@ def digest(data: Column) -> Column:
     return F.coalesce(F.substring(F.unhex(F.sha2(data, 256)), 1, 16), F.lit(b""))
 
 
-def row_key(text_digest: Column | None = None) -> Column:
-    """A join key for documents: the same for two rows only if both id and text are.
+def row_key(content: Column) -> Column:
+    """A join key from ``doc_id`` and a hash of the row's ``content``.
 
     It tells apart rows whose ids are null or equal, and it scatters copies of one text.
     """
-    name = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
-    return digest(F.concat(digest(utf8()) if text_digest is None else text_digest, name))
+    checksum = F.coalesce(F.unhex(F.lpad(F.hex(F.xxhash64(content)), 16, "0")), F.lit(b""))
+    return F.concat(checksum, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """Each ``key`` with its whole ``row`` in a struct, where no column name can clash."""
-    return documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+def keyed(documents: DataFrame, content: Column) -> DataFrame:
+    """Each :func:`row_key` with its whole ``row`` in a struct, where no column name can clash."""
+    return documents.select(row_key(content).alias("key"), F.struct("*").alias("row"))
 
 
 @contextmanager
@@ -60,7 +61,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], weight: str, store: St
 
     Ranges of the order are summed side by side; only one row per range meets in one task.
     """
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = parallelism(rows.sparkSession)
     ranged = store(rows.repartitionByRange(n_ranges, *order).withColumn("range", F.spark_partition_id()))
     up_to_range = Window.orderBy("range")
     offsets = (

@@ -9,18 +9,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import spread
 from tallywatch.llm import anchors, bwt
 from tallywatch.llm.arrays import changes, flat_bytes, portions
-from tallywatch.llm.frames import digest, keyed, row_key, steps, utf8
-from tallywatch.llm.tasks import Batches, Columns, dealt, map_partitions, sliced, text_function
+from tallywatch.llm.frames import keyed, row_key, steps, utf8
+from tallywatch.llm.tasks import Batches, Columns, map_partitions, map_texts, sliced, text_function
 from tallywatch.sources.scratch import Store, counted, materialize
 
 MIN_BYTES = 200
 MAX_MIN_BYTES = 1 << 16
-CROWDED_BYTES = 1 << 20
+CROWDED_BYTES = 1 << 18
 # Small enough for a merge to stay in the processor's cache.
 MERGED_BYTES = 60_000
 
@@ -33,7 +35,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, crowded_bytes
     and exclude their ``end``. Null and shorter texts have none. An anchor with over ``crowded_bytes``
     of different stretches is dealt out again by longer anchors, which changes no result.
     """
-    cut = _cut_documents(documents, min_bytes, crowded_bytes)
+    cut = _cut_documents(documents, min_bytes, crowded_bytes, whole_characters=False)
     n_bytes, kept = F.length(utf8("row.text")).cast("long"), F.coalesce("cut.kept", utf8("row.text"))
     return cut.select("row.doc_id", n_bytes.alias("n_bytes"), "cut.spans", kept.alias("kept"))
 
@@ -50,11 +52,11 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, crowded_byt
     return cut.select(F.inline(remaining))
 
 
-def _cut_documents(documents: DataFrame, min_bytes: int, crowded_bytes: int, whole_characters: bool = False) -> DataFrame:
+def _cut_documents(documents: DataFrame, min_bytes: int, crowded_bytes: int, whole_characters: bool) -> DataFrame:
     if not 0 < min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {MAX_MIN_BYTES}")
     spark = documents.sparkSession
-    texts = documents.select(row_key().alias("key"), utf8().alias("data"), F.lit(1).cast("long").alias("copies"))
+    texts = documents.select(row_key(utf8()).alias("key"), utf8().alias("data"), F.lit(1).cast("long").alias("copies"))
     anchor_lengths = sorted({max(min_bytes // 3, 1), max(min_bytes * 7 // 8, 1), min_bytes})
     with steps(spark) as store:
         spans = _repeated_spans(texts, min_bytes, anchor_lengths, crowded_bytes, store)
@@ -62,7 +64,7 @@ def _cut_documents(documents: DataFrame, min_bytes: int, crowded_bytes: int, who
     schema = "spans array<struct<start int, end int>>, kept binary"
     cut = text_function(spark, _cut_spans, schema, whole_characters)
     affected = F.when(F.col("spans").isNotNull(), utf8("row.text")).otherwise(F.lit(b""))
-    joined = keyed(documents).join(spans.hint("shuffle_hash"), "key", "left")
+    joined = keyed(documents, utf8()).join(spans.hint("shuffle_hash"), "key", "left")
     return joined.select("row", cut(affected, "spans").alias("cut"))
 
 
@@ -72,8 +74,8 @@ def _repeated_spans(
     """Possibly overlapping spans by ``key``, in texts whose ``data`` stands for so many ``copies``."""
     anchor_bytes, *longer = anchor_lengths
     candidates = _candidates(texts, window, anchor_bytes, store)
-    distinct = candidates.groupBy("anchor", "data").agg(F.sum("copies").alias("copies"))
-    distinct = store(distinct.withColumns({"key": digest(F.col("data")), "size": F.length("data")}))
+    distinct = candidates.groupBy("anchor", F.col("stretch").alias("key"), "data")
+    distinct = store(distinct.agg(F.sum("copies").alias("copies")).withColumn("size", F.length("data")))
     sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
     crowded, n_crowded = counted(store, sizes.where(F.col("size") > crowded_bytes).select("anchor"))
     if n_crowded and longer:
@@ -95,16 +97,12 @@ def _candidates(texts: DataFrame, window: int, anchor_bytes: int, store: Store)
     shared = store(totals.where("sightings > 1").select("anchor"))
     wanted = places.join(shared.hint("shuffle_hash"), "anchor", "left_semi").groupBy("key")
     wanted = store(wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "length", "anchor"))).alias("wanted")))
-    cut = texts.join(wanted.hint("shuffle_hash"), "key").select(
-        "key",
-        "copies",
-        F.inline(F.transform("wanted", lambda w: w.withField("data", F.substring("data", w.offset + 1, w.length)))),
-    )
-    return store(cut.withColumn("stretch", digest(F.col("data"))))
+    schema = "key binary, copies long, offset int, anchor long, data binary, stretch binary"
+    return store(map_texts(texts.join(wanted.hint("shuffle_hash"), "key"), _copy_stretches, schema))
 
 
 def _merged_spans(distinct: DataFrame, window: int) -> DataFrame:
-    by_anchor = dealt(distinct.select("anchor", "key", "data", "copies"), "anchor").sortWithinPartitions("anchor")
+    by_anchor = spread(distinct.select("anchor", "key", "data", "copies"), "anchor").sortWithinPartitions("anchor")
     return map_partitions(by_anchor, _merge_transforms, "key binary, start int, end int", window)
 
 
@@ -116,6 +114,16 @@ def _place_stretches(batches: Batches, window: int, anchor_bytes: int) -> Iterat
             yield batch["key"].take(found.text), found.start, found.length, found.anchor, sightings
 
 
+def _copy_stretches(batch: pa.RecordBatch) -> Columns:
+    """The bytes of the wanted stretches, each with a 128-bit hash as its name."""
+    texts, owners = batch["data"].to_pylist(), batch["wanted"].value_parent_indices()
+    offsets, lengths, anchor_hashes = batch["wanted"].flatten().flatten()
+    spans = zip(*(column.to_numpy().tolist() for column in (owners, offsets, lengths)))
+    stretches = [texts[owner][offset : offset + length] for owner, offset, length in spans]
+    names = list(map(xxhash.xxh3_128_digest, stretches))
+    return batch["key"].take(owners), batch["copies"].take(owners), offsets, anchor_hashes, stretches, names
+
+
 def _merge_transforms(batches: Batches, window: int) -> Iterator[Columns]:
     for collection in _whole_anchors(batches):
         # Stretches of one anchor resemble each other; a shard that holds few of them sorts quickly.

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywatch.llm import files
+from tallywatch.functions.frames import spread
 from tallywatch.llm.arrays import bounds_of, changes, portions
+from tallywatch.sources.folders import Folders
 from tallywatch.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 21
@@ -60,7 +61,7 @@ def map_groups(
                 found = []
         yield tuple(zip(*found))
 
-    return _mapped(dealt(rows, *keys).sortWithinPartitions(*keys), on_groups, schema, function.__name__)
+    return _mapped(spread(rows, *keys).sortWithinPartitions(*keys), on_groups, schema, function.__name__)
 
 
 def text_function(
@@ -82,11 +83,6 @@ def text_function(
     return F.arrow_udf(apply, fields)
 
 
-def dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` for work that costs far more per byte than adaptive execution assumes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def sliced(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows in batches with about ``SLICE_BYTES`` of ``data``; a longer row stands alone."""
     for batch in batches:
@@ -149,8 +145,8 @@ def _equip_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = files.create_folder(spark, new_folder(spark, "code")), f"{package.name}-tasks.zip"
-    with files.writing(folder, name) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    file = f"{new_folder(spark, 'code')}/{package.name}-tasks.zip"
+    folders = Folders(spark, file)
+    folders.write(file, content.getvalue())
+    spark.sparkContext.addPyFile(folders.qualified(file))
     _equipped_contexts.add(spark.sparkContext)

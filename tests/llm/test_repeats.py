@@ -15,7 +15,8 @@ from tallywatch.llm.repeats import find_repeats, remove_repeats
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
-STRINGS = st.lists(st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 9]), max_size=12).map(b"".join), min_size=1)
+FRAGMENTS = st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 9])
+STRINGS = st.lists(st.lists(FRAGMENTS, max_size=12).map(b"".join), min_size=1)
 
 
 def brute_force_spans(texts, length):
@@ -36,8 +37,8 @@ def brute_force(rows, length):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 40), st.sampled_from([1, 3, 8]))
-def test_merging_transforms_orders_the_suffixes_and_gives_their_common_prefixes(shards, depth, stride):
+@given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 40), st.sampled_from([1, 4, 40]))
+def test_merging_transforms_orders_the_suffixes_and_gives_their_common_prefixes(shards, depth, passes):
     transforms, prefixes = [], []
     for strings in shards:
         symbols = np.array([symbol for text in strings for symbol in (*(b + 1 for b in text), 0)], np.uint16)
@@ -45,11 +46,12 @@ def test_merging_transforms_orders_the_suffixes_and_gives_their_common_prefixes(
         order = bwt.suffix_array(symbols)
         transforms.append(symbols[order - 1])
         prefixes += [starts[place] for place in order]
-    interleave, common = bwt.merge(transforms, depth, stride)
+    interleave, common = bwt.merge(transforms, depth, passes)
     merged = [prefixes[row] for row in interleave]
     assert merged == sorted(prefixes)
     exact = np.array([0, *(len(commonprefix(pair)) for pair in pairwise(merged))])
-    assert ((exact - stride < common) & (common <= exact) & ((common == depth) == (exact == depth))).all()
+    pass_ends = np.cumsum([0, 1, *bwt.pass_lengths(depth, passes)])
+    assert common.tolist() == pass_ends[np.searchsorted(pass_ends, exact, "right") - 1].tolist()
 
 
 @settings(deadline=None, database=None)
