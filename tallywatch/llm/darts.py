@@ -17,6 +17,7 @@ from tallywatch.llm.arrays import GOLDEN, changes, expand, mix
 # The cumulative Poisson distribution with mean 1, scaled to 32 bits.
 POISSON_STEPS = (np.cumsum([1 / e / factorial(n) for n in range(12)]) * 2**32).astype(np.uint32)
 SETS_AT_ONCE = 48
+ELEMENTS_AT_ONCE = 1 << 16
 
 
 def signatures(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -49,10 +50,11 @@ def _earliest(elements: np.ndarray, weights: np.ndarray, lengths: np.ndarray, si
     totals = np.bincount(owners, weights, len(lengths))
     ranks, is_open, n_darts = np.full(len(lengths) * size, np.inf), totals > 0, size * (log(size) + 2.3)
     while is_open.any():
-        chosen = np.flatnonzero(is_open[owners])
-        offsets = owners[chosen] * size
-        for element, dart, rank in _hits(elements[chosen], weights[chosen], n_darts / totals[owners[chosen]]):
-            np.minimum.at(ranks, offsets[element] + (dart.astype(np.int64) * size >> 32), rank)
+        remaining = np.flatnonzero(is_open[owners])
+        for chosen in np.array_split(remaining, len(remaining) // ELEMENTS_AT_ONCE + 1):
+            offsets = owners[chosen] * size
+            for element, dart, rank in _hits(elements[chosen], weights[chosen], n_darts / totals[owners[chosen]]):
+                np.minimum.at(ranks, offsets[element] + (dart.astype(np.int64) * size >> 32), rank)
         is_open &= np.isinf(ranks).reshape(-1, size).any(axis=1)
         n_darts *= 2
     return ranks.reshape(-1, size)

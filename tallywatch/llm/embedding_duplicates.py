@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallywatch.functions.frames import stack
 from tallywatch.llm.arrays import GOLDEN, expand, mix
 from tallywatch.llm.frames import steps
-from tallywatch.llm.linking import TILE, block_among, in_tiles, linked_labels, tile_sides, with_class
+from tallywatch.llm.linking import TILE, block_among, in_tiles, least_connected, linked_labels, tile_sides, with_class
 from tallywatch.llm.tasks import Batches, Columns, map_groups, map_partitions
 from tallywatch.sources.scratch import Store, counted, materialize
 
@@ -68,8 +68,8 @@ def embedding_classes(embeddings: DataFrame, forest: Forest = Forest()) -> DataF
         found = store(_compared(_leaves(points, forest, store), points, forest))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         classes = with_class(points, linked_labels(found.where("node != other"), store), store)
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        linked = classes.join(degrees, "node", "left").select("label", "embedding", "class_id", n_links.alias("n_links"))
+        n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        linked = classes.join(degrees, "node", "left").select("label", "embedding", "class_id", n_links)
         component_id = F.coalesce("class_id", "vec_id")
         return materialize(
             rows.join(store(linked.where("n_links > 0")), ["label", "embedding"], "left").select(
@@ -173,10 +173,7 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple]:
     rows, columns = np.nonzero(is_link[np.ix_(in_left, in_right)] & ~_met_earlier(tile["earlier"], left, right))
     ends, others = np.r_[left[rows], right[columns]], np.r_[right[columns], left[rows]]
 
-    roots = np.arange(len(tile))
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, ends, roots[others])
-        roots = roots[roots]
+    roots = least_connected(len(tile), ends, others)
     n_links = np.bincount(ends, tile["copies"].to_numpy()[others]).astype(np.int64)
     nodes, linked = tile["node"].to_numpy(), np.flatnonzero(n_links)
     return zip(nodes[linked].tolist(), nodes[roots[linked]].tolist(), n_links[linked].tolist())

@@ -1,11 +1,14 @@
 """What the two near-duplicate searches share: tiles of crowded buckets, and classes from links."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.graphs.components import component_labels
+from tallywatch.llm.tasks import Batches, Columns, map_partitions
 from tallywatch.sources.scratch import Store
 
 TILE = ("bucket", "low", "high")
@@ -34,10 +37,20 @@ def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def linked_labels(links: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` of links to an ``other`` with a ``label``: some one node of its component."""
     ends = [F.struct(F.col(a).alias("user_id"), F.col(b).alias("receiver_id")) for a, b in _BOTH_WAYS]
-    labels = component_labels(links.select(F.inline(F.array(*ends))).distinct(), store)
+    labels = component_labels(links.select(F.inline(F.array(*ends))), store, _finish)
     return labels.select(F.col("user_id").alias("node"), "label")
 
 
+def least_connected(size: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the least one that symmetric links connect it with."""
+    roots = np.arange(size)
+    while (roots[ends] != roots[others]).any():
+        np.minimum.at(roots, roots[ends], roots[others])
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def with_label(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each node's ``label``; a node without links is its own."""
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -53,3 +66,13 @@ def with_class(nodes: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
         "is_first": F.coalesce("first.node", "node") == F.col("node"),
     }
     return nodes.join(firsts, "node", "left").withColumns(classes).drop("first")
+
+
+def _finish(links: DataFrame) -> DataFrame:
+    """Label what the distributed contraction left over, which has been counted and is small."""
+    return map_partitions(links.coalesce(1), _label_remainder, "user_id long, label long")
+
+
+def _label_remainder(batches: Batches) -> Iterator[Columns]:
+    nodes, places = np.unique(np.stack(pa.Table.from_batches(batches).columns), return_inverse=True)
+    yield nodes, nodes[least_connected(len(nodes), *places.reshape(2, -1))]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.arrays import binaries, expand, flat_bytes
 from tallywatch.llm.darts import bag_signatures, sorted_bags
-from tallywatch.llm.frames import digest, keyed, row_key, steps, texts_of
+from tallywatch.llm.frames import digest, keyed, row_key, steps, texts_of, utf8
 from tallywatch.llm.linking import TILE, block_among, in_tiles, linked_labels, tile_sides, with_class, with_label
 from tallywatch.llm.tasks import Columns, map_groups, text_function
 from tallywatch.llm.words import Words
@@ -68,7 +68,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     with steps(documents.sparkSession) as store:
         _, nodes = _classify(documents, similarity, store)
         kept = materialize(nodes.where("is_first").select("key"))
-    return keyed(documents).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    rows = keyed(documents, digest(utf8())).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def _classify(documents: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -86,12 +87,14 @@ def _classify(documents: DataFrame, similarity: Similarity, store: Store) -> tup
     bag = text_function(spark, _bags, "bag binary", similarity)("data")["bag"]
     bags = store(candidates.dropDuplicates(["key"]).select("node", bag.alias("bag")))
 
-    links = store(_verified(_leader_trials(members), bags, similarity))
-    labels = linked_labels(links, store)
-    trials = _remaining_trials(store(with_label(members, labels)), nodes, similarity, store)
-    more_links, n_more = counted(store, _verified(trials, bags, similarity))
-    if n_more:
-        labels = linked_labels(more_links.union(labels.where("node != label")), store)
+    labels = linked_labels(_verified(_leader_trials(members), bags, similarity), store)
+    members = store(with_label(members, labels))
+    trials = _remaining_trials(members, nodes, similarity, store)
+    between_labels, n_links = counted(store, _verified(trials, bags, similarity))
+    if n_links:
+        merged = linked_labels(between_labels, store).toDF("label", "merged")
+        relabelled = members.select("node", "label").distinct().join(merged, "label", "left")
+        labels = relabelled.select("node", F.coalesce("merged", "label").alias("label"))
     return signed, with_class(nodes, labels, store)
 
 
@@ -124,7 +127,7 @@ def _leader_trials(members: DataFrame) -> DataFrame:
         F.struct(F.col("leader").alias("node"), F.array().cast("array<long>").alias("partners")),
     )
     chosen = followed.withColumn("rank", rank).where(F.col("rank") <= LEADERS_TRIED)
-    return chosen.select("tile", F.inline(sides)).distinct()
+    return chosen.select("tile", F.inline(sides)).distinct().withColumn("label", F.col("node"))
 
 
 def _remaining_trials(members: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -146,11 +149,11 @@ def _remaining_trials(members: DataFrame, nodes: DataFrame, similarity: Similari
     )
     tiles = in_tiles(blocked, F.when(is_inner, n_outer).otherwise(n_outer + n_inner))
     tiles = tiles.select(*TILE, F.xxhash64(*TILE).alias("tile"), "block", "band", "node", "label", "size", "signature")
-    return map_groups(tiles, TILE, _screen, "tile long, node long, partners array<long>", similarity)
+    return map_groups(tiles, TILE, _screen, "tile long, node long, label long, partners array<long>", similarity)
 
 
 def _verified(trials: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from trials, in which a node comes once per ``tile`` with the ``partners`` to try there."""
+    """Links between labels. In trials a node comes once per ``tile``, with the ``partners`` to try there."""
     return map_groups(trials.join(bags, "node"), ["tile"], _verify, "node long, other long", similarity.threshold)
 
 
@@ -186,25 +189,27 @@ def _screen(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple]:
 
     nodes, rows, columns = tile["node"].to_numpy(), rows[close], columns[close]
     for row in np.union1d(rows, columns):
-        yield tile["tile"][0].as_py(), nodes[row], nodes[columns[rows == row]]
+        yield tile["tile"][0].as_py(), nodes[row], labels[row], nodes[columns[rows == row]]
 
 
 def _verify(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple]:
     """Compare whole bags, except where a tile's earlier links connect the two already."""
     nodes = tile["node"].to_pylist()
     bags = {node: np.frombuffer(bag, np.uint64) for node, bag in zip(nodes, tile["bag"].to_pylist())}
-    parents = {node: node for node in nodes}
+    labels = dict(zip(nodes, tile["label"].to_pylist()))
+    parents = {label: label for label in labels.values()}
 
     def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = node = parents[parents[node]]
-        return node
+        label = labels[node]
+        while parents[label] != label:
+            parents[label] = label = parents[parents[label]]
+        return label
 
     for node, partners in zip(nodes, tile["partners"].to_numpy(zero_copy_only=False)):
         for other in partners.tolist():
             if root(node) != root(other) and _jaccard(bags[node], bags[other]) >= threshold:
                 parents[root(node)] = root(other)
-                yield node, other
+                yield labels[node], labels[other]
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
