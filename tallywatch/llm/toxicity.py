@@ -75,7 +75,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         *held_out, lexicon = _lexicons(examples, store)
         schema = "toxic int, n_words long, scores array<double>"
         searched = store(map_texts(examples, _search_held_out, schema, held_out))
-        model = ToxicityModel(lexicon, *_extreme_value_law(searched.where("toxic = 0")))
+        model = ToxicityModel(lexicon, *_extreme_value_law(searched.where("toxic = 0"), lexicon))
         evidence = text_function(documents.sparkSession, _evidence, "value double", model)("scores", "n_words")
         rounded = F.round(evidence["value"] * EVIDENCE_BINS_PER_UNIT) / EVIDENCE_BINS_PER_UNIT
         bins = searched.select(rounded.alias("bin"), "toxic").groupBy("bin").agg(F.count("*"), F.sum("toxic"))
@@ -123,11 +123,8 @@ def _lexicons(examples: DataFrame, store: Store) -> list[Lexicon]:
     words = store(map_texts(examples, _count_words, schema).groupBy("word", "head").agg(*sums))
     totals = np.array([total or 0 for total in words.agg(*sums).first()]).reshape(FOLDS, 2)
 
-    def stem(length: int) -> Column:
-        return F.col("head").bitwiseAND(int(BYTE_MASKS.view(np.int64)[length]))
-
-    stems = [F.when(stem(n) != stem(n - 1), F.struct(stem(n).alias("word"), F.lit(n).alias("level"))) for n in STEM_BYTES]
-    stemmed = words.select(F.inline(F.array_compact(F.array(*stems))), *COUNTS).groupBy("word", "level").agg(*sums)
+    stems = F.inline(F.array_compact(F.array(*map(_stem, STEM_BYTES))))
+    stemmed = words.select(stems, *COUNTS).groupBy("word", "level").agg(*sums)
     features = stemmed.union(words.select("word", F.lit(0), *COUNTS))
 
     trainings = [[fold for fold in range(FOLDS) if fold != left_out] for left_out in range(FOLDS + 1)]
@@ -138,6 +135,12 @@ def _lexicons(examples: DataFrame, store: Store) -> list[Lexicon]:
     return [_lexicon(table, number, folds, totals[folds].sum(axis=0) + 1) for number, folds in enumerate(trainings)]
 
 
+def _stem(length: int) -> Column:
+    """The feature for a word's first ``length`` bytes; null for a shorter word."""
+    shorter, stem = (F.col("head").bitwiseAND(int(mask)) for mask in BYTE_MASKS.view(np.int64)[length - 1 : length + 1])
+    return F.when(stem != shorter, F.struct(stem.alias("word"), F.lit(length).alias("level")))
+
+
 def _significance(folds: list[int], totals: np.ndarray) -> Column:
     """The likelihood-ratio statistic of a feature's counts, if they lean towards toxic texts."""
     clean, toxic = (F.expr(" + ".join(f"{kind}_{fold}" for fold in folds)) for kind in ("clean", "toxic"))
@@ -162,16 +165,20 @@ def _lexicon(table: pa.Table, number: int, folds: list[int], totals: np.ndarray)
     return Lexicon(features[chosen], log_odds[chosen], log(1 - min(taken, 0.5)))
 
 
-def _extreme_value_law(clean: DataFrame) -> tuple[float, float]:
+def _extreme_value_law(clean: DataFrame, lexicon: Lexicon) -> tuple[float, float]:
     """``log K`` and the decay, from the rate and the exponential tail of segments in clean texts.
 
-    True log-odds would decay at exactly 1; scores that spread more widely get a slower decay.
+    True log-odds would decay at exactly 1, with a ``K`` near the share of toxic words in toxic texts.
+    A segment that this ideal law all but rules out in the whole sample is put down to a wrong label.
+    If the quartiles of the others spread more widely than the ideal, the decay is slower.
     """
     n_words = clean.agg(F.sum("n_words")).first()[0] or 0
-    scores = clean.select(F.explode("scores").alias("score"))
-    n_segments, mean, deviation = scores.agg(F.count("*"), F.avg("score"), F.stddev_pop("score")).first()
-    decay = 1 / max(deviation or 0, 1)
-    return log((n_segments + 1) / (n_words + 1)) + decay * (mean or 1) - 1, decay
+    implausible = log(1 - lexicon.background * n_words / MAX_EXPECTED)
+    scores = clean.select(F.explode("scores").alias("score")).where(F.col("score") < implausible)
+    n_segments, quartiles = scores.agg(F.count("*"), F.percentile(F.round("score", 1), [0.25, 0.5, 0.75])).first()
+    lower, median, upper = quartiles or (0, 0, 0)
+    decay = 1 / max((upper - lower) / log(3), 1)
+    return log((n_segments + 1) / 2 / (n_words + 1)) + decay * median, decay
 
 
 def _logistic_fit(evidence: np.ndarray, n_texts: np.ndarray, n_toxic: np.ndarray) -> list[float]:

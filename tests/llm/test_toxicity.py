@@ -38,7 +38,9 @@ def best_segments(scores, offset=0):
 def model(spark):
     rows = [(n, insulting(n, 60) if n % 5 == 0 else prose(n, 60)) for n in range(400)]
     copies = [(1000 + 5 * n, f"{insulting(7, 200)} teapot saucer {n}") for n in range(60)]
-    known = [(n, int(n % 5 == 0)) for n, _ in rows + copies] + [(5, 0), (None, 1), (6, None), (9999, 1)]
+    mislabelled = 10
+    known = [(n, int(n % 5 == 0 and n != mislabelled)) for n, _ in rows + copies]
+    known += [(5, 0), (None, 1), (6, None), (9999, 1)]
     return fit_toxicity(documents(spark, [*rows, *copies, rows[0], (1, None), (None, "")]), labels(spark, known))
 
 
