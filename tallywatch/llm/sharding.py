@@ -55,7 +55,7 @@ def assign_shards(
 
 def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) -> None:
     """Write each shard in slot order into a new folder, and beside them the box that each covers."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    sharded.sort("shard", "slot").write.partitionBy("shard").parquet(folder)
     boxes = [F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions]
     template = F.lit(None).cast(sharded.schema).alias("template")
     bounds = sharded.groupBy("shard").agg(F.struct(*boxes).alias("box"))

@@ -5,7 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import chain, count, groupby, islice
+from itertools import chain, count, groupby
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ MIN_REVISIT_BYTES = 100
 FILE_BYTES = 1 << 29
 MAX_RECORD_BYTES = 1 << 30
 TRAINING_RECORDS = 256
+TRAINING_BYTES = 1 << 24
 TRAINING_RECORD_BYTES = 1 << 14
 # The name that the WARC 1.1 standard gives to revisits of an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -107,7 +108,7 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int) -> I
         for repeat, page in enumerate(same_rows)
     )
     for number in count():
-        if not (leading := list(islice(records, TRAINING_RECORDS))):
+        if not (leading := _leading(records)):
             return
         with files.writing(folder, name := files.part_name(number, SUFFIX)) as stream:
             compressor = start_archive(stream, [record[:TRAINING_RECORD_BYTES] for record in leading])
@@ -118,6 +119,15 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int) -> I
         yield [name], [written]
 
 
+def _leading(records: Iterator[bytes]) -> list[bytes]:
+    """The first records of a file, on which its dictionary is trained."""
+    leading, size = [], 0
+    while len(leading) < TRAINING_RECORDS and size < TRAINING_BYTES and (record := next(records, None)):
+        leading.append(record)
+        size += len(record)
+    return leading
+
+
 def _page_record(page: dict, repeat: int, date: str) -> bytes:
     def record_id(page_id: int | None, repeat: int) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((date, page['digest'], page_id, repeat))).urn}>"

@@ -12,7 +12,7 @@ ODD_TEXTS = [
     None,
     "",
     " ",
-    "\n\t \r\n",
+    "\n\t \r\n\v\f",
     "a",
     "...!?",
     "\x00nul\x00 bytes",

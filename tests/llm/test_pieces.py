@@ -75,14 +75,16 @@ def test_counts_ids_and_decoded_texts_equal_the_library(spark, model_file, libra
     expected = [(n, len((text or "").encode()), library.encode(text or "")) for n, text in hard_rows()]
     counts = counting.token_counts(frame, model_file, chunk_chars).drop("prefix_tokens")
     assert_rows(counts, [(n, n_bytes, len(ids)) for n, n_bytes, ids in expected])
-    encoded = encode_documents(frame, model_file, chunk_chars).select("doc_id", "ids", decoded(spark, "ids", model_file))
-    assert_rows(encoded, [(n, ids, library.decode(ids)) for n, _, ids in expected])
+    encoded = encode_documents(frame, model_file, chunk_chars)
+    with_text = encoded.select("doc_id", "ids", decoded(spark, "ids", model_file))
+    assert_rows(with_text, [(n, ids, library.decode(ids)) for n, _, ids in expected])
 
 
 def test_chunks_of_a_unigram_text_without_seams_join_into_a_best_path(spark, tmp_path):
     draw = random.Random(8)
     pieces = {"▁", "a", "b", *("".join(draw.choices("ab", k=draw.randint(2, 6))) for _ in range(40))}
-    (file := tmp_path / "unigram.model").write_bytes(unigram_model({p: -draw.randint(8, 99) / 8 for p in sorted(pieces)}))
+    file = tmp_path / "unigram.model"
+    file.write_bytes(unigram_model({p: -draw.randint(8, 99) / 8 for p in sorted(pieces)}))
     library = SentencePieceProcessor(model_file=str(file))
     rows = [(n, "".join(draw.choices("ab" if n % 2 else "aaabbb é", k=400))) for n in range(12)]
 

@@ -49,7 +49,8 @@ def test_odd_rows_and_a_mass_of_identical_ones_are_spread_evenly(spark):
 
 def test_weighted_shards_are_within_one_row_of_the_mean(spark):
     frame = spark.range(500).selectExpr("id", "nullif(id % 50, 1) AS size")
-    sizes = [sum(row.size or 1 for row in rows) for rows in by_shard(assign_shards(frame, ["size"], 4, "size")).values()]
+    shards = by_shard(assign_shards(frame, ["size"], 4, "size"))
+    sizes = [sum(row.size or 1 for row in rows) for rows in shards.values()]
     assert len(sizes) == 4 and all(abs(size - sum(sizes) / 4) < 50 for size in sizes)
 
 
