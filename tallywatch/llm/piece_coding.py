@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding, with giant documents encoded by many tasks at once."""
 
+import zlib
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -23,12 +24,13 @@ _lattice = lru_cache(maxsize=1)(Lattice)
 
 
 def encode_documents(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, ``text_crc32`` and the ``ids`` of a BPE or unigram model.
+    """Per document: ``doc_id``, ``n_tokens``, the ``ids`` of a BPE or unigram model, and ``round_trips``.
 
     A document longer than ``chunk_chars`` is cut at arbitrary characters. Each chunk yields a transfer
     matrix between boundary states, a scan over only those matrices picks the states of the best path,
     and then each chunk is traced back on its own. The size of chunks does not change the ids, except
-    among equally good unigram paths. Null and empty texts have no ids.
+    among equally good unigram paths. Null and empty texts have no ids. A text round-trips if its ids
+    decode to one with the same checksum.
     """
     spark, definition = documents.sparkSession, Path(model_file).read_bytes()
     short, chunks = split_documents(documents, definition, chunk_chars)
@@ -41,10 +43,16 @@ def encode_documents(documents: DataFrame, model_file: str, chunk_chars: int = C
     traced = chunks.join(states, ["key", "index"], "left").withColumn(
         "ids", backtrace("data", "start", "stop", "states.entry", "states.exit")["ids"]
     )
-    long = gather(traced, F.col("ids"), "document", "copies")
-    long = each_copy(long.select("document.*", F.flatten("values").alias("ids"), "copies"))
-    encode = text_function(spark, _encode_texts, "ids array<int>", definition)
-    return long.union(short.select("document.*", encode("data")["ids"]))
+    checksum = text_function(spark, _decoded_checksums, "crc32 long", definition)
+    long = gather(traced, F.col("ids"), "document", "copies").withColumn("ids", F.flatten("values"))
+    long = each_copy(long.select("document", "ids", checksum("ids")["crc32"].alias("crc32"), "copies"))
+    encode = text_function(spark, _encode_texts, "ids array<int>, crc32 long", definition)
+    return long.union(short.withColumn("encoded", encode("data")).select("document", "encoded.*")).select(
+        "document.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (F.col("crc32") == F.col("document.text_crc32")).alias("round_trips"),
+    )
 
 
 def decoded(spark: SparkSession, ids: Column | str, model_file: str) -> Column:
@@ -56,8 +64,14 @@ def decoded(spark: SparkSession, ids: Column | str, model_file: str) -> Column:
 
 
 def _encode_texts(texts: pa.Array, definition: bytes) -> Columns:
+    """Decodes in the same call: a second Python step in a task would double its worker processes."""
     lattice = _lattice(definition)
-    return [lists(*lattice.encode([lattice.model.normalize(data) for data in texts.to_pylist()]))]
+    ids = lists(*lattice.encode([lattice.model.normalize(data) for data in texts.to_pylist()]))
+    return [ids, *_decoded_checksums(ids, definition)]
+
+
+def _decoded_checksums(ids: pa.Array, definition: bytes) -> Columns:
+    return [[zlib.crc32(text.encode()) for text in _decode(ids, definition)[0]]]
 
 
 def _transfer_matrices(batch: pa.RecordBatch, definition: bytes) -> Columns:

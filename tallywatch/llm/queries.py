@@ -9,7 +9,7 @@ from tallywatch.llm.decontamination import contamination
 from tallywatch.llm.embedding_duplicates import embedding_classes
 from tallywatch.llm.frames import utf8
 from tallywatch.llm.near_duplicates import near_duplicate_classes
-from tallywatch.llm.piece_coding import decoded, encode_documents
+from tallywatch.llm.piece_coding import encode_documents
 from tallywatch.llm.repeats import find_repeats
 from tallywatch.llm.sharding import assign_shards
 from tallywatch.llm.token_counts import token_counts
@@ -98,11 +98,7 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, source: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives a text with its checksum."""
-    model_file = tokenizer_file(PIECE_MODEL)
-    round_trips = F.crc32(decoded(spark, "ids", model_file)) == F.col("text_crc32")
-    return encode_documents(table(spark, source, "documents"), model_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", round_trips.alias("round_trips")
-    )
+    return encode_documents(table(spark, source, "documents"), tokenizer_file(PIECE_MODEL))
 
 
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
