@@ -39,9 +39,8 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ``ids`` and their number."""
-    encoded = encode_documents(docs, tokenizer_file(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each document's SentencePiece ``ids``, and whether they decode to its text again."""
+    return encode_documents(docs, tokenizer_file(PIECE_MODEL))
 
 
 STAGES = [
@@ -49,7 +48,7 @@ STAGES = [
     ("minhash_near_dedup", without_near_duplicates),
     ("suffix_array_dedup", without_repeated_passages),
     ("benchmark_decontamination", without_benchmark_leaks),
-    ("sentencepiece_encoding", as_token_ids),
+    ("sentencepiece_coding", as_token_ids),
 ]
 
 
