@@ -13,6 +13,7 @@ from tallywatch.llm.pieces import load_model
 from tallywatch.llm.tasks import Columns, map_texts
 
 CHUNK_CHARS = 1 << 14
+DOCUMENT = "struct<doc_id long, n_bytes long, text_crc32 long>"
 
 Item = TypeVar("Item")
 
@@ -28,10 +29,7 @@ def split_documents(documents: DataFrame, definition: bytes, chunk_chars: int) -
     document = F.struct("doc_id", size.cast("long").alias("n_bytes"), F.crc32("data").alias("text_crc32"))
     texts = texts_of(documents).withColumn("document", document)
     long = texts.where(size > chunk_chars).select(row_key(F.col("data")).alias("key"), "document", "data")
-    schema = (
-        "key binary, document struct<doc_id long, n_bytes long, text_crc32 long>, "
-        "index int, data binary, start int, stop int"
-    )
+    schema = f"key binary, document {DOCUMENT}, index int, data binary, start int, stop int"
     chunks = (
         map_texts(long, _cut, schema, definition, chunk_chars)
         .groupBy("key", "index")

@@ -19,6 +19,8 @@ from tallywatch.llm.chunks import prefix_scan
 from tallywatch.llm.pieces import code_points, load_model
 from tallywatch.llm.word_cache import WordCache
 
+CACHED_WORDS = 400_000
+
 Span = tuple[int, int]
 
 
@@ -40,7 +42,7 @@ class Lattice:
 
     def __init__(self, definition: bytes) -> None:
         self.model = load_model(definition)
-        self._words = WordCache(lambda words: map(self._word_ids, words))
+        self._words = WordCache(lambda words: map(self._word_ids, words), CACHED_WORDS)
         self._may_follow = lru_cache(maxsize=1 << 18)(self._is_allowed)
         # A long run of one character has no seam and is costly, but all its chunks are alike.
         self.transfer_matrix = lru_cache(maxsize=16)(self._transfer_matrix)

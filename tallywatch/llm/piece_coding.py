@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding, with giant documents encoded by many tasks at once."""
 
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.arrays import bounds_of, lists
-from tallywatch.llm.chunks import CHUNK_CHARS, each_copy, gather, split_documents
+from tallywatch.llm.chunks import CHUNK_CHARS, DOCUMENT, each_copy, gather, split_documents
 from tallywatch.llm.lattice import Lattice, best_states
 from tallywatch.llm.pieces import BYTE, CONTROL, SPACE, UNKNOWN, load_model
 from tallywatch.llm.tasks import Columns, map_texts, text_function
@@ -39,15 +40,13 @@ def encode_documents(documents: DataFrame, model_file: str, chunk_chars: int = C
     states = gather(matrices, F.col("matrix")).select(
         "key", F.posexplode(scan("values")["states"]).alias("index", "states")
     )
-    backtrace = text_function(spark, _backtrace, "ids array<int>", definition)
-    traced = chunks.join(states, ["key", "index"], "left").withColumn(
-        "ids", backtrace("data", "start", "stop", "states.entry", "states.exit")["ids"]
-    )
+    schema = f"key binary, index int, document {DOCUMENT}, copies long, ids array<int>"
+    traced = map_texts(chunks.join(states, ["key", "index"], "left"), _backtrace, schema, definition)
     checksum = text_function(spark, _decoded_checksums, "crc32 long", definition)
     long = gather(traced, F.col("ids"), "document", "copies").withColumn("ids", F.flatten("values"))
     long = each_copy(long.select("document", "ids", checksum("ids")["crc32"].alias("crc32"), "copies"))
-    encode = text_function(spark, _encode_texts, "ids array<int>, crc32 long", definition)
-    return long.union(short.withColumn("encoded", encode("data")).select("document", "encoded.*")).select(
+    short = map_texts(short, _encode_texts, f"document {DOCUMENT}, ids array<int>, crc32 long", definition)
+    return long.union(short).select(
         "document.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
@@ -63,11 +62,11 @@ def decoded(spark: SparkSession, ids: Column | str, model_file: str) -> Column:
     return text_function(spark, _decode, "text string", Path(model_file).read_bytes())(ids)["text"]
 
 
-def _encode_texts(texts: pa.Array, definition: bytes) -> Columns:
+def _encode_texts(batch: pa.RecordBatch, definition: bytes) -> Columns:
     """Decodes in the same call: a second Python step in a task would double its worker processes."""
     lattice = _lattice(definition)
-    ids = lists(*lattice.encode([lattice.model.normalize(data) for data in texts.to_pylist()]))
-    return [ids, *_decoded_checksums(ids, definition)]
+    ids = lists(*lattice.encode([lattice.model.normalize(data) for data in batch["data"].to_pylist()]))
+    return [batch["document"], ids, *_decoded_checksums(ids, definition)]
 
 
 def _decoded_checksums(ids: pa.Array, definition: bytes) -> Columns:
@@ -75,8 +74,7 @@ def _decoded_checksums(ids: pa.Array, definition: bytes) -> Columns:
 
 
 def _transfer_matrices(batch: pa.RecordBatch, definition: bytes) -> Columns:
-    lattice, chunks = _lattice(definition), zip(*(batch[name].to_pylist() for name in ("data", "start", "stop")))
-    matrices = [lattice.transfer_matrix(data.decode(), start, stop).tolist() for data, start, stop in chunks]
+    matrices = [_lattice(definition).transfer_matrix(*chunk).tolist() for chunk in _chunk_texts(batch)]
     return batch["key"], batch["index"], matrices
 
 
@@ -84,12 +82,16 @@ def _scan_matrices(documents: pa.Array) -> Columns:
     return [[list(pairwise(best_states([np.array(matrix) for matrix in row.as_py()]))) for row in documents]]
 
 
-def _backtrace(
-    chunks: pa.Array, starts: pa.Array, stops: pa.Array, entries: pa.Array, exits: pa.Array, definition: bytes
-) -> Columns:
-    lattice, rows = _lattice(definition), zip(*(c.to_pylist() for c in (chunks, starts, stops, entries, exits)))
-    ids = [lattice.backtrace(data.decode(), *rest) for data, *rest in rows]
-    return [lists(np.concatenate(ids), bounds_of([len(part) for part in ids]))]
+def _backtrace(batch: pa.RecordBatch, definition: bytes) -> Columns:
+    chunks = zip(_chunk_texts(batch), batch["states"].to_pylist())
+    ids = [_lattice(definition).backtrace(*chunk, states["entry"], states["exit"]) for chunk, states in chunks]
+    carried = batch.select(["key", "index", "document", "copies"]).columns
+    return [*carried, lists(np.concatenate(ids), bounds_of([len(part) for part in ids]))]
+
+
+def _chunk_texts(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int]]:
+    texts, starts, stops = (batch[name].to_pylist() for name in ("data", "start", "stop"))
+    return zip(map(bytes.decode, texts), starts, stops)
 
 
 def _decode(ids: pa.Array, definition: bytes) -> Columns:

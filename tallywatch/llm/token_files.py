@@ -39,6 +39,7 @@ MANIFEST = "manifest"
 FILE_IDS = 1 << 24
 DECODED_IDS = 1 << 19
 WORDS_PER_CALL = 512
+CACHED_WORDS = 1_000_000
 
 
 def write_token_files(
@@ -86,7 +87,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, CACHED_WORDS)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = (text.decode(errors="replace") for text in texts.to_pylist())

@@ -7,15 +7,14 @@ import pyarrow as pa
 
 from tallywatch.llm.arrays import flat_bytes
 
-CAPACITY = 1_000_000
 LONGEST_KEPT_BYTES = 128
 
 
 class WordCache:
     """A bounded memo of ``encode``, which gives each of some words its ids as 32-bit numbers in bytes."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], capacity: int) -> None:
+        self._encode, self._capacity = encode, capacity
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +33,6 @@ class WordCache:
 
     def _make_room(self, needed: int) -> None:
         """When full, forget the newest words: frequent ones tend to have come early."""
-        if len(self._known) + needed > CAPACITY:
-            for _ in range(len(self._known) - CAPACITY * 3 // 4):
+        if len(self._known) + needed > self._capacity:
+            for _ in range(len(self._known) - self._capacity * 3 // 4):
                 self._known.popitem()
