@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, bucket_start, hour_minute, time_literal
-from tallywatch.functions.frames import stack
+from tallywatch.functions.frames import as_literal, stack
 from tallywatch.functions.measures import (
     action_counts,
     has_user,
@@ -25,7 +25,6 @@ from tallywatch.functions.periods import Period
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
 from tallywatch.operators.segments import roll_up
-from tallywatch.sources.scratch import materialize
 
 FEED_METRICS = ("users_feed", "views", "likes", "ctr")
 METRICS = (*FEED_METRICS, "messages")
@@ -121,7 +120,7 @@ def numbered(metrics: DataFrame) -> DataFrame:
 
     Days are numbered apart and then shifted by a running count that needs just one row per day.
     """
-    dated = materialize(metrics.withColumn("date", F.to_date("ts")))
+    dated = as_literal(metrics.withColumn("date", F.to_date("ts")))
     size, by_date = F.col("count"), Window.orderBy("date")
     shifts = dated.groupBy("date").count().select(
         "date",
