@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,12 +16,12 @@ from tallywatch.llm.arrays import bounds_of, lists
 from tallywatch.llm.chunks import CHUNK_CHARS, DOCUMENT, each_copy, gather, split_documents
 from tallywatch.llm.lattice import Lattice, best_states
 from tallywatch.llm.pieces import BYTE, CONTROL, SPACE, UNKNOWN, load_model
-from tallywatch.llm.tasks import Columns, map_texts, text_function
+from tallywatch.llm.tasks import Columns, map_texts, resident, text_function
 
 # What SentencePiece prints for control pieces and for the unknown piece.
 SPECIAL_SURFACES = {CONTROL: "", UNKNOWN: " ⁇ "}
 
-_lattice = lru_cache(maxsize=1)(Lattice)
+_lattice = partial(resident, __name__, Lattice)
 
 
 def encode_documents(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:

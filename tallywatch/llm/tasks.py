@@ -1,11 +1,13 @@
 """Running array code on Spark partitions, in portions that bound the memory of a task."""
 
+import gc
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,24 @@ SLICE_BYTES = 1 << 21
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
+Model = TypeVar("Model")
 
 _equipped_contexts: weakref.WeakSet = weakref.WeakSet()
+_residents: dict[str, tuple[object, object]] = {}
+
+
+def resident(module: str, build: Callable[..., Model], definition: object) -> Model:
+    """``build(definition)``, which a worker keeps, caches and all, until it runs a task of another module."""
+    if module not in _residents or _residents[module][0] != definition:
+        _residents[module] = definition, build(definition)
+    return _residents[module][1]
 
 
 def map_partitions(
     rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str, *arguments: object
 ) -> DataFrame:
     """The columns that ``function(batches, *arguments)`` yields for each partition."""
-    return _mapped(rows, lambda batches: function(batches, *arguments), schema, function.__name__)
+    return _mapped(rows, lambda batches: function(batches, *arguments), schema, function)
 
 
 def map_texts(rows: DataFrame, function: Callable[..., Columns], schema: str, *arguments: object) -> DataFrame:
@@ -41,7 +52,7 @@ def map_texts(rows: DataFrame, function: Callable[..., Columns], schema: str, *a
     def on_slices(batches: Batches) -> Iterator[Columns]:
         return (function(part, *arguments) for part in sliced(batches))
 
-    return _mapped(rows, on_slices, schema, function.__name__)
+    return _mapped(rows, on_slices, schema, function)
 
 
 def map_groups(
@@ -61,7 +72,7 @@ def map_groups(
                 found = []
         yield tuple(zip(*found))
 
-    return _mapped(spread(rows, *keys).sortWithinPartitions(*keys), on_groups, schema, function.__name__)
+    return _mapped(spread(rows, *keys).sortWithinPartitions(*keys), on_groups, schema, function)
 
 
 def text_function(
@@ -76,6 +87,7 @@ def text_function(
     types = to_arrow_schema(fields)
 
     def apply(*columns: pa.Array) -> pa.Array:
+        _make_room_for(function)
         parts = ([column[first:last] for column in columns] for first, last in _spans(columns[0]))
         return pa.concat_batches([_batch(function(*part, *arguments), types) for part in parts]).to_struct_array()
 
@@ -117,18 +129,26 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
-def _mapped(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str, name: str) -> DataFrame:
+def _mapped(rows: DataFrame, run: Callable[[Batches], Iterable[Columns]], schema: str, task: Callable) -> DataFrame:
     _equip_executors(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     types = to_arrow_schema(fields)
 
     def apply(batches: Batches) -> Batches:
-        return (_batch(columns, types) for columns in function(batches) if columns)
+        _make_room_for(task)
+        return (_batch(columns, types) for columns in run(batches) if columns)
 
-    apply.__name__ = name
+    apply.__name__ = task.__name__
     return rows.mapInArrow(apply, fields)
 
 
+def _make_room_for(task: Callable) -> None:
+    if _residents and task.__module__ not in _residents:
+        _residents.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, types: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

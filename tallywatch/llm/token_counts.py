@@ -5,7 +5,7 @@ character and carries the number of tokens that become final. Each chunk of a do
 from entry state to exit state and count; those maps compose, so chunks need not wait for each other.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.chunks import CHUNK_CHARS, each_copy, gather, prefix_scan, split_documents
 from tallywatch.llm.pieces import load_model
-from tallywatch.llm.tasks import Columns, text_function
+from tallywatch.llm.tasks import Columns, resident, text_function
 
 MAX_TRANSITIONS = 1_000_000
 
@@ -145,7 +145,7 @@ class Transducer:
         return sum(1 << end for end in accumulate(map(len, self.model.merged(text)), initial=0))
 
 
-_transducer = lru_cache(maxsize=1)(Transducer)
+_transducer = partial(resident, __name__, Transducer)
 
 
 def _count_texts(texts: pa.Array, definition: bytes) -> Columns:

@@ -8,7 +8,7 @@ their places in the stream; a folder without it is unfinished.
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import partial
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tallywatch.llm import files, simple8b
 from tallywatch.llm.arrays import binaries, bounds_of, lists, portions
 from tallywatch.llm.frames import running_totals, steps, texts_of
-from tallywatch.llm.tasks import Batches, Columns, map_partitions, sliced
+from tallywatch.llm.tasks import Batches, Columns, map_partitions, resident, sliced
 from tallywatch.llm.word_cache import WordCache
 
 MAGIC = b"S8B1"
@@ -108,7 +108,7 @@ class _Encoder:
             yield from (ids[start:end] for start, end in pairwise(bounds.tolist()))
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = partial(resident, __name__, _Encoder)
 
 
 def _write_files(
