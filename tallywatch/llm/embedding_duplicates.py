@@ -12,14 +12,15 @@ from math import inf, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.frames import stack
 from tallywatch.llm.arrays import GOLDEN, expand, mix
 from tallywatch.llm.frames import steps
-from tallywatch.llm.linking import TILE, block_among, in_tiles, least_connected, linked_labels, tile_sides, with_class
+from tallywatch.llm.linking import TILE, in_tiles, least_connected, linked_labels, tile_sides, with_class
 from tallywatch.llm.tasks import Batches, Columns, map_groups, map_partitions
+from tallywatch.llm.tight_cells import cliques_of, in_blocks, zone
 from tallywatch.sources.scratch import Store, counted, materialize
 
 LEVELS_PER_PASS = 6
@@ -55,17 +56,16 @@ def embedding_classes(embeddings: DataFrame, forest: Forest = Forest()) -> DataF
     label is null, or its vector is null, empty, zero, or holds nulls or non-finite numbers. Repeated
     rows link with each other. Null ids name no component unless it has no other.
     """
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = embeddings.select("vec_id", "label", "embedding")
     with steps(rows.sparkSession) as store:
         points = store(
             rows.where("label IS NOT NULL")
             .groupBy("label", "embedding")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-            .withColumns({"norm": F.sqrt(squares), "node": F.monotonically_increasing_id()})
+            .withColumns({"norm": F.sqrt(_dot("embedding", "embedding")), "node": F.monotonically_increasing_id()})
             .where((F.col("norm") > 0) & (F.col("norm") < inf))
         )
-        found = store(_compared(_leaves(points, forest, store), points, forest))
+        found = _links(points, forest, store)
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         classes = with_class(points, linked_labels(found.where("node != other"), store), store)
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -81,24 +81,41 @@ def embedding_classes(embeddings: DataFrame, forest: Forest = Forest()) -> DataF
         )
 
 
-def _leaves(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
-    """Each ``node`` in each leaf ``cell`` that it reaches, with the leaf's ``size``."""
+def _dot(left: str, right: str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)
+
+
+def _links(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
+    """Rows that connect a ``node`` with an ``other``, and whose ``n_links`` add up to the node's."""
+    small, tight = _leaves(points, forest, store)
+    cliques = cliques_of(tight, store)
+    whole = small.withColumns({"block": F.lit(0), "n_partners": F.lit(1)})
+    leaves = stack([whole, in_blocks(tight, cliques, forest.leaf_size, store)])
+    points = points.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    return stack([store(_compared(leaves, points, forest)), cliques.withColumnRenamed("clique", "other")])
+
+
+def _leaves(points: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` in each small ``cell`` that it reaches, and with its ``zone`` in each tight one."""
     root = F.xxhash64(F.lit(forest.seed), "label", F.size("embedding"))
-    members, n_trees, leaves = points.select("node", root.alias("cell")), forest.n_trees, []
+    cosine = F.try_divide(_dot("embedding", "centre"), F.col("norm") * F.col("centre_norm"))
+    members, n_trees, small, tight = points.select("node", root.alias("cell")), forest.n_trees, [], []
     while True:
         sizes = store(members.groupBy("cell").agg(F.count("*").alias("size")))
+        small.append(members.join(sizes.where(F.col("size") <= forest.leaf_size), "cell", "left_semi"))
         crowded = members.join(sizes.where(F.col("size") > forest.leaf_size), "cell", "left_semi")
-        crowded = crowded.join(points.select("node", "embedding", "norm"), "node")
-        splits, n_splits = counted(store, _splits(crowded, forest))
-        leaves.append(members.join(store(sizes.join(splits, "cell", "left_anti")), "cell"))
-        if not n_splits:
-            return stack(leaves)
-        routed = map_partitions(crowded.join(splits, "cell"), _route, "node long, cell long", n_trees, forest)
-        members, n_trees = store(routed), 1
+        crowded = crowded.join(points.select("node", "embedding", "norm", "copies"), "node")
+        centres, n_wide = counted(store, _centres(crowded, forest), F.col("is_wide"))
+        tight.append(crowded.join(centres.where("NOT is_wide"), "cell").withColumn("cosine", cosine))
+        if not n_wide:
+            zones = zone(F.col("cosine"), forest.threshold).alias("zone")
+            return stack(small), store(stack(tight).select("node", "copies", "cell", "size", zones))
+        wide = crowded.join(centres.where("is_wide"), "cell")
+        members, n_trees = store(map_partitions(wide, _route, "node long, cell long", n_trees, forest)), 1
 
 
-def _splits(crowded: DataFrame, forest: Forest) -> DataFrame:
-    """The ``centre`` of each cell, and how many ``levels`` to split it.
+def _centres(crowded: DataFrame, forest: Forest) -> DataFrame:
+    """The ``centre`` of each cell and, if it ``is_wide``, how many ``levels`` to split it.
 
     A cell that is no wider than a link stays whole: any plane would part linked vectors.
     """
@@ -110,26 +127,25 @@ def _splits(crowded: DataFrame, forest: Forest) -> DataFrame:
         .groupBy("cell", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"),
-            (1 - F.sum(F.col("mean") ** 2)).alias("variance"),
+            F.sqrt(F.sum(F.col("mean") ** 2)).alias("centre_norm"),
         )
     )
     levels = F.least(F.ceil(F.log2(F.col("size") / forest.leaf_size)) + 1, F.lit(LEVELS_PER_PASS))
-    is_wide = F.col("variance") > max(forest.link_distance**2, 1e-9)
-    return cells.where(is_wide).select("cell", "centre", levels.alias("levels"))
+    is_wide = 1 - F.col("centre_norm") ** 2 > max(forest.link_distance**2, 1e-9)
+    return cells.withColumns({"is_wide": is_wide, "levels": levels})
 
 
 def _compared(leaves: DataFrame, points: DataFrame, forest: Forest) -> DataFrame:
-    """Compare within leaves; one that stayed too large is cut into tiles."""
-    leaf = F.struct(F.col("cell").alias("bucket"), F.ceil(F.col("size") / forest.leaf_size).alias("n_blocks"))
+    """Compare the vectors of different cliques within leaves, two blocks at a time."""
+    leaf = F.struct(F.col("cell").alias("bucket"), "block", "n_partners")
     placed = (
         leaves.groupBy("node")
         .agg(F.collect_list(leaf).alias("leaves"))
         .join(points, "node")
-        .select("node", "embedding", "norm", "copies", "leaves", F.inline("leaves"))
+        .select("node", "embedding", "norm", "copies", "clique", "leaves", F.inline("leaves"))
         .withColumn("earlier", F.filter("leaves.bucket", lambda other: other < F.col("bucket")))
-        .withColumn("block", block_among(F.col("n_blocks")))
     )
-    tiles = in_tiles(placed, F.col("n_blocks")).drop("leaves", "n_blocks")
+    tiles = in_tiles(placed, F.col("n_partners")).drop("leaves", "n_partners")
     return map_groups(tiles, TILE, _compare, "node long, other long, n_links long", forest.threshold)
 
 
@@ -166,7 +182,8 @@ def _descend(batch: pa.RecordBatch, n_trees: int, margin: float) -> Iterator[Col
 def _compare(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple]:
     """Per linked node: the root of its component within the tile, and its number of links there."""
     left, right, is_link = tile_sides(tile)
-    vectors, norms = _matrix(tile["embedding"]), tile["norm"].to_numpy()
+    vectors, norms, cliques = _matrix(tile["embedding"]), tile["norm"].to_numpy(), tile["clique"].to_numpy()
+    is_link &= cliques[left, None] != cliques[right]
     is_link &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
     in_left, in_right = is_link.any(axis=1), is_link.any(axis=0)
     left, right = left[in_left], right[in_right]

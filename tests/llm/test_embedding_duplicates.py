@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.llm import queries
+from tallywatch.llm import embedding_duplicates, queries
 from tallywatch.llm.embedding_duplicates import Forest, embedding_classes
+from tallywatch.llm.tasks import map_groups
 from tests.comparison import assert_rows
 from tests.llm.corpus import least_linked_ids, sample_rows
 
@@ -52,6 +53,27 @@ def test_deep_trees_find_pairs_just_above_the_threshold_and_none_below(spark, co
     assert least <= recall <= most
 
 
+def test_a_tight_cell_with_core_rim_and_far_vectors_matches_brute_force(spark):
+    angles = np.r_[np.linspace(-0.18, 0.18, 200), np.linspace(-0.9, 0.9, 70)]
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors + vectors[::9])]
+    assert_rows(embedding_classes(embeddings(spark, rows), Forest(leaf_size=16)), brute_force(rows))
+
+
+def test_a_large_group_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    compared = []
+
+    def recording(tiles, *arguments):
+        compared.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_groups", recording)
+    jittered = F.array(*[1 + F.rand(axis) / 20 for axis in range(16)]).alias("embedding")
+    group = spark.range(100_000).select(F.col("id").alias("vec_id"), jittered, F.lit(0).alias("label"))
+    assert_rows(embedding_classes(group).groupBy("n_links", "component_id").count(), [(99_999, 0, 100_000)])
+    assert compared == [0]
+
+
 def test_no_vectors(spark):
     assert embedding_classes(embeddings(spark, [])).isEmpty()
 
