@@ -23,6 +23,7 @@ from tallywatch.sources.folders import Folders
 from tallywatch.sources.scratch import new_folder
 
 SLICE_BYTES = 1 << 21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
@@ -83,6 +84,7 @@ def text_function(
     It is called on slices that are small by the first column, which holds binary texts or lists.
     """
     _equip_executors(spark)
+    _bound_batches(spark)
     fields = StructType.fromDDL(schema)
     types = to_arrow_schema(fields)
 
@@ -131,6 +133,7 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _mapped(rows: DataFrame, run: Callable[[Batches], Iterable[Columns]], schema: str, task: Callable) -> DataFrame:
     _equip_executors(rows.sparkSession)
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     types = to_arrow_schema(fields)
 
@@ -157,6 +160,15 @@ def _batch(columns: Columns, types: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=types)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send about a slice at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, where nothing can spill.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
+
 def _equip_executors(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed there."""
     if spark.sparkContext in _equipped_contexts:
