@@ -4,11 +4,14 @@ Every node of a tree splits its vectors by a random plane, and those close to th
 sides. The trees grow side by side in a few passes: each measures the centre of every cell that is
 still too large and splits it several levels deep around that centre. Vectors are then compared
 exactly within leaves, and a pair counts only in the first leaf that it shares.
+
+Every cell owes a recall: the chance of finding a pair in it that lies exactly at the threshold. It grows
+as many trees as its spread and size call for, and hands on to their cells what each must find in turn.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import inf, sqrt
+from math import inf, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,9 @@ from tallywatch.sources.scratch import Store, counted, materialize
 
 LEVELS_PER_PASS = 6
 ROUTED_COMPONENTS = 1 << 16
+MATCHED_LEAVES = 1 << 12
+ANGLE_STEPS = 16
+MARGIN_BISECTIONS = 12
 
 
 @dataclass(frozen=True)
@@ -32,8 +38,9 @@ class Forest:
     """What counts as near, and the shape of the trees.
 
     Vectors within ``spill`` times the link distance of a plane go both ways. With these values a
-    split parts 6% of well-spread pairs at exactly the threshold, so that even trees twenty levels
-    deep find 99% of them. Closer pairs are parted far less often.
+    split parts 6% of well-spread pairs at exactly the threshold, but 13% where the mean cosine is 0.8.
+    So ``n_trees`` and ``spill`` are least values, raised until such a pair is found with a chance of
+    ``recall``, which must be below 1. Closer pairs are parted far less often.
     """
 
     threshold: float = 0.93
@@ -41,6 +48,7 @@ class Forest:
     leaf_size: int = 512
     spill: float = 0.27
     seed: int = 0
+    recall: float = 0.99
 
     @property
     def link_distance(self) -> float:
@@ -99,7 +107,8 @@ def _leaves(points: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame,
     """Each ``node`` in each small ``cell`` that it reaches, and with its ``zone`` in each tight one."""
     root = F.xxhash64(F.lit(forest.seed), "label", F.size("embedding"))
     cosine = F.try_divide(_dot("embedding", "centre"), F.col("norm") * F.col("centre_norm"))
-    members, n_trees, small, tight = points.select("node", root.alias("cell")), forest.n_trees, [], []
+    members = points.select("node", root.alias("cell"), F.lit(forest.recall).alias("recall"))
+    least_trees, small, tight = forest.n_trees, [], []
     while True:
         sizes = store(members.groupBy("cell").agg(F.count("*").alias("size")))
         small.append(members.join(sizes.where(F.col("size") <= forest.leaf_size), "cell", "left_semi"))
@@ -109,9 +118,10 @@ def _leaves(points: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame,
         tight.append(crowded.join(centres.where("NOT is_wide"), "cell").withColumn("cosine", cosine))
         if not n_wide:
             zones = zone(F.col("cosine"), forest.threshold).alias("zone")
-            return stack(small), store(stack(tight).select("node", "copies", "cell", "size", zones))
+            return stack(small).drop("recall"), store(stack(tight).select("node", "copies", "cell", "size", zones))
         wide = crowded.join(centres.where("is_wide"), "cell")
-        members, n_trees = store(map_partitions(wide, _route, "node long, cell long", n_trees, forest)), 1
+        routed = map_partitions(wide, _route, "node long, cell long, recall double", least_trees, forest)
+        members, least_trees = store(routed), 1
 
 
 def _centres(crowded: DataFrame, forest: Forest) -> DataFrame:
@@ -153,29 +163,74 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _route(batches: Batches, n_trees: int, forest: Forest) -> Iterator[Columns]:
+def _parting(distances: np.ndarray, margins: np.ndarray | float, forest: Forest) -> np.ndarray:
+    """The chance that a plane parts the widest linked pair of vectors at these distances from the centre.
+
+    The plane has to pass between the two, with a normal long enough to lift both out of the margin.
+    """
+    half_angles = np.arcsin(np.clip(forest.link_distance / 2 / distances, 1e-9, 1))
+    angles = np.outer(half_angles, (np.arange(ANGLE_STEPS) + 0.5) / ANGLE_STEPS)
+    least_normals = (margins / distances)[:, None] / np.sin(angles)
+    return 2 / pi * half_angles * np.exp(-(least_normals**2) / 2).mean(axis=1)
+
+
+def _margins(distances: np.ndarray, parting: np.ndarray, forest: Forest) -> np.ndarray:
+    """Each vector's margin, widened near the centre, where planes would part more pairs than ``parting``."""
+    distances = np.maximum(distances, 1e-9)
+    low, high = np.zeros(len(distances)), np.full(len(distances), 4 * forest.link_distance)
+    for _ in range(MARGIN_BISECTIONS):
+        middle = (low + high) / 2
+        suffices = _parting(distances, middle, forest) <= parting
+        low, high = np.where(suffices, low, middle), np.where(suffices, middle, high)
+    return np.maximum(high, forest.spill * forest.link_distance)
+
+
+def _planned(batch: pa.RecordBatch, least_trees: int, forest: Forest) -> pa.RecordBatch:
+    """Add each cell's ``parting`` per split, its ``n_trees``, and the recall ``owed`` by their cells.
+
+    The depth that remains is a generous guess. A wrong one costs work and no links: a cell that turns
+    out larger or narrower than planned owes the same, and grows further trees of its own.
+    """
+    spread, margin = np.sqrt(1 - batch["centre_norm"].to_numpy() ** 2), forest.spill * forest.link_distance
+    parting = np.maximum(_parting(spread, margin, forest), 1e-9)
+    # The logistic curve stands in for the normal distribution of heights above a plane.
+    log_shrinkage = np.log1p(np.exp(-1.7 * margin / spread))
+    depth = np.log(batch["size"].to_numpy() / forest.leaf_size) / log_shrinkage * (1 + 1 / LEVELS_PER_PASS) + 2
+    log_missed = np.log1p(-batch["recall"].to_numpy())
+    n_trees = np.maximum(np.ceil(log_missed / np.log1p(-((1 - parting) ** depth))), least_trees).astype(np.int64)
+    owed = -np.expm1(log_missed / n_trees) / (1 - parting) ** batch["levels"].to_numpy()
+    for name, values in {"parting": parting, "n_trees": n_trees, "owed": owed}.items():
+        batch = batch.append_column(name, pa.array(values))
+    return batch
+
+
+def _route(batches: Batches, least_trees: int, forest: Forest) -> Iterator[Columns]:
     for batch in batches:
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths):
-            alike, step = batch.filter(lengths == length), max(ROUTED_COMPONENTS // length, 1)
+            alike = _planned(batch.filter(lengths == length), least_trees, forest)
+            growth = max(alike["n_trees"].to_numpy().max() / forest.n_trees, 1)
+            step = max(int(ROUTED_COMPONENTS / length / growth), 1)
             for first in range(0, len(alike), step):
-                yield from _descend(alike.slice(first, step), n_trees, forest.spill * forest.link_distance)
+                yield from _descend(alike.slice(first, step), forest)
 
 
-def _descend(batch: pa.RecordBatch, n_trees: int, margin: float) -> Iterator[Columns]:
+def _descend(batch: pa.RecordBatch, forest: Forest) -> Iterator[Columns]:
     """Send vectors down from their cells. A cell's id seeds its plane, so no tree has to be stored."""
     offsets = _matrix(batch["embedding"]) / batch["norm"].to_numpy()[:, None] - _matrix(batch["centre"])
+    margins = _margins(np.linalg.norm(offsets, axis=1), batch["parting"].to_numpy(), forest)
+    nodes, owed = batch["node"].to_numpy(), batch["owed"].to_numpy()
     axes = np.arange(1, offsets.shape[1] + 1, dtype=np.uint64) * GOLDEN
-    rows, trees = expand(np.full(len(batch), n_trees))
+    rows, trees = expand(batch["n_trees"].to_numpy())
     cells = mix(batch["cell"].to_numpy()[rows].view(np.uint64) + trees.view(np.uint64))
     for level in range(1, LEVELS_PER_PASS + 1):
         distinct, places = np.unique(cells, return_inverse=True)
         directions = mix(distinct[:, None] + axes).view(np.int64) * (sqrt(3) / 2**63)
         heights = np.einsum("ij,ij->i", offsets[rows], directions[places])
-        below, above = heights < margin, heights >= -margin
+        below, above = heights < margins[rows], heights >= -margins[rows]
         rows, cells = np.r_[rows[below], rows[above]], mix(np.r_[cells[below] + 1, cells[above] + 2])
         arrived = batch["levels"].to_numpy()[rows] == level
-        yield batch["node"].to_numpy()[rows[arrived]], cells[arrived].view(np.int64)
+        yield nodes[rows[arrived]], cells[arrived].view(np.int64), owed[rows[arrived]]
         rows, cells = rows[~arrived], cells[~arrived]
 
 
@@ -197,9 +252,16 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple]:
 
 
 def _met_earlier(earlier: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each pair of rows, whether their lists of leaves overlap."""
-    leaves = earlier.take(np.r_[left, right])
-    distinct, columns = np.unique(leaves.flatten().to_numpy(), return_inverse=True)
-    is_member = np.zeros((len(leaves), len(distinct)), np.float32)
-    is_member[leaves.value_parent_indices().to_numpy(), columns] = 1
-    return is_member[: len(left)] @ is_member[len(left) :].T > 0
+    """For each pair of different rows, whether their lists of leaves overlap, a few leaves at a time."""
+    rows, places = np.unique(np.r_[left, right], return_inverse=True)
+    leaves = earlier.take(rows)
+    _, columns, counts = np.unique(leaves.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = counts[columns] > 1
+    owners, columns = leaves.value_parent_indices().to_numpy()[is_shared], np.cumsum(counts > 1)[columns[is_shared]] - 1
+    met, n_shared = np.zeros((len(left), len(right)), bool), np.count_nonzero(counts > 1)
+    for first in range(0, n_shared, MATCHED_LEAVES):
+        chosen = (columns >= first) & (columns < first + MATCHED_LEAVES)
+        is_member = np.zeros((len(rows), min(MATCHED_LEAVES, n_shared - first)), np.float32)
+        is_member[owners[chosen], columns[chosen] - first] = 1
+        met |= is_member[places[: len(left)]] @ is_member[places[len(left) :]].T > 0
+    return met

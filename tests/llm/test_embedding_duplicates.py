@@ -30,6 +30,14 @@ def brute_force(rows):
     return [(n, count, least, n == least) for n, count, least in zip(ids, degrees, least_linked_ids(ids, links))]
 
 
+def pairs_in_a_cone(n_pairs, mean_cosine, cosine=0.9301):
+    """Unit vectors around the first axis; row ``n`` has this ``cosine`` with row ``n_pairs + n``."""
+    planes = np.linalg.qr(np.random.default_rng(3).normal(size=(n_pairs, 63, 2))).Q
+    across = (cosine - mean_cosine) / (1 - mean_cosine)
+    offsets = np.concatenate([planes @ [1, 0], planes @ [across, np.sqrt(1 - across**2)]])
+    return np.column_stack([np.full(2 * n_pairs, np.sqrt(mean_cosine)), np.sqrt(1 - mean_cosine) * offsets])
+
+
 def test_clusters_copies_and_odd_vectors_match_brute_force(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(40, 16))
@@ -53,6 +61,18 @@ def test_deep_trees_find_pairs_just_above_the_threshold_and_none_below(spark, co
     assert least <= recall <= most
 
 
+@pytest.mark.parametrize("mean_cosine, n_scattered", [(0.8, 0), (0.88, 200)])
+def test_deep_trees_find_the_links_of_vectors_that_share_a_direction(spark, mean_cosine, n_scattered):
+    vectors = np.r_[pairs_in_a_cone(600, mean_cosine), np.random.default_rng(4).normal(size=(n_scattered, 64))]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.93).sum(axis=1) - 1
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    classes = embedding_classes(embeddings(spark, rows), Forest(n_trees=3, leaf_size=40))
+    found = np.array([row.n_links for row in sorted(classes.collect())])
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() >= 0.99
+
+
 def test_a_tight_cell_with_core_rim_and_far_vectors_matches_brute_force(spark):
     angles = np.r_[np.linspace(-0.18, 0.18, 200), np.linspace(-0.9, 0.9, 70)]
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
