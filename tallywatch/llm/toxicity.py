@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.arrays import changes, expand, lists, mix
-from tallywatch.llm.darts import bag_signatures
+from tallywatch.llm.arrays import changes, expand
 from tallywatch.llm.frames import steps, texts_of, utf8
+from tallywatch.llm.near_duplicates import drop_near_duplicates
 from tallywatch.llm.segments import STEM_BYTES, Lexicon
 from tallywatch.llm.tasks import Columns, map_texts, text_function
 from tallywatch.llm.words import BYTE_MASKS, Words
@@ -34,8 +34,6 @@ MIN_LOG_ODDS = 1.0
 PRIOR_SHARE = 0.01
 MAX_EXPECTED = 0.01
 EVIDENCE_BINS_PER_UNIT = 50
-# Bands of a small signature: texts with a similarity of 0.7 share one 99 times in 100.
-COPY_BANDS, COPY_BAND_SIZE, COPY_SHINGLE_WORDS = 12, 3, 5
 
 COUNTS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 
@@ -66,9 +64,9 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from the texts of at most ``max_labelled`` ids of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Null ids and labels are ignored, and an id with both labels is toxic. Copies and near copies count
-    once. The calibration sees each text under a lexicon learned without it. Without toxic examples
-    the model finds nothing toxic.
+    Null ids and labels are ignored, and an id with both labels is toxic. Texts linked by a verified
+    similarity of 0.8 or more count once, as that with the least id. The calibration sees each text under
+    a lexicon learned without it. Without toxic examples the model finds nothing toxic.
     """
     with steps(documents.sparkSession) as store:
         examples = _examples(documents, labels, max_labelled, store)
@@ -107,13 +105,9 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labelled: int, store:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    draw = F.struct(F.xxhash64("data").alias("hash"), "toxic", F.monotonically_increasing_id().alias("serial"))
-    examples = store(texts_of(documents).join(F.broadcast(sample), "doc_id").select("data", draw.alias("draw")))
-    bands = text_function(documents.sparkSession, _copy_bands, "bands array<long>")("data")["bands"]
-    leaders = examples.select("draw", F.explode(bands).alias("band")).groupBy("band").agg(F.min("draw").alias("draw"))
-    unrivalled = store(leaders.groupBy("draw").count().where(F.col("count") == COPY_BANDS).limit(max_labelled))
-    distinct = examples.join(F.broadcast(unrivalled), "draw", "left_semi")
-    return distinct.select("data", "draw.toxic", F.pmod("draw.hash", F.lit(FOLDS)).alias("fold"))
+    labelled = store(texts_of(documents).join(F.broadcast(sample), "doc_id").withColumnRenamed("data", "text"))
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold")
+    return store(drop_near_duplicates(labelled).select(F.col("text").alias("data"), "toxic", fold))
 
 
 def _lexicons(examples: DataFrame, store: Store) -> list[Lexicon]:
@@ -196,12 +190,6 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _copy_bands(texts: pa.Array) -> Columns:
-    coordinates = bag_signatures(*Words(texts).shingles(COPY_SHINGLE_WORDS), COPY_BANDS * COPY_BAND_SIZE)
-    bands = coordinates.reshape(-1, COPY_BANDS, COPY_BAND_SIZE).sum(axis=2) + np.arange(COPY_BANDS, dtype=np.uint64)
-    return [lists(mix(bands).view(np.int64).ravel(), np.arange(len(texts) + 1) * COPY_BANDS)]
-
-
 def _count_words(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["data"])
     distinct, firsts, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)

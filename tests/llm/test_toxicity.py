@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallywatch.llm import queries
+from tallywatch.llm.frames import steps
 from tallywatch.llm.segments import maximal_segments
-from tallywatch.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tallywatch.llm.toxicity import _examples, drop_toxic, fit_toxicity, score_toxicity
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 
@@ -64,6 +65,17 @@ def test_the_filter_drops_toxic_texts_and_keeps_odd_ones_and_words_of_copies(spa
     assert_rows(drop_toxic(documents(spark, clean + toxic), model), documents(spark, clean).collect())
 
 
+def test_texts_that_only_share_a_passage_are_all_learned_from_and_near_copies_once(spark):
+    sharing = [(n, f"{prose(800, 80)} {prose(n, 40)}") for n in range(40)]
+    copies = [(100 + n, f"{insulting(7, 200)} {n // 2}") for n in range(10)]
+    known = labels(spark, [(n, n % 2) for n, _ in sharing] + [(n, 1) for n, _ in copies])
+    with steps(spark) as store:
+        examples = _examples(documents(spark, sharing + copies), known, 50, store).collect()
+    assert len(examples) == 41
+    expected = {(text, n % 2) for n, text in sharing} | {(copies[0][1], 1)}
+    assert {(row.data.decode(), row.toxic) for row in examples} == expected
+
+
 @pytest.mark.parametrize("known", [[], [(0, 0), (1, 0)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, known):
     frame = documents(spark, odd_rows(insulting(1, 20)))
