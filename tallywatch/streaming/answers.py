@@ -1,71 +1,59 @@
 """Messenger health: how many of each quarter hour's messages go unanswered."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tallywatch.functions.clock import BUCKET, HOUR, MICROSECOND, duration, from_instant
+from tallywatch.functions.clock import BUCKET, HOUR, MICROSECOND, from_instant
 from tallywatch.functions.measures import between_two_users, has_user, ratio, total
 from tallywatch.operators.activity import both_sides
 from tallywatch.operators.skew import SALT, copied_per_salt, frequent_values, salted
-from tallywatch.sources.schemas import BIGINT, DATE, DOUBLE, MESSAGES, TIME, schema_of
+from tallywatch.sources.schemas import BIGINT, DOUBLE, MESSAGES, TIME, schema_of
 from tallywatch.sources.scratch import cached
-from tallywatch.sources.tables import DayTable
-from tallywatch.streaming.lateness import EVENT_TIME, WatermarkedJob
+from tallywatch.streaming.lateness import EVENT_TIME
+from tallywatch.streaming.sliding import SlidingJob
 
 PATIENCE = HOUR
 CONVERSATION = ("start", "user_id", "other_id")
 BUSY_SHARE = 0.005
-SCHEMA = schema_of(
-    ts=TIME, messages=BIGINT, unanswered=BIGINT, unanswered_share=DOUBLE, date=DATE, batch=BIGINT
-)
 
 
-class UnansweredMessages(WatermarkedJob):
+class UnansweredMessages(SlidingJob):
     """Publish each bucket's share of messages without an answer within an hour.
 
     Joining the stream to itself would pair every message of a busy conversation with every answer.
     Instead a window spans a bucket and the hour after it. For a message at offset ``t`` only two
     answers matter: the last one in the window's first hour, which must come after ``t``, and the
-    first one beyond that hour, which must come by ``t`` plus an hour. State keeps just those two.
+    first one beyond that hour, which must come by ``t`` plus an hour. It is set against just those two.
     """
 
     inputs = (MESSAGES,)
+    name = "unanswered_messages"
+    schema = schema_of(ts=TIME, messages=BIGINT, unanswered=BIGINT, unanswered_share=DOUBLE)
+    time_column = "ts"
 
-    def writers(self) -> Mapping[str, DataStreamWriter]:
-        messages = self.watermarked(self.landing.stream(MESSAGES).where(between_two_users()))
-        window = F.window(EVENT_TIME, duration(BUCKET + PATIENCE), duration(BUCKET))
-        offset, sent = F.col("offset"), F.col("is_sent")
-        is_early = offset < PATIENCE // MICROSECOND
-        closed_windows = (
-            both_sides(messages, EVENT_TIME)
-            .select("*", window)
-            .withColumn("offset", F.unix_micros(EVENT_TIME) - F.unix_micros("window.start"))
-            .where(~sent | (offset < BUCKET // MICROSECOND))
-            .groupBy("window", "user_id", "other_id", F.when(sent, offset).alias("sent_at"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.max(F.when(~sent & is_early, offset)).alias("last_early"),
-                F.min(F.when(~sent & ~is_early, offset)).alias("first_late"),
-            )
-            .withColumn("start", F.col("window.start"))
-            .drop("window")
-        )
-        return {"unanswered_messages": closed_windows.writeStream.foreachBatch(self._publish)}
+    def closed_rows(self) -> DataFrame:
+        messages = self.landing.stream(MESSAGES).where(between_two_users())
+        return self.held_until_closed(messages, BUCKET + PATIENCE, "user_id", "receiver_id", EVENT_TIME)
 
-    def result(self) -> DataFrame:
-        return self._table().read().drop("date", "batch")
+    def publish(self, closed: DataFrame, batch_id: int) -> None:
+        with cached(_messages_and_answers(closed.where(has_user()))) as reduced:
+            self.store(_unanswered_per_bucket(reduced), batch_id)
 
-    def _table(self) -> DayTable:
-        return DayTable(self.spark, f"{self.target}/unanswered_messages", SCHEMA, "date", ["batch"])
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.where(has_user())) as closed:
-            buckets = _unanswered_per_bucket(closed)
-            placed = buckets.withColumns({"date": F.to_date("ts"), "batch": F.lit(batch_id)})
-            self._table().upsert_days(placed)
+def _messages_and_answers(closed: DataFrame) -> DataFrame:
+    """Per conversation, the first bucket's messages by ``sent_at``, and one row without it for the answers."""
+    offset, sent = F.col("offset"), F.col("is_sent")
+    is_early = offset < PATIENCE // MICROSECOND
+    return (
+        both_sides(closed, "start", (F.unix_micros(EVENT_TIME) - F.unix_micros("start")).alias("offset"))
+        .where(~sent | (offset < BUCKET // MICROSECOND))
+        .groupBy(*CONVERSATION, F.when(sent, offset).alias("sent_at"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.max(F.when(~sent & is_early, offset)).alias("last_early"),
+            F.min(F.when(~sent & ~is_early, offset)).alias("first_late"),
+        )
+    )
 
 
 def _unanswered_per_bucket(closed: DataFrame) -> DataFrame:
