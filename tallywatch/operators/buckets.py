@@ -112,7 +112,8 @@ def as_series(counts: DataFrame, keys: Sequence[str] = (), metrics: Sequence[str
 def segment_series(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """The four feed metrics as one series per segment, over the buckets that hold its rows."""
     activity = feed_activity(logged_in_actions(feed), dimensions, bucket_start("time").alias("ts"))
-    return as_series(roll_up(activity, "ts", segments_of(dimensions), "users_feed"), SEGMENT, FEED_METRICS)
+    counts = roll_up(activity, "ts", segments_of(dimensions), "users_feed", feed.count() * len(dimensions))
+    return as_series(counts, SEGMENT, FEED_METRICS)
 
 
 def numbered(metrics: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Feed KPIs sliced by user attributes."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -7,19 +8,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import week_start
+from tallywatch.functions.frames import parallelism
 from tallywatch.functions.measures import action_counts, is_like, is_view, ratio, total, totals
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
 from tallywatch.sources.schemas import FEED_MEASURES
 
+CELLS_PER_TASK = 4_000_000
 
-def roll_up(activity: DataFrame, period: str, cells: Column, users: str) -> DataFrame:
+
+def roll_up(activity: DataFrame, period: str, cells: Column, users: str, most_cells: int) -> DataFrame:
     """Views, likes and exact distinct ``users`` per period and cell, from per-user feed activity.
 
     ``cells`` is the array of structs that a row counts towards. Rows are first grouped by user, so
     the fan-out to cells and the distinct count happen in place and are never shuffled.
+
+    Spark sizes tasks by what is shuffled, and so cannot see that fan-out. ``most_cells`` bounds the
+    cells of all rows together and sets the number of tasks: more events make more tasks, not larger ones.
     """
-    fanned = activity.repartition("user_id", period).select(
+    tasks = max(parallelism(activity.sparkSession), math.ceil(most_cells / CELLS_PER_TASK))
+    fanned = activity.repartition(tasks, "user_id", period).select(
         "user_id", *FEED_MEASURES, period, F.inline(cells)
     )
     keys = [name for name in fanned.columns if name not in {"user_id", *FEED_MEASURES}]
@@ -30,7 +38,7 @@ def roll_up(activity: DataFrame, period: str, cells: Column, users: str) -> Data
 def week_over_week(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Weekly KPIs per segment, and their ratios to the calendar week before."""
     activity = feed_activity(feed, dimensions, week_start("time").alias("week_start"))
-    weekly = roll_up(activity, "week_start", segments_of(dimensions), "active_users")
+    weekly = roll_up(activity, "week_start", segments_of(dimensions), "active_users", feed.count() * len(dimensions))
     week_before = Window.partitionBy(*SEGMENT).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     compared = {"users_ratio": "active_users", "views_ratio": "views", "ctr_ratio": "ctr"}
     return weekly.withColumn("ctr", ratio("likes", "views")).withColumns(
@@ -49,9 +57,10 @@ def kpi_cube(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFra
         values = [F.when(F.lit(on), F.col(name)).alias(name) for name, on in zip(dimensions, included)]
         return F.struct(*flags, *values)
 
-    cells = F.array(*map(cell, product((False, True), repeat=len(dimensions))))
+    cells = [cell(included) for included in product((False, True), repeat=len(dimensions))]
     activity = feed_activity(feed, dimensions, F.to_date("time").alias("date"))
-    return roll_up(activity, "date", cells, "dau").withColumn("ctr", ratio("likes", "views"))
+    daily = roll_up(activity, "date", F.array(*cells), "dau", feed.count() * len(cells))
+    return daily.withColumn("ctr", ratio("likes", "views"))
 
 
 def ctr_change_parts(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
