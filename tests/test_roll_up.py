@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, time_literal
 from tallywatch.operators.alerts import segment_breaches
+from tallywatch.operators.segments import kpi_cube
 from tests.builders import at
 from tests.comparison import assert_rows
 
@@ -50,3 +51,10 @@ def test_segment_alerts_take_tasks_by_the_size_of_the_feed(spark, most_tasks, vi
         [(value, SURGE, 1000.0, 10.0) for value in ("iOS", "Android", "1", "20")],
     )
     assert most_tasks() == tasks
+
+
+@pytest.mark.parametrize(("views", "tasks"), [(3_000_000, 6), (6_000_000, 12)])
+def test_the_cube_takes_tasks_by_its_eight_cells_per_row(spark, most_tasks, views, tasks):
+    cube = kpi_cube(surging_feed(spark, views)).select("os", "dau", "views")
+    assert_rows(cube, [(None, 1000, views), ("iOS", 1000, views // 2), ("Android", 1000, views // 2)] * 4)
+    assert most_tasks() == tasks
