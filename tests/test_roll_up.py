@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, time_literal
-from tallywatch.operators.alerts import segment_breaches
+from tallywatch.operators.alerts import rule_breaches, segment_breaches
 from tallywatch.operators.segments import kpi_cube
-from tests.builders import at
+from tallywatch.sources.schemas import ALERT_RULES
+from tests.builders import at, frame
 from tests.comparison import assert_rows
 
 START = at("2024-01-09 10:00")
@@ -58,3 +59,10 @@ def test_the_cube_takes_tasks_by_its_eight_cells_per_row(spark, most_tasks, view
     cube = kpi_cube(surging_feed(spark, views)).select("os", "dau", "views")
     assert_rows(cube, [(None, 1000, views), ("iOS", 1000, views // 2), ("Android", 1000, views // 2)] * 4)
     assert most_tasks() == tasks
+
+
+def test_rules_take_tasks_by_the_size_of_the_feed(spark, most_tasks):
+    rules = frame(spark, ALERT_RULES.schema, [(1, "users_feed", "age", "20", None, None, None)])
+    alerts = rule_breaches(surging_feed(spark, 8_000_000), rules)
+    assert_rows(alerts.select("rule_id", "ts", "value", "up"), [(1, SURGE, 1000.0, 10.0)])
+    assert most_tasks() == 6
