@@ -15,9 +15,10 @@ from tallywatch.functions.frames import stack
 from tallywatch.functions.measures import action_counts, has_user, totals
 from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_buckets, feed_users, with_ctr
 from tallywatch.operators.engagement import SESSION_GAP
-from tallywatch.sources.schemas import ACTIONS, FEED, MESSAGES
+from tallywatch.sources.schemas import ACTIONS, BIGINT, FEED, MESSAGES, TIME, schema_of
 from tallywatch.sources.tables import DayTable
 from tallywatch.streaming.lateness import EVENT_TIME, WatermarkedJob
+from tallywatch.streaming.sliding import SlidingJob
 
 
 def closed_bucket_counts(feed: DataFrame, messages: DataFrame, width: timedelta = BUCKET) -> DataFrame:
@@ -112,7 +113,7 @@ class FeedSessions(AppendJob):
 
 
 @dataclass(kw_only=True)
-class SenderBursts(AppendJob):
+class SenderBursts(SlidingJob):
     """Flag senders who write to at least ``receivers`` different people ``within`` a sliding window."""
 
     receivers: int = 10
@@ -120,15 +121,20 @@ class SenderBursts(AppendJob):
 
     inputs = (MESSAGES,)
     name = "sender_bursts"
+    schema = schema_of(user_id=BIGINT, window_start=TIME, receivers=BIGINT, messages=BIGINT)
     time_column = "window_start"
 
-    def finished_rows(self) -> DataFrame:
-        return (
-            self.watermarked(self.landing.stream(MESSAGES).where(has_user()))
-            .groupBy(F.window(EVENT_TIME, duration(self.within), duration(BUCKET)), "user_id", "receiver_id")
+    def closed_rows(self) -> DataFrame:
+        messages = self.landing.stream(MESSAGES).where(has_user())
+        return self.held_until_closed(messages, self.within, "user_id", "receiver_id")
+
+    def publish(self, closed: DataFrame, batch_id: int) -> None:
+        bursts = (
+            closed.where(has_user())
+            .groupBy("start", "user_id", "receiver_id")
             .agg(F.count("*").alias("messages"))
-            .groupBy("window", "user_id")
+            .groupBy("start", "user_id")
             .agg(F.count("receiver_id").alias("receivers"), F.sum("messages").alias("messages"))
             .where(F.col("receivers") >= self.receivers)
-            .select("user_id", from_instant("window.start").alias("window_start"), "receivers", "messages")
         )
+        self.store(bursts.withColumn("window_start", from_instant("start")), batch_id)

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallywatch.sources.schemas import MESSAGES
+from tallywatch.sources.tables import DayTable
 from tallywatch.streaming.answers import UnansweredMessages
 from tallywatch.streaming.landing import Landing
+from tallywatch.streaming.windows import SenderBursts
 from tests.builders import MINUTE, at, frame, message
 from tests.comparison import assert_rows
 
@@ -43,3 +46,30 @@ def test_a_file_is_dealt_out_before_its_rows_are_copied_to_their_windows(landing
     query.awaitTermination()
     query.explain()
     assert re.search("Expand.*Exchange", capsys.readouterr().out, re.DOTALL)
+
+
+def test_a_mailing_is_kept_in_packs_and_its_receivers_count_once_across_them(spark, landing, target):
+    job = SenderBursts(landing, target)
+    job.run()
+    assert state_entries(job, "sender_bursts") == 3 * 4
+
+    landing.deliver(MESSAGES, frame(spark, MESSAGES.schema, [*MAILING[::2], message(0, None, TEN)]))
+    landing.heartbeat(TEN + 240 * MINUTE)
+    job.run()
+    assert_rows(job.result(), [(0, TEN - 15 * n * MINUTE, 10_000, 15_001) for n in range(4)])
+
+
+def test_a_batch_that_fails_after_storing_its_bursts_doubles_none(landing, target, monkeypatch):
+    upsert = DayTable.upsert_days
+
+    def upsert_then_fail(*arguments):
+        upsert(*arguments)
+        raise InterruptedError
+
+    landing.heartbeat(TEN + 240 * MINUTE)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DayTable, "upsert_days", upsert_then_fail)
+        SenderBursts(landing, target).run()
+    job = SenderBursts(landing, target)
+    job.run()
+    assert_rows(job.result(), [(0, TEN - 15 * n * MINUTE, 10_000, 10_000) for n in range(4)])
