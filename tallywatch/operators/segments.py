@@ -13,6 +13,7 @@ from tallywatch.functions.measures import action_counts, is_like, is_view, ratio
 from tallywatch.functions.segments import DIMENSIONS, SEGMENT, segments_of
 from tallywatch.operators.activity import feed_activity
 from tallywatch.sources.schemas import FEED_MEASURES
+from tallywatch.sources.scratch import widened
 
 CELLS_PER_TASK = 4_000_000
 
@@ -25,6 +26,7 @@ def roll_up(activity: DataFrame, period: str, cells: Column, users: str, most_ce
 
     Spark sizes tasks by what is shuffled, and so cannot see that fan-out. ``most_cells`` bounds the
     cells of all rows together and sets the number of tasks: more events make more tasks, not larger ones.
+    That also holds for the aggregate that yields ``activity``, however few partitions the session has.
     """
     tasks = max(parallelism(activity.sparkSession), math.ceil(most_cells / CELLS_PER_TASK))
     fanned = activity.repartition(tasks, "user_id", period).select(
@@ -32,7 +34,7 @@ def roll_up(activity: DataFrame, period: str, cells: Column, users: str, most_ce
     )
     keys = [name for name in fanned.columns if name not in {"user_id", *FEED_MEASURES}]
     per_user = fanned.groupBy("user_id", *keys).agg(*totals(FEED_MEASURES))
-    return per_user.groupBy(*keys).agg(F.count("user_id").alias(users), *totals(FEED_MEASURES))
+    return widened(per_user.groupBy(*keys).agg(F.count("user_id").alias(users), *totals(FEED_MEASURES)), tasks)
 
 
 def week_over_week(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

@@ -10,17 +10,21 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.functions.frames import SHUFFLE_PARTITIONS
 from tallywatch.sources.folders import Folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 Store = Callable[[DataFrame], DataFrame]
 
 _enclosing_store: ContextVar[Store | None] = ContextVar("enclosing_store", default=None)
+_ONE_WIDENING_AT_A_TIME = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +55,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows) if store else _stored(rows, new_folder(rows.sparkSession, "step"))
 
 
+def widened(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows``, with shuffles that start from at least ``partitions``; adaptive execution merges small ones.
+
+    An aggregate takes that number from the session as it runs. If the session has too few, ``rows``
+    are materialized at once under a raised setting, which is then put back.
+    """
+    conf = rows.sparkSession.conf
+    with _ONE_WIDENING_AT_A_TIME:
+        own = conf.get(INITIAL_PARTITIONS_SETTING, None)
+        if partitions <= int(own or conf.get(SHUFFLE_PARTITIONS)):
+            return rows
+        conf.set(INITIAL_PARTITIONS_SETTING, partitions)
+        try:
+            return materialize(rows)
+        finally:
+            if own is None:
+                conf.unset(INITIAL_PARTITIONS_SETTING)
+            else:
+                conf.set(INITIAL_PARTITIONS_SETTING, own)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared one that lasts for the length of a block."""

@@ -3,12 +3,14 @@
 import uuid
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, time_literal
 from tallywatch.operators.alerts import rule_breaches, segment_breaches
 from tallywatch.operators.segments import kpi_cube
 from tallywatch.sources.schemas import ALERT_RULES
+from tallywatch.sources.scratch import INITIAL_PARTITIONS_SETTING, widened
 from tests.builders import at, frame
 from tests.comparison import assert_rows
 
@@ -44,6 +46,30 @@ def most_tasks(spark):
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture
+def unmerged(spark):
+    """A session in which adaptive execution finds even a test's shuffle partitions too large to merge."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return session
+
+
+@pytest.fixture
+def stage_tasks(spark):
+    """A function that tells the tasks of each stage that the test has run, in order."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker = context.statusTracker()
+
+    def counts():
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return [info.numTasks for info in map(tracker.getStageInfo, sorted(stages)) if info and info.numCompletedTasks]
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield counts
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize(("views", "tasks"), [(16_000, 4), (8_000_000, 6)])
 def test_segment_alerts_take_tasks_by_the_size_of_the_feed(spark, most_tasks, views, tasks):
     alerts = segment_breaches(surging_feed(spark, views)).where("metric = 'users_feed'")
@@ -66,3 +92,22 @@ def test_rules_take_tasks_by_the_size_of_the_feed(spark, most_tasks):
     alerts = rule_breaches(surging_feed(spark, 8_000_000), rules)
     assert_rows(alerts.select("rule_id", "ts", "value", "up"), [(1, SURGE, 1000.0, 10.0)])
     assert most_tasks() == 6
+
+
+def test_the_cube_sums_per_user_in_more_tasks_than_the_session_has_partitions(unmerged, stage_tasks):
+    cube = kpi_cube(surging_feed(unmerged, 3_000_000)).select("os", "dau", "views")
+    assert_rows(cube, [(None, 1000, 3_000_000), ("iOS", 1000, 1_500_000), ("Android", 1000, 1_500_000)] * 4)
+    _, _, scan, per_user, fan_out, *_ = stage_tasks()
+    assert (scan, per_user, fan_out) == (4, 6, 6)
+
+
+@pytest.mark.parametrize("own", [None, "5"])
+def test_widening_puts_the_setting_back_even_after_a_failure(unmerged, own):
+    if own:
+        unmerged.conf.set(INITIAL_PARTITIONS_SETTING, own)
+    counts = unmerged.range(2).groupBy("id").count()
+    assert widened(counts, int(own or 4)) is counts
+    assert_rows(widened(counts, 9), [(0, 1), (1, 1)])
+    with pytest.raises(PySparkException):
+        widened(counts.where(F.assert_true(F.col("count") > 1).isNull()), 9)
+    assert unmerged.conf.get(INITIAL_PARTITIONS_SETTING, None) == own
