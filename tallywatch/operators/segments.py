@@ -22,7 +22,8 @@ def roll_up(activity: DataFrame, period: str, cells: Column, users: str, most_ce
     """Views, likes and exact distinct ``users`` per period and cell, from per-user feed activity.
 
     ``cells`` is the array of structs that a row counts towards. Rows are first grouped by user, so
-    the fan-out to cells and the distinct count happen in place and are never shuffled.
+    the fan-out to cells and the distinct count happen in place and are never shuffled. One sort finds a
+    user's first row in each cell; an aggregate would hold every user and cell twice, in two hash tables.
 
     Spark sizes tasks by what is shuffled, and so cannot see that fan-out. ``most_cells`` bounds the
     cells of all rows together and sets the number of tasks: more events make more tasks, not larger ones.
@@ -33,8 +34,9 @@ def roll_up(activity: DataFrame, period: str, cells: Column, users: str, most_ce
         "user_id", *FEED_MEASURES, period, F.inline(cells)
     )
     keys = [name for name in fanned.columns if name not in {"user_id", *FEED_MEASURES}]
-    per_user = fanned.groupBy("user_id", *keys).agg(*totals(FEED_MEASURES))
-    return widened(per_user.groupBy(*keys).agg(F.count("user_id").alias(users), *totals(FEED_MEASURES)), tasks)
+    is_first = F.row_number().over(Window.partitionBy("user_id", *keys).orderBy(F.lit(0))) == 1
+    named_once = fanned.withColumn("user_id", F.when(is_first, F.col("user_id")))
+    return widened(named_once.groupBy(*keys).agg(F.count("user_id").alias(users), *totals(FEED_MEASURES)), tasks)
 
 
 def week_over_week(feed: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

@@ -20,6 +20,10 @@ from tallywatch.sources.folders import Folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Narrow rows take about ten times their shuffled size in a task that aggregates and sends them on.
+MERGED_SIZE = "16m"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -59,21 +63,24 @@ def widened(rows: DataFrame, partitions: int) -> DataFrame:
     """``rows``, with shuffles that start from at least ``partitions``; adaptive execution merges small ones.
 
     An aggregate takes that number from the session as it runs. If the session has too few, ``rows``
-    are materialized at once under a raised setting, which is then put back.
+    are materialized at once under changed settings, which are then put back. Partitions merge up to
+    ``MERGED_SIZE`` in that run, unless the session has chosen a size.
     """
     conf = rows.sparkSession.conf
     with _ONE_WIDENING_AT_A_TIME:
-        own = conf.get(INITIAL_PARTITIONS_SETTING, None)
-        if partitions <= int(own or conf.get(SHUFFLE_PARTITIONS)):
+        own = {key: conf.get(key, None) for key in (INITIAL_PARTITIONS_SETTING, MERGED_SIZE_SETTING)}
+        if partitions <= int(own[INITIAL_PARTITIONS_SETTING] or conf.get(SHUFFLE_PARTITIONS)):
             return rows
-        conf.set(INITIAL_PARTITIONS_SETTING, partitions)
         try:
+            conf.set(INITIAL_PARTITIONS_SETTING, partitions)
+            conf.set(MERGED_SIZE_SETTING, own[MERGED_SIZE_SETTING] or MERGED_SIZE)
             return materialize(rows)
         finally:
-            if own is None:
-                conf.unset(INITIAL_PARTITIONS_SETTING)
-            else:
-                conf.set(INITIAL_PARTITIONS_SETTING, own)
+            for key, value in own.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Distinct users per segment: a larger feed is counted in more tasks, not in larger ones."""
 
+import re
 import uuid
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.clock import BUCKET, time_literal
 from tallywatch.operators.alerts import rule_breaches, segment_breaches
+from tallywatch.operators.buckets import segment_series
 from tallywatch.operators.segments import kpi_cube
 from tallywatch.sources.schemas import ALERT_RULES
-from tallywatch.sources.scratch import INITIAL_PARTITIONS_SETTING, widened
+from tallywatch.sources.scratch import INITIAL_PARTITIONS_SETTING, MERGED_SIZE_SETTING, widened
 from tests.builders import at, frame
 from tests.comparison import assert_rows
 
@@ -111,3 +113,33 @@ def test_widening_puts_the_setting_back_even_after_a_failure(unmerged, own):
     with pytest.raises(PySparkException):
         widened(counts.where(F.assert_true(F.col("count") > 1).isNull()), 9)
     assert unmerged.conf.get(INITIAL_PARTITIONS_SETTING, None) == own
+
+
+def test_the_series_of_rules_count_users_once_without_a_hash_table_of_users_and_segments(spark, capsys):
+    logged_in = [(1, "view", "iOS"), (1, "like", "Android"), (2, "view", None), (2, "view", "unknown")]
+    feed = spark.createDataFrame([*logged_in, (None, "view", "Web")], "user_id long, action string, os string")
+    series = segment_series(feed.withColumns({"time": time_literal(START), "age": F.lit(20)}), ["os", "age"])
+    assert_rows(
+        series.groupBy("dimension_value").pivot("metric", ["users_feed", "views", "likes"]).sum("value"),
+        [
+            ("iOS", 1.0, 1.0, 0.0),
+            ("Android", 1.0, 0.0, 1.0),
+            ("unknown", 1.0, 2.0, 0.0),
+            ("Web", 0.0, 0.0, 0.0),
+            ("20", 2.0, 3.0, 1.0),
+        ],
+    )
+    series.explain()
+    tables = re.findall(r"HashAggregate\(keys=\[(.*?)]", capsys.readouterr().out)
+    assert tables and not [keys for keys in tables if "user_id" in keys and "dimension_value" in keys]
+
+
+@pytest.mark.parametrize(("own", "tasks"), [(None, 2), ("64m", 1)])
+def test_widening_merges_into_small_tasks_unless_the_session_chose_a_size(spark, own, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    if own:
+        session.conf.set(MERGED_SIZE_SETTING, own)
+    hashes = session.range(300_000).select(*[F.xxhash64("id", F.lit(n)) for n in range(9)])
+    assert widened(hashes.distinct().select(F.spark_partition_id()), 40).distinct().count() == tasks
+    assert session.conf.get(MERGED_SIZE_SETTING, None) == own
