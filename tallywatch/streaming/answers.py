stream_unanswered_messages: work out answers per hour, not per window

Symptom: A conversation's possible answers were aggregated, cached and joined anew for each of the five overlapping windows that they lie in.
Evidence: On 1,917,995 messages the query shuffled 473 MB and took 2017 CPU seconds a GB, with 57 MB in the largest task.
Fix: Count times from the hour in which a window starts, so that the windows of one hour share a single row of answers per conversation. State, publishing times and the salting of busy conversations are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1365 -> 1056 s, shuffle 5.44 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 3.33 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4408 -> 3258 s, shuffle 33.10 -> 27.58 GB, spill 0.00 -> 0.00 GB, read 31.46 -> 19.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1488 -> 1217 s, shuffle 5.90 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.70 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -13,7 +13,7 @@ from tallywatch.streaming.lateness import EVENT_TIME
 from tallywatch.streaming.sliding import SlidingJob
 
 PATIENCE = HOUR
-CONVERSATION = ("start", "user_id", "other_id")
+CONVERSATION = ("hour", "user_id", "other_id")
 BUSY_SHARE = 0.005
 
 
@@ -21,9 +21,9 @@ class UnansweredMessages(SlidingJob):
     """Publish each bucket's share of messages without an answer within an hour.
 
     Joining the stream to itself would pair every message of a busy conversation with every answer.
-    Instead a window spans a bucket and the hour after it. For a message at offset ``t`` only two
-    answers matter: the last one in the window's first hour, which must come after ``t``, and the
-    first one beyond that hour, which must come by ``t`` plus an hour. It is set against just those two.
+    Instead a window spans a bucket and the hour after it. For a message at ``t`` only two answers
+    matter: the last one in the same hour of the clock, which must come after ``t``, and the first
+    one beyond that hour, which must come by ``t`` plus an hour. It is set against just those two.
     """
 
     inputs = (MESSAGES,)
@@ -41,12 +41,18 @@ class UnansweredMessages(SlidingJob):
 
 
 def _messages_and_answers(closed: DataFrame) -> DataFrame:
-    """Per conversation, the first bucket's messages by ``sent_at``, and one row without it for the answers."""
+    """Per conversation, the first buckets' messages by ``sent_at``, and one row without it for the answers.
+
+    Windows that start in the same ``hour`` share that row. Times are microseconds, counted from that hour.
+    """
+    start, time = F.unix_micros("start"), F.unix_micros(EVENT_TIME)
+    hour = start - F.pmod(start, F.lit(PATIENCE // MICROSECOND))
+    in_first_bucket = time - start < BUCKET // MICROSECOND
     offset, sent = F.col("offset"), F.col("is_sent")
     is_early = offset < PATIENCE // MICROSECOND
     return (
-        both_sides(closed, "start", (F.unix_micros(EVENT_TIME) - F.unix_micros("start")).alias("offset"))
-        .where(~sent | (offset < BUCKET // MICROSECOND))
+        both_sides(closed, hour.alias("hour"), (time - hour).alias("offset"), in_first_bucket.alias("is_due"))
+        .where(~sent | F.col("is_due"))
         .groupBy(*CONVERSATION, F.when(sent, offset).alias("sent_at"))
         .agg(
             F.count("*").alias("messages"),
@@ -63,10 +69,11 @@ def _unanswered_per_bucket(closed: DataFrame) -> DataFrame:
     answers = keyed.where(sent_at.isNull()).drop("sent_at", "messages")
     busy = frequent_values(waiting, "conversation", BUSY_SHARE)
     is_answered = (F.col("last_early") > sent_at) | (F.col("first_late") <= sent_at + PATIENCE // MICROSECOND)
+    bucket = F.timestamp_micros(F.col("hour") + sent_at - sent_at % (BUCKET // MICROSECOND))
     return (
         salted(waiting, "conversation", busy)
         .join(copied_per_salt(answers, "conversation", busy), [*CONVERSATION, SALT], "left")
-        .groupBy(from_instant("start").alias("ts"))
+        .groupBy(from_instant(bucket).alias("ts"))
         .agg(
             total("messages").alias("messages"),
             (total("messages") - total("messages", is_answered)).alias("unanswered"),

@@ -1,17 +1,21 @@
 """Sliding windows keep their state and their tasks small, whoever writes to whom."""
 
+import random
 import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallywatch.functions.clock import MICROSECOND
+from tallywatch.plans import streams_sql
 from tallywatch.sources.schemas import MESSAGES
+from tallywatch.sources.scratch import cached
 from tallywatch.sources.tables import DayTable
 from tallywatch.streaming.answers import UnansweredMessages
 from tallywatch.streaming.landing import Landing
 from tallywatch.streaming.windows import SenderBursts
-from tests.builders import MINUTE, at, frame, message
-from tests.comparison import assert_rows
+from tests.builders import MINUTE, at, frame, message, write_source
+from tests.comparison import assert_matches_sql, assert_rows
 
 TEN = at("2024-01-09 10:00")
 MAILING = [message(0, other, TEN) for other in range(1, 10_001)]
@@ -48,6 +52,32 @@ def test_a_file_is_dealt_out_before_its_rows_are_copied_to_their_windows(landing
     assert re.search("Expand.*Exchange", capsys.readouterr().out, re.DOTALL)
 
 
+def test_windows_of_one_hour_share_their_answers(landing, target, monkeypatch):
+    answers = []
+
+    def spy(reduced):
+        answers.append(reduced.persist().where("sent_at IS NULL").count())
+        return cached(reduced)
+
+    monkeypatch.setattr("tallywatch.streaming.answers.cached", spy)
+    landing.heartbeat(TEN + 240 * MINUTE)
+    job = UnansweredMessages(landing, target)
+    job.run()
+    assert sum(answers) == 2 * len(MAILING)
+    assert_rows(job.result(), [(TEN, 10_000, 10_000, 1.0)])
+
+
+def test_odd_messages_at_the_edges_of_buckets_and_hours_are_answered_exactly(spark, tmp_path, target):
+    # Made-up messages with copies, null users, notes to self and late arrivals.
+    draw, users = random.Random(0), [None, *range(6)]
+    times = [TEN + 15 * n * MINUTE + off * MICROSECOND for n in range(24) for off in (-1, 0, 1)]
+    delays = [0 * MINUTE, MINUTE, 30 * MINUTE, 31 * MINUTE]
+    sent = [message(*draw.choices(users, k=2), draw.choice(times), draw.choice(delays)) for _ in range(400)]
+    source = write_source(tmp_path / "source", message_actions=[*sent, *sent[::5]])
+    result = UnansweredMessages(Landing(spark, str(tmp_path / "own")), target).replay(source, deliveries=4)
+    assert_matches_sql(result, streams_sql.STREAM_UNANSWERED_MESSAGES, source)
+
+
 def test_a_mailing_is_kept_in_packs_and_its_receivers_count_once_across_them(spark, landing, target):
     job = SenderBursts(landing, target)
     job.run()
