@@ -8,7 +8,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.functions.clock import BUCKET, HOUR, duration, from_instant
 from tallywatch.functions.frames import stack
@@ -17,9 +17,12 @@ from tallywatch.operators.buckets import ADDITIVE, bucket_increments, complete_b
 from tallywatch.operators.engagement import SESSION_GAP
 from tallywatch.sources.schemas import ACTIONS, BIGINT, FEED, MESSAGES, TIME, schema_of
 from tallywatch.sources.tables import DayTable
+from tallywatch.streaming.job import Settings
 from tallywatch.streaming.lateness import EVENT_TIME, WatermarkedJob
 from tallywatch.streaming.sliding import SlidingJob
 
+CLOSE_STORES_SETTING = "spark.sql.streaming.stateStore.unloadOnCommit"
+
 
 def closed_bucket_counts(feed: DataFrame, messages: DataFrame, width: timedelta = BUCKET) -> DataFrame:
     """From two watermarked streams, the counts of each finished bucket that has rows of both.
@@ -81,6 +84,11 @@ class ClosedBuckets(AppendJob):
         side_table = self._file_sink(untimely, "untimely_events", "arrival_date")
         return {**super().writers(), "untimely_events": side_table}
 
+    def start(self, every: timedelta | None = None, overrides: Settings | None = None) -> list[StreamingQuery]:
+        # Each run opens state stores of its own, and executors would keep those of ended runs open beside them.
+        closes = self.spark.conf.get(CLOSE_STORES_SETTING, str(every is None).lower())
+        return super().start(every, {CLOSE_STORES_SETTING: closes, **(overrides or {})})
+
 
 @dataclass(kw_only=True)
 class FeedSessions(AppendJob):

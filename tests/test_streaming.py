@@ -3,6 +3,7 @@
 import os
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -142,6 +143,18 @@ def test_a_bucket_is_published_once_from_its_timely_rows(spark, step, target):
         assert state.where("key.window.start < TIMESTAMP '2024-01-09 10:15:00Z'").isEmpty()
 
 
+def test_a_run_leaves_no_state_store_open_and_the_next_resumes_with_its_odd_rows(spark, step, target):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.sc().conf()))
+    of_other_jobs = set(local.glob("StateStoreId*"))
+    feed = [action(1, TEN), action(None, TEN), action(2, TEN, None), action(None, TEN, delay=31 * MINUTE)]
+    rows = {"feed_actions": feed, "message_actions": [message(None, None, TEN)]}
+    assert step(ClosedBuckets, **rows).isEmpty()
+    assert step(ClosedBuckets, feed_actions=[]).isEmpty()
+    assert_rows(step(ClosedBuckets, clock("10:46"), **rows), [(TEN, 2, 2, 0, 0.0, 2)])
+    assert spark.read.parquet(f"{target}/untimely_events").count() == 2
+    assert set(local.glob("StateStoreId*")) <= of_other_jobs
+
+
 def test_bucket_width_and_lateness_are_parameters(step):
     patient_hours = partial(ClosedBuckets, width=60 * MINUTE, lateness=120 * MINUTE)
     feed = [action(1, TEN), action(2, clock("10:50"), delay=100 * MINUTE)]
